@@ -1,0 +1,135 @@
+"""Flatten pages into channels, playlists, entries, search hits and video payloads.
+
+A key can be fetched many times and a page can land twice. Only a key's current listing, the one fetched
+last, describes it, even if that listing is empty. Rows have no order, so listing order is carried as a
+"place": a number that sorts by page, then by position within the page.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vidmetrics.functions import parse_utc
+from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.windows import first_per_group, running_sum, split_window
+from vidmetrics.schemas import LISTING_KEY, PAGE_KEY, Endpoint
+
+
+def item_count(items: Column | str = "items") -> Column:
+    """The length of a page's item list, where null counts as empty."""
+    return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, however often it landed."""
+    return pages.dropDuplicates(list(PAGE_KEY))
+
+
+def current_listings(pages: DataFrame, key: str, owners: DataFrame | None = None) -> DataFrame:
+    """The pages of each key's current listing, with `request_key` renamed to `key`.
+
+    Given `owners`, only their keys are kept and their columns are added. They are joined to the short
+    list of listings, so that the pages themselves are shuffled once at most, and before they are exploded.
+    """
+    pages = pages.withColumnRenamed("request_key", key)
+    listings = pages.groupBy(key).agg(F.max("fetched_at").alias("fetched_at"))
+    if owners is not None:
+        listings = lookup(owners, listings, [key])
+    return lookup(pages, listings, [key, "fetched_at"])
+
+
+def page_items(pages: DataFrame) -> DataFrame:
+    """One row per `item`, with its page's columns and its `item_position` from 1."""
+    others = [name for name in pages.columns if name != "items"]
+    items = pages.select(*others, F.posexplode("items").alias("item_position", "item"))
+    return items.withColumn("item_position", F.col("item_position") + 1)
+
+
+def _place() -> Column:
+    return F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("item_position")
+
+
+def _carried(key: str, owners: DataFrame | None) -> list[str]:
+    return [key] if owners is None else owners.columns
+
+
+def scan_channels(channel_pages: DataFrame) -> DataFrame:
+    """Per requested id or handle, the first item of its current listing; nulls if that has none."""
+    order = [F.desc("fetched_at"), item_count() == 0, "page_no"]
+    channel = F.get("items", 0)
+    return first_per_group(channel_pages, ["request_key"], order).select(
+        "request_key",
+        channel["id"].alias("channel_id"),
+        channel["snippet"]["title"].alias("channel_name"),
+        channel["contentDetails"]["relatedPlaylists"]["uploads"].alias("uploads_playlist_id"),
+    )
+
+
+def scan_playlists(playlist_pages: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+    """The playlists of all channels, or of `channels` with their columns, each at its first place."""
+    carried = _carried("channel_id", channels)
+    items = page_items(current_listings(playlist_pages, "channel_id", channels))
+    return (
+        items.where(F.col("item.id").isNotNull())
+        .groupBy(*carried, F.col("item.id").alias("playlist_id"))
+        .agg(
+            F.min_by("item.snippet.title", _place()).alias("playlist_name"),
+            F.min(_place()).alias("playlist_place"),
+        )
+    )
+
+
+def listed_entries(entry_pages: DataFrame, playlists: DataFrame) -> DataFrame:
+    """The entries of `playlists`, with the playlist's columns, for callers that group them by video.
+
+    Such callers are indifferent to repeats, so no shuffle is spent on pages that landed twice.
+    """
+    items = page_items(current_listings(entry_pages, "playlist_id", playlists))
+    return items.where(F.col("item.contentDetails.videoId").isNotNull()).select(
+        *playlists.columns, _place().alias("entry_place"), *_entry_columns()
+    )
+
+
+def scan_playlist_items(entry_pages: DataFrame) -> DataFrame:
+    """Every entry of every playlist exactly once, numbered from 1 in `entry_position`.
+
+    Entries are numbered from a running count over pages, which are far fewer than entries.
+    """
+    pages = current_listings(distinct_pages(entry_pages), "playlist_id").select(
+        "playlist_id",
+        "page_no",
+        F.filter("items", lambda item: item["contentDetails"]["videoId"].isNotNull()).alias("items"),
+    )
+    counted = split_window(pages, ["playlist_id"], ["page_no"], through_page=running_sum(item_count()))
+    items = page_items(counted.withColumn("before_page", F.col("through_page") - item_count()))
+    position = F.col("before_page") + F.col("item_position")
+    return items.select("playlist_id", position.alias("entry_position"), *_entry_columns())
+
+
+def _entry_columns() -> list[Column]:
+    return [
+        F.col("item.contentDetails.videoId").alias("video_id"),
+        parse_utc(F.col("item.contentDetails.videoPublishedAt")).alias("video_published_at"),
+    ]
+
+
+def scan_search_results(search_pages: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+    """The distinct videos that the current search found for all channels, or for `channels`."""
+    carried = _carried("channel_id", channels)
+    listings = current_listings(search_pages, "channel_id", channels)
+    hits = listings.select(*carried, F.explode("items.id.videoId").alias("video_id"))
+    return hits.where(F.col("video_id").isNotNull()).distinct()
+
+
+def current_payloads(video_pages: DataFrame) -> DataFrame:
+    """Each video's most recently fetched `item`. Ties go to the first request key and place."""
+    items = page_items(video_pages).withColumn("video_id", F.col("item.id"))
+    order = [F.desc("fetched_at"), "request_key", "page_no", "item_position"]
+    return first_per_group(items.where(F.col("video_id").isNotNull()), ["video_id"], order)
+
+
+def video_sightings(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Each mention of a `video_id` in any fetch, with the page's `request_key` and `fetched_at`."""
+    mentions = pages.select(*LISTING_KEY, F.explode(f"items.{endpoint.id_path}").alias("video_id"))
+    return mentions.where(F.col("video_id").isNotNull())
