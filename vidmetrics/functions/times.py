@@ -19,6 +19,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def start_of_day(moment: datetime) -> datetime:
+    """Midnight UTC on or before `moment`."""
+    return as_utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
+
+
 def folder_stamp(moment: datetime) -> str:
     """`moment` as text that sorts by time and is safe in a file name."""
     return as_utc(moment).strftime("%Y%m%dT%H%M%S.%fZ")

@@ -17,7 +17,7 @@ from vidmetrics.functions import instant
 from vidmetrics.models.training import Scored, fit_median_line, log_count, log_error, score
 from vidmetrics.operators.series import aged_daily_rows, at_age
 from vidmetrics.operators.snapshots import REFRESH_DAYS
-from vidmetrics.scratch import materialize, materialize_and_measure
+from vidmetrics.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -116,19 +116,23 @@ def cluster_shapes(snapshots: DataFrame, types: int = 4, seed: int = 1) -> Growt
         F.when(final_views > 0, at_age("view_count", age) / final_views).alias(name)
         for age, name in zip(SHAPE_AGES, SHARES)
     ]
-    shapes = materialize(aged_daily_rows(snapshots, "view_count").groupBy("video_id").agg(*shares).dropna())
-    if shapes.isEmpty():
-        return GrowthTypes(shapes.withColumn("cluster", F.lit(0)), [])
-
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shapes)
-    model = KMeans(k=types, seed=seed, maxIter=50, tol=1e-3).fit(points)
-    speeds = [float(centre.sum()) for centre in model.clusterCenters()]
-    slowest_first = sorted(range(len(speeds)), key=speeds.__getitem__)
-    cluster = (F.array_position(F.lit(slowest_first), F.col("prediction")) - 1).cast("int")
-    rows = model.transform(points).select(*shapes.columns, cluster.alias("cluster"))
+    shapes, found = materialize_and_measure(
+        aged_daily_rows(snapshots, "view_count").groupBy("video_id").agg(*shares).dropna(),
+        differ=F.min(F.struct(*SHARES)) < F.max(F.struct(*SHARES)),
+    )
+    rows = _k_means(shapes, types, seed) if found["differ"] else shapes.withColumn("cluster", F.lit(0))
 
     summary = rows.groupBy("cluster").agg(F.count("*").alias("videos"), *(F.avg(name).alias(name) for name in SHARES))
     clusters = sorted((row.asDict() for row in summary.collect()), key=lambda found: found["cluster"])
     for found in clusters:
         log.info("Growth type: %s", found)
     return GrowthTypes(rows, clusters)
+
+
+def _k_means(shapes: DataFrame, types: int, seed: int) -> DataFrame:
+    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shapes)
+    model = KMeans(k=types, seed=seed, maxIter=50, tol=1e-3).fit(points)
+    speeds = [float(centre.sum()) for centre in model.clusterCenters()]
+    slowest_first = sorted(range(len(speeds)), key=speeds.__getitem__)
+    cluster = (F.array_position(F.lit(slowest_first), F.col("prediction")) - 1).cast("int")
+    return model.transform(points).select(*shapes.columns, cluster.alias("cluster"))

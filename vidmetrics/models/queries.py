@@ -1,18 +1,23 @@
-"""The models as named queries over a dataset folder. Their scores are logged."""
+"""The models as named queries over a dataset folder. Their scores are logged.
+
+Training ends well before the run time, so that the models can be scored on what has happened since.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidmetrics.functions.times import start_of_day
 from vidmetrics.models import forecast, growth, playlists
-from vidmetrics.sources.dataset import Dataset
+from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 
-# Where training ends by default: early enough before the default run time for the outcomes to be known.
-VIEWS_TRAINED_BEFORE = datetime(2023, 12, 15, tzinfo=timezone.utc)
-PLAYLISTS_TRAINED_BEFORE = datetime(2024, 1, 1, tzinfo=timezone.utc)
-FIRST_FORECAST_DAY = date(2024, 1, 23)
+# Leaves two and a half weeks of later videos that have already reached day 28.
+VIEWS_HOLDOUT = timedelta(days=46)
+# Leaves the videos that are still being refreshed.
+PLAYLISTS_HOLDOUT = timedelta(days=29)
+FORECAST_HOLDOUT = timedelta(days=forecast.WEEK)
 
 
 def fit_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +25,10 @@ def fit_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.fit_power_curves(Dataset(spark, data_dir).snapshots)
 
 
-def predict_day28_views(spark: SparkSession, data_dir: str, train_before: datetime = VIEWS_TRAINED_BEFORE) -> DataFrame:
+def predict_day28_views(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Each newer video's predicted views on day 28, next to the actual ones where they are known."""
-    return growth.predict_from_first_week(Dataset(spark, data_dir).snapshots, train_before).rows
+    snapshots = Dataset(spark, data_dir).snapshots
+    return growth.predict_from_first_week(snapshots, start_of_day(run_time) - VIEWS_HOLDOUT).rows
 
 
 def cluster_growth_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +36,13 @@ def cluster_growth_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.cluster_shapes(Dataset(spark, data_dir).snapshots).rows
 
 
-def suggest_playlist(spark: SparkSession, data_dir: str, train_before: datetime = PLAYLISTS_TRAINED_BEFORE) -> DataFrame:
+def suggest_playlist(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """A playlist for each newer video, judged by its title, next to the stored one."""
-    return playlists.suggest_from_titles(Dataset(spark, data_dir).snapshots, train_before).rows
+    snapshots = Dataset(spark, data_dir).snapshots
+    return playlists.suggest_from_titles(snapshots, start_of_day(run_time) - PLAYLISTS_HOLDOUT).rows
 
 
-def forecast_channel_gains(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
-    """A week of forecast view gains per channel, next to a flat baseline and what was captured."""
-    return forecast.forecast_week(Dataset(spark, data_dir).snapshots, first_day).rows
+def forecast_channel_gains(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The last full week's view gains per channel as forecast before it, next to what was captured."""
+    snapshots = Dataset(spark, data_dir).snapshots
+    return forecast.forecast_week(snapshots, (start_of_day(run_time) - FORECAST_HOLDOUT).date()).rows

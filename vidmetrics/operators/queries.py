@@ -66,6 +66,13 @@ def first_playlist_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlists.first_playlist(entries, F.count_distinct("playlist_id").alias("playlist_count"))
 
 
+def channel_upload_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video that each tracked channel has ever uploaded, once."""
+    data = Dataset(spark, data_dir)
+    tracked = channels.tracked_channels(data.channel_lists, data.pages.channels)
+    return playlists.channel_uploads(tracked, data.pages.entries).drop("entry_place")
+
+
 def uploads_preview(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """A first look at each tracked channel: current metrics of the first five entries of its uploads."""
     data = Dataset(spark, data_dir)

@@ -49,14 +49,14 @@ def split_batches(staged: DataFrame) -> dict[int, DataFrame]:
     return {number: staged.where(F.col("batch_no") == number) for number in numbers}
 
 
-def batch_name(batch_no: int) -> str:
-    return f"batch-{batch_no}"
+def batch_name(delivery: str, batch_no: int) -> str:
+    return f"{delivery}-batch-{batch_no}"
 
 
-def merge_batches(table: SnapshotTable, batches: dict[int, DataFrame]) -> list[RunReport]:
-    """Upsert numbered batches in order, so the highest number wins a key. Finished ones are skipped."""
+def merge_batches(table: SnapshotTable, batches: dict[int, DataFrame], delivery: str) -> list[RunReport]:
+    """Upsert a delivery's batches in order, so the highest number wins a key. Finished ones are skipped."""
     with table.writer():
-        return [merge_rows(table, batches[number], batch_name(number)) for number in sorted(batches)]
+        return [merge_rows(table, batches[number], batch_name(delivery, number)) for number in sorted(batches)]
 
 
 def append_rows(table: SnapshotTable, rows: DataFrame, name: str) -> Run:
@@ -129,8 +129,9 @@ def preview_merge(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def update_latest(table: LatestTable, batches: dict[int, DataFrame]) -> None:
+def update_latest(table: LatestTable, batches: dict[int, DataFrame], delivery: str) -> None:
     """Bring the table of current metrics up to date from each batch alone, quarantining invalid rows."""
     with table.writer():
         for number in sorted(batches):
-            table.apply(screen(batches[number], quarantine_folder(table, batch_name(number))).valid, number)
+            screened = screen(batches[number], quarantine_folder(table, batch_name(delivery, number)))
+            table.apply(screened.valid, number)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import high_water_marks, select_channels, tracked_channels
 from vidmetrics.operators.requests import id_batches
-from vidmetrics.operators.snapshots import dedupe_daily, filter_recent, known_video_ids, latest_per_video
+from vidmetrics.operators.snapshots import dedupe_daily, filter_recent, is_valid, known_video_ids, latest_per_video
 from vidmetrics.plans import loads
-from vidmetrics.plans.backfill import backfill, explain_missing, missing_uploads, upload_coverage
+from vidmetrics.plans.backfill import backfill, backfill_rows, explain_missing, missing_uploads, upload_coverage
 from vidmetrics.plans.daily import run_day
-from vidmetrics.plans.ingest import ingest, summarize_ingest
-from vidmetrics.plans.refresh import refresh
+from vidmetrics.plans.ingest import ingest, ingest_rows, summarize_ingest
+from vidmetrics.plans.refresh import due_videos, refresh, refresh_rows
 from vidmetrics.scratch import new_folder
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.runs import open_run
@@ -26,6 +26,8 @@ from vidmetrics.sinks.tables import LatestTable, SnapshotTable, working_copy
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 
 REFRESH_DELAY = timedelta(minutes=30)
+# The name under which runs on the staged rows are recorded.
+DELIVERY = "staged"
 
 
 def ingest_new_videos(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -68,6 +70,25 @@ def daily_ingest_then_refresh(spark: SparkSession, data_dir: str, run_time: date
     return latest_per_video(table.read())
 
 
+def preview_ingest_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The rows that ingest would upsert, without touching any table."""
+    data = Dataset(spark, data_dir)
+    rows = ingest_rows(data.channel_lists, data.pages, high_water_marks(data.snapshots), run_time)
+    return dedupe_daily(rows.where(is_valid()))
+
+
+def preview_refresh_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The rows that refresh would upsert, without touching any table."""
+    data = Dataset(spark, data_dir)
+    return refresh_rows(due_videos(data.snapshots, run_time), data.pages.videos, run_time).where(is_valid())
+
+
+def preview_backfill_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The rows that backfill would append, without touching any table."""
+    data = Dataset(spark, data_dir)
+    return dedupe_daily(backfill_rows(data.channel_lists, data.pages, data.snapshots, run_time).where(is_valid()))
+
+
 def ingest_run_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """What ingest finds per configured channel and in total, with zeros for unknown channels."""
     data = Dataset(spark, data_dir)
@@ -120,7 +141,7 @@ def upsert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after all staged rows were merged as one batch, in which a key's newest row wins."""
     data = Dataset(spark, data_dir)
     table = working_copy(data.snapshots)
-    loads.merge_rows(table, data.staged, "staged-rows")
+    loads.merge_rows(table, data.staged, DELIVERY)
     return table.read()
 
 
@@ -135,18 +156,18 @@ def resume_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = loads.split_batches(data.staged)
     if batches:
         *earlier, last = batches
-        loads.merge_batches(table, {number: batches[number] for number in earlier})
-        with open_run(table, loads.batch_name(last)) as run:
+        loads.merge_batches(table, {number: batches[number] for number in earlier}, DELIVERY)
+        with open_run(table, loads.batch_name(DELIVERY, last)) as run:
             run.stage(batches[last])
     restarted = SnapshotTable(spark, table.root.uri)
-    loads.merge_batches(restarted, batches)
+    loads.merge_batches(restarted, batches, DELIVERY)
     return restarted.read()
 
 
 def append_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per capture date before and after appending the staged rows, and how many failed."""
     data = Dataset(spark, data_dir)
-    return loads.append_and_reconcile(working_copy(data.snapshots), data.staged, "staged-rows")
+    return loads.append_and_reconcile(working_copy(data.snapshots), data.staged, DELIVERY)
 
 
 def compact_daily_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +188,5 @@ def maintain_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = LatestTable(spark, new_folder(spark, "latest"))
     table.build(data.snapshots)
-    loads.update_latest(table, loads.split_batches(data.staged))
+    loads.update_latest(table, loads.split_batches(data.staged), DELIVERY)
     return table.read()

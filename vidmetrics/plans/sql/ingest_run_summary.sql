@@ -3,7 +3,7 @@ channels AS (
     SELECT channel_id, tracked::BIGINT AS tracked,
            (SELECT count(*) FROM ${channel_playlists} x WHERE c.tracked AND x.channel_id = c.channel_id) AS playlists,
            (SELECT count(*) FROM ${new_memberships} x WHERE c.tracked AND x.channel_id = c.channel_id) AS mapped_videos,
-           (SELECT count(*) FROM ${search_hits} x WHERE c.tracked AND x.channel_id = c.channel_id) AS search_hits,
+           (SELECT count(*) FROM ${current_search_hits} x WHERE c.tracked AND x.channel_id = c.channel_id) AS search_hits,
            (SELECT count(*) FROM ${new_hits} x WHERE x.channel_id = c.channel_id) AS new_videos,
            (SELECT count(*) FROM ${ingested_rows} x WHERE x.channel_id = c.channel_id) AS batch_rows
     FROM ${configured_channel_directory} c

@@ -8,6 +8,6 @@ SELECT u.channel_id, u.video_id, cutoff, published_at,
             ELSE 'awaiting_ingest' END AS cause
 FROM ${tracked_uploads} u
 JOIN ${cutoffs} USING (channel_id)
-LEFT JOIN ${current_payload_rows} p ON p.video_id = u.video_id
-LEFT JOIN ${search_hits} h ON h.video_id = u.video_id AND h.channel_id = u.channel_id
+LEFT JOIN ${current_video_details} p ON p.video_id = u.video_id
+LEFT JOIN ${current_search_hits} h ON h.video_id = u.video_id AND h.channel_id = u.channel_id
 WHERE u.video_id NOT IN (SELECT video_id FROM video_snapshots)

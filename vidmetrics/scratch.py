@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,8 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave the setting out; it gets a temporary folder instead.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use and (not configured or urlparse(configured).path in in_use):
+        return in_use
+    context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

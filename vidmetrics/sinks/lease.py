@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from vidmetrics.files import Location
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 180
 
 
@@ -41,4 +46,7 @@ def hold_lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[Non
 
 def _renew(lease: Location, released: threading.Event, interval: float) -> None:
     while not released.wait(interval):
-        lease.write_empty()
+        try:
+            lease.write_empty()
+        except Py4JJavaError:
+            log.warning("Could not renew the lease %s; trying again.", lease.uri, exc_info=True)

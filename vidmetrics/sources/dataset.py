@@ -23,7 +23,10 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table's columns in their declared order, whether it is one file or a partitioned folder."""
+        schema = TABLES[name]
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     @property
     def snapshots(self) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import itertools
 import json
 import sys
-import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -104,7 +104,7 @@ def first_success(replies: Iterable[Reply], policy: RetryPolicy) -> tuple[int, R
         if reply.ok:
             return attempts, reply
         if attempts < policy.attempts:
-            time.sleep(policy.wait_after(attempts))
+            sleep(policy.wait_after(attempts))
     return attempts, Reply(ok=False)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.snapshots import union_batches
-from vidmetrics.operators.videos import flatten_payloads
+from vidmetrics.operators.videos import current_videos, flatten_payloads
 from vidmetrics.schemas import ENTRIES, PLAYLISTS, SEARCH, VIDEOS
 from vidmetrics.scratch import new_folder
 from vidmetrics.sources.calls import parse_calls
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of, video_batch_report
 from vidmetrics.sources.pages import land_pages, read_pages
-from vidmetrics.sources.scans import distinct_pages, page_items
+from vidmetrics.sources.scans import distinct_pages, page_items, scan_search_results
 from vidmetrics.sources.services import RecordedService
 
 PAGED_ENDPOINTS = (PLAYLISTS, ENTRIES, SEARCH)
@@ -29,6 +29,16 @@ def flatten_video_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_payloads(page_items(pages), "fetched_at", "item_position")
 
 
+def current_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the service last said about each video, as a typed row with null for malformed fields."""
+    return current_videos(Dataset(spark, data_dir).pages.videos)
+
+
+def current_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that each channel's most recent search found."""
+    return scan_search_results(Dataset(spark, data_dir).pages.search)
+
+
 def parse_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's outcome and content, telling damaged bodies and errors from empty pages."""
     return parse_calls(Dataset(spark, data_dir).calls)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from vidmetrics.files import Location
 from vidmetrics.schemas import Endpoint, empty_table
 from vidmetrics.sources.pages import endpoint_folder, read_pages
 
@@ -28,13 +30,21 @@ class Pace:
 
 
 def stream_pages(spark: SparkSession, landing: str, endpoint: Endpoint, pace: Pace) -> DataFrame:
-    return read_pages(pace.reader(spark), endpoint_folder(landing, endpoint), endpoint)
+    """The pages of one endpoint as they land. It need not have landed any yet."""
+    folder = Location(spark, endpoint_folder(landing, endpoint))
+    folder.make_folder()
+    return read_pages(pace.reader(spark), folder.uri, endpoint)
 
 
 def stream_parquet(spark: SparkSession, landing: str, schema: T.StructType, pace: Pace) -> DataFrame:
     return pace.reader(spark).schema(schema).parquet(landing)
 
 
+def batch_label(progress: str, batch_no: int) -> str:
+    """A name for a micro-batch that a replay shares and another stream into the same table does not."""
+    return f"stream-{zlib.crc32(progress.encode()):08x}-batch-{batch_no}"
+
+
 def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
     """Call `apply` with each micro-batch of new or updated `rows` and its number, resuming from `progress`."""
 

@@ -19,7 +19,7 @@ from vidmetrics.sinks.runs import quarantine_folder, screen
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 from vidmetrics.sources.lines import parse_lines, read_lines, sound_rows, unsound_lines
 from vidmetrics.sources.scans import page_items
-from vidmetrics.streaming.runner import Pace, run_stream, stream_pages, stream_parquet
+from vidmetrics.streaming.runner import Pace, batch_label, run_stream, stream_pages, stream_parquet
 
 
 def upsert_video_pages(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
@@ -34,7 +34,7 @@ def upsert_video_pages(spark: SparkSession, landing: str, location: str, progres
 
     def apply(videos: DataFrame, batch_no: int) -> None:
         rows = stamp_capture(lookup(videos, playlists, ["video_id"], "left"), F.col("fetched_at"))
-        screened = screen(rows, quarantine_folder(table, f"stream-{batch_no}"))
+        screened = screen(rows, quarantine_folder(table, batch_label(progress, batch_no)))
         table.rewrite(screened.dates, lambda stored: upsert_newest(stored, screened.valid))
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
@@ -57,7 +57,7 @@ def track_channel_totals(spark: SparkSession, landing: str, location: str, progr
     def apply(lines: DataFrame, batch_no: int) -> None:
         parsed, counts = materialize_and_measure(lines, unsound=F.count("reason"))
         if counts["unsound"]:
-            unsound_lines(parsed).write.mode("overwrite").parquet(quarantine_folder(videos, f"stream-{batch_no}"))
+            publish_table(unsound_lines(parsed), quarantine_folder(videos, batch_label(progress, batch_no)))
         with videos.writer():
             videos.apply(sound_rows(parsed), batch_no)
             publish_table(channel_totals(), published)
