@@ -86,7 +86,9 @@ class Generator(Random):
             {"extra": {"ignored": [1, {"video_id": "other"}]}},
         ]
         text = json.dumps(fields | self.mostly([{}], oddities, 0.4), ensure_ascii=self.random() < 0.5)
-        return self.mostly([text, f" {text}\t"], [None, "", " ", text[:-9], text + "}", text * 2, f"[{text}]", "null"], 0.2)
+        return self.mostly(
+            [text, f" {text}\t"], [None, "", " ", text[:-9], text + "}", text * 2, f"[{text}]", "null"], 0.2
+        )
 
     def pages(self, keys: list[str], make_item, most_items: int = 5) -> list[dict]:
         def items():
@@ -170,10 +172,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "handle_lookups": [{"lookup_id": n, "handle": handle} for n, handle in enumerate(handles)],
         "channel_pages": random.pages(
             [*CHANNELS, "@a", "@b"],
-            lambda: channel(random.choice(CHANNELS), random.mostly(["X", "Y", ""], [None]), random.mostly(UPLOADS, [None])),
+            lambda: channel(
+                random.choice(CHANNELS), random.mostly(["X", "Y", ""], [None]), random.mostly(UPLOADS, [None])
+            ),
         ),
         "playlist_pages": random.pages(
-            [*CHANNELS[1:], "cZ"], lambda: playlist(random.mostly([*PLAYLISTS, "unlisted"], [None]), random.choice(NAMES))
+            [*CHANNELS[1:], "cZ"],
+            lambda: playlist(random.mostly([*PLAYLISTS, "unlisted"], [None]), random.choice(NAMES)),
         ),
         "playlist_item_pages": [
             *random.pages(PLAYLISTS, lambda: entry(random.video_id(), random.mostly(GOOD_TIMES, BAD_TIMES, 0.3))),

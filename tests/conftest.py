@@ -13,10 +13,8 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     # Tiny inputs would otherwise end up in one partition and hide mistakes at partition boundaries.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    # The rest makes many small queries start faster.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.driver.memory": "6g",
+    # Many small queries finish sooner without the JVM's slow second compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 

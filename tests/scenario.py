@@ -70,6 +70,8 @@ def channel_lists(spark: SparkSession, ids: str = "cA, cB,cA,,unknown") -> DataF
 
 def landed_pages(spark: SparkSession, fetched: str = "2024-01-30 11:00") -> Pages:
     def load(endpoint):
-        return frame(spark, [page(key, items, fetched) for key, items in LISTINGS[endpoint.name].items()], endpoint.page)
+        return frame(
+            spark, [page(key, items, fetched) for key, items in LISTINGS[endpoint.name].items()], endpoint.page
+        )
 
     return Pages(load)

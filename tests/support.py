@@ -99,6 +99,10 @@ def bag(result: DataFrame | list[dict], *columns: str) -> Counter:
     return Counter(tuple(record[name] for name in columns or sorted(record)) for record in records)
 
 
+def plan_text(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path) -> set[str]:
     """The names of a partitioned table's data files. A rewrite gives files new names."""
     return {str(file.relative_to(folder)) for file in folder.glob("*=*/*.parquet")}

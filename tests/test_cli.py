@@ -38,7 +38,7 @@ def test_from_an_imported_history_through_a_daily_run_to_a_second_warehouse(spar
 
     assert [report["batch_rows"] for report in imported + day + merged] == [6, 3, 4, 8]
     assert compacted == [{"rewritten_dates": ["2024-01-29"]}]
-    assert bag(SnapshotTable(spark, f"{tmp_path}/second").read()) == bag(SnapshotTable(spark, f"{tmp_path}/table").read())
+    assert bag(spark.read.parquet(f"{tmp_path}/second")) == bag(spark.read.parquet(f"{tmp_path}/table"))
 
 
 def test_a_busy_table_has_an_exit_status_of_its_own(spark, tmp_path, run):

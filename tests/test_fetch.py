@@ -97,9 +97,13 @@ def test_listings_end_fail_or_loop_on_their_own_and_land_once(spark, tmp_path, p
             return 500, ""
         chain = chains[request.request_key]
         following = chain.index(request.page_token) + 1 if request.page_token else 0
-        return 200, json.dumps({"items": [{"id": request.page_token}], "nextPageToken": chain[following : following + 1]})
+        return 200, json.dumps(
+            {"items": [{"id": request.page_token}], "nextPageToken": chain[following : following + 1]}
+        )
 
-    wanted = listings_of(frame(spark, [{"key": key} for key in [*chains, "long", None]], record(key=TEXT)), PLAYLISTS, "key")
+    wanted = listings_of(
+        frame(spark, [{"key": key} for key in [*chains, "long", None]], record(key=TEXT)), PLAYLISTS, "key"
+    )
     service = LiveService(send, 2, NO_WAITS, pages_per_pass)
     for _ in range(2):
         requests = fetch_pages(wanted, service, str(tmp_path), scenario.RUN_TIME)
@@ -118,25 +122,34 @@ def test_replaying_a_log_in_short_stretches_gives_the_same_listings(spark, tmp_p
     calls = Dataset(spark, data_dir).calls.where("endpoint IN ('playlists', 'playlistItems', 'search')")
     wanted = calls.selectExpr("endpoint", "request_key", "string(null) AS published_after")
 
-    requests = fetch_pages(wanted, RecordedService(calls, pages_per_pass=2), str(tmp_path / "landing"), scenario.RUN_TIME)
+    requests = fetch_pages(
+        wanted, RecordedService(calls, pages_per_pass=2), str(tmp_path / "landing"), scenario.RUN_TIME
+    )
 
     assert_same_table(listing_report(requests).toArrow(), run_sql(definition("fetch_listing_pages"), data_dir))
 
 
 def test_a_harvest_lands_all_that_the_three_jobs_read(spark, tmp_path):
-    listings, payloads, published, run_time = scenario.LISTINGS, scenario.PAYLOADS, scenario.PUBLISHED, scenario.RUN_TIME
+    listings, payloads, published = scenario.LISTINGS, scenario.PAYLOADS, scenario.PUBLISHED
+    run_time = scenario.RUN_TIME
 
     def send(request):
         if request.endpoint == "videos":
-            return 200, json.dumps({"items": [payloads[key] for key in request.request_key.split(",") if key in payloads]})
+            return 200, json.dumps(
+                {"items": [payloads[key] for key in request.request_key.split(",") if key in payloads]}
+            )
         items = listings[request.endpoint].get(request.request_key, [])
         if request.endpoint == "search":
             items = [item for item in items if published[item["id"]["videoId"]] >= request.published_after]
         start = int(request.page_token or 0)
-        return 200, json.dumps({"items": items[start : start + 2], "nextPageToken": str(start + 2) if items[start + 2 :] else None})
+        return 200, json.dumps(
+            {"items": items[start : start + 2], "nextPageToken": str(start + 2) if items[start + 2 :] else None}
+        )
 
     lists, stored = scenario.channel_lists(spark), frame(spark, scenario.STORED, SNAPSHOT)
-    figures = harvest(LiveService(send, 2, NO_WAITS), str(tmp_path / "landing"), lists, stored, run_time, for_backfill=True)
+    figures = harvest(
+        LiveService(send, 2, NO_WAITS), str(tmp_path / "landing"), lists, stored, run_time, for_backfill=True
+    )
 
     assert {row["endpoint"]: (row["listings"], row["pages"], row["items"]) for row in rows(figures)} == {
         "channels": (3, 3, 2),

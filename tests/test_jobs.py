@@ -50,7 +50,9 @@ def test_ingest(table, inputs):
         ("Channel B", RUN_TIME),
     }
     assert (report.outcome, report.batch_rows, report.rejected_rows) == ("succeeded", 3, 1)
-    assert list(bag(Run(table, report.name).rejects(), "video_id", "reason")) == [("a7", "missing or malformed: view_count")]
+    assert list(bag(Run(table, report.name).rejects(), "video_id", "reason")) == [
+        ("a7", "missing or malformed: view_count")
+    ]
 
 
 def test_ingest_creates_a_missing_table_and_can_take_its_marks_from_elsewhere(spark, tmp_path, inputs):
@@ -100,7 +102,9 @@ def test_backfill_and_its_rerun_after_a_stop(table, inputs, tmp_path, monkeypatc
 
     report = backfill(table.root.uri, *inputs, RUN_TIME)
 
-    assert captured_on(table) == [("a3", "pOld", 30), ("a4", "pZ", 0), ("a5", "pZ", 500), ("b1", None, 600), ("b2", None, 700)]
+    assert captured_on(table) == [
+        ("a3", "pOld", 30), ("a4", "pZ", 0), ("a5", "pZ", 500), ("b1", None, 600), ("b2", None, 700)
+    ]
     assert captured_on(table, date(2024, 1, 29)) == [("a2", None, 22)]
     assert (report.batch_rows, report.rejected_rows, report.table_rows) == (0, 1, 9)
     assert data_files(tmp_path) == written
@@ -152,7 +156,11 @@ def test_refresh_requests_hold_every_due_video_once_in_the_fewest_requests(spark
     stored = [snapshot(video, channel_id=video[-1], published_at=at("2024-01-02 12:00")) for video in due * 2]
     too_old = [snapshot(video, published_at=at("2024-01-02 11:59:59")) for video in ("old", "v1")]
 
-    plan = bag(plan_refresh_requests(spark, write_dataset(tmp_path, {"video_snapshots": stored + too_old})), "video_id", "request_key")
+    plan = bag(
+        plan_refresh_requests(spark, write_dataset(tmp_path, {"video_snapshots": stored + too_old})),
+        "video_id",
+        "request_key",
+    )
 
     requests = {key for _, key in plan}
     assert sorted(video for video, _ in plan.elements()) == sorted(due)

@@ -28,17 +28,30 @@ def test_an_export_loads_back_exactly_and_both_replace_their_earlier_output(spar
         export_json(frame(spark, exported, SNAPSHOT), files)
         assert bag(loads.load_json(spark, files, stage, quarantine)) == bag(exported)
 
-    lines = [json.loads(line) for file in (tmp_path / "files").glob("*.json") for line in file.read_bytes().splitlines()]
+    lines = [
+        json.loads(line) for file in (tmp_path / "files").glob("*.json") for line in file.read_bytes().splitlines()
+    ]
     assert [list(line) for line in lines] == [SNAPSHOT.names] * 2
 
 
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.append(frame(spark, AWKWARD_ROWS, SNAPSHOT))
+    with pytest.raises(FileExistsError):
+        export_json(table.read(), str(tmp_path))
+    assert bag(table.read()) == bag(AWKWARD_ROWS)
+
+
 def test_bad_lines_are_quarantined_with_their_text_and_blank_ones_are_not(spark, tmp_path):
-    fields = snapshot("a") | {"published_at": "2024-01-20T00:00:00Z", "data_capture_timestamp_utc": "2024-01-29T01:00:00Z"}
+    fields = snapshot("a") | {
+        "published_at": "2024-01-20T00:00:00Z", "data_capture_timestamp_utc": "2024-01-29T01:00:00Z"
+    }
     sound = json.dumps(fields, default=str)
+    mistyped = json.dumps(fields | {"like_count": 1.5, "playlist_id": 7}, default=str)
     reasons = {
         sound[:-5]: "not a JSON object",
         sound + sound: "not a JSON object",
-        json.dumps(fields | {"like_count": 1.5, "playlist_id": 7}, default=str): "missing or malformed: playlist_id, like_count",
+        mistyped: "missing or malformed: playlist_id, like_count",
     }
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "rows.jsonl").write_text("\n".join([sound + "\r", "", " \t", *reasons, sound]))
@@ -51,7 +64,9 @@ def test_bad_lines_are_quarantined_with_their_text_and_blank_ones_are_not(spark,
 
 
 def test_pages_land_and_read_back_exactly(spark, tmp_path):
-    pages = [page("a,b", [payload("a"), None], "2024-01-30 11:00:00.000001", token="next"), page("c", None), page("", [])]
+    pages = [
+        page("a,b", [payload("a"), None], "2024-01-30 11:00:00.000001", token="next"), page("c", None), page("", [])
+    ]
     original = frame(spark, pages, VIDEOS.page)
     land_pages(original, endpoint_folder(str(tmp_path), VIDEOS))
 

@@ -36,12 +36,16 @@ def mean_log_error(records, estimate, actual):
 
 
 def with_other_views(history, condition):
-    return history.withColumn("view_count", F.when(condition, F.col("view_count") * 50 + 7).otherwise(F.col("view_count")))
+    return history.withColumn(
+        "view_count", F.when(condition, F.col("view_count") * 50 + 7).otherwise(F.col("view_count"))
+    )
 
 
 def life(video_id, published, views_by_age, **values):
     return [
-        snapshot(video_id, str(at(published).date() + timedelta(age)), view_count=views, published_at=at(published), **values)
+        snapshot(
+            video_id, str(at(published).date() + timedelta(age)), view_count=views, published_at=at(published), **values
+        )
         for age, views in views_by_age.items()
     ]
 
@@ -67,7 +71,8 @@ def test_day28_predictions(history, data_dir):
 
 
 def test_without_training_videos_day7_views_are_predicted(spark):
-    stored = life("a", "2024-01-01", {7: 500}) + life("negative", "2024-01-01", {1: 3, 7: -4}) + life("c", "2024-01-01", {6: 1})
+    stored = life("a", "2024-01-01", {7: 500}) + life("negative", "2024-01-01", {1: 3, 7: -4})
+    stored += life("no day 7", "2024-01-01", {6: 1})
     predictions = rows(predict_from_first_week(frame(spark, stored, SNAPSHOT), at("2023-12-15")).rows)
     assert {row["video_id"]: row["predicted_views"] for row in predictions} == pytest.approx({"a": 500, "negative": 0})
 
@@ -96,7 +101,8 @@ def test_growth_types_are_tight_and_numbered_from_slow_to_fast(history):
 
 def test_only_videos_seen_at_all_five_ages_are_clustered(spark):
     whole = {1: 10, 3: 30, 7: 70, 14: 140, 28: 100}
-    stored = life("whole", "2024-01-01", whole) + life("hidden", "2024-01-01", whole | {28: 0}) + life("gap", "2024-01-01", {28: 5})
+    stored = life("whole", "2024-01-01", whole) + life("hidden", "2024-01-01", whole | {28: 0})
+    stored += life("gap", "2024-01-01", {28: 5})
     clustered = cluster_shapes(frame(spark, stored * 2, SNAPSHOT)).rows
     assert list(bag(clustered, "video_id", *SHARES, "cluster").elements()) == [("whole", 0.1, 0.3, 0.7, 1.4, 0)]
 
@@ -106,7 +112,9 @@ def test_playlist_suggestions(history):
     scored = suggest_from_titles(history, split)
     attributed = [row for row in rows(scored.rows) if row["stored_playlist_id"]]
 
-    assert scored.model == pytest.approx(np.mean([r["suggested_playlist_id"] == r["stored_playlist_id"] for r in attributed]))
+    assert scored.model == pytest.approx(
+        np.mean([r["suggested_playlist_id"] == r["stored_playlist_id"] for r in attributed])
+    )
     assert scored.model >= scored.baseline + 0.15
 
     hidden = history.withColumn("playlist_id", F.when(F.col("published_at") < split, F.col("playlist_id")))
@@ -115,7 +123,9 @@ def test_playlist_suggestions(history):
 
 
 def test_suggestions_stay_within_the_channel_and_fall_back_on_its_most_used_playlist(spark):
-    earlier = [("cA", "news", "Evening news"), ("cA", "news", "Morning news"), ("cA", "food", "Soup"), ("cB", "b", "Cake")]
+    earlier = [
+        ("cA", "news", "Evening news"), ("cA", "news", "Morning news"), ("cA", "food", "Soup"), ("cB", "b", "Cake")
+    ]
     stored = [
         snapshot(f"t{n}", channel_id=channel, playlist_id=playlist, video_title=title, published_at=at("2023-01-01"))
         for n, (channel, playlist, title) in enumerate(earlier)
@@ -125,7 +135,9 @@ def test_suggestions_stay_within_the_channel_and_fall_back_on_its_most_used_play
 
     suggested = suggest_from_titles(frame(spark, stored, SNAPSHOT), at("2024-01-01")).rows
 
-    assert set(bag(suggested, "video_id", "suggested_playlist_id")) == {("SOUP again", "food"), ("Cake", "news"), ("", "news")}
+    assert set(bag(suggested, "video_id", "suggested_playlist_id")) == {
+        ("SOUP again", "food"), ("Cake", "news"), ("", "news")
+    }
 
 
 def test_gain_forecasts(history, data_dir):
@@ -139,7 +151,12 @@ def test_gain_forecasts(history, data_dir):
     """
     gains = {(row["channel_id"], row["day"]): row["gain"] for row in run_sql(with_terms(daily), data_dir).to_pylist()}
     expected = [
-        (channel, first_day + timedelta(day), gains.get((channel, day), 0), sum(gains.get((channel, d), 0) for d in range(-7, 0)) / 7)
+        (
+            channel,
+            first_day + timedelta(day),
+            gains.get((channel, day), 0),
+            sum(gains.get((channel, d), 0) for d in range(-7, 0)) / 7,
+        )
         for channel in sorted({channel for channel, day in gains if -7 <= day < 0})
         for day in range(7)
     ]
@@ -153,13 +170,20 @@ def test_gain_forecasts(history, data_dir):
 
 
 def test_with_a_short_history_the_forecast_is_the_last_weeks_mean(spark):
-    stored = life("a", "2024-01-20", {0: 0, 1: 70, 2: 60, 3: 65}) + life("b", "2024-01-20", {0: 5}, channel_id="no gain")
+    stored = life("a", "2024-01-20", {0: 0, 1: 70, 2: 60, 3: 65})
+    stored += life("b", "2024-01-20", {0: 5}, channel_id="no gain")
     forecasts = forecast_week(frame(spark, stored, SNAPSHOT), date(2024, 1, 23)).rows
     assert bag(forecasts, "channel_id", "actual_gain", "forecast_gain") == {("cA", 5, 10.0): 1, ("cA", 0, 10.0): 6}
 
 
 @pytest.mark.parametrize(
-    "query", [queries.predict_day28_views, queries.cluster_growth_shapes, queries.suggest_playlist, queries.forecast_channel_gains]
+    "query",
+    [
+        queries.predict_day28_views,
+        queries.cluster_growth_shapes,
+        queries.suggest_playlist,
+        queries.forecast_channel_gains,
+    ],
 )
 def test_an_empty_table_gives_no_rows(spark, tmp_path, query):
     assert rows(query(spark, write_dataset(tmp_path, {}))) == []

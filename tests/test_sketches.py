@@ -43,7 +43,11 @@ def test_captured_videos_at_all_levels(captures):
     for day, videos in CAPTURES.items():
         month = f"{FIRST_DAY + timedelta(day):%Y-%m}"
         for video in videos:
-            for key in [("channel_month", channel_of(video), month), ("channel", channel_of(video), "ALL"), ("total", "ALL", "ALL")]:
+            for key in [
+                ("channel_month", channel_of(video), month),
+                ("channel", channel_of(video), "ALL"),
+                ("total", "ALL", "ALL"),
+            ]:
                 groups.setdefault(key, []).append(video)
 
     result = rows(sketches.captured_videos(captures))
@@ -101,13 +105,15 @@ def test_frequent_words_among_a_long_tail(spark, monkeypatch, most_tracked):
         + ["".join(random.choices("abcdefghij", k=7)) for _ in range(8)]
         for number in range(10_000)
     ]
-    stored = [snapshot(f"v{n}", video_title=f"{' '.join(title)} 7{title[0].upper()}!") for n, title in enumerate(titles)]
+    stored = [
+        snapshot(f"v{n}", video_title=f"{' '.join(title)} 7{title[0].upper()}!") for n, title in enumerate(titles)
+    ]
     exact = Counter(word for title in titles for word in set(title))
 
     found = dict(bag(sketches.frequent_words(frame(spark, stored, SNAPSHOT)), "word", "approx_videos").elements())
 
     assert set(found) - {"open"} == {"everywhere", "видео", "borderline"}
-    assert all(0 <= estimate - exact[word] <= 20 for word, estimate in found.items())
+    assert all(abs(estimate - exact[word]) <= 0.002 * len(titles) for word, estimate in found.items())
 
 
 @pytest.mark.parametrize(

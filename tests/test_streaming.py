@@ -55,14 +55,18 @@ def site(spark, tmp_path):
 
 
 def call(call_id, called, status=500, key="k"):
-    return {"call_id": call_id, "endpoint": "search", "request_key": key, "called_at": at(called), "http_status": status}
+    return {
+        "call_id": call_id, "endpoint": "search", "request_key": key, "called_at": at(called), "http_status": status
+    }
 
 
 def test_a_late_page_never_overwrites_a_newer_capture(spark, site):
     SnapshotTable(spark, str(site.table)).append(frame(spark, [snapshot("a", playlist_id="p")] * 2, SNAPSHOT))
     site.land_pages(VIDEOS, page("a", [payload("a", views="20")], "2024-01-29 10:00"))
     site.run(snapshots.upsert_video_pages)
-    site.land_pages(VIDEOS, page("a,b,c", [payload("a", views="99"), payload("b"), payload("c", views="?")], "2024-01-29 09:00"))
+    site.land_pages(
+        VIDEOS, page("a,b,c", [payload("a", views="99"), payload("b"), payload("c", views="?")], "2024-01-29 09:00")
+    )
 
     table = site.run_with_replay(snapshots.upsert_video_pages)
 
@@ -104,7 +108,13 @@ def test_an_earlier_sighting_corrects_the_queue_without_a_second_row(spark, site
     site.land_pages(ENTRIES, page("p", [entry("new")], "2024-01-01"))
 
     assert rows(site.run_with_replay(job)) == [
-        {"video_id": "new", "first_seen_at": at("2024-01-01"), "first_seen_in": "p", "in_search": True, "in_playlist": True}
+        {
+            "video_id": "new",
+            "first_seen_at": at("2024-01-01"),
+            "first_seen_in": "p",
+            "in_search": True,
+            "in_playlist": True,
+        }
     ]
 
 
@@ -141,11 +151,18 @@ def test_health_counts_a_late_copy_never_and_a_late_call_unless_told_otherwise(s
 
     health = site.run_with_replay(job)
 
-    assert set(bag(health, "hour_start", "calls")) == {(at("2024-01-01 10:00"), calls_counted), (at("2024-01-30 10:00"), 1)}
+    assert set(bag(health, "hour_start", "calls")) == {
+        (at("2024-01-01 10:00"), calls_counted), (at("2024-01-30 10:00"), 1)
+    }
 
 
 def test_a_late_failure_joins_two_bursts_across_midnight(site):
-    site.land_rows(API_CALL, call(1, "2024-01-28 23:59:30"), call(2, "2024-01-29 00:01:30", key="other"), call(3, "2024-01-28 08:00"))
+    site.land_rows(
+        API_CALL,
+        call(1, "2024-01-28 23:59:30"),
+        call(2, "2024-01-29 00:01:30", key="other"),
+        call(3, "2024-01-28 08:00"),
+    )
     assert site.run(calls.track_failure_bursts).count() == 3
     site.land_rows(API_CALL, call(4, "2024-01-29 00:00:30"))
     site.run(calls.track_failure_bursts)

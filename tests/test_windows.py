@@ -21,13 +21,20 @@ def records():
     random = Random(3)
     teams = ["hot"] * 300 + [None] * 200 + ["a", "b", "b", "z", "z", "z"]
     return [
-        {"team": team, "id": number, "value": random.choice([0, 0, 0, 1, 7, -2]), "sparse": random.choice([None] * 50 + [-number])}
+        {
+            "team": team,
+            "id": number,
+            "value": random.choice([0, 0, 0, 1, 7, -2]),
+            "sparse": random.choice([None] * 50 + [-number]),
+        }
         for number, team in enumerate(teams)
     ]
 
 
 def members(records, group, row):
-    return sorted((other for other in records if all(other[k] == row[k] for k in group)), key=lambda r: (r["value"], r["id"]))
+    return sorted(
+        (other for other in records if all(other[k] == row[k] for k in group)), key=lambda r: (r["value"], r["id"])
+    )
 
 
 @pytest.mark.parametrize("group", [["team"], []])

@@ -56,6 +56,7 @@ def iso_instant(text: str) -> datetime:
 OPTIONS = {
     "--table": {"required": True, "help": "location of the table"},
     "--landing": {"required": True, "help": "folder of the landed files"},
+    "--harvested-at": {"type": iso_instant, "help": "read only the pages of the harvest with this run time"},
     "--channels": {"help": "comma-separated channel ids"},
     "--channel-lists": {"help": "Parquet table with such lists in its column channel_ids"},
     "--run-time": {"type": iso_instant, "help": "ISO 8601 instant with offset; jobs default to now"},
@@ -82,6 +83,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
 }
+JOB_OPTIONS = ("--table", "--landing", "--harvested-at", "--run-time")
 CHANNEL_OPTIONS = ("--channels", "--channel-lists")
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -111,20 +113,20 @@ def run_harvest(spark: SparkSession, args: Namespace) -> None:
     harvest.harvest(service, args.landing, _channel_lists(spark, args), stored, _run_time(args), **scope).show()
 
 
-@command("ingest", "--table", "--landing", CHANNEL_OPTIONS, "--run-time", "--marks")
+@command("ingest", *JOB_OPTIONS, CHANNEL_OPTIONS, "--marks")
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Snapshot the videos published since each channel's high-water mark."""
     marks = spark.read.parquet(args.marks) if args.marks else None
     _print(ingest.ingest(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args), marks))
 
 
-@command("refresh", "--table", "--landing", "--run-time", "--days")
+@command("refresh", *JOB_OPTIONS, "--days")
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Snapshot the stored videos that are still young."""
     _print(refresh.refresh(args.table, _pages(spark, args).videos, _run_time(args), args.days))
 
 
-@command("daily", "--table", "--landing", CHANNEL_OPTIONS, "--run-time")
+@command("daily", *JOB_OPTIONS, CHANNEL_OPTIONS)
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest, then refresh."""
     _print(*daily.run_day(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args)))
@@ -137,7 +139,7 @@ def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     _print(*daily.catch_up(args.table, _channel_lists(spark, args), _pages(spark, args), *days))
 
 
-@command("backfill", "--table", "--landing", CHANNEL_OPTIONS, "--run-time")
+@command("backfill", *JOB_OPTIONS, CHANNEL_OPTIONS)
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the uploads that were never stored, or create the table."""
     _print(backfill.backfill(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args)))
@@ -209,7 +211,7 @@ def _channel_lists(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> Pages:
-    return Pages.from_landing(spark, args.landing)
+    return Pages.from_landing(spark, args.landing, args.harvested_at)
 
 
 def _run_time(args: Namespace) -> datetime:

@@ -40,10 +40,17 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def children(self) -> dict[str, float]:
-        """Name and modification time, in seconds, of each entry. A missing folder has none."""
+    def children(self) -> list[str]:
+        """The names of the folder's entries. A missing folder has none."""
         if not self.exists():
-            return {}
+            return []
+        # Joined in the JVM, years of partitions cost one call and not several each.
+        paths = self._hadoop_class("FileUtil").stat2Paths(self._system.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def modification_times(self) -> dict[str, float]:
+        """When each entry of the folder was last written, in seconds by the file system's clock."""
         entries = self._system.listStatus(self._path)
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 

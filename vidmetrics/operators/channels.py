@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import lookback, split_ids
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import scan_channels
 from vidmetrics.schemas import CAPTURED_AT
-from vidmetrics.sources.scans import scan_channels
 
 # How far ingest looks back for a channel that has no stored video.
 FALLBACK_HOURS = 24

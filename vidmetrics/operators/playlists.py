@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import listed_entries, scan_playlist_items, scan_playlists
 from vidmetrics.operators.snapshots import is_valid, stamp_capture
 from vidmetrics.operators.videos import lookup_videos
 from vidmetrics.operators.windows import row_position, split_window, top_per_group
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, PLAYLIST_COLUMNS
-from vidmetrics.sources.scans import listed_entries, scan_playlist_items, scan_playlists
 
 
 def memberships(playlist_pages: DataFrame, entry_pages: DataFrame) -> DataFrame:

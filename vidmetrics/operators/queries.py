@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import format_utc
 from vidmetrics.operators import channels, playlists, videos
+from vidmetrics.operators.listings import listed_entries, scan_playlists
 from vidmetrics.operators.snapshots import filter_recent, latest_per_video
 from vidmetrics.scratch import new_folder
 from vidmetrics.sinks.exports import publish_table, publish_view
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
-from vidmetrics.sources.scans import listed_entries, scan_playlists
 
 
 def latest_video_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -93,12 +92,12 @@ def stamp_capture(rows: DataFrame, captured_at: datetime | Column) -> DataFrame:
 
 def is_valid(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     """Whether a row may be stored: only its playlist may be null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in required))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def rejects(rows: DataFrame) -> DataFrame:
     """The invalid rows, with a `reason` that names their null columns."""
-    absent = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS))
+    absent = F.concat_ws(", ", *(F.expr(f"IF({name} IS NULL, '{name}', NULL)") for name in REQUIRED_COLUMNS))
     return rows.where(~is_valid()).withColumn("reason", F.concat(F.lit("missing or malformed: "), absent))
 
 

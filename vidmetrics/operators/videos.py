@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from vidmetrics.functions import count_or_zero, duration_seconds, parse_utc
 from vidmetrics.operators.channels import since_cutoff
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import current_payloads, page_items
 from vidmetrics.operators.windows import row_position, split_window
 from vidmetrics.schemas import PAGE_KEY
-from vidmetrics.sources.scans import current_payloads, distinct_pages, page_items
 
 
 def _unchanged(text: Column) -> Column:
@@ -69,13 +69,16 @@ def rank_new_videos(videos: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def payload_faults(video_pages: DataFrame) -> DataFrame:
-    """One row per missing or malformed field of any payload, with its place and raw text."""
+    """One row per missing or malformed field of any payload, with its place and raw text.
+
+    Faults are rare, so repeats are removed from them and not from the pages.
+    """
     place = [*PAGE_KEY, "item_position"]
-    rows = flatten_payloads(page_items(distinct_pages(video_pages)), *place, "item")
+    rows = flatten_payloads(page_items(video_pages), *place, "item")
     checks = [
         F.when(F.col(name).isNull(), F.struct(F.lit(name).alias("field"), F.col(path).alias("raw_value")))
         for name, (path, _) in PAYLOAD_FIELDS.items()
     ]
     faults = rows.select(*place, "video_id", F.inline(F.array_compact(F.array(*checks))))
     problem = F.when(F.col("raw_value").isNull(), "missing").otherwise("malformed")
-    return faults.select(*place, "field", "video_id", problem.alias("problem"), "raw_value")
+    return faults.select(*place, "field", "video_id", problem.alias("problem"), "raw_value").distinct()

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import high_water_marks, tracked_channels, with_cutoffs
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import listed_entries, scan_playlists, scan_search_results
 from vidmetrics.operators.playlists import attach_playlist, channel_uploads
 from vidmetrics.operators.snapshots import is_valid, known_video_ids, missing_videos, stamp_capture
 from vidmetrics.operators.videos import current_videos, lookup_videos
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
 from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.scans import listed_entries, scan_playlists, scan_search_results
 
 JOB = "backfill"
 
@@ -35,7 +35,7 @@ def backfill(location: str, channel_lists: DataFrame, pages: Pages, run_time: da
         run.stage(backfill_rows(channel_lists, pages, table.read(), run_time))
         if run.report.batch_rows:
             table.compact()
-            table.append(run.batch())
+            table.append(run.batch(), one_date=True)
         run.succeed(table_rows=table.row_count())
     return run.report
 

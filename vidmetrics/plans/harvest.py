@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import format_utc
 from vidmetrics.operators.channels import configured_channels, high_water_marks, tracked_channels, with_cutoffs
+from vidmetrics.operators.listings import scan_playlists, scan_search_results
 from vidmetrics.operators.requests import id_batches
 from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, union_batches
 from vidmetrics.plans.backfill import missing_uploads
@@ -16,7 +17,6 @@ from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, VIDEOS
 from vidmetrics.scratch import materialize
 from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listing_report, listings_of
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.scans import scan_playlists, scan_search_results
 from vidmetrics.sources.services import Service
 
 

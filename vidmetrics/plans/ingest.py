@@ -14,6 +14,7 @@ from vidmetrics.operators.channels import (
     tracked_channels,
     with_cutoffs,
 )
+from vidmetrics.operators.listings import listed_entries, scan_playlists, scan_search_results
 from vidmetrics.operators.playlists import attach_playlist
 from vidmetrics.operators.snapshots import is_valid, latest_per_video, stamp_capture, union_batches
 from vidmetrics.operators.videos import lookup_videos
@@ -22,7 +23,6 @@ from vidmetrics.scratch import materialize
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
 from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.scans import listed_entries, scan_playlists, scan_search_results
 
 JOB = "ingest"
 SUMMARY_COUNTS = ("tracked", "playlists", "mapped_videos", "search_hits", "new_videos", "batch_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, latest_per_video, stamp_capture
-from vidmetrics.operators.videos import lookup_videos
+from vidmetrics.operators.videos import current_videos
 from vidmetrics.schemas import PLAYLIST_COLUMNS
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
@@ -44,5 +44,6 @@ def refresh_rows(due: DataFrame, video_pages: DataFrame, run_time: datetime) ->
     """New snapshot rows for the `due` videos, not yet validated.
 
     The channel comes from the payload. The playlist is carried over, even a null one, and never looked up.
+    Both sides have one row per video, so the join cannot be skewed and reuses their partitioning.
     """
-    return stamp_capture(lookup_videos(due, video_pages), run_time)
+    return stamp_capture(due.join(current_videos(video_pages), "video_id"), run_time)

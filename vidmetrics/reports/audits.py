@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import requested_ids, utc_date
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import item_count, video_sightings
 from vidmetrics.operators.series import aged_daily_rows, by_day, calendar, earlier_days
 from vidmetrics.operators.snapshots import REFRESH_DAYS, dedupe_daily, latest_per_video, union_batches
 from vidmetrics.schemas import (
@@ -21,8 +22,8 @@ from vidmetrics.schemas import (
     SNAPSHOT_KEY,
     VIDEOS,
 )
+from vidmetrics.scratch import materialize
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.scans import item_count, video_sightings
 
 
 def audit_listings(pages: Pages) -> DataFrame:
@@ -71,7 +72,8 @@ def audit_table(snapshots: DataFrame) -> DataFrame:
         F.count_distinct("channel_id").alias("channels"),
         F.count_if(F.col("playlist_id").isNull()).alias("unattributed_rows"),
     )
-    days = calendar(snapshots).join(rows.join(keys, CAPTURE_DATE), CAPTURE_DATE, "left").fillna(0)
+    busy_days = materialize(rows.join(keys, CAPTURE_DATE))
+    days = calendar(busy_days).join(busy_days, CAPTURE_DATE, "left").fillna(0)
     return days.select(
         CAPTURE_DATE,
         "row_count",
@@ -103,18 +105,19 @@ def missed_days(snapshots: DataFrame, last_full_day: date, days: int = REFRESH_D
 
 def falling_counters(snapshots: DataFrame) -> DataFrame:
     """Each daily counter that lies below its earlier peak, as when views are revoked or likes hidden."""
-    daily = dedupe_daily(snapshots, "channel_id", *COUNTERS)
-    readings = [
-        F.struct(
+
+    def reading(counter: str) -> Column:
+        highest_then_earliest = F.struct(counter, -F.unix_date(CAPTURE_DATE))
+        return F.struct(
             F.lit(counter).alias("metric"),
             F.col(counter).alias("metric_value"),
             F.max(counter).over(earlier_days()).alias("earlier_peak"),
-            F.max_by(CAPTURE_DATE, F.struct(counter, -F.unix_date(CAPTURE_DATE))).over(earlier_days()).alias("peak_date"),
+            F.max_by(CAPTURE_DATE, highest_then_earliest).over(earlier_days()).alias("peak_date"),
         )
-        for counter in COUNTERS
-    ]
+
     return (
-        daily.withColumn("readings", F.array(*readings))
+        dedupe_daily(snapshots, "channel_id", *COUNTERS)
+        .withColumn("readings", F.array(*map(reading, COUNTERS)))
         .select(*SNAPSHOT_KEY, "channel_id", F.inline("readings"))
         .where(F.col("metric_value") < F.col("earlier_peak"))
         .select(*SNAPSHOT_KEY, "metric", "channel_id", "metric_value", "earlier_peak", "peak_date")

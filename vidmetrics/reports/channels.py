@@ -64,9 +64,8 @@ def playlist_breakdown(snapshots: DataFrame) -> DataFrame:
     """Each channel's totals by attributed playlist, with the playlist's share and rank by views."""
     latest = latest_per_video(snapshots, "channel_id", *PLAYLIST_COLUMNS, CAPTURED_AT, *COUNTERS)
     playlist_id = F.coalesce("playlist_id", F.lit(NO_PLAYLIST)).alias("playlist_id")
-    playlists = materialize(
-        latest.groupBy("channel_id", playlist_id).agg(of_newest_video("playlist_name").alias("playlist_name"), *totals())
-    )
+    playlist_name = of_newest_video("playlist_name").alias("playlist_name")
+    playlists = materialize(latest.groupBy("channel_id", playlist_id).agg(playlist_name, *totals()))
     # Playlists with equal views share a rank, so they are ranked as one tier.
     tiers = split_window(
         playlists.groupBy("channel_id", "views").agg(F.count("*").alias("tied")),
@@ -102,9 +101,8 @@ def cadence(snapshots: DataFrame) -> DataFrame:
     latest = latest_per_video(snapshots, "channel_id", "published_at")
     uploads = split_window(latest, ["channel_id"], ["published_at", "video_id"], previous_at=max_before("published_at"))
     gaps = uploads.select("channel_id", "video_id", seconds_between("previous_at", "published_at").alias("gap"))
-    by_length = split_window(
-        gaps.where(F.col("gap").isNotNull()), ["channel_id"], ["gap", "video_id"], place=row_position(), size=group_size()
-    )
+    gaps = gaps.where(F.col("gap").isNotNull())
+    by_length = split_window(gaps, ["channel_id"], ["gap", "video_id"], place=row_position(), size=group_size())
     pauses = by_length.groupBy("channel_id").agg(
         median_of("gap", "place", "size").alias("median_gap_seconds"), F.max("gap").alias("longest_gap_seconds")
     )

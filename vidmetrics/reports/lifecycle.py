@@ -63,7 +63,8 @@ def view_milestones(snapshots: DataFrame, milestones: Sequence[int] = MILESTONES
     return (
         rows.withColumn("milestone", F.explode(F.lit(list(milestones)).cast("array<bigint>")))
         .where(first_reached)
-        .select("video_id", milestone, "channel_id", F.col(CAPTURE_DATE).alias("reached_on"), "age_days", "last_below_on")
+        .withColumnRenamed(CAPTURE_DATE, "reached_on")
+        .select("video_id", "milestone", "channel_id", "reached_on", "age_days", "last_below_on")
     )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from vidmetrics.operators.graphs import connected_components, page_rank
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import listed_entries, scan_playlists
 from vidmetrics.operators.playlists import first_playlist, playlist_videos
 from vidmetrics.operators.snapshots import latest_per_video
 from vidmetrics.operators.windows import max_before, split_window
 from vidmetrics.schemas import ENTRIES, LISTING_KEY, PLAYLIST_COLUMNS
 from vidmetrics.scratch import materialize
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.scans import listed_entries, scan_playlists
 
 # How many playlists of one combination a single task pairs with the later ones.
 PAIRING_BLOCK = 64
@@ -34,9 +34,10 @@ def attribution_drift(snapshots: DataFrame, pages: Pages) -> DataFrame:
         .when(was != now, "moved")
         .when((was == now) & ~F.col("stored_playlist_name").eqNullSafe(F.col("current_playlist_name")), "renamed")
     )
-    drifted = stored.join(current, ["video_id", "channel_id"], "left").withColumn("drift", drift)
+    compared = stored.join(current, ["video_id", "channel_id"], "left").withColumn("drift", drift)
+    drifted = compared.where(F.col("drift").isNotNull())
     listed = pages.playlists.select(F.col("request_key").alias("channel_id")).distinct()
-    return lookup(drifted.where(F.col("drift").isNotNull()), listed, ["channel_id"], "left_semi").select(*drifted.columns)
+    return lookup(drifted, listed, ["channel_id"], "left_semi").select(*drifted.columns)
 
 
 def membership_changes(entry_pages: DataFrame) -> DataFrame:
@@ -80,14 +81,15 @@ def reach(snapshots: DataFrame, pages: Pages) -> DataFrame:
             F.sum("video_duration_seconds").alias("duration_seconds"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("videos", "stored_videos", "views", "duration_seconds")]
+    counts, amounts = ["videos", "stored_videos"], ["views", "duration_seconds"]
+    sums = [F.sum(name).alias(name) for name in counts + amounts]
     own = by_owner.select("playlist_id", "channel_id", F.col("stored_videos").alias("own_videos"))
     return (
         lookup(playlists, by_owner.groupBy("playlist_id").agg(*sums), ["playlist_id"], "left")
         .join(own, ["playlist_id", "channel_id"], "left")
         .fillna(0)
         .withColumn("foreign_videos", F.col("stored_videos") - F.col("own_videos"))
-        .select("channel_id", *PLAYLIST_COLUMNS, "videos", "stored_videos", "foreign_videos", "views", "duration_seconds")
+        .select("channel_id", *PLAYLIST_COLUMNS, *counts, "foreign_videos", *amounts)
     )
 
 
@@ -114,7 +116,8 @@ def overlaps(pages: Pages) -> DataFrame:
         side_sizes = sizes.withColumnsRenamed({"playlist_id": f"playlist_{side}", "videos": f"videos_{side}"})
         shared = lookup(shared, side_sizes, ["channel_id", f"playlist_{side}"])
     in_either = F.col("videos_a") + F.col("videos_b") - F.col("shared_videos")
-    return shared.select(*pair, "shared_videos", "videos_a", "videos_b", (F.col("shared_videos") / in_either).alias("jaccard"))
+    jaccard = (F.col("shared_videos") / in_either).alias("jaccard")
+    return shared.select(*pair, "shared_videos", "videos_a", "videos_b", jaccard)
 
 
 def _ordered_pairs(combinations: DataFrame) -> DataFrame:

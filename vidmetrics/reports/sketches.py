@@ -25,6 +25,7 @@ PERCENTILE_ACCURACY = 2_000
 # A frequent-items sketch that tracks n items overestimates by at most 3.5 / n of all occurrences.
 FREQUENT_ITEMS_ERROR = 3.5
 MOST_TRACKED_ITEMS = 1_000_000
+SKETCHES_PER_MERGE = 128
 
 
 def _sketch(column: str) -> Column:
@@ -85,20 +86,25 @@ def view_bands(snapshots: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
 
 
 def frequent_words(snapshots: DataFrame, share: float = 0.01, error: float = 0.002) -> DataFrame:
-    """The words in at least `share` of the current titles, overcounted by at most `error` of all titles.
+    """Every word in at least `share` of the current titles, and none in less than `share - error` of them.
 
-    Each task keeps one frequent-items sketch, so the long tail of rare words is never shuffled. The sketch
-    is sized from the measured words per title; if none is large enough, words are counted exactly.
+    Counts are off by less than `error` of all titles. Each task keeps one frequent-items sketch, so the
+    long tail of rare words is never shuffled. The sketch is sized from the measured words per title; if
+    none is large enough, words are counted exactly.
     """
     titles = latest_per_video(snapshots, "video_title").select(words("video_title").alias("words"))
     titles, seen = materialize_and_measure(titles, titles=F.count("*"), words_per_title=F.avg(F.size("words")))
-    occurrences = titles.select(F.explode("words").alias("item"))
-    words_per_title = max(seen["words_per_title"] or 0, 1)
-    tracked = math.ceil(FREQUENT_ITEMS_ERROR * words_per_title / error)
-    if tracked <= MOST_TRACKED_ITEMS:
-        sketched = occurrences.select(F.call_function("approx_top_k", "item", F.lit(tracked), F.lit(tracked)).alias("top"))
-        counts = sketched.select(F.inline("top"))
-    else:
-        counts = occurrences.groupBy("item").count()
-    frequent = counts.where(F.col("count") / max(seen["titles"], 1) >= share)
+    items = titles.select(F.explode("words").alias("item"))
+    # A sketch overcounts by up to one margin, and leaves out items that count less than two.
+    margin = error / 3
+    tracked = math.ceil(FREQUENT_ITEMS_ERROR * max(seen["words_per_title"] or 0, 1) / margin)
+    counts = _sketched_counts(items, tracked) if tracked <= MOST_TRACKED_ITEMS else items.groupBy("item").count()
+    frequent = counts.where(F.col("count") >= (share - 2 * margin) * seen["titles"])
     return frequent.select(F.col("item").alias("word"), F.col("count").alias("approx_videos"))
+
+
+def _sketched_counts(items: DataFrame, tracked: int) -> DataFrame:
+    """Each frequent `item` with its estimated `count`. Sketches are merged in groups, never all in one task."""
+    top = F.call_function("approx_top_k", "item", F.lit(tracked), F.lit(tracked))
+    merged = items.groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).agg(top.alias("top"))
+    return merged.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("count"))

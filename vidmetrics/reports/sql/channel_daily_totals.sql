@@ -4,7 +4,8 @@ WITH daily AS (
     FROM ${daily_rows}
 ),
 channel_days AS (
-    SELECT channel_id, unnest(generate_series(min(data_capture_date), max(last_day), INTERVAL 1 DAY))::DATE AS as_of_date
+    SELECT channel_id,
+           unnest(generate_series(min(data_capture_date), max(last_day), INTERVAL 1 DAY))::DATE AS as_of_date
     FROM daily
     GROUP BY channel_id
 )

@@ -1,5 +1,7 @@
 WITH RECURSIVE
-channels AS (SELECT request_key AS channel_id FROM playlist_pages UNION SELECT channel_id FROM ${latest_video_performance}),
+channels AS (
+    SELECT request_key AS channel_id FROM playlist_pages UNION SELECT channel_id FROM ${latest_video_performance}
+),
 links AS (
     SELECT m.channel_id AS source, l.channel_id AS target,
            count(DISTINCT video_id) / sum(count(DISTINCT video_id)) OVER (PARTITION BY m.channel_id) AS share

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -25,8 +24,8 @@ def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 SNAPSHOT = record(

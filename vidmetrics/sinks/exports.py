@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,18 @@ from vidmetrics.functions import format_capture_time, format_utc
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, SNAPSHOT_COLUMNS, empty_table
 
 
+def replace_output(rows: DataFrame, location: str, file_format: str = "parquet", **options: str) -> None:
+    """Write `rows` in place of an earlier output at `location`; refuse if anything else is there.
+
+    Spark's overwrite clears whatever it is pointed at, so a mistyped path could otherwise cost a table.
+    """
+    own_file = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}")
+    for name in Location(rows.sparkSession, location).children():
+        if not own_file.fullmatch(name):
+            raise FileExistsError(f"{location} is not an earlier output: it holds {name}.")
+    rows.write.save(location, file_format, mode="overwrite", **options)
+
+
 def export_json(snapshots: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with the rows as JSON Lines in the load format, and return them as read back.
 
@@ -23,7 +37,7 @@ def export_json(snapshots: DataFrame, folder: str) -> DataFrame:
             CAPTURED_AT: format_capture_time(CAPTURED_AT),
         }
     )
-    rows.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    replace_output(rows, folder, "json", ignoreNullFields="false")
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
@@ -32,7 +46,7 @@ def publish_table(rows: DataFrame, location: str) -> DataFrame:
 
     This is for derived results that can be computed again; `rows` must not read `location`.
     """
-    rows.write.mode("overwrite").parquet(location)
+    replace_output(rows, location)
     return read_published(rows.sparkSession, location, rows.schema)
 
 

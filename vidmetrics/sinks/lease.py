@@ -30,7 +30,7 @@ def hold_lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[Non
     """
     with folder.temporary_child() as lease:
         lease.write_empty()
-        renewed_at = folder.children()
+        renewed_at = folder.modification_times()
         now = renewed_at.pop(lease.name)
         if any(now - moment < seconds for moment in renewed_at.values()):
             raise TableBusyError(f"Another job holds a lease in {folder.uri}.")

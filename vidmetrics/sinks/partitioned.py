@@ -66,19 +66,19 @@ class PartitionedTable:
             finally:
                 self._writing_thread = None
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` without looking at what is stored."""
+    def append(self, rows: DataFrame, *, one_date: bool = False) -> None:
+        """Add `rows` without looking at what is stored. Rows known to be of `one_date` need no shuffle."""
         with self.writer():
             self._require_layout(self.root)
-            self._files_of(rows).mode("append").parquet(self.root.uri)
+            self._files_of(rows, regroup=not one_date).mode("append").parquet(self.root.uri)
 
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `dates` with `change(those rows)`, which must stay within these dates."""
         if not dates:
             return
         with self.writer():
-            files = self._files_of(change(self.read(dates)))
             at_risk = self.dates() & set(dates)
+            files = self._files_of(change(self.read(at_risk)), regroup=len(dates) > 1)
             if not at_risk:
                 self._overwrite_partitions(files)
                 return
@@ -109,10 +109,13 @@ class PartitionedTable:
     def _overwrite_partitions(self, files: DataFrameWriter) -> None:
         files.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.uri)
 
-    def _files_of(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing spreads a large date over many tasks and gives a small one a single file."""
+    def _files_of(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+        """A writer for `rows`. With `regroup`, a small date gets one file and a large one many tasks.
+
+        Without it every task writes a file per date, so it only pays to skip the shuffle for a single date.
+        """
         dated = rows.select(*self.schema.names).withColumn(self._column, self._date)
-        return dated.hint("rebalance", self._column).write.partitionBy(self._column)
+        return (dated.hint("rebalance", self._column) if regroup else dated).write.partitionBy(self._column)
 
     def _scan(self, folder: Location, dates: Collection[date] | None = None) -> DataFrame:
         present = self._dates_in(folder)

@@ -16,6 +16,7 @@ from vidmetrics.functions.times import folder_stamp
 from vidmetrics.operators.snapshots import dedupe_daily, is_valid, rejects
 from vidmetrics.schemas import CAPTURE_DATE, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.sinks.exports import replace_output
 from vidmetrics.sinks.partitioned import PartitionedTable
 from vidmetrics.sinks.tables import SnapshotTable
 
@@ -52,7 +53,7 @@ def screen(rows: DataFrame, quarantine: str) -> Screened:
         dates=F.collect_set(F.when(is_valid(), F.col(CAPTURE_DATE))),
     )
     if found["rejected"]:
-        rejects(rows).write.mode("overwrite").parquet(quarantine)
+        replace_output(rejects(rows), quarantine)
         log.warning("%d invalid rows were set aside in %s.", found["rejected"], quarantine)
     return Screened(rows.where(is_valid()), sorted(found["dates"]), found["valid"], found["rejected"])
 
@@ -152,5 +153,5 @@ def open_run(table: SnapshotTable, name: str) -> Iterator[Run]:
 def write_stage(batch: DataFrame, location: str) -> int:
     """Replace a stage's content with `batch`, and return the number of rows written."""
     written = Observation()
-    batch.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(location)
+    replace_output(batch.observe(written, F.count("*").alias("rows")), location)
     return written.get["rows"]

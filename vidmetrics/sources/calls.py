@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from vidmetrics.functions import is_json_object
 from vidmetrics.functions.json_text import STANDARD_JSON
+from vidmetrics.operators.listings import item_count
 from vidmetrics.schemas import ENDPOINTS, TEXT, record
 from vidmetrics.sources.paging import HTTP_OK
-from vidmetrics.sources.scans import item_count
 
 # Items are read as variants, so one schema serves every endpoint and an odd item spoils no other.
 _ANY_RESPONSE = record(items=T.ArrayType(T.VariantType()), nextPageToken=TEXT, error=record(message=TEXT))

@@ -86,17 +86,17 @@ def _cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _land(requests: DataFrame, landing: str, fetched_at: datetime) -> None:
     answered = requests.where(_is_answered()).withColumn("fetched_at", instant(fetched_at))
-    line = F.coalesce(
-        *(
-            F.when(F.col("endpoint") == endpoint.name, page_line(parse_response(F.col("response_body"), endpoint)["items"]))
-            for endpoint in ENDPOINTS
-        )
-    )
+    line = F.coalesce(*map(_line_if_from, ENDPOINTS))
     lines = answered.select(line.alias("line"), "endpoint", F.lit(folder_stamp(fetched_at)).alias("fetch"))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("endpoint", "fetch").text(landing)
 
 
+def _line_if_from(endpoint: Endpoint) -> Column:
+    items = parse_response(F.col("response_body"), endpoint)["items"]
+    return F.when(F.col("endpoint") == endpoint.name, page_line(items))
+
+
 def _is_answered() -> Column:
     return F.col("state") != "failed"
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidmetrics.operators.listings import distinct_pages, page_items, scan_search_results
 from vidmetrics.operators.snapshots import union_batches
 from vidmetrics.operators.videos import current_videos, flatten_payloads
 from vidmetrics.schemas import ENTRIES, PLAYLISTS, SEARCH, VIDEOS
@@ -15,7 +16,6 @@ from vidmetrics.sources.calls import parse_calls
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of, video_batch_report
 from vidmetrics.sources.pages import land_pages, read_pages
-from vidmetrics.sources.scans import distinct_pages, page_items, scan_search_results
 from vidmetrics.sources.services import RecordedService
 
 PAGED_ENDPOINTS = (PLAYLISTS, ENTRIES, SEARCH)

@@ -48,12 +48,15 @@ def track_fetch_health(
         )
     )
     health = hours.select("endpoint", F.col("window.start").alias("hour_start"), *hours.columns[2:])
-    table = KeyedTable(spark, location, health.schema, utc_date("hour_start"), ["endpoint", "hour_start"], rows_move=False)
+    keys = ["endpoint", "hour_start"]
+    table = KeyedTable(spark, location, health.schema, utc_date("hour_start"), keys, rows_move=False)
     run_stream(health, progress, pace, lambda changed, _: table.upsert(changed))
     return table.read()
 
 
-def track_failure_bursts(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
+def track_failure_bursts(
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each endpoint's bursts of failed calls in `<location>/bursts`, and return them.
 
     A late failure can join two bursts of any age, which a session window allows only by emitting all

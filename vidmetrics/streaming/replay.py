@@ -13,7 +13,7 @@ from vidmetrics.files import Location
 from vidmetrics.schemas import Endpoint
 from vidmetrics.scratch import new_folder
 from vidmetrics.sources.pages import Pages, endpoint_folder, page_lines
-from vidmetrics.streaming.runner import Pace
+from vidmetrics.streaming.runner import SHUFFLE_PARTITIONS, Pace
 
 StreamingJob = Callable[[SparkSession, str, str, str, Pace], DataFrame]
 
@@ -54,7 +54,8 @@ def replay(job: StreamingJob, *feeds: Feed, location: str | None = None) -> Data
 
     for deliveries in SITTINGS:
         files = max(_deliver(waiting, destination, deliveries) for waiting, destination in routes)
-        pace = Pace(files_per_batch=max(math.ceil(files / len(deliveries)), 1))
+        per_batch = max(math.ceil(files / len(deliveries)), 1)
+        pace = Pace(per_batch, state_partitions=min(per_batch * DELIVERIES, int(spark.conf.get(SHUFFLE_PARTITIONS))))
         result = job(spark, landing, location or (work / "table").uri, (work / "progress").uri, pace)
     return result
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,21 @@ from vidmetrics.files import Location
 from vidmetrics.schemas import Endpoint, empty_table
 from vidmetrics.sources.pages import endpoint_folder, read_pages
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How many files a micro-batch takes per source, and how often one starts.
 
-    Without an `interval`, such as "5 minutes", a job handles what has landed and then returns.
+    Without an `interval`, such as "5 minutes", a job handles what has landed and then returns. A state
+    store keeps for life the `state_partitions` of its first start, by default the session's shuffle
+    partitions, and commits each of them on every batch.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup="true")
@@ -54,8 +60,20 @@ def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[Data
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
-    query = writer.foreachBatch(apply_in_callers_session).start()
+    with _shuffle_partitions(rows.sparkSession, pace.state_partitions):
+        query = writer.foreachBatch(apply_in_callers_session).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting for a moment. A stream copies the session's settings when it starts."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

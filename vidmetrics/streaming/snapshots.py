@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vidmetrics.functions import utc_week
 from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import page_items
 from vidmetrics.operators.snapshots import latest_per_video, stamp_capture, upsert_newest
 from vidmetrics.operators.videos import flatten_payloads
 from vidmetrics.reports.measures import totals
@@ -18,11 +19,12 @@ from vidmetrics.sinks.partitioned import KeyedTable
 from vidmetrics.sinks.runs import quarantine_folder, screen
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 from vidmetrics.sources.lines import parse_lines, read_lines, sound_rows, unsound_lines
-from vidmetrics.sources.scans import page_items
 from vidmetrics.streaming.runner import Pace, batch_label, run_stream, stream_pages, stream_parquet
 
 
-def upsert_video_pages(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
+def upsert_video_pages(
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+) -> DataFrame:
     """Upsert landed video payloads into the snapshot table at `location`, and return the table.
 
     A row is stamped with its page's fetch time, not the clock, so a replay hits the same key, and the
@@ -42,7 +44,9 @@ def upsert_video_pages(spark: SparkSession, landing: str, location: str, progres
     return table.read()
 
 
-def track_channel_totals(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
+def track_channel_totals(
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each channel's totals in `<location>/totals` from landed snapshot lines, and return them.
 
     `<location>/videos` holds each video's newest row. Totals are summed from it after each batch, because
@@ -66,7 +70,9 @@ def track_channel_totals(spark: SparkSession, landing: str, location: str, progr
     return read_published(spark, published, channel_totals().schema)
 
 
-def track_high_water_marks(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
+def track_high_water_marks(
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each channel's marks from landed Parquet files of snapshots, and return them.
 
     Passed to ingest as `marks`, they save it a scan of the history. The running figures live in Spark's

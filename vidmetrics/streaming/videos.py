@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import seconds_between, utc_date, utc_week
 from vidmetrics.functions.times import SECONDS_PER_HOUR
+from vidmetrics.operators.listings import page_items, video_sightings
 from vidmetrics.operators.snapshots import is_valid, known_video_ids, union_batches
 from vidmetrics.operators.videos import PAYLOAD_FIELDS, flatten_payloads
 from vidmetrics.operators.windows import running_min, split_window, top_per_group
 from vidmetrics.schemas import BIGINT, DOUBLE, ENTRIES, INSTANT, SEARCH, TEXT, VIDEOS, Endpoint, record
 from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable
-from vidmetrics.sources.scans import page_items, video_sightings
 from vidmetrics.streaming.runner import Pace, run_stream, stream_pages
 
 # How long after a search the details of its hits are expected.
@@ -120,7 +120,9 @@ def first_details(hits: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def track_view_velocity(spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()) -> DataFrame:
+def track_view_velocity(
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each video's views per hour between its last two valid payloads, and return the table."""
     table = KeyedTable(spark, location, VELOCITY, utc_week("observed_at"), ["video_id"])
     videos = flatten_payloads(page_items(stream_pages(spark, landing, VIDEOS, pace)), "fetched_at")
