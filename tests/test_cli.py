@@ -5,12 +5,14 @@ import json
 import pytest
 
 from tests import scenario
-from tests.support import bag, write_dataset
+from tests.support import bag, frame, write_dataset
 from vidmetrics import cli
 from vidmetrics.catalog import NAMED_QUERIES
-from vidmetrics.schemas import ENDPOINTS
+from vidmetrics.schemas import ENDPOINTS, SNAPSHOT
 from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import endpoint_folder, land_pages
+from vidmetrics.sources.paging import RetryPolicy
+from vidmetrics.sources.services import LiveService
 
 
 @pytest.fixture
@@ -41,6 +43,31 @@ def test_from_an_imported_history_through_a_daily_run_to_a_second_warehouse(spar
     assert bag(spark.read.parquet(f"{tmp_path}/second")) == bag(spark.read.parquet(f"{tmp_path}/table"))
 
 
+def test_current_metrics_are_built_once_and_then_updated(spark, tmp_path, run):
+    SnapshotTable(spark, f"{tmp_path}/table").append(frame(spark, scenario.STORED[:2], SNAPSHOT))
+    write_dataset(tmp_path, {"video_snapshots": scenario.STORED[2:]})
+
+    run("build-latest --table ~/table --latest ~/latest")
+    run("update-latest --latest ~/latest --rows ~/video_snapshots.parquet --name monday")
+
+    latest = spark.read.parquet(f"{tmp_path}/latest")
+    assert sorted(bag(latest, "video_id", "view_count").elements()) == [("a1", 10), ("a2", 22), ("a3", 30), ("a6", 60)]
+
+
+def test_a_harvest_during_an_outage_says_so_and_leaves_a_log_to_monitor(spark, tmp_path, run, monkeypatch):
+    # The API key and the refusal are made up for the test.
+    (tmp_path / "key").write_text("made-up-key")
+    refusing = LiveService(lambda _: (403, "no quota"), 1, RetryPolicy(first_wait=0))
+    monkeypatch.setattr(cli, "LiveService", lambda *_: refusing)
+    service = "--service-url https://video.invalid --api-key-file ~/key --call-log ~/calls"
+
+    (figures,) = run(f"harvest --table ~/table --landing ~/landing --channels cA {service}", cli.EXIT_INCOMPLETE)
+    run("stream fetch-health --landing ~/calls --table ~/health --progress ~/progress")
+
+    assert (figures["endpoint"], figures["unfinished_listings"], figures["attempts"]) == ("channels", 1, 5)
+    assert sum(hour.http_errors for hour in spark.read.parquet(f"{tmp_path}/health").collect()) == 5
+
+
 def test_a_busy_table_has_an_exit_status_of_its_own(spark, tmp_path, run):
     with SnapshotTable(spark, str(tmp_path)).writer():
         run("compact --table ~", status=cli.EXIT_BUSY)

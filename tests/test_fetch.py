@@ -21,9 +21,9 @@ from vidmetrics.plans.refresh import due_videos, refresh_rows
 from vidmetrics.schemas import PLAYLISTS, SNAPSHOT, TEXT, record
 from vidmetrics.sources import paging, transport
 from vidmetrics.sources.dataset import Dataset
-from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of
+from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of, logged_calls
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.paging import LiveClient, Request, RetryPolicy, first_success
+from vidmetrics.sources.paging import LiveClient, Request, RetryPolicy, until_success
 from vidmetrics.sources.services import LiveService, RecordedService
 
 NO_WAITS = RetryPolicy(first_wait=0)
@@ -51,18 +51,19 @@ def answering(*answers):
 
 def test_every_kind_of_failure_is_retried_with_rising_waits(waits):
     replies = answering(TimeoutError(), (503, "{}"), (200, '{"items": ['), (200, "[]"), (200, '{"nextPageToken": "t"}'))
-    attempts, reply = first_success(replies, RetryPolicy())
-    assert (attempts, reply.ok, reply.next_page_token, waits) == (5, True, "t", [2, 4, 8, 10])
+    *failures, answer = until_success(replies, RetryPolicy())
+    assert [failure.http_status for failure in failures] == [None, 503, 200, 200]
+    assert (answer.ok, answer.next_page_token, waits) == (True, "t", [2, 4, 8, 10])
 
 
 def test_a_request_is_given_up_after_five_attempts_without_a_last_wait(waits):
-    attempts, reply = first_success(answering(*[(500, "")] * 5, (200, "{}")), RetryPolicy())
-    assert (attempts, reply.ok, len(waits)) == (5, False, 4)
+    attempts = until_success(answering(*[(500, "")] * 5, (200, "{}")), RetryPolicy())
+    assert ([attempt.ok for attempt in attempts], len(waits)) == ([False] * 5, 4)
 
 
 def test_a_bug_in_the_transport_is_not_taken_for_a_failed_call():
     with pytest.raises(KeyError):
-        first_success(answering(KeyError("bug")), NO_WAITS)
+        next(answering(KeyError("bug")))
 
 
 def test_http_requests_carry_the_key_the_cutoff_and_the_token():
@@ -87,7 +88,7 @@ def test_an_http_refusal_comes_back_as_its_status(monkeypatch):
 
 
 @pytest.mark.parametrize("pages_per_pass", [2, 100])
-def test_listings_end_fail_or_loop_on_their_own_and_land_once(spark, tmp_path, pages_per_pass):
+def test_listings_end_fail_or_loop_land_once_and_can_be_replayed(spark, tmp_path, pages_per_pass):
     chains = {"long": "abc", "broken": "a!", "looping": "abca"}
     calls = spark.sparkContext.accumulator(0)
 
@@ -114,6 +115,10 @@ def test_listings_end_fail_or_loop_on_their_own_and_land_once(spark, tmp_path, p
     assert sorted(bag(requests, "request_key", "page_no", "state").elements()) == expected
     landed = bag(Pages.from_landing(spark, str(tmp_path)).playlists, "request_key", "page_no")
     assert sorted(landed.elements()) == [(key, number) for key, number, state in expected if state != "failed"]
+
+    replayed = fetch_pages(wanted, RecordedService(logged_calls(requests)), str(tmp_path), scenario.RUN_TIME)
+    outcome = ("request_key", "page_no", "attempts", "response_body", "state")
+    assert bag(replayed, *outcome) == bag(requests, *outcome)
     assert calls.value == calls_made, "reading the result makes no further calls"
 
 

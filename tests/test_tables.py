@@ -108,6 +108,13 @@ def test_a_running_job_keeps_its_lease_beyond_the_lease_time(spark, tmp_path):
             pass
 
 
+def test_a_patient_writer_gets_its_turn(spark, tmp_path):
+    (tmp_path / "other").touch()
+    started = time.monotonic()
+    with hold_lease(Location(spark, str(tmp_path)), seconds=1, wait_seconds=60):
+        assert time.monotonic() - started > 0.9
+
+
 def test_latest_table_moves_a_video_out_of_its_old_partition(spark, tmp_path):
     table = LatestTable(spark, str(tmp_path))
     settled, moving, current = snapshot("settled", "2023-11-01"), snapshot("moving", "2023-12-01"), snapshot("current")

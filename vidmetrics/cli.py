@@ -22,10 +22,10 @@ from vidmetrics.operators.snapshots import REFRESH_DAYS, dedupe_daily
 from vidmetrics.plans import backfill, daily, harvest, ingest, loads, refresh
 from vidmetrics.schemas import SNAPSHOT, TABLES
 from vidmetrics.session import build_session
-from vidmetrics.sinks.exports import export_json
+from vidmetrics.sinks.exports import export_json, replace_output
 from vidmetrics.sinks.lease import TableBusyError
 from vidmetrics.sinks.runs import RunReport
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import LiveService
 from vidmetrics.sources.transport import HttpTransport
@@ -34,7 +34,8 @@ from vidmetrics.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-# The conventional exit status for "try again later".
+# The conventional exit statuses for "service unavailable" and "try again later".
+EXIT_INCOMPLETE = 69
 EXIT_BUSY = 75
 
 STREAMS = {
@@ -68,9 +69,11 @@ OPTIONS = {
     "--service-url": {"required": True, "help": "base URL of the video service"},
     "--api-key-file": {"required": True, "type": Path, "help": "local file that holds the API key"},
     "--connections": {"type": int, "default": 16, "help": "how many requests run at a time"},
+    "--call-log": {"help": "Parquet folder to which every attempt is appended"},
     "--for-backfill": {"action": "store_true", "help": "also fetch the full upload histories"},
     "--rows": {"required": True, "help": "Parquet table of snapshot rows"},
     "--name": {"required": True, "help": "name of this delivery; one that has succeeded is not applied again"},
+    "--latest": {"required": True, "help": "location of the table of current metrics"},
     "--stage": {"required": True, "help": "folder to replace with the loaded rows"},
     "--quarantine": {"required": True, "help": "folder to replace with the bad lines"},
     "--to": {"required": True, "help": "folder to replace with the export"},
@@ -81,12 +84,14 @@ OPTIONS = {
     "--snapshots": {"help": "snapshot table that tells discovery which videos are known"},
     "query": {"choices": NAMED_QUERIES, "metavar": "QUERY", "help": "a name that `list` prints"},
     "--data": {"required": True, "help": "dataset folder"},
-    "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "--output": {"help": "folder to replace with the result as Parquet; without it the first rows are shown"},
 }
 JOB_OPTIONS = ("--table", "--landing", "--harvested-at", "--run-time")
+SERVICE_OPTIONS = ("--service-url", "--api-key-file", "--connections", "--call-log")
 CHANNEL_OPTIONS = ("--channels", "--channel-lists")
 
-Handler = Callable[[SparkSession, Namespace], None]
+# A handler returns an exit status only if it is not 0.
+Handler = Callable[[SparkSession, Namespace], int | None]
 COMMANDS: dict[str, tuple[Handler, tuple]] = {}
 
 
@@ -100,17 +105,17 @@ def command(name: str, *options: str | tuple[str, ...]) -> Callable[[Handler], H
     return register
 
 
-@command(
-    "harvest",
-    *("--table", "--landing", CHANNEL_OPTIONS, "--run-time", "--days", "--for-backfill"),
-    *("--service-url", "--api-key-file", "--connections"),
-)
-def run_harvest(spark: SparkSession, args: Namespace) -> None:
+@command("harvest", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, "--days", "--for-backfill", *SERVICE_OPTIONS)
+def run_harvest(spark: SparkSession, args: Namespace) -> int | None:
     """Fetch the pages that the jobs need from the video service."""
     service = LiveService(HttpTransport(args.service_url, args.api_key_file.read_text().strip()), args.connections)
     stored = SnapshotTable(spark, args.table).read()
-    scope = {"days": args.days, "for_backfill": args.for_backfill}
-    harvest.harvest(service, args.landing, _channel_lists(spark, args), stored, _run_time(args), **scope).show()
+    scope = {"days": args.days, "for_backfill": args.for_backfill, "call_log": args.call_log}
+    figures = harvest.harvest(service, args.landing, _channel_lists(spark, args), stored, _run_time(args), **scope)
+    endpoints = [endpoint.asDict() for endpoint in figures.collect()]
+    for endpoint in endpoints:
+        print(json.dumps(endpoint))
+    return EXIT_INCOMPLETE if any(endpoint["unfinished_listings"] for endpoint in endpoints) else None
 
 
 @command("ingest", *JOB_OPTIONS, CHANNEL_OPTIONS, "--marks")
@@ -160,8 +165,7 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
 @command("merge", "--table", "--rows", "--name")
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert snapshot rows, batch by batch if they have a batch_no."""
-    rows = spark.read.schema(TABLES["snapshot_stage"]).parquet(args.rows).fillna({"batch_no": 0})
-    _print(*loads.merge_batches(SnapshotTable(spark, args.table), loads.split_batches(rows), args.name))
+    _print(*loads.merge_batches(SnapshotTable(spark, args.table), _batches(spark, args), args.name))
 
 
 @command("append", "--table", "--rows", "--name")
@@ -171,6 +175,18 @@ def run_append(spark: SparkSession, args: Namespace) -> None:
     _print(loads.append_rows(SnapshotTable(spark, args.table), rows, args.name).report)
 
 
+@command("build-latest", "--table", "--latest")
+def run_build_latest(spark: SparkSession, args: Namespace) -> None:
+    """Build the dashboard's table of current metrics from the history."""
+    LatestTable(spark, args.latest).build(SnapshotTable(spark, args.table).read())
+
+
+@command("update-latest", "--latest", "--rows", "--name")
+def run_update_latest(spark: SparkSession, args: Namespace) -> None:
+    """Update the table of current metrics from new rows alone, such as a run's stage."""
+    loads.update_latest(LatestTable(spark, args.latest), _batches(spark, args), args.name)
+
+
 @command("export", "--table", CHANNEL_OPTIONS, "--to")
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export the channels' daily snapshots as JSON Lines."""
@@ -199,7 +215,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
         query = partial(query, run_time=args.run_time)
     rows = query(spark, args.data)
     if args.output:
-        rows.write.parquet(args.output)
+        replace_output(rows, args.output)
     else:
         rows.show()
 
@@ -210,6 +226,11 @@ def _channel_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.range(1).select(F.lit(args.channels).alias("channel_ids"))
 
 
+def _batches(spark: SparkSession, args: Namespace) -> dict[int, DataFrame]:
+    """The rows by `batch_no`. Without that column they are one batch."""
+    return loads.split_batches(spark.read.schema(TABLES["snapshot_stage"]).parquet(args.rows).fillna({"batch_no": 0}))
+
+
 def _pages(spark: SparkSession, args: Namespace) -> Pages:
     return Pages.from_landing(spark, args.landing, args.harvested_at)
 
@@ -251,8 +272,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("vidmetrics").setLevel(logging.INFO)
     handler, _ = COMMANDS[args.command]
     try:
-        handler(spark or build_session(args.local_cores), args)
+        return handler(spark or build_session(args.local_cores), args) or 0
     except TableBusyError as busy:
         log.error("%s", busy)
         return EXIT_BUSY
-    return 0

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import utc_date
-from vidmetrics.models.training import Scored, fit_median_line, log_count, log_error, score
+from vidmetrics.models.training import Scored, count_from_log, fit_median_line, log_count, log_error, score
 from vidmetrics.operators.series import gain
 from vidmetrics.operators.snapshots import REFRESH_DAYS, dedupe_daily
 from vidmetrics.schemas import CAPTURE_DATE
@@ -35,7 +35,7 @@ def forecast_week(snapshots: DataFrame, first_day: date) -> Scored:
     }
     cases = cases.withColumns({**features, "label": log_count("actual_gain")})
     line = fit_median_line(cases.where(F.col("weeks_back") > 0), [*LEVELS, *features], "label")
-    forecast = F.col("baseline_gain") if line is None else F.expm1(F.greatest(line, F.lit(0.0)))
+    forecast = F.col("baseline_gain") if line is None else count_from_log(line)
     forecasts = cases.where(F.col("weeks_back") == 0).select(
         "channel_id",
         F.date_add(F.lit(first_day), ahead).alias("forecast_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import instant
-from vidmetrics.models.training import Scored, fit_median_line, log_count, log_error, score
+from vidmetrics.models.training import Scored, count_from_log, fit_median_line, log_count, log_error, score
 from vidmetrics.operators.series import aged_daily_rows, at_age
 from vidmetrics.operators.snapshots import REFRESH_DAYS
 from vidmetrics.scratch import materialize_and_measure
@@ -82,9 +82,8 @@ def predict_from_first_week(snapshots: DataFrame, train_before: datetime) -> Sco
 
     line = fit_median_line(videos.where(F.col("trains") & F.col("growth").isNotNull()), list(SLOPE_FEATURES), "growth")
     growth = F.lit(0.0) if line is None else F.greatest(line, F.lit(0.0))
-    predictions = videos.where(~F.col("trains")).select(
-        "video_id", "day7_views", "actual_views", F.expm1(log_count("day7_views") + growth).alias("predicted_views")
-    )
+    predicted = count_from_log(log_count("day7_views") + growth).alias("predicted_views")
+    predictions = videos.where(~F.col("trains")).select("video_id", "day7_views", "actual_views", predicted)
     return score(
         predictions,
         "Mean log error of day-28 views",
@@ -131,7 +130,8 @@ def cluster_shapes(snapshots: DataFrame, types: int = 4, seed: int = 1) -> Growt
 
 def _k_means(shapes: DataFrame, types: int, seed: int) -> DataFrame:
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shapes)
-    model = KMeans(k=types, seed=seed, maxIter=50, tol=1e-3).fit(points)
+    # A far outlier can use up a whole seeding step, so there are as many steps as clusters.
+    model = KMeans(k=types, initSteps=types, seed=seed, maxIter=50, tol=1e-3).fit(points)
     speeds = [float(centre.sum()) for centre in model.clusterCenters()]
     slowest_first = sorted(range(len(speeds)), key=speeds.__getitem__)
     cluster = (F.array_position(F.lit(slowest_first), F.col("prediction")) - 1).cast("int")

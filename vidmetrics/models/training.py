@@ -27,6 +27,11 @@ def log_count(count: Column | str) -> Column:
     return F.log1p(F.when(value < 0, 0).otherwise(value))
 
 
+def count_from_log(logarithm: Column) -> Column:
+    """The inverse of `log_count`, held to what a counter can be however far a model extrapolates."""
+    return F.least(F.expm1(F.greatest(logarithm, F.lit(0.0))), F.lit(2.0**63))
+
+
 def log_error(estimate: str, actual: str) -> Column:
     return F.abs(log_count(estimate) - log_count(actual))
 
@@ -44,7 +49,7 @@ def fit_median_line(examples: DataFrame, features: Sequence[str], label: str) ->
     weight = F.lit(1.0)
     for _ in range(1 + REWEIGHTINGS):
         model = regression.fit(vectors.withColumn("weight", weight))
-        terms = (F.col(name) * float(factor) for name, factor in zip(features, model.coefficients.toArray()))
+        terms = (F.col(name) * factor for name, factor in zip(features, model.coefficients.toArray().tolist()))
         line = sum(terms, F.lit(model.intercept))
         weight = 1 / F.greatest(F.abs(F.col(label) - line), F.lit(RESIDUAL_FLOOR))
     return line

@@ -15,7 +15,7 @@ from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, union_ba
 from vidmetrics.plans.backfill import missing_uploads
 from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, VIDEOS
 from vidmetrics.scratch import materialize
-from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listing_report, listings_of
+from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listing_report, listings_of, logged_calls
 from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import Service
 
@@ -29,17 +29,21 @@ def harvest(
     *,
     days: int = REFRESH_DAYS,
     for_backfill: bool = False,
+    call_log: str | None = None,
 ) -> DataFrame:
     """Land the pages for ingest and refresh, and with `for_backfill` also the full upload histories.
 
     Each step asks only for what the steps before it found: channels, then their playlists and new videos,
     then the playlists' entries, and last the details of videos that are new, due or missing. A video that
-    several jobs need is asked for once. Returns the figures of each endpoint.
+    several jobs need is asked for once. Every attempt is appended to `call_log` if one is named. Returns
+    the figures of each endpoint.
     """
     requests = []
 
     def fetch(*listings: DataFrame) -> None:
         requests.append(fetch_pages(union_batches(*listings), service, landing, run_time))
+        if call_log is not None:
+            logged_calls(requests[-1]).write.mode("append").parquet(call_log)
 
     fetch(listings_of(configured_channels(channel_lists), CHANNELS, "channel_id"))
     pages = Pages.from_landing(snapshots.sparkSession, landing, fetched_at=run_time)

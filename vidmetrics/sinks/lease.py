@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import random
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,32 +23,44 @@ class TableBusyError(RuntimeError):
 
 
 @contextmanager
-def hold_lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Be the only holder of `folder` during the block, or raise `TableBusyError` at once.
+def hold_lease(folder: Location, seconds: float = LEASE_SECONDS, wait_seconds: float = 0) -> Iterator[None]:
+    """Be the only holder of `folder` during the block, or raise `TableBusyError` after `wait_seconds`.
 
     Each contender writes a file of its own and then looks for others, which needs no atomic operation of
-    the file system; two that start together may both be refused. The holder keeps renewing its file, so
+    the file system; two that start together may both step back. The holder keeps renewing its file, so
     that of a killed process just expires, and nobody has to remove another's lease.
     """
-    with folder.temporary_child() as lease:
-        lease.write_empty()
-        renewed_at = folder.modification_times()
-        now = renewed_at.pop(lease.name)
-        if any(now - moment < seconds for moment in renewed_at.values()):
-            raise TableBusyError(f"Another job holds a lease in {folder.uri}.")
-        released = threading.Event()
-        renewer = threading.Thread(target=_renew, args=(lease, released, seconds / 6), daemon=True)
-        renewer.start()
-        try:
-            yield
-        finally:
-            released.set()
-            renewer.join()
-
-
-def _renew(lease: Location, released: threading.Event, interval: float) -> None:
-    while not released.wait(interval):
-        try:
+    deadline = time.monotonic() + wait_seconds
+    interval = seconds / 12
+    while True:
+        with folder.temporary_child() as lease:
             lease.write_empty()
-        except Py4JJavaError:
-            log.warning("Could not renew the lease %s; trying again.", lease.uri, exc_info=True)
+            renewed_at = folder.modification_times()
+            now = renewed_at.pop(lease.name)
+            if all(now - moment >= seconds for moment in renewed_at.values()):
+                with _renewing(lease, interval):
+                    yield
+                return
+        if time.monotonic() >= deadline:
+            raise TableBusyError(f"Another job holds a lease in {folder.uri}.")
+        time.sleep(random.uniform(0, interval))
+
+
+@contextmanager
+def _renewing(lease: Location, interval: float) -> Iterator[None]:
+    released = threading.Event()
+
+    def renew() -> None:
+        while not released.wait(interval):
+            try:
+                lease.write_empty()
+            except Py4JJavaError:
+                log.warning("Could not renew the lease %s; trying again.", lease.uri, exc_info=True)
+
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        released.set()
+        renewer.join()

@@ -53,12 +53,15 @@ class PartitionedTable:
         return rows.select(*self.schema.names)
 
     @contextmanager
-    def writer(self) -> Iterator[None]:
-        """Keep other writers out during the block, after finishing what a stopped one left. May be nested."""
+    def writer(self, wait_seconds: float = 0) -> Iterator[None]:
+        """Keep other writers out during the block, after finishing what a stopped one left. May be nested.
+
+        Raises `TableBusyError` if another writer is still at work after `wait_seconds`.
+        """
         if self._writing_thread == threading.get_ident():
             yield
             return
-        with hold_lease(self.root / "_leases"):
+        with hold_lease(self.root / "_leases", wait_seconds=wait_seconds):
             self._writing_thread = threading.get_ident()
             try:
                 self._publish_pending()

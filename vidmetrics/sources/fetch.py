@@ -19,7 +19,7 @@ from vidmetrics.schemas import ENDPOINTS, Endpoint
 from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sources.calls import with_response
 from vidmetrics.sources.pages import page_line
-from vidmetrics.sources.services import CURSOR, LISTING, Service, request_id
+from vidmetrics.sources.services import CURSOR, LISTING, REQUEST, Service, request_id
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +101,13 @@ def _is_answered() -> Column:
     return F.col("state") != "failed"
 
 
+def logged_calls(requests: DataFrame) -> DataFrame:
+    """The live calls that `fetch_pages` made, as rows of a call log that can be monitored and replayed."""
+    calls = requests.select(*REQUEST, F.posexplode("live_calls").alias("attempt", "call"))
+    call_id = F.xxhash64(*REQUEST, "attempt", "call.called_at").alias("call_id")
+    return calls.select(call_id, *REQUEST, "call.*")
+
+
 def listing_report(requests: DataFrame) -> DataFrame:
     """For each request that `fetch_pages` made: its attempts, answer, number of items and state."""
     items = F.when(_is_answered(), F.col("item_count")).alias("item_count")

@@ -6,10 +6,12 @@ import itertools
 import json
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from http.client import HTTPException
 from time import sleep
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,12 +45,14 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """What one attempt brought back."""
+    """What one attempt brought back. A recorded call has a `call_id`, and a live one the other details."""
 
     ok: bool
     next_page_token: str | None = None
     call_id: int | None = None
-    body: str | None = None
+    called_at: datetime | None = None
+    http_status: int | None = None
+    response_body: str | None = None
 
 
 # Sends one request and returns the HTTP status and the body.
@@ -56,9 +60,19 @@ Transport = Callable[[Request], tuple[int, str]]
 Cursor = dict[str, Any]
 
 
+class Client(Protocol):
+    """Access to the pages of one listing."""
+
+    def can_ask(self, page_token: str) -> bool:
+        """Whether this task can go on with that page, or has to leave it to the next pass."""
+
+    def replies(self, page_token: str | None) -> Iterator[Reply]:
+        """The replies to successive attempts at one page. Each attempt is made when its reply is taken."""
+
+
 @dataclass(frozen=True)
 class LiveClient:
-    """Asks the service for the pages of one listing."""
+    """Asks the service."""
 
     transport: Transport
     cursor: Cursor
@@ -72,18 +86,18 @@ class LiveClient:
         return (self._attempt(request) for _ in itertools.count())
 
     def _attempt(self, request: Request) -> Reply:
-        try:
+        called_at = datetime.now(timezone.utc)
+        status = body = response = None
+        with suppress(OSError, HTTPException, json.JSONDecodeError, UnicodeDecodeError):
             status, body = self.transport(request)
-            response = json.loads(body) if status == HTTP_OK else None
-        except (OSError, HTTPException, json.JSONDecodeError, UnicodeDecodeError):
-            return Reply(ok=False)
-        if not isinstance(response, dict):
-            return Reply(ok=False)
-        return Reply(ok=True, next_page_token=str(response.get("nextPageToken") or "") or None, body=body)
+            response = json.loads(body)
+        ok = status == HTTP_OK and isinstance(response, dict)
+        token = str(response["nextPageToken"]) if ok and response.get("nextPageToken") else None
+        return Reply(ok, token, called_at=called_at, http_status=status, response_body=body)
 
 
 class ReplayClient:
-    """Answers the requests of one listing from the `recordings` that came with its cursor."""
+    """Answers from the `recordings` that came with the listing's cursor."""
 
     def __init__(self, cursor: Cursor):
         self._calls = {request["page_token"]: request["calls"] for request in cursor["recordings"] or []}
@@ -97,15 +111,13 @@ class ReplayClient:
         return (Reply(call["ok"], call["next_page_token"], call["call_id"]) for call in calls)
 
 
-def first_success(replies: Iterable[Reply], policy: RetryPolicy) -> tuple[int, Reply]:
-    """Take replies until one is a success or the attempts are used up. Also returns how many were made."""
-    attempts = 0
-    for attempts, reply in enumerate(itertools.islice(replies, policy.attempts), start=1):
-        if reply.ok:
-            return attempts, reply
-        if attempts < policy.attempts:
-            sleep(policy.wait_after(attempts))
-    return attempts, Reply(ok=False)
+def until_success(replies: Iterable[Reply], policy: RetryPolicy) -> Iterator[Reply]:
+    """Take replies, waiting in between, up to the first success or until the attempts are used up."""
+    for attempt, reply in enumerate(replies, start=1):
+        yield reply
+        if reply.ok or attempt == policy.attempts:
+            return
+        sleep(policy.wait_after(attempt))
 
 
 @dataclass(frozen=True)
@@ -116,7 +128,7 @@ class Pager:
     executor never costs more than that many requests per listing.
     """
 
-    connect: Callable[[Cursor], LiveClient | ReplayClient]
+    connect: Callable[[Cursor], Client]
     policy: RetryPolicy
     pages_per_pass: int
     schema: pa.Schema
@@ -132,7 +144,8 @@ class Pager:
         asked = set()
         for page_no in itertools.count(cursor["page_no"]):
             asked.add(token)
-            attempts, reply = first_success(client.replies(token), self.policy)
+            attempts = list(until_success(client.replies(token), self.policy))
+            reply = next((attempt for attempt in attempts if attempt.ok), Reply(ok=False))
             following = reply.next_page_token
             state = _state_after(reply, asked)
             goes_on = state == "more" and len(asked) < self.pages_per_pass and client.can_ask(following)
@@ -140,9 +153,10 @@ class Pager:
                 **cursor,
                 "page_no": page_no,
                 "page_token": token,
-                "attempts": attempts,
+                "attempts": len(attempts),
+                "live_calls": [attempt._asdict() for attempt in attempts if attempt.called_at],
                 "answer_call_id": reply.call_id,
-                "response_body": reply.body,
+                "response_body": reply.response_body,
                 "next_page_token": following,
                 "state": state,
                 "paused": state == "more" and not goes_on,

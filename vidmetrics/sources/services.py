@@ -8,10 +8,11 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vidmetrics.operators.windows import group_size, row_position, split_window, top_per_group
-from vidmetrics.schemas import BIGINT, BOOLEAN, INT, TEXT, record
+from vidmetrics.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, record
 from vidmetrics.sources.calls import call_outcome, next_page_token
 from vidmetrics.sources.paging import LiveClient, Pager, ReplayClient, RetryPolicy, Transport
 
@@ -23,6 +24,7 @@ CURSOR = record(endpoint=TEXT, request_key=TEXT, published_after=TEXT, page_no=I
 FETCHED_PAGE = record(
     CURSOR,
     attempts=INT,
+    live_calls=T.ArrayType(record(called_at=INSTANT, http_status=INT, response_body=TEXT)),
     answer_call_id=BIGINT,
     response_body=TEXT,
     next_page_token=TEXT,

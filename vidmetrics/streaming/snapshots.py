@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 from vidmetrics.sources.lines import parse_lines, read_lines, sound_rows, unsound_lines
 from vidmetrics.streaming.runner import Pace, batch_label, run_stream, stream_pages, stream_parquet
 
+# The snapshot table is shared with the batch jobs. A stream waits this long for one before it gives up.
+LONGEST_BATCH_JOB = timedelta(hours=6)
+
 
 def upsert_video_pages(
     spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
@@ -37,7 +42,8 @@ def upsert_video_pages(
     def apply(videos: DataFrame, batch_no: int) -> None:
         rows = stamp_capture(lookup(videos, playlists, ["video_id"], "left"), F.col("fetched_at"))
         screened = screen(rows, quarantine_folder(table, batch_label(progress, batch_no)))
-        table.rewrite(screened.dates, lambda stored: upsert_newest(stored, screened.valid))
+        with table.writer(wait_seconds=LONGEST_BATCH_JOB.total_seconds()):
+            table.rewrite(screened.dates, lambda stored: upsert_newest(stored, screened.valid))
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
     run_stream(flatten_payloads(payloads, "fetched_at"), progress, pace, apply)
