@@ -9,6 +9,8 @@ from itertools import count
 import pytest
 
 from tests.support import at, bag, entry, frame, hit, page, payload, rows, snapshot
+from vidmetrics.operators.channels import high_water_marks
+from vidmetrics.plans.loads import merge_rows
 from vidmetrics.schemas import API_CALL, ENTRIES, SEARCH, SNAPSHOT, VIDEOS
 from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import endpoint_folder, land_pages
@@ -101,6 +103,15 @@ def test_marks_never_move_back_and_a_replay_is_not_counted(site):
     ]
 
 
+def test_marks_can_follow_the_stages_of_a_tables_runs(spark, site, tmp_path):
+    history = SnapshotTable(spark, str(tmp_path / "history"))
+    site.landing = tmp_path / "history" / "_runs" / "*" / "stage"
+    for published in ("2024-01-21", "2024-01-22"):
+        merge_rows(history, frame(spark, [snapshot(published, published_at=at(published))], SNAPSHOT), published)
+        marks = site.run(snapshots.track_high_water_marks)
+    assert rows(marks) == rows(high_water_marks(history.read()))
+
+
 def test_an_earlier_sighting_corrects_the_queue_without_a_second_row(spark, site):
     job = partial(videos.discover_videos, snapshots=frame(spark, [snapshot("stored")], SNAPSHOT))
     site.land_pages(SEARCH, page("cA", [hit("new"), hit("stored"), hit(None)]))

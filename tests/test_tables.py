@@ -7,6 +7,7 @@ import shutil
 import time
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -80,6 +81,27 @@ def test_a_stop_between_dropping_a_partition_and_replacing_it_loses_nothing(spar
     assert bag(spark.read.parquet(str(tmp_path))) == bag(OLD_DAY + NEW_DAY[1:])
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, table, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_202401300000_0001_m_000000"
+    shutil.copytree(tmp_path / "data_capture_date=2024-01-28", finished_task / "data_capture_date=2024-01-30")
+    again = [snapshot("a", "2024-01-30 01:00")]
+
+    table.append(frame(spark, again, SNAPSHOT))
+
+    assert bag(table.read()) == bag(OLD_DAY + NEW_DAY + again)
+
+
+def test_publish_times_get_statistics_whatever_the_session_says(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    SnapshotTable(session, str(tmp_path)).append(frame(session, OLD_DAY, SNAPSHOT))
+
+    (file,) = data_files(tmp_path)
+    published = pq.read_metadata(tmp_path / file).row_group(0).column(SNAPSHOT.names.index("published_at"))
+    assert published.statistics.max == OLD_DAY[0]["published_at"]
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_a_second_writer_is_refused_until_the_first_is_done(spark, tmp_path):
     first, second = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
     with first.writer(), first.writer(), pytest.raises(TableBusyError):

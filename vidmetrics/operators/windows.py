@@ -76,10 +76,11 @@ def split_window(rows: DataFrame, group: Sequence[str], order: Ordering, **folds
     """Add one column per fold, evaluated within `group` (all rows if empty) along `order`.
 
     Rows are range-partitioned by group and order, so slices are of even size whatever the skew, provided
-    that `order` has no long runs of ties. Range bounds come from a sample; the checkpoint makes sure
-    that subtotals and rows see the same slices, also after an executor is lost.
+    that `order` has no long runs of ties. Range bounds come from a sample, hence the two checkpoints: the
+    first keeps sampling from computing `rows` twice, and the second makes sure that subtotals and rows see
+    the same slices, also after an executor is lost.
     """
-    ranged = rows.repartitionByRange(*group, *order)
+    ranged = materialize(rows).repartitionByRange(*group, *order)
     # The constant gives the join and the windows a key when there is no group.
     sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)}))
     keys = ["_all", *group]

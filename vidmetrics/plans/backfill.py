@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vidmetrics.operators.channels import high_water_marks, tracked_channels, with_cutoffs
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import listed_entries, scan_playlists, scan_search_results
-from vidmetrics.operators.playlists import attach_playlist, channel_uploads
+from vidmetrics.operators.playlists import attach_playlist, channel_uploads, playlist_videos
 from vidmetrics.operators.snapshots import is_valid, known_video_ids, missing_videos, stamp_capture
 from vidmetrics.operators.videos import current_videos, lookup_videos
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
@@ -55,15 +55,15 @@ def backfill_rows(channel_lists: DataFrame, pages: Pages, snapshots: DataFrame,
 
 def upload_coverage(channel_lists: DataFrame, pages: Pages, snapshots: DataFrame) -> DataFrame:
     """Per tracked channel: how many uploads it has, and how many of them are stored and missing."""
-    channels = tracked_channels(channel_lists, pages.channels)
+    channels = tracked_channels(channel_lists, pages.channels).withColumnRenamed("uploads_playlist_id", "playlist_id")
     known = known_video_ids(snapshots).withColumn("stored", F.lit(True))
-    uploads = lookup(channel_uploads(channels.drop("channel_name"), pages.entries), known, ["video_id"], "left")
-    counts = uploads.groupBy("channel_id").agg(
+    uploads = lookup(playlist_videos(channels, pages.entries), known, ["video_id"], "left")
+    counts = uploads.groupBy("playlist_id").agg(
         F.count("*").alias("total_videos"),
         F.count("stored").alias("stored_videos"),
         F.count_if(F.col("stored").isNull()).alias("missing_videos"),
     )
-    return channels.drop("uploads_playlist_id").join(counts, "channel_id", "left").fillna(0)
+    return lookup(channels, counts, ["playlist_id"], "left").drop("playlist_id").fillna(0)
 
 
 def explain_missing(channel_lists: DataFrame, pages: Pages, snapshots: DataFrame, run_time: datetime) -> DataFrame:

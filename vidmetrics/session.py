@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses. The library works with any session it is given."""
+"""Session settings. The command line builds its session here; the library works with any it is given."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,3 +35,18 @@ def _local_settings(cores: int) -> dict[str, str]:
         # A local disk lists a few thousand folders faster than a listing job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator[None]:
+    """Give a session setting `value` during the block. None leaves it as it is."""
+    before = spark.conf.get(name, None)
+    if value is not None:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,8 +15,14 @@ from pyspark.sql import types as T
 from vidmetrics.files import Location
 from vidmetrics.schemas import DATE, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.session import temporary_setting
 from vidmetrics.sinks.lease import hold_lease
 
+# Unlike Spark's default, INT96, this type has min/max statistics, with which time filters skip old files.
+_TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# Hadoop commits all task output that it finds under this number, even what a killed job left there.
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 class PartitionedTable:
     """An ordinary partitioned Parquet folder. Its control files start with `_`, so readers skip them.
@@ -61,7 +68,8 @@ class PartitionedTable:
         if self._writing_thread == threading.get_ident():
             yield
             return
-        with hold_lease(self.root / "_leases", wait_seconds=wait_seconds):
+        lease = hold_lease(self.root / "_leases", wait_seconds=wait_seconds)
+        with lease, temporary_setting(self.spark, *_TIMES_WITH_STATISTICS):
             self._writing_thread = threading.get_ident()
             try:
                 self._publish_pending()
@@ -73,7 +81,8 @@ class PartitionedTable:
         """Add `rows` without looking at what is stored. Rows known to be of `one_date` need no shuffle."""
         with self.writer():
             self._require_layout(self.root)
-            self._files_of(rows, regroup=not one_date).mode("append").parquet(self.root.uri)
+            files = self._files_of(rows, one_date).option(_COMMIT_ATTEMPT, secrets.randbits(31))
+            files.mode("append").parquet(self.root.uri)
 
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `dates` with `change(those rows)`, which must stay within these dates."""
@@ -81,7 +90,7 @@ class PartitionedTable:
             return
         with self.writer():
             at_risk = self.dates() & set(dates)
-            files = self._files_of(change(self.read(at_risk)), regroup=len(dates) > 1)
+            files = self._files_of(change(self.read(at_risk)), one_date=len(dates) == 1)
             if not at_risk:
                 self._overwrite_partitions(files)
                 return
@@ -112,13 +121,14 @@ class PartitionedTable:
     def _overwrite_partitions(self, files: DataFrameWriter) -> None:
         files.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.uri)
 
-    def _files_of(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
-        """A writer for `rows`. With `regroup`, a small date gets one file and a large one many tasks.
+    def _files_of(self, rows: DataFrame, one_date: bool) -> DataFrameWriter:
+        """A writer for `rows`.
 
-        Without it every task writes a file per date, so it only pays to skip the shuffle for a single date.
+        Several dates are rebalanced, or every task would write a small file for each. Rebalancing still
+        spreads a large date over many tasks.
         """
         dated = rows.select(*self.schema.names).withColumn(self._column, self._date)
-        return (dated.hint("rebalance", self._column) if regroup else dated).write.partitionBy(self._column)
+        return (dated if one_date else dated.hint("rebalance", self._column)).write.partitionBy(self._column)
 
     def _scan(self, folder: Location, dates: Collection[date] | None = None) -> DataFrame:
         present = self._dates_in(folder)

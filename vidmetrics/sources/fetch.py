@@ -103,9 +103,15 @@ def _is_answered() -> Column:
 
 def logged_calls(requests: DataFrame) -> DataFrame:
     """The live calls that `fetch_pages` made, as rows of a call log that can be monitored and replayed."""
-    calls = requests.select(*REQUEST, F.posexplode("live_calls").alias("attempt", "call"))
-    call_id = F.xxhash64(*REQUEST, "attempt", "call.called_at").alias("call_id")
-    return calls.select(call_id, *REQUEST, "call.*")
+    calls = requests.select("*", F.posexplode("live_calls").alias("earlier_attempts", "call"))
+    answer = F.when(F.col("earlier_attempts") + 1 == F.col("attempts"), F.col("response_body"))
+    return calls.select(
+        F.xxhash64(*REQUEST, "earlier_attempts", "call.called_at").alias("call_id"),
+        *REQUEST,
+        "call.called_at",
+        "call.http_status",
+        F.coalesce("call.failed_body", answer).alias("response_body"),
+    )
 
 
 def listing_report(requests: DataFrame) -> DataFrame:

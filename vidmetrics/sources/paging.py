@@ -154,7 +154,7 @@ class Pager:
                 "page_no": page_no,
                 "page_token": token,
                 "attempts": len(attempts),
-                "live_calls": [attempt._asdict() for attempt in attempts if attempt.called_at],
+                "live_calls": [_log_entry(attempt) for attempt in attempts if attempt.called_at],
                 "answer_call_id": reply.call_id,
                 "response_body": reply.response_body,
                 "next_page_token": following,
@@ -166,6 +166,12 @@ class Pager:
             token = following
 
 
+def _log_entry(attempt: Reply) -> dict[str, Any]:
+    """A live attempt for the call log. The answer's body is left out, as the page already carries it."""
+    failed_body = None if attempt.ok else attempt.response_body
+    return {"called_at": attempt.called_at, "http_status": attempt.http_status, "failed_body": failed_body}
+
+
 def _state_after(reply: Reply, asked: set[str | None]) -> str:
     if not reply.ok:
         return "failed"

@@ -24,7 +24,7 @@ CURSOR = record(endpoint=TEXT, request_key=TEXT, published_after=TEXT, page_no=I
 FETCHED_PAGE = record(
     CURSOR,
     attempts=INT,
-    live_calls=T.ArrayType(record(called_at=INSTANT, http_status=INT, response_body=TEXT)),
+    live_calls=T.ArrayType(record(called_at=INSTANT, http_status=INT, failed_body=TEXT)),
     answer_call_id=BIGINT,
     response_body=TEXT,
     next_page_token=TEXT,

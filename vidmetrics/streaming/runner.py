@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from vidmetrics.files import Location
 from vidmetrics.schemas import Endpoint, empty_table
+from vidmetrics.session import temporary_setting
 from vidmetrics.sources.pages import endpoint_folder, read_pages
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -60,20 +60,10 @@ def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[Data
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
-    with _shuffle_partitions(rows.sparkSession, pace.state_partitions):
+    # A stream copies the session's settings when it starts.
+    with temporary_setting(rows.sparkSession, SHUFFLE_PARTITIONS, pace.state_partitions):
         query = writer.foreachBatch(apply_in_callers_session).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting for a moment. A stream copies the session's settings when it starts."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -81,8 +81,9 @@ def track_high_water_marks(
 ) -> DataFrame:
     """Keep each channel's marks from landed Parquet files of snapshots, and return them.
 
-    Passed to ingest as `marks`, they save it a scan of the history. The running figures live in Spark's
-    state store, which counts a replayed batch once.
+    Passed to ingest as `marks`, they save it a scan of the history. To follow what the jobs write, use
+    `<table>/_runs/*/stage` as `landing`. The running figures live in Spark's state store, which counts a
+    replayed batch once.
     """
     marks = high_water_marks(stream_parquet(spark, landing, SNAPSHOT, pace))
     table = KeyedTable(spark, location, marks.schema, utc_week("last_captured_at"), ["channel_id"])
