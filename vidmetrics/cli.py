@@ -9,7 +9,6 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, time, timezone
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +80,15 @@ OPTIONS = {
     "--progress": {"required": True, "help": "folder for the stream's saved progress"},
     "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
-    "--snapshots": {"help": "snapshot table that tells discovery which videos are known"},
+    "--snapshots": {"help": "snapshot or current-metrics table in which a stream looks videos up"},
+    "--lateness": {"help": "ignore calls that land later than this, such as '7 days', to bound the state"},
     "query": {"choices": NAMED_QUERIES, "metavar": "QUERY", "help": "a name that `list` prints"},
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "folder to replace with the result as Parquet; without it the first rows are shown"},
 }
 JOB_OPTIONS = ("--table", "--landing", "--harvested-at", "--run-time")
 SERVICE_OPTIONS = ("--service-url", "--api-key-file", "--connections", "--call-log")
+PACE_OPTIONS = ("--files-per-batch", "--interval")
 CHANNEL_OPTIONS = ("--channels", "--channel-lists")
 
 # A handler returns an exit status only if it is not 0.
@@ -194,32 +195,35 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
     export_json(select_channels(rows, _channel_lists(spark, args)), args.to)
 
 
-@command("stream", "stream", "--landing", "--table", "--progress", "--files-per-batch", "--interval", "--snapshots")
+@command("stream", "stream", "--landing", "--table", "--progress", *PACE_OPTIONS, "--snapshots", "--lateness")
 def run_streaming_job(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from files as they land."""
-    job = STREAMS[args.stream]
-    if job is videos.discover_videos:
-        if not args.snapshots:
-            raise SystemExit("The discovery stream needs --snapshots.")
-        job = partial(job, snapshots=SnapshotTable(spark, args.snapshots).read())
-    job(spark, args.landing, args.table, args.progress, Pace(args.files_per_batch, args.interval))
+    known = spark.read.schema(SNAPSHOT).parquet(args.snapshots) if args.snapshots else None
+    places = (args.landing, args.table, args.progress)
+    pace = Pace(args.files_per_batch, args.interval)
+    _call(STREAMS[args.stream], spark, *places, pace, snapshots=known, lateness=args.lateness)
 
 
 @command("query", "query", "--data", "--run-time", "--output")
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a dataset folder."""
-    query = NAMED_QUERIES[args.query]
-    if args.run_time:
-        if "run_time" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{args.query} does not depend on a run time.")
-        query = partial(query, run_time=args.run_time)
-    rows = query(spark, args.data)
+    rows = _call(NAMED_QUERIES[args.query], spark, args.data, run_time=args.run_time)
     if args.output:
         replace_output(rows, args.output)
     else:
         rows.show()
 
 
+def _call(job: Callable[..., DataFrame], *arguments: object, **options: object) -> DataFrame:
+    """Call `job` with the options that were given, or exit if it needs another or does not take one."""
+    given = {name: value for name, value in options.items() if value is not None}
+    try:
+        inspect.signature(job).bind(*arguments, **given)
+    except TypeError as mismatch:
+        raise SystemExit(f"Wrong options for {job.__name__}: {mismatch}") from None
+    return job(*arguments, **given)
+
+
 def _channel_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.channel_lists:
         return spark.read.schema(TABLES["channel_config"]).parquet(args.channel_lists)

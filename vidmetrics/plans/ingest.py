@@ -25,7 +25,6 @@ from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import Pages
 
 JOB = "ingest"
-SUMMARY_COUNTS = ("tracked", "playlists", "mapped_videos", "search_hits", "new_videos", "batch_rows")
 
 
 def ingest(
@@ -76,15 +75,24 @@ def summarize_ingest(channel_lists: DataFrame, pages: Pages, marks: DataFrame, r
     new_videos = materialize(since_cutoff(lookup_videos(hits, pages.videos)))
     # Two rows of one video differ in their channel, so the playlist never decides which one is kept.
     unattributed = new_videos.withColumns({name: F.lit(None).cast("string") for name in PLAYLIST_COLUMNS})
-    batch = latest_per_video(stamp_capture(unattributed, run_time).where(is_valid()), "channel_id")
-    mapped = _new_entries(playlists, pages).select("channel_id", "video_id").distinct()
-
-    steps = zip(("configured", *SUMMARY_COUNTS), (directory, channels, playlists, mapped, hits, new_videos, batch))
-    found = union_batches(*(rows.select("channel_id", F.lit(step).alias("step")) for step, rows in steps))
-    per_channel = materialize(
-        found.groupBy("channel_id").agg(*(F.count_if(F.col("step") == name).alias(name) for name in SUMMARY_COUNTS))
-    )
-    total = per_channel.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMMARY_COUNTS))
+    counted = {
+        "tracked": channels,
+        "playlists": playlists,
+        "mapped_videos": _new_entries(playlists, pages).select("channel_id", "video_id").distinct(),
+        "search_hits": hits,
+        "new_videos": new_videos,
+        "batch_rows": latest_per_video(stamp_capture(unattributed, run_time).where(is_valid()), "channel_id"),
+    }
+    per_channel = materialize(_rows_per_channel(directory, counted))
+    total = per_channel.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted))
     return per_channel.select(F.lit("channel").alias("scope"), "*").unionByName(
         total.withColumns({"scope": F.lit("total"), "channel_id": F.lit("ALL")})
     )
+
+
+def _rows_per_channel(channels: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+    """For each of `channels`, its number of rows in each `counted` table: one aggregation and no joins."""
+    tagged = [rows.select("channel_id", F.lit(name).alias("table")) for name, rows in counted.items()]
+    every_channel = channels.select("channel_id", F.lit(None).alias("table"))
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in counted]
+    return union_batches(every_channel, *tagged).groupBy("channel_id").agg(*counts)

@@ -139,7 +139,7 @@ def families(pages: Pages) -> DataFrame:
     linking every pair and stays linear for a video that is in very many playlists.
     """
     playlists = materialize(scan_playlists(pages.playlists).select("playlist_id").distinct())
-    held = materialize(listed_entries(pages.entries, playlists).select("playlist_id", "video_id"))
+    held = materialize(playlist_videos(playlists, pages.entries))
     anchors = held.groupBy("video_id").agg(F.min("playlist_id").alias("target"))
     links = lookup(held, anchors, ["video_id"]).select(F.col("playlist_id").alias("source"), "target")
     components = connected_components(links).withColumnRenamed("node", "playlist_id")

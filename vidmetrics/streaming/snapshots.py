@@ -28,16 +28,23 @@ LONGEST_BATCH_JOB = timedelta(hours=6)
 
 
 def upsert_video_pages(
-    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    progress: str,
+    pace: Pace = Pace(),
+    *,
+    snapshots: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert landed video payloads into the snapshot table at `location`, and return the table.
 
     A row is stamped with its page's fetch time, not the clock, so a replay hits the same key, and the
     newest capture of a key wins, so a late page never overwrites a newer one. Playlists are those of the
-    videos' latest rows when the job starts: the history is read once per start, not once per batch.
+    videos' latest rows when the job starts. They are read once per start, from the table itself unless
+    other `snapshots` are passed, such as the far smaller table of current metrics.
     """
     table = SnapshotTable(spark, location)
-    playlists = materialize(latest_per_video(table.read(), *PLAYLIST_COLUMNS))
+    playlists = materialize(latest_per_video(table.read() if snapshots is None else snapshots, *PLAYLIST_COLUMNS))
 
     def apply(videos: DataFrame, batch_no: int) -> None:
         rows = stamp_capture(lookup(videos, playlists, ["video_id"], "left"), F.col("fetched_at"))
