@@ -72,7 +72,15 @@ def test_narrow_questions_do_not_read_titles(plan_of, name):
     assert "video_title" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["daily_video_gains", "views_at_age", "video_attribute_history", "fit_view_growth"])
+@pytest.mark.parametrize("name", ["daily_video_gains", "video_attribute_history", "view_spikes"])
 def test_a_time_series_costs_one_scan_and_two_shuffles(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["views_at_age", "fit_view_growth"])
+def test_ages_add_only_a_check_of_the_two_capture_columns(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("FileScan parquet [video_id"), plan.count("Exchange hashpartitioning")) == (1, 2)
+    other_scans = re.findall(r"FileScan parquet \[(?!video_id)(.*?)\]", re.sub(r"#\d+", "", plan))
+    assert set(other_scans) == {"data_capture_date,data_capture_timestamp_utc"}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from itertools import permutations
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, bag, frame, rows, snapshot
 from vidmetrics.operators import snapshots
 from vidmetrics.operators.channels import high_water_marks, since_cutoff, with_cutoffs
+from vidmetrics.operators.series import aged_daily_rows
 from vidmetrics.schemas import SNAPSHOT, TEXT, record
 
 
@@ -26,6 +28,23 @@ def test_each_tie_breaker_of_the_newest_row(spark):
         assert bag(snapshots.latest_per_video(frame(spark, stored, SNAPSHOT))) == bag(winners)
 
 
+def test_the_title_settles_the_publish_time_when_rows_of_two_dates_tie(spark):
+    def tied(video, winning_day):
+        return [
+            snapshot(
+                video,
+                data_capture_date=date(2024, 1, day),
+                video_title="a" if day == winning_day else "b",
+                published_at=at(f"2024-01-{day - 10}"),
+            )
+            for day in (28, 29)
+        ]
+
+    aged = aged_daily_rows(frame(spark, tied("x", 28) + tied("y", 29), SNAPSHOT))
+
+    assert sorted(bag(aged, "video_id", "age_days")) == [("x", 10), ("x", 11), ("y", 9), ("y", 10)]
+
+
 def test_upsert_overwrites_every_copy_even_with_nulls_and_an_older_time(spark):
     stored = [snapshot("a", "2024-01-29 09:00", playlist_id="p"), snapshot("a"), snapshot("b"), snapshot("b")]
     update, insert = snapshot("a", "2024-01-29 00:00", view_count=5), snapshot("A")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import utc_date
 from vidmetrics.operators.snapshots import deciding_columns, dedupe_daily, newest_first
-from vidmetrics.schemas import CAPTURE_DATE, SNAPSHOT_KEY
+from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, SNAPSHOT_KEY
 
 
 def by_day(key: str = "video_id", day: str = CAPTURE_DATE) -> WindowSpec:
@@ -65,8 +65,14 @@ def aged_daily_rows(snapshots: DataFrame, *columns: str, from_latest: Sequence[s
     in `from_latest`.
     """
     settled = ["published_at", *from_latest]
-    needed = dict.fromkeys([*columns, *deciding_columns(settled)])
-    daily = dedupe_daily(snapshots, *(name for name in needed if name not in SNAPSHOT_KEY))
+    needed = dict.fromkeys([CAPTURED_AT, *columns, *settled])
+    tie_breakers = [name for name in deciding_columns(settled) if name not in (*SNAPSHOT_KEY, *needed)]
+    # Daily rows can share a capture time only if some row is dated apart from it. Unless one is, titles
+    # and the other tie-breakers stay out of the second shuffle.
+    can_tie = snapshots.select(F.bool_or(F.col(CAPTURE_DATE) != utc_date(CAPTURED_AT))).scalar()
+    daily = dedupe_daily(snapshots, *needed, *tie_breakers).withColumns(
+        {name: F.when(can_tie, F.col(name)) for name in tie_breakers}
+    )
     newest = Window.partitionBy("video_id").orderBy(*newest_first(settled))
     rows = daily.select(*SNAPSHOT_KEY, *columns, *(F.first(name).over(newest).alias(name) for name in settled))
     return rows.withColumn("age_days", F.datediff(CAPTURE_DATE, utc_date("published_at")))

@@ -97,7 +97,8 @@ def overlaps(pages: Pages) -> DataFrame:
     """The pairs of one channel's playlists that share videos, in listing order, with their similarity.
 
     Videos are first counted by the exact combination of playlists that holds them. Pairs are formed once
-    per combination, not per video, and every pair formed belongs to a row of the result.
+    per combination, not per video, and every pair formed belongs to a row of the result. For the same
+    reason, a combination has no more members than about the square root of the result's rows.
     """
     entries = listed_entries(pages.entries, scan_playlists(pages.playlists).drop("playlist_name"))
     member = F.struct("playlist_place", "playlist_id")
