@@ -54,7 +54,7 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(skewed):
 
 def test_split_window_spreads_a_hot_group(skewed):
     numbered = split_window(skewed, ["key"], ["id"], position=row_position())
-    assert largest_task_share(numbered.where("position > 0")) < 0.2
+    assert largest_task_share(numbered.where("position > 0")) < 0.06
 
 
 @pytest.mark.parametrize("name", ["latest_video_performance", "top_videos_per_channel", "current_video_details"])

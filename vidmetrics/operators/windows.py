@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidmetrics.scratch import materialize
+from vidmetrics.scratch import materialize, materialize_and_measure
 
 Ordering = Sequence[Column | str]
 
@@ -76,28 +76,38 @@ def split_window(rows: DataFrame, group: Sequence[str], order: Ordering, **folds
     """Add one column per fold, evaluated within `group` (all rows if empty) along `order`.
 
     Rows are range-partitioned by group and order, so slices are of even size whatever the skew, provided
-    that `order` has no long runs of ties. Range bounds come from a sample, hence the two checkpoints: the
-    first keeps sampling from computing `rows` twice, and the second makes sure that subtotals and rows see
-    the same slices, also after an executor is lost.
+    that `order` has no long runs of ties. `rows` is computed at once.
     """
-    ranged = materialize(rows).repartitionByRange(*group, *order)
-    # The constant gives the join and the windows a key when there is no group.
-    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)}))
+    sliced, slices = _cut_into_slices(rows, [*group, *order])
     keys = ["_all", *group]
     within = Window.partitionBy(*group, "_slice").orderBy(*order)
-    local = sliced.withColumns(
+    # One task per slice, where hashing would now and then give a task several. Spark plans a single
+    # partition differently, so small inputs get two and thereby the same plan as large ones.
+    local = sliced.repartitionById(max(slices, 2), "_slice").withColumns(
         {
             name: fold.aggregate(fold.value).over(within.rowsBetween(Window.unboundedPreceding, fold.frame_end))
             for name, fold in folds.items()
         }
     )
-    # Only the first and the last group of a slice can reach beyond it: at most two rows per partition.
+    # Only the first and the last group of a slice can reach beyond it: at most two rows per slice.
     carried = F.broadcast(_from_other_slices(sliced, keys, folds))
     joined = local.join(carried, F.struct(*keys, "_slice") == F.col("_part"), "left")
     whole = [fold.combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name, fold in folds.items()]
     return joined.select(*rows.columns, *whole)
 
 
+def _cut_into_slices(rows: DataFrame, order: Ordering) -> tuple[DataFrame, int]:
+    """Add each row's `_slice`, and a constant `_all` that serves as a key where there is no group.
+
+    Range bounds come from a sample, hence the two checkpoints: the first keeps sampling from computing
+    `rows` twice, and the second shows every reader the same slices, also after an executor is lost.
+    """
+    ranged = materialize(rows).repartitionByRange(*order)
+    labelled = ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)})
+    sliced, found = materialize_and_measure(labelled, last=F.coalesce(F.max("_slice"), F.lit(0)))
+    return sliced, found["last"] + 1
+
+
 def _from_other_slices(sliced: DataFrame, keys: list[str], folds: dict[str, Fold]) -> DataFrame:
     """For each part of a group that spans slices, what the group's other parts add to each fold."""
     subtotals = sliced.groupBy(*keys, "_slice").agg(

@@ -50,7 +50,7 @@ def track_fetch_health(
     health = hours.select("endpoint", F.col("window.start").alias("hour_start"), *hours.columns[2:])
     keys = ["endpoint", "hour_start"]
     table = KeyedTable(spark, location, health.schema, utc_date("hour_start"), keys, rows_move=False)
-    run_stream(health, progress, pace, lambda changed, _: table.upsert(changed))
+    run_stream(health, progress, pace, lambda changed, _: table.upsert(changed), large_state=True)
     return table.read()
 
 
