@@ -105,10 +105,11 @@ class GrowthTypes:
     clusters: list[dict]
 
 
-def cluster_shapes(snapshots: DataFrame, types: int = 4, seed: int = 1) -> GrowthTypes:
+def cluster_shapes(snapshots: DataFrame, types: int = 4, seeds: Sequence[int] = (1, 2, 3)) -> GrowthTypes:
     """Group videos with k-means by the shares of their day-28 views that they had on days 1, 3, 7 and 14.
 
-    Clusters are numbered from the slowest start to the fastest, so a number means the same on every run.
+    K-means can settle in a poor grouping, so the tightest of one fit per seed is kept. Clusters are numbered
+    from the slowest start to the fastest.
     """
     final_views = at_age("view_count", REFRESH_DAYS)
     shares = [
@@ -119,7 +120,7 @@ def cluster_shapes(snapshots: DataFrame, types: int = 4, seed: int = 1) -> Growt
         aged_daily_rows(snapshots, "view_count").groupBy("video_id").agg(*shares).dropna(),
         differ=F.min(F.struct(*SHARES)) < F.max(F.struct(*SHARES)),
     )
-    rows = _k_means(shapes, types, seed) if found["differ"] else shapes.withColumn("cluster", F.lit(0))
+    rows = _k_means(shapes, types, seeds) if found["differ"] else shapes.withColumn("cluster", F.lit(0))
 
     summary = rows.groupBy("cluster").agg(F.count("*").alias("videos"), *(F.avg(name).alias(name) for name in SHARES))
     clusters = sorted((row.asDict() for row in summary.collect()), key=lambda found: found["cluster"])
@@ -128,10 +129,11 @@ def cluster_shapes(snapshots: DataFrame, types: int = 4, seed: int = 1) -> Growt
     return GrowthTypes(rows, clusters)
 
 
-def _k_means(shapes: DataFrame, types: int, seed: int) -> DataFrame:
+def _k_means(shapes: DataFrame, types: int, seeds: Sequence[int]) -> DataFrame:
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shapes)
     # A far outlier can use up a whole seeding step, so there are as many steps as clusters.
-    model = KMeans(k=types, initSteps=types, seed=seed, maxIter=50, tol=1e-3).fit(points)
+    fits = (KMeans(k=types, initSteps=types, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in seeds)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     speeds = [float(centre.sum()) for centre in model.clusterCenters()]
     slowest_first = sorted(range(len(speeds)), key=speeds.__getitem__)
     cluster = (F.array_position(F.lit(slowest_first), F.col("prediction")) - 1).cast("int")
