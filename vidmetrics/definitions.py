@@ -7,11 +7,13 @@ the content of the file `name.sql`, and a table is named as in `vidmetrics.schem
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
 
+@cache
 def definition_files() -> dict[str, Path]:
     return {file.stem: file for file in _PACKAGE.glob("*/sql/*.sql")}
 
