@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vidmetrics.llm.arrays import as_lists, hash_pairs, hash_windows, run_bounds, run_starts
@@ -109,7 +109,7 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_id")
 
 
-def _first_holders(*key: str) -> Window:
+def _first_holders(*key: str) -> WindowSpec:
     """The first holders of a key from all chunks. Later holders have their answer and go their own ways."""
     return Window.partitionBy(*key, F.when(F.col("preceded"), F.col("doc_id")))
 
