@@ -1,26 +1,112 @@
-"""The corpus operators, with their default parameters, on the tables of a dataset folder."""
+"""The corpus operators, with their default parameters, on the tables of a dataset folder.
+
+The tables are `documents`, their `labels` (`quality` and `toxic`, 0 or 1), a `benchmark` and `embeddings`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidmetrics.llm.decontamination import contamination
+from vidmetrics.llm.examples import is_held_out
+from vidmetrics.llm.licences import scan_licences
 from vidmetrics.llm.near_duplicates import near_duplicates
+from vidmetrics.llm.pieces import encode_pieces
+from vidmetrics.llm.quality import fit_quality, grade_quality
+from vidmetrics.llm.search import top_matches
+from vidmetrics.llm.sharding import assign_shards, document_size
 from vidmetrics.llm.substrings import cut_repeats
+from vidmetrics.llm.token_counts import count_tokens
+from vidmetrics.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one that stays."""
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other numbers, names or units."""
+    return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being abusive, from a model that never saw the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier document, and a digest of the words that stay."""
     single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked against the `sentencepiece` library and by decoding them."""
+    encoded = encode_pieces(read_table(spark, folder, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade: 0 for junk, 1 for well-formed but abusive text, 2 for good text.
+
+    It is kept if it is probably no junk. The model never saw the held-out labels.
+    """
+    docs = read_table(spark, folder, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    graded = grade_quality(docs, fit_quality(docs, training_labels(spark, folder), grade, grades=3))
+    return graded.select(
+        "doc_id", "keep", "score", "expected_grade", "tail_probabilities", is_held_out().alias("held_out")
+    )
+
+
+def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or reproduces."""
+    return scan_licences(read_table(spark, folder, "documents")).select("doc_id", "licence", "dice", "licences")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's length in words and in greedy word pieces."""
+    counted = count_tokens(read_table(spark, folder, "documents"))
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words")
+
+
+def shard_assignment(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Each document's shard and slot in shards of near equal bytes, along a hash of the text."""
+    records = read_table(spark, folder, "documents").select(
+        "doc_id", document_size().alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
+    )
+    return assign_shards(records, shards, F.col("key"), F.col("doc_id"), F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
