@@ -15,6 +15,7 @@ from vidmetrics.models import queries
 from vidmetrics.models.forecast import forecast_week
 from vidmetrics.models.growth import SHARES, cluster_shapes, predict_from_first_week
 from vidmetrics.models.playlists import suggest_from_titles
+from vidmetrics.models.training import fit_median_line
 from vidmetrics.schemas import SNAPSHOT
 from vidmetrics.sources.dataset import Dataset
 
@@ -169,6 +170,24 @@ def test_gain_forecasts(history, data_dir):
     assert [row["forecast_gain"] for row in blind] == pytest.approx([row["forecast_gain"] for row in forecasts])
 
 
+def test_the_oldest_weeks_are_learned_from_too(history):
+    first_day = date(2024, 1, 23)
+    recent = history.where(F.col("data_capture_date") >= first_day - timedelta(days=70))
+    assert forecast_week(recent, first_day).model != pytest.approx(forecast_week(history, first_day).model, rel=1e-3)
+
+
+@pytest.mark.parametrize("examples", [1, 3])
+def test_a_handful_of_examples_still_gives_a_model(spark, examples):
+    cases = spark.range(examples).selectExpr("double(id) AS x", "1.0D AS constant", "5 + double(id) AS y")
+    fitted = cases.select(fit_median_line(cases, ["x", "constant"], "y")).collect()
+    assert [row[0] for row in fitted] == pytest.approx([5 + x for x in range(examples)], abs=0.5)
+
+
+def test_falling_back_to_the_baseline_is_logged(spark, caplog):
+    assert fit_median_line(spark.range(0).selectExpr("id AS x", "id AS y"), ["x"], "y") is None
+    assert "no examples" in caplog.text
+
+
 def test_with_a_short_history_the_forecast_is_the_last_weeks_mean(spark):
     stored = life("a", "2024-01-20", {0: 0, 1: 70, 2: 60, 3: 65})
     stored += life("b", "2024-01-20", {0: 5}, channel_id="no gain")

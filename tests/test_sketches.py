@@ -95,7 +95,7 @@ def test_view_bands_are_occurring_values_of_nearly_the_right_rank(spark):
             assert sum(count < band for count in counts) <= (percent / 100 + 0.005) * len(counts) + 1
 
 
-@pytest.mark.parametrize("most_tracked", [sketches.MOST_TRACKED_ITEMS, 0], ids=["sketched", "exact"])
+@pytest.mark.parametrize("most_tracked", [sketches.MOST_TRACKED_ITEMS, 5000], ids=["one sketch", "ten sketches"])
 def test_frequent_words_among_a_long_tail(spark, monkeypatch, most_tracked):
     monkeypatch.setattr(sketches, "MOST_TRACKED_ITEMS", most_tracked)
     random = Random(2)

@@ -15,7 +15,6 @@ from vidmetrics.schemas import CAPTURE_DATE
 from vidmetrics.scratch import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 6
 HISTORY_DAYS = 3 * WEEK
 LEVELS = ("last_day", "last_week", "earlier_weeks", "still_tracked")
 
@@ -23,9 +22,9 @@ LEVELS = ("last_day", "last_week", "earlier_weeks", "still_tracked")
 def forecast_week(snapshots: DataFrame, first_day: date) -> Scored:
     """Forecast the seven days from `first_day` for the channels that had gains in the week before.
 
-    One regression serves all channels. It is trained by making the same forecast at the start of each of
-    the preceding weeks, so it learns the weekday pattern and how gains fade, from rows before `first_day`
-    only. The baseline, also used when history is too short, repeats the last week's mean.
+    One regression serves all channels. It is trained by making the same forecast at the start of every
+    earlier week of the history, so it learns the weekday pattern and how gains fade, from rows before
+    `first_day` only. The baseline, also used if no earlier week has a case, repeats the last week's mean.
     """
     cases = materialize(_forecast_cases(_channel_days(snapshots, first_day)))
     ahead = F.col("ahead")
@@ -71,10 +70,12 @@ def _forecast_cases(days: DataFrame) -> DataFrame:
     offset = F.col("offset")
     gain_of_day = F.col("gain")
     in_last_week = offset.between(-WEEK, -1)
+    # A day is an outcome of its own week, and history for the weeks that follow.
+    own_week = -F.floor(F.col("day") / WEEK)
     weeks = (
-        days.withColumn("weeks_back", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
+        days.withColumn("weeks_back", F.explode(F.sequence(own_week - HISTORY_DAYS // WEEK, own_week)))
+        .where(F.col("weeks_back") >= 0)
         .withColumn("offset", F.col("day") + WEEK * F.col("weeks_back"))
-        .where(offset.between(-HISTORY_DAYS, WEEK - 1))
         .groupBy("channel_id", "weeks_back")
         .agg(
             F.bool_or(in_last_week).alias("active"),

@@ -60,7 +60,7 @@ def predict_from_first_week(snapshots: DataFrame, train_before: datetime) -> Sco
     """Predict the day-28 views of videos published from `train_before` on, from their first seven days.
 
     The model learns from earlier videos how the first week's slope carries on. The baseline predicts no
-    growth after day 7, and stands in when there is too little to learn from.
+    growth after day 7, and stands in when there is nothing to learn from.
     """
     ages = [*range(1, 8), REFRESH_DAYS]
     videos = (

@@ -15,7 +15,8 @@ from vidmetrics.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-LEAST_EXAMPLES_PER_FEATURE = 5
+# The pull of the coefficients toward zero weighs as much as this many examples.
+PRIOR_EXAMPLES = 1.0
 REWEIGHTINGS = 3
 # Residuals below this, about 5% on the log scale, all get the same weight.
 RESIDUAL_FLOOR = 0.05
@@ -37,15 +38,19 @@ def log_error(estimate: str, actual: str) -> Column:
 
 
 def fit_median_line(examples: DataFrame, features: Sequence[str], label: str) -> Column | None:
-    """A linear model of the median `label`, as an expression; None if there are too few `examples`.
+    """A linear model of the median `label`, as an expression; None only if there are no `examples`.
 
     Least squares would chase the few videos that go viral. Reweighting each example by the inverse of its
-    last residual approaches the least absolute error instead, in one pass over the examples each time.
+    last residual approaches the least absolute error instead, in one pass over the examples each time. A ridge
+    penalty keeps a fit to a handful of examples tame, and fades as they grow in number.
     """
-    if examples.count() < LEAST_EXAMPLES_PER_FEATURE * (len(features) + 1):
+    example_count = examples.count()
+    if not example_count:
+        log.warning("There are no examples to learn from, so the baseline stands in for the model.")
         return None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    regression = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=1e-6)
+    penalty = PRIOR_EXAMPLES / example_count
+    regression = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=penalty)
     weight = F.lit(1.0)
     for _ in range(1 + REWEIGHTINGS):
         model = regression.fit(vectors.withColumn("weight", weight))

@@ -88,9 +88,8 @@ def view_bands(snapshots: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
 def frequent_words(snapshots: DataFrame, share: float = 0.01, error: float = 0.002) -> DataFrame:
     """Every word in at least `share` of the current titles, and none in less than `share - error` of them.
 
-    Counts are off by less than `error` of all titles. Each task keeps one frequent-items sketch, so the
-    long tail of rare words is never shuffled. The sketch is sized from the measured words per title; if
-    none is large enough, words are counted exactly.
+    Counts are off by less than `error` of all titles. Each task keeps frequent-items sketches, sized from the
+    measured words per title, so the long tail of rare words is never shuffled.
     """
     titles = latest_per_video(snapshots, "video_title").select(words("video_title").alias("words"))
     titles, seen = materialize_and_measure(titles, titles=F.count("*"), words_per_title=F.avg(F.size("words")))
@@ -98,13 +97,17 @@ def frequent_words(snapshots: DataFrame, share: float = 0.01, error: float = 0.0
     # A sketch overcounts by up to one margin, and leaves out items that count less than two.
     margin = error / 3
     tracked = math.ceil(FREQUENT_ITEMS_ERROR * max(seen["words_per_title"] or 0, 1) / margin)
-    counts = _sketched_counts(items, tracked) if tracked <= MOST_TRACKED_ITEMS else items.groupBy("item").count()
-    frequent = counts.where(F.col("count") >= (share - 2 * margin) * seen["titles"])
+    frequent = _sketched_counts(items, tracked).where(F.col("count") >= (share - 2 * margin) * seen["titles"])
     return frequent.select(F.col("item").alias("word"), F.col("count").alias("approx_videos"))
 
 
 def _sketched_counts(items: DataFrame, tracked: int) -> DataFrame:
-    """Each frequent `item` with its estimated `count`. Sketches are merged in groups, never all in one task."""
-    top = F.call_function("approx_top_k", "item", F.lit(tracked), F.lit(tracked))
-    merged = items.groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).agg(top.alias("top"))
+    """Each frequent `item` with its estimated `count`. Sketches are merged in groups, never all in one task.
+
+    Spark limits the size of a sketch, so the items are dealt by hash to as many as it takes to track enough.
+    """
+    parts = math.ceil(tracked / MOST_TRACKED_ITEMS)
+    size = F.lit(math.ceil(tracked / parts))
+    groups = items.groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE), F.pmod(F.hash("item"), F.lit(parts)))
+    merged = groups.agg(F.call_function("approx_top_k", "item", size, size).alias("top"))
     return merged.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("count"))
