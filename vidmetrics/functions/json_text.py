@@ -12,7 +12,7 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 _END = "_end_of_text"
 
 
-def parse_json_object(text: Column, fields: T.StructType) -> Column:
+def parse_json_object(text: Column, fields: T.StructType, **options: str) -> Column:
     """The `fields` of `text`, or null unless the text is exactly one complete JSON object.
 
     Spark's parser stops after the first value and overlooks whatever follows it. So the text is parsed
@@ -21,7 +21,7 @@ def parse_json_object(text: Column, fields: T.StructType) -> Column:
     """
     marker = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]"))
-    parsed = F.from_json(framed, T.ArrayType(record(fields, **{_END: BIGINT})), STANDARD_JSON)
+    parsed = F.from_json(framed, T.ArrayType(record(fields, **{_END: BIGINT})), STANDARD_JSON | options)
 
     def first_if_whole(values: Column) -> Column:
         return F.when((F.size(values) == 2) & (F.get(values, 1)[_END] == marker), F.get(values, 0))
@@ -36,5 +36,14 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_response(body: Column, endpoint: Endpoint) -> Column:
-    """The `items` and `nextPageToken` of a response body. Absent parts are null."""
-    return F.from_json(body, record(items=T.ArrayType(endpoint.item), nextPageToken=TEXT), STANDARD_JSON)
+    """The `items` and `nextPageToken` of a response body. Absent parts are null.
+
+    Each item is parsed by itself, so that an odd one spoils no other.
+    """
+
+    def with_typed_items(response: Column) -> Column:
+        items = F.transform(response["items"], lambda item: F.from_json(item, endpoint.item, STANDARD_JSON))
+        return response.withField("items", items)
+
+    untyped = F.from_json(body, record(items=T.ArrayType(TEXT), nextPageToken=TEXT), STANDARD_JSON)
+    return F.get(F.transform(F.array(untyped), with_typed_items), 0)

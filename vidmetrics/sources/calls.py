@@ -12,8 +12,8 @@ from vidmetrics.operators.listings import item_count
 from vidmetrics.schemas import ENDPOINTS, TEXT, record
 from vidmetrics.sources.paging import HTTP_OK
 
-# Items are read as variants, so one schema serves every endpoint and an odd item spoils no other.
-_ANY_RESPONSE = record(items=T.ArrayType(T.VariantType()), nextPageToken=TEXT, error=record(message=TEXT))
+# Items are kept as JSON text, so one schema serves every endpoint and an odd item spoils no other.
+_ANY_RESPONSE = record(items=T.ArrayType(TEXT), nextPageToken=TEXT, error=record(message=TEXT))
 
 
 def call_outcome() -> Column:
@@ -45,10 +45,10 @@ def with_response(calls: DataFrame) -> DataFrame:
 
 
 def _item_id(item: Column) -> Column:
-    item_id = F.try_variant_get(item, "$.id", "string")
+    item_id = F.get_json_object(item, "$.id")
     for endpoint in ENDPOINTS:
         if endpoint.id_path != "id":
-            nested_id = F.try_variant_get(item, f"$.{endpoint.id_path}", "string")
+            nested_id = F.get_json_object(item, f"$.{endpoint.id_path}")
             item_id = F.when(F.col("endpoint") == endpoint.name, nested_id).otherwise(item_id)
     return item_id
 

@@ -25,6 +25,7 @@ LINE = record(raw_line=TEXT)
 # Texts are read as variants, which keep the difference between "7" and 7. All else is read as text and
 # converted strictly.
 _RAW_FIELDS = record(**{field.name: T.VariantType() if field.dataType == TEXT else TEXT for field in SNAPSHOT})
+_NUMBER_FIELDS = record(**{field.name: TEXT for field in SNAPSHOT if field.dataType == BIGINT})
 
 
 def _json_string(value: Column) -> Column:
@@ -45,14 +46,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.btrim("raw_line", F.lit(PADDING)) != "")
     # Filters are not pushed through a generator, so none of them parses the line again.
     raw = filled.withColumn("_raw", F.explode(F.array(parse_json_object(F.col("raw_line"), _RAW_FIELDS))))
-    typed = raw.withColumns(
-        {field.name: _CONVERSIONS[field.dataType](F.col("_raw")[field.name]) for field in SNAPSHOT}
-    )
+    signed = raw.withColumn("_signed", F.explode(F.array(_numbers_with_their_sign(F.col("raw_line")))))
+    typed = signed.withColumns({field.name: _CONVERSIONS[field.dataType](_given(field.name)) for field in SNAPSHOT})
     faults = F.concat_ws(", ", *(F.when(_is_faulty(name), name) for name in SNAPSHOT_COLUMNS))
     reason = F.when(F.col("_raw").isNull(), "not a JSON object").when(
         faults != "", F.concat(F.lit("missing or malformed: "), faults)
     )
-    return typed.withColumn("reason", reason).drop("_raw")
+    return typed.withColumn("reason", reason).drop("_raw", "_signed")
+
+
+def _numbers_with_their_sign(line: Column) -> Column:
+    """The parser rewrites an unquoted -0 as 0. So the numbers of a line that has one are read with -1 in its place."""
+    negated = F.replace(line, F.lit("-0"), F.lit("-1"))
+    return F.when(line.rlike(r":\s*-0"), parse_json_object(negated, _NUMBER_FIELDS))
+
+
+def _given(name: str) -> Column:
+    value = F.col("_raw")[name]
+    return F.coalesce(F.col("_signed")[name], value) if name in _NUMBER_FIELDS.names else value
 
 
 def _is_faulty(name: str) -> Column:
