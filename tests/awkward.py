@@ -11,6 +11,7 @@ from datetime import timedelta
 from random import Random
 
 from tests.support import at, channel, entry, hit, page, playlist
+from vidmetrics.schemas import API_CALL, ENDPOINTS
 
 VIDEOS = [f"v{number}" for number in range(24)] + ["V1", "v1 ", "é", "\U0001f3ac", "ｖ"]
 STORED_VIDEOS = VIDEOS[::2] + ["v1"]
@@ -33,6 +34,7 @@ GOOD_DURATIONS = [None, "", "PT1M", "P1W2DT3H4M5,9S", "P0D"]
 BAD_DURATIONS = ["P1M", "P1DT", "PT1.5M", "P99999999999999999W"]
 GOOD_COUNTS = [None, "0", "5", "007", "3000000000"]
 BAD_COUNTS = ["", "-1", " 5", "1.0", "٣", "9223372036854775808"]
+FAILED_REPLIES = [(None, None), (503, "{}"), (200, "{")]
 
 
 class Generator(Random):
@@ -151,6 +153,27 @@ class Generator(Random):
         ]
         return self.with_copies(calls)
 
+    def service_calls(self, tables: dict[str, list[dict]]) -> list[dict]:
+        """Answers that list the items of the page tables. Some come late or never, and some tokens lead back."""
+        calls = []
+        for endpoint in ENDPOINTS[:-1]:
+            listings = {key: [] for key in ["unknown", "@A", "unlisted", *CHANNELS]}
+            for landed in tables[endpoint.table]:
+                listings.setdefault(landed["request_key"], []).append(landed["items"])
+            for key, pages in listings.items():
+                for number, items in enumerate(pages or [None]):
+                    following = str(number + 1) if pages[number + 1 :] else self.mostly([None, ""], ["1"], 0.03)
+                    answer = (200, json.dumps({"items": items, "nextPageToken": following}))
+                    failures = self.choices(FAILED_REPLIES, k=self.mostly([0, 1, 4], [5], 0.02))
+                    for attempt, reply in enumerate([*failures, answer]):
+                        request = (len(calls), endpoint.name, key, str(number) if number else None)
+                        calls.append(dict(zip(API_CALL.names, (*request, at(f"2024-01-30 11:0{attempt}"), *reply))))
+        return self.with_copies(calls)
+
+    def service_videos(self) -> list[dict]:
+        recorded = [self.payload() | {"id": video, "timeouts": self.choice([None, 0, 2, 9])} for video in VIDEOS[2:]]
+        return self.with_copies(recorded)
+
     def body(self, make_item) -> str | None:
         items = self.mostly([[self.mostly([make_item()], [None]) for _ in range(self.randint(0, 8))]], [None])
         token = self.choice([None, "", "a", "b", "b", "c", "c", "unlogged"])
@@ -164,7 +187,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     stored = random.snapshots()
     lists = [None, "", " ,\t", "cA,cB, cA\r\n", "cC,ALL,cD,unknown, cA", "ca"]
     handles = [None, "", "@a", "@a", "@A", " @a", "@b", "cA"]
-    return {
+    tables = {
         "video_snapshots": stored,
         "snapshot_stage": random.staged(stored),
         "snapshot_lines": [{"line_id": n, "file_name": "rows.jsonl", "raw_line": random.line()} for n in range(150)],
@@ -188,3 +211,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "video_pages": random.pages(random.id_lists(14), random.payload),
         "api_calls": random.calls(),
     }
+    return tables | {"service_calls": random.service_calls(tables), "service_videos": random.service_videos()}

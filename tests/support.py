@@ -117,8 +117,8 @@ def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
 from tests import scenario
-from tests.support import bag, frame, write_dataset
+from tests.support import Stop, bag, frame, snapshot, stop, write_dataset
 from vidmetrics import cli
 from vidmetrics.catalog import NAMED_QUERIES
+from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.schemas import ENDPOINTS, SNAPSHOT
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import MarksTable, SnapshotTable
 from vidmetrics.sources.pages import endpoint_folder, land_pages
 from vidmetrics.sources.paging import RetryPolicy
 from vidmetrics.sources.services import LiveService
@@ -68,6 +70,39 @@ def test_a_harvest_during_an_outage_says_so_and_leaves_a_log_to_monitor(spark, t
     assert sum(hour.http_errors for hour in spark.read.parquet(f"{tmp_path}/health").collect()) == 5
 
 
+def test_maintained_marks_survive_a_stopped_rewrite_and_are_completed_from_the_table(spark, tmp_path, run, monkeypatch):
+    SnapshotTable(spark, f"{tmp_path}/table").append(frame(spark, scenario.STORED, SNAPSHOT))
+    for endpoint in ENDPOINTS:
+        land_pages(scenario.landed_pages(spark).load(endpoint), endpoint_folder(f"{tmp_path}/landing", endpoint))
+    marks = MarksTable(spark, f"{tmp_path}/marks")
+    only_second_channel = high_water_marks(frame(spark, [snapshot("b0", channel_id="cB")], SNAPSHOT))
+    marks.upsert(only_second_channel)
+    monkeypatch.setattr(marks, "_overwrite_partitions", stop)
+    with pytest.raises(Stop):
+        marks.upsert(only_second_channel)
+    shutil.rmtree(tmp_path / "marks" / "period=2024-01-29")
+
+    run("ingest --table ~/table --landing ~/landing --channels cA,cB --marks ~/marks --run-time 2024-01-30T12:00:00Z")
+
+    today = spark.read.parquet(f"{tmp_path}/table").where("data_capture_date = '2024-01-30'")
+    assert sorted(row.video_id for row in today.collect()) == ["a3", "a4", "b1", "b2"]
+
+
+def test_a_run_or_an_onboarding_during_an_outage_says_so(spark, tmp_path, run, monkeypatch):
+    # The API key and the refusal are made up for the test.
+    (tmp_path / "key").write_text("made-up-key")
+    monkeypatch.setattr(cli, "LiveService", lambda *_: LiveService(lambda _: (503, ""), 1, RetryPolicy(first_wait=0)))
+    write_dataset(tmp_path, {"handle_lookups": [{"lookup_id": 1, "handle": "@a"}]})
+    places = "--table ~/table --landing ~/landing --service-url https://video.invalid --api-key-file ~/key"
+
+    assert [report["batch_rows"] for report in run(f"run --channels cA {places}", cli.EXIT_INCOMPLETE)] == [0, 0]
+    run(f"onboard --handles ~/handle_lookups.parquet --to ~/lookups {places}", cli.EXIT_INCOMPLETE)
+    run("publish --table ~/table --history-name empty_history --latest ~/latest --current-name empty_metrics")
+
+    assert spark.read.parquet(f"{tmp_path}/lookups").first().status == "failed"
+    assert spark.table("empty_history").count() == spark.table("empty_metrics").count() == 0
+
+
 def test_a_busy_table_has_an_exit_status_of_its_own(spark, tmp_path, run):
     with SnapshotTable(spark, str(tmp_path)).writer():
         run("compact --table ~", status=cli.EXIT_BUSY)

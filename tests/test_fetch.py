@@ -11,12 +11,13 @@ import pytest
 
 from tests import scenario
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, bag, frame, rows, run_sql, write_dataset
+from tests.support import assert_same_table, bag, frame, payload, rows, run_sql, write_dataset
 from vidmetrics.definitions import definition
 from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.plans.backfill import backfill_rows
-from vidmetrics.plans.harvest import harvest
+from vidmetrics.plans.harvest import Source, harvest
 from vidmetrics.plans.ingest import ingest_rows
+from vidmetrics.plans.queries import harvest_live_service
 from vidmetrics.plans.refresh import due_videos, refresh_rows
 from vidmetrics.schemas import PLAYLISTS, SNAPSHOT, TEXT, record
 from vidmetrics.sources import paging, transport
@@ -152,9 +153,8 @@ def test_a_harvest_lands_all_that_the_three_jobs_read(spark, tmp_path):
         )
 
     lists, stored = scenario.channel_lists(spark), frame(spark, scenario.STORED, SNAPSHOT)
-    figures = harvest(
-        LiveService(send, 2, NO_WAITS), str(tmp_path / "landing"), lists, stored, run_time, for_backfill=True
-    )
+    source = Source(LiveService(send, 2, NO_WAITS), str(tmp_path / "landing"))
+    figures = harvest(source, lists, stored, run_time, for_backfill=True)
 
     assert {row["endpoint"]: (row["listings"], row["pages"], row["items"]) for row in rows(figures)} == {
         "channels": (3, 3, 2),
@@ -170,3 +170,13 @@ def test_a_harvest_lands_all_that_the_three_jobs_read(spark, tmp_path):
         lambda pages: backfill_rows(lists, pages, stored, run_time),
     ):
         assert bag(job_rows(harvested)) == bag(job_rows(complete))
+
+
+def test_a_replayed_harvest_gets_only_what_was_recorded(spark, tmp_path):
+    recorded = {
+        "channel_config": [{"channel_ids": "cA"}],
+        "video_snapshots": scenario.STORED,
+        "service_videos": [payload("a2", timeouts=2), payload("a2", timeouts=2), payload("a3"), payload("unasked")],
+    }
+    figures = harvest_live_service(spark, write_dataset(tmp_path, recorded))
+    assert sorted(map(tuple, figures.collect())) == [("channels", 1, 1, 0, 0, 0), ("videos", 1, 0, 3, 1, 2)]

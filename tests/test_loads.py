@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import Stop, at, bag, frame, page, payload, rows, snapshot, stop, write_dataset
+from vidmetrics.files import Location
 from vidmetrics.operators.queries import latest_video_performance
 from vidmetrics.plans import loads
 from vidmetrics.schemas import SNAPSHOT, TABLES, VIDEOS
@@ -115,6 +116,21 @@ def test_append_keeps_repeats_but_a_delivery_is_appended_once(spark, tmp_path):
     assert (report.batch_rows, report.rejected_rows, report.table_rows, table.row_count()) == (2, 1, 2, 2)
 
 
+@pytest.mark.parametrize("moved_files", [0, 1, 2])
+def test_the_rerun_of_a_stopped_append_ends_with_one_copy_of_the_delivery(spark, tmp_path, monkeypatch, moved_files):
+    delivered = [snapshot("a"), snapshot("a"), snapshot("b", "2024-01-30")]
+    table, delivery = SnapshotTable(spark, str(tmp_path)), frame(spark, delivered, SNAPSHOT)
+    moves = iter([Location.move_into] * moved_files)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "move_into", lambda *places: next(moves, stop)(*places))
+        patch.setattr(Run, "succeed", stop)
+        loads.append_rows(table, delivery, "monday")
+
+    report = loads.append_rows(table, delivery, "monday").report
+
+    assert (bag(table.read()), report.batch_rows, report.table_rows) == (bag(delivered), 3, 3)
+
+
 def test_current_metrics_are_published_to_sql_users(spark, tmp_path):
     stored = [snapshot("a", "2024-01-28", view_count=1), snapshot("a", view_count=2), snapshot("b", view_count=40)]
     latest_video_performance(spark, write_dataset(tmp_path, {"video_snapshots": stored}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_text
 from vidmetrics.catalog import NAMED_QUERIES
+from vidmetrics.operators import joins
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.windows import row_position, split_window
 
@@ -52,6 +53,49 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(skewed):
     assert largest_task_share(lookup(skewed, sizes, ["key"])) < 0.15
 
 
+def test_lookup_matches_keys_of_different_types_as_a_plain_join_does(spark):
+    assert lookup(spark.range(5), spark.range(9).selectExpr("int(id) AS id"), ["id"]).count() == 5
+
+
+def test_a_join_side_is_broadcast_only_up_to_its_limit(skewed, monkeypatch):
+    keys = skewed.select("key").distinct()
+    assert "BroadcastHashJoin" in plan_text(skewed.join(joins.join_side(keys), "key"))
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 1000)
+    assert "BroadcastHashJoin" not in plan_text(skewed.join(joins.join_side(keys), "key"))
+
+
+@pytest.fixture
+def plans_of(small_cluster, data_root, monkeypatch):
+    """The plans of all that a query checkpoints, and last that of its result."""
+    frame_type, plans = type(small_cluster.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_text(rows)) or checkpoint(rows))
+
+    def run(name):
+        result = NAMED_QUERIES[name](small_cluster, str(data_root / "sf0.001"))
+        return [*plans, plan_text(result)]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "count"), [("channel_scorecard", 1), ("upload_cadence", 2), ("engagement_percentiles", 3)]
+)
+def test_ranking_checkpoints_its_input_once(plans_of, name, count):
+    assert len(plans_of(name)) - 1 == count
+
+
+def test_entries_are_numbered_without_checkpointing_their_pages(plans_of):
+    assert not re.search(r"ExistingRDD.*items#", plans_of("playlist_memberships")[-1])
+
+
+@pytest.mark.parametrize(("job", "most_shuffles"), [("ingest", 16), ("backfill", 18), ("refresh", 3)])
+def test_jobs_rank_only_the_payloads_of_wanted_videos(plans_of, job, most_shuffles):
+    *checkpointed, plan = plans_of(f"preview_{job}_batch")
+    assert re.search(r"WindowGroupLimit .*fetched_at.*Partial(\n.*(Sort|Project) .*)*\n.*Join .*LeftSemi", plan)
+    assert "".join([*checkpointed, plan]).count("Exchange hashpartitioning") <= most_shuffles
+
+
 def test_split_window_spreads_a_hot_group(skewed):
     numbered = split_window(skewed, ["key"], ["id"], position=row_position())
     assert largest_task_share(numbered.where("position > 0")) < 0.06

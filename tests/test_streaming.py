@@ -8,10 +8,11 @@ from itertools import count
 
 import pytest
 
-from tests.support import at, bag, entry, frame, hit, page, payload, rows, snapshot
+from tests.support import at, bag, data_files, entry, frame, hit, page, payload, rows, snapshot
 from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.plans.loads import merge_rows
 from vidmetrics.schemas import API_CALL, ENTRIES, SEARCH, SNAPSHOT, VIDEOS
+from vidmetrics.sinks.runs import STORED_BATCHES, open_run
 from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources.pages import endpoint_folder, land_pages
 from vidmetrics.streaming import calls, snapshots, videos
@@ -76,6 +77,41 @@ def test_a_late_page_never_overwrites_a_newer_capture(spark, site):
     assert [row["video_id"] for row in site.quarantined()] == ["c"]
 
 
+@pytest.mark.parametrize("restart", [False, True])
+def test_a_playlist_that_another_job_stores_meanwhile_is_kept(spark, site, monkeypatch, restart):
+    table, run_stream = SnapshotTable(spark, str(site.table)), snapshots.run_stream
+    site.land_pages(VIDEOS, page("other", [payload("other")]))
+
+    def store_videos_and_land_later_pages():
+        stored = [snapshot("a", playlist_id="p1"), snapshot("old", "2023-01-01", playlist_id="p2")]
+        table.upsert(frame(spark, stored, SNAPSHOT))
+        site.land_pages(VIDEOS, page("a,old", [payload("a"), payload("old")]))
+
+    def two_batches_of_one_start(*stream):
+        run_stream(*stream)
+        store_videos_and_land_later_pages()
+        run_stream(*stream)
+
+    if restart:
+        site.run(snapshots.upsert_video_pages)
+        store_videos_and_land_later_pages()
+    else:
+        monkeypatch.setattr(snapshots, "run_stream", two_batches_of_one_start)
+    streamed = site.run(snapshots.upsert_video_pages).where("data_capture_date = '2024-01-30'")
+
+    assert set(bag(streamed, "video_id", "playlist_id")) == {("other", None), ("a", "p1"), ("old", "p2")}
+
+
+def test_totals_of_untouched_channels_are_not_rewritten(site):
+    site.land_lines(snapshot("quiet", "2023-06-01", channel_id="cQ"), snapshot("a", "2024-01-10", view_count=5))
+    site.run(snapshots.track_channel_totals)
+    before = data_files(site.table / "totals")
+    site.land_lines(snapshot("a", channel_id="cB", view_count=8))
+
+    assert set(bag(site.run(snapshots.track_channel_totals), "channel_id", "views")) == {("cQ", 0), ("cB", 8)}
+    assert {name.split("/")[0] for name in before & data_files(site.table / "totals")} == {"period=2023-05-29"}
+
+
 def test_a_video_that_changes_channel_takes_its_totals_along(site):
     assert rows(site.run(snapshots.track_channel_totals)) == []
     site.land_lines(snapshot("a", "2024-01-10", view_count=5), snapshot("b", "2024-01-02", view_count=1))
@@ -103,9 +139,11 @@ def test_marks_never_move_back_and_a_replay_is_not_counted(site):
     ]
 
 
-def test_marks_can_follow_the_stages_of_a_tables_runs(spark, site, tmp_path):
+def test_marks_follow_the_batches_that_were_merged_and_no_others(spark, site, tmp_path):
     history = SnapshotTable(spark, str(tmp_path / "history"))
-    site.landing = tmp_path / "history" / "_runs" / "*" / "stage"
+    site.landing = tmp_path / "history" / STORED_BATCHES
+    with open_run(history, "never merged") as run:
+        run.stage(frame(spark, [snapshot("lost", published_at=at("2024-01-29"))], SNAPSHOT))
     for published in ("2024-01-21", "2024-01-22"):
         merge_rows(history, frame(spark, [snapshot(published, published_at=at(published))], SNAPSHOT), published)
         marks = site.run(snapshots.track_high_water_marks)
@@ -153,18 +191,16 @@ def test_a_late_observation_becomes_the_previous_one(site):
     assert bag(velocity, "view_count", "previous_view_count", "views_per_hour") == {(100, 40, 40.0): 1}
 
 
-@pytest.mark.parametrize(("lateness", "calls_counted"), [(None, 2), ("1 day", 1)])
-def test_health_counts_a_late_copy_never_and_a_late_call_unless_told_otherwise(site, lateness, calls_counted):
-    job = partial(calls.track_fetch_health, lateness=lateness)
+def test_health_counts_a_late_call_but_not_a_late_copy_and_rewrites_only_its_day(site):
     site.land_rows(API_CALL, call(1, "2024-01-01 10:10"), call(2, "2024-01-30 10:00"))
-    site.run(job)
+    site.run(calls.track_fetch_health)
+    before = data_files(site.table)
     site.land_rows(API_CALL, call(1, "2024-01-01 10:10"), call(3, "2024-01-01 10:50", status=None))
 
-    health = site.run_with_replay(job)
+    health = site.run_with_replay(calls.track_fetch_health)
 
-    assert set(bag(health, "hour_start", "calls")) == {
-        (at("2024-01-01 10:00"), calls_counted), (at("2024-01-30 10:00"), 1)
-    }
+    assert set(bag(health, "hour_start", "calls")) == {(at("2024-01-01 10:00"), 2), (at("2024-01-30 10:00"), 1)}
+    assert {name.split("/")[0] for name in before & data_files(site.table)} == {"period=2024-01-30"}
 
 
 def test_a_late_failure_joins_two_bursts_across_midnight(site):

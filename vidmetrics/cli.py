@@ -18,13 +18,13 @@ from vidmetrics.catalog import NAMED_QUERIES, purpose
 from vidmetrics.functions.times import as_utc
 from vidmetrics.operators.channels import select_channels
 from vidmetrics.operators.snapshots import REFRESH_DAYS, dedupe_daily
-from vidmetrics.plans import backfill, daily, harvest, ingest, loads, refresh
+from vidmetrics.plans import backfill, daily, dashboard, from_service, harvest, ingest, loads, refresh
 from vidmetrics.schemas import SNAPSHOT, TABLES
 from vidmetrics.session import build_session
 from vidmetrics.sinks.exports import export_json, replace_output
 from vidmetrics.sinks.lease import TableBusyError
 from vidmetrics.sinks.runs import RunReport
-from vidmetrics.sinks.tables import LatestTable, SnapshotTable
+from vidmetrics.sinks.tables import LatestTable, MarksTable, SnapshotTable, stored_videos
 from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import LiveService
 from vidmetrics.sources.transport import HttpTransport
@@ -75,13 +75,15 @@ OPTIONS = {
     "--latest": {"required": True, "help": "location of the table of current metrics"},
     "--stage": {"required": True, "help": "folder to replace with the loaded rows"},
     "--quarantine": {"required": True, "help": "folder to replace with the bad lines"},
-    "--to": {"required": True, "help": "folder to replace with the export"},
+    "--to": {"required": True, "help": "folder to replace with the result"},
     "stream": {"choices": STREAMS},
     "--progress": {"required": True, "help": "folder for the stream's saved progress"},
     "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
-    "--snapshots": {"help": "snapshot or current-metrics table in which a stream looks videos up"},
-    "--lateness": {"help": "ignore calls that land later than this, such as '7 days', to bound the state"},
+    "--snapshots": {"help": "snapshot or current-metrics table in which discovery looks videos up"},
+    "--handles": {"required": True, "help": "Parquet table with a lookup_id and a handle per row"},
+    "--history-name": {"required": True, "help": "name of the history in the catalog"},
+    "--current-name": {"required": True, "help": "name of the current metrics in the catalog"},
     "query": {"choices": NAMED_QUERIES, "metavar": "QUERY", "help": "a name that `list` prints"},
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "folder to replace with the result as Parquet; without it the first rows are shown"},
@@ -109,20 +111,36 @@ def command(name: str, *options: str | tuple[str, ...]) -> Callable[[Handler], H
 @command("harvest", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, "--days", "--for-backfill", *SERVICE_OPTIONS)
 def run_harvest(spark: SparkSession, args: Namespace) -> int | None:
     """Fetch the pages that the jobs need from the video service."""
-    service = LiveService(HttpTransport(args.service_url, args.api_key_file.read_text().strip()), args.connections)
-    stored = SnapshotTable(spark, args.table).read()
-    scope = {"days": args.days, "for_backfill": args.for_backfill, "call_log": args.call_log}
-    figures = harvest.harvest(service, args.landing, _channel_lists(spark, args), stored, _run_time(args), **scope)
+    stored, scope = SnapshotTable(spark, args.table).read(), {"days": args.days, "for_backfill": args.for_backfill}
+    figures = harvest.harvest(_source(args), _channel_lists(spark, args), stored, _run_time(args), **scope)
     endpoints = [endpoint.asDict() for endpoint in figures.collect()]
     for endpoint in endpoints:
         print(json.dumps(endpoint))
     return EXIT_INCOMPLETE if any(endpoint["unfinished_listings"] for endpoint in endpoints) else None
 
 
+@command("run", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, *SERVICE_OPTIONS)
+def run_from_service(spark: SparkSession, args: Namespace) -> int | None:
+    """Fetch, ingest and refresh in one run, holding back the channels whose listings are unfinished."""
+    day = from_service.fetch_and_run_day(_source(args), _channel_lists(spark, args), args.table, _run_time(args))
+    _print(*day.reports)
+    return None if day.held_back.isEmpty() else EXIT_INCOMPLETE
+
+
+@command("onboard", "--table", "--landing", "--run-time", "--handles", "--to", *SERVICE_OPTIONS)
+def run_onboard(spark: SparkSession, args: Namespace) -> int | None:
+    """Look channel handles up, backfill their channels, and write what became of each handle."""
+    handles = spark.read.schema(TABLES["handle_lookups"]).parquet(args.handles)
+    outcome = from_service.onboard(_source(args), handles, args.table, _run_time(args))
+    replace_output(outcome.lookups, args.to)
+    _print(outcome.report)
+    return None if outcome.lookups.where(F.col("status").isin("failed", "held_back")).isEmpty() else EXIT_INCOMPLETE
+
+
 @command("ingest", *JOB_OPTIONS, CHANNEL_OPTIONS, "--marks")
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Snapshot the videos published since each channel's high-water mark."""
-    marks = spark.read.parquet(args.marks) if args.marks else None
+    marks = MarksTable(spark, args.marks).read() if args.marks else None
     _print(ingest.ingest(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args), marks))
 
 
@@ -142,7 +160,7 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Replay missed daily runs from the landed pages."""
     days = (args.first_day, args.last_day, args.at)
-    _print(*daily.catch_up(args.table, _channel_lists(spark, args), _pages(spark, args), *days))
+    _print(*daily.catch_up(args.table, _channel_lists(spark, args), Pages.from_landing(spark, args.landing), *days))
 
 
 @command("backfill", *JOB_OPTIONS, CHANNEL_OPTIONS)
@@ -188,6 +206,12 @@ def run_update_latest(spark: SparkSession, args: Namespace) -> None:
     loads.update_latest(LatestTable(spark, args.latest), _batches(spark, args), args.name)
 
 
+@command("publish", "--table", "--history-name", "--latest", "--current-name")
+def run_publish(spark: SparkSession, args: Namespace) -> None:
+    """Update the current metrics from the history, and register both tables in the session's catalog."""
+    dashboard.DashboardTables(spark, args.history_name, args.table, args.current_name, args.latest).publish()
+
+
 @command("export", "--table", CHANNEL_OPTIONS, "--to")
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export the channels' daily snapshots as JSON Lines."""
@@ -195,13 +219,13 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
     export_json(select_channels(rows, _channel_lists(spark, args)), args.to)
 
 
-@command("stream", "stream", "--landing", "--table", "--progress", *PACE_OPTIONS, "--snapshots", "--lateness")
+@command("stream", "stream", "--landing", "--table", "--progress", *PACE_OPTIONS, "--snapshots")
 def run_streaming_job(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from files as they land."""
-    known = spark.read.schema(SNAPSHOT).parquet(args.snapshots) if args.snapshots else None
+    known = stored_videos(spark, args.snapshots) if args.snapshots else None
     places = (args.landing, args.table, args.progress)
     pace = Pace(args.files_per_batch, args.interval)
-    _call(STREAMS[args.stream], spark, *places, pace, snapshots=known, lateness=args.lateness)
+    _call(STREAMS[args.stream], spark, *places, pace, snapshots=known)
 
 
 @command("query", "query", "--data", "--run-time", "--output")
@@ -236,7 +260,12 @@ def _batches(spark: SparkSession, args: Namespace) -> dict[int, DataFrame]:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> Pages:
-    return Pages.from_landing(spark, args.landing, args.harvested_at)
+    return Pages.from_landing(spark, args.landing, args.harvested_at).parsed_once()
+
+
+def _source(args: Namespace) -> harvest.Source:
+    transport = HttpTransport(args.service_url, args.api_key_file.read_text().strip())
+    return harvest.Source(LiveService(transport, args.connections), args.landing, args.call_log)
 
 
 def _run_time(args: Namespace) -> datetime:

@@ -37,6 +37,11 @@ class Location:
     def _system(self) -> Any:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_uri(self) -> str:
+        """The address with its file system, and absolute."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import lookback, split_ids
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import scan_channels
 from vidmetrics.schemas import CAPTURED_AT
 
@@ -17,8 +17,12 @@ FALLBACK_HOURS = 24
 
 
 def configured_channels(channel_lists: DataFrame) -> DataFrame:
-    """Each `channel_id` in the comma-separated `channel_ids` lists once, with its `times_listed`."""
-    listed = channel_lists.select(F.explode(split_ids("channel_ids")).alias("channel_id"))
+    """Each `channel_id` in the comma-separated `channel_ids` lists once, with its `times_listed`.
+
+    In place of lists, the table may have single ids in `channel_id`, which are taken as they are.
+    """
+    single = F.explode(split_ids("channel_ids")) if "channel_ids" in channel_lists.columns else F.col("channel_id")
+    listed = channel_lists.select(single.alias("channel_id"))
     return listed.groupBy("channel_id").agg(F.count("*").alias("times_listed"))
 
 
@@ -57,6 +61,14 @@ def high_water_marks(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def complete_marks(marks: DataFrame, channel_lists: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """`marks`, plus those of the configured channels that they lack. Only for such channels is `snapshots` read."""
+    unmarked = join_side(configured_channels(channel_lists).join(marks, "channel_id", "left_anti"))
+    if unmarked.isEmpty():
+        return marks
+    return marks.unionByName(high_water_marks(lookup(snapshots, unmarked, ["channel_id"], "left_semi")))
+
+
 def with_cutoffs(
     channels: DataFrame, marks: DataFrame, run_time: datetime, fallback_hours: int = FALLBACK_HOURS
 ) -> DataFrame:

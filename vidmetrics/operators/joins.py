@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidmetrics.scratch import materialize_and_measure
+
+MOST_BROADCAST_BYTES = 32 << 20
+
 _KEY_HASH = "_key_hash"
 
 
@@ -18,6 +22,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     relies on the join's partitioning. That rules out the commonest case, a table that was just grouped
     by the key. Adding the key's hash to the join keys gives the join shuffles of its own.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal values of different types, such as int and bigint, hash differently.
+    common = rows.select(*keys).union(table.select(*keys)).dtypes
+    key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in common))
     hashed_table = table.withColumn(_KEY_HASH, key_hash)
     return rows.withColumn(_KEY_HASH, key_hash).join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once, as the side of joins that is likely to be the smaller.
+
+    They are weighed on the way. Up to `MOST_BROADCAST_BYTES` they are broadcast, which saves shuffling the
+    other side; adaptive execution would learn their size only after that shuffle. More are shuffled as usual.
+    """
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+    saved, found = materialize_and_measure(rows, size=size)
+    return F.broadcast(saved) if found["size"] <= MOST_BROADCAST_BYTES else saved

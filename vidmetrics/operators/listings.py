@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import parse_utc
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.windows import first_per_group, running_sum, split_window
 from vidmetrics.schemas import LISTING_KEY, PAGE_KEY, Endpoint
 
@@ -29,13 +29,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def current_listings(pages: DataFrame, key: str, owners: DataFrame | None = None) -> DataFrame:
     """The pages of each key's current listing, with `request_key` renamed to `key`.
 
-    Given `owners`, only their keys are kept and their columns are added. They are joined to the short
-    list of listings, so that the pages themselves are shuffled once at most, and before they are exploded.
+    Given `owners`, only their keys are kept and their columns are added. They are joined at once to the
+    short list of listings, so that the pages themselves are shuffled once at most, and before they are exploded.
     """
     pages = pages.withColumnRenamed("request_key", key)
     listings = pages.groupBy(key).agg(F.max("fetched_at").alias("fetched_at"))
     if owners is not None:
-        listings = lookup(owners, listings, [key])
+        # A channel is configured once, but any number of channels may list one playlist.
+        listings = join_side(owners.join(listings, key) if key == "channel_id" else lookup(owners, listings, [key]))
     return lookup(pages, listings, [key, "fetched_at"])
 
 
@@ -94,15 +95,14 @@ def listed_entries(entry_pages: DataFrame, playlists: DataFrame) -> DataFrame:
 def scan_playlist_items(entry_pages: DataFrame) -> DataFrame:
     """Every entry of every playlist exactly once, numbered from 1 in `entry_position`.
 
-    Entries are numbered from a running count over pages, which are far fewer than entries.
+    Entries are numbered from a running sum of the pages' entry counts, so the entries are shuffled only once.
     """
-    pages = current_listings(distinct_pages(entry_pages), "playlist_id").select(
-        "playlist_id",
-        "page_no",
-        F.filter("items", lambda item: item["contentDetails"]["videoId"].isNotNull()).alias("items"),
-    )
-    counted = split_window(pages, ["playlist_id"], ["page_no"], through_page=running_sum(item_count()))
-    items = page_items(counted.withColumn("before_page", F.col("through_page") - item_count()))
+    entries = F.filter("items", lambda item: item["contentDetails"]["videoId"].isNotNull())
+    pages = entry_pages.select(*PAGE_KEY, entries.alias("items"))
+    counts = current_listings(pages.select(*PAGE_KEY, item_count().alias("entries")).distinct(), "request_key")
+    summed = split_window(counts, ["request_key"], ["page_no"], through_page=running_sum("entries"))
+    offsets = summed.select(*PAGE_KEY, (F.col("through_page") - F.col("entries")).alias("before_page"))
+    items = page_items(distinct_pages(pages).join(offsets, [*PAGE_KEY]).withColumnRenamed("request_key", "playlist_id"))
     position = F.col("before_page") + F.col("item_position")
     return items.select("playlist_id", position.alias("entry_position"), *_entry_columns())
 
@@ -122,11 +122,15 @@ def scan_search_results(search_pages: DataFrame, channels: DataFrame | None = No
     return hits.where(F.col("video_id").isNotNull()).distinct()
 
 
-def current_payloads(video_pages: DataFrame) -> DataFrame:
-    """Each video's most recently fetched `item`. Ties go to the first request key and place."""
-    items = page_items(video_pages).withColumn("video_id", F.col("item.id"))
-    order = [F.desc("fetched_at"), "request_key", "page_no", "item_position"]
-    return first_per_group(items.where(F.col("video_id").isNotNull()), ["video_id"], order)
+def current_payloads(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The most recently fetched `item` of every video, or of each `video_id` that is `wanted`.
+
+    Ties go to the first request key and place.
+    """
+    items = page_items(video_pages).withColumn("video_id", F.col("item.id")).where(F.col("video_id").isNotNull())
+    if wanted is not None:
+        items = lookup(items, wanted.select("video_id").distinct(), ["video_id"], "left_semi")
+    return first_per_group(items, ["video_id"], [F.desc("fetched_at"), "request_key", "page_no", "item_position"])
 
 
 def video_sightings(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import listed_entries, scan_playlist_items, scan_playlists
 from vidmetrics.operators.snapshots import is_valid, stamp_capture
 from vidmetrics.operators.videos import lookup_videos
@@ -47,9 +47,13 @@ def first_playlist(entries: DataFrame, *aggregates: Column) -> DataFrame:
     return grouped.select("channel_id", "video_id", "_first.*", *grouped.columns[3:])
 
 
-def attach_playlist(videos: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the first playlist of each video within its own channel; null if there is none."""
-    return videos.join(first_playlist(entries), ["channel_id", "video_id"], "left")
+def attach_playlist(videos: DataFrame, entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the first playlist of each video within its own channel; null if there is none.
+
+    `wanted` has each channel and video of `videos` once. The entries of other videos are dropped first.
+    """
+    key = ["channel_id", "video_id"]
+    return videos.join(first_playlist(lookup(entries, wanted.select(*key), key, "left_semi")), key, "left")
 
 
 def channel_uploads(channels: DataFrame, entry_pages: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def preview_uploads(
     """
     uploads = channels.select(F.col("uploads_playlist_id").alias("playlist_id"))
     first = head_entries(uploads, entry_pages, count).select("playlist_id", "video_id").distinct()
-    videos = lookup_videos(first.withColumn("playlist_name", F.lit("Uploads")), video_pages)
+    videos = lookup_videos(join_side(first).withColumn("playlist_name", F.lit("Uploads")), video_pages)
     rows = stamp_capture(videos, run_time).where(is_valid())
     return rows.select(
         "video_id",

@@ -39,17 +39,18 @@ def flatten_payloads(payloads: DataFrame, *kept: str) -> DataFrame:
     return payloads.select(*kept, *fields)
 
 
-def current_videos(video_pages: DataFrame) -> DataFrame:
-    """One typed row per video, from its most recently fetched payload, whether valid or not."""
-    return flatten_payloads(current_payloads(video_pages))
+def current_videos(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One typed row per video, or per `wanted` one, from its most recently fetched payload, whether valid or not."""
+    return flatten_payloads(current_payloads(video_pages, wanted))
 
 
 def lookup_videos(wanted: DataFrame, video_pages: DataFrame) -> DataFrame:
     """Add the current details of each wanted `video_id`. Videos without a payload drop out.
 
-    A column that `wanted` already has, such as the configured channel, wins over the payload's.
+    A column that `wanted` already has, such as the configured channel, wins over the payload's. `wanted` is
+    read twice, first to keep the payloads of other videos out of the ranking, so pass it as a `join_side`.
     """
-    videos = current_videos(video_pages).drop(*(name for name in wanted.columns if name != "video_id"))
+    videos = current_videos(video_pages, wanted).drop(*(name for name in wanted.columns if name != "video_id"))
     return lookup(wanted, videos, ["video_id"])
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidmetrics.scratch import materialize, materialize_and_measure
+from vidmetrics.scratch import materialize_and_measure
 
 Ordering = Sequence[Column | str]
 
@@ -99,10 +99,10 @@ def split_window(rows: DataFrame, group: Sequence[str], order: Ordering, **folds
 def _cut_into_slices(rows: DataFrame, order: Ordering) -> tuple[DataFrame, int]:
     """Add each row's `_slice`, and a constant `_all` that serves as a key where there is no group.
 
-    Range bounds come from a sample, hence the two checkpoints: the first keeps sampling from computing
-    `rows` twice, and the second shows every reader the same slices, also after an executor is lost.
+    Range bounds come from a sample, which repeats only the last stage of `rows`. The checkpoint shows every
+    reader the same slices, also after an executor is lost.
     """
-    ranged = materialize(rows).repartitionByRange(*order)
+    ranged = rows.repartitionByRange(*order)
     labelled = ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)})
     sliced, found = materialize_and_measure(labelled, last=F.coalesce(F.max("_slice"), F.lit(0)))
     return sliced, found["last"] + 1

@@ -12,31 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import high_water_marks, tracked_channels, with_cutoffs
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import listed_entries, scan_playlists, scan_search_results
 from vidmetrics.operators.playlists import attach_playlist, channel_uploads, playlist_videos
 from vidmetrics.operators.snapshots import is_valid, known_video_ids, missing_videos, stamp_capture
 from vidmetrics.operators.videos import current_videos, lookup_videos
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import SnapshotTable, TableOrLocation
 from vidmetrics.sources.pages import Pages
 
 JOB = "backfill"
 
 
-def backfill(location: str, channel_lists: DataFrame, pages: Pages, run_time: datetime) -> RunReport:
+def backfill(location: TableOrLocation, channel_lists: DataFrame, pages: Pages, run_time: datetime) -> RunReport:
     """Append the missing uploads to the table at `location`, after removing its daily duplicates.
 
     With nothing missing the table is left alone. What is missing is worked out anew on every call, so a
     rerun after a stop adds no video twice.
     """
-    table = SnapshotTable(channel_lists.sparkSession, location)
+    table = SnapshotTable.at(channel_lists.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         run.stage(backfill_rows(channel_lists, pages, table.read(), run_time))
         if run.report.batch_rows:
             table.compact()
             table.append(run.batch(), one_date=True)
         run.succeed(table_rows=table.row_count())
+        run.announce_batch()
     return run.report
 
 
@@ -47,10 +48,10 @@ def missing_uploads(channels: DataFrame, pages: Pages, snapshots: DataFrame) ->
 
 def backfill_rows(channel_lists: DataFrame, pages: Pages, snapshots: DataFrame, run_time: datetime) -> DataFrame:
     """Snapshot rows for the missing uploads, not yet validated. Past days cannot be made up for."""
-    channels = tracked_channels(channel_lists, pages.channels)
-    videos = lookup_videos(missing_uploads(channels, pages, snapshots), pages.videos)
+    channels = join_side(tracked_channels(channel_lists, pages.channels))
+    missing = join_side(missing_uploads(channels, pages, snapshots).drop("entry_place"))
     entries = listed_entries(pages.entries, scan_playlists(pages.playlists, channels.select("channel_id")))
-    return stamp_capture(attach_playlist(videos, entries), run_time)
+    return stamp_capture(attach_playlist(lookup_videos(missing, pages.videos), entries, missing), run_time)
 
 
 def upload_coverage(channel_lists: DataFrame, pages: Pages, snapshots: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def catch_up(
     if last_day < first_day:
         raise ValueError(f"The range of days ends on {last_day}, before it starts on {first_day}.")
     reports = []
+    pages = pages.as_of(datetime.combine(last_day, at, timezone.utc)).parsed_once()
     for offset in range((last_day - first_day).days + 1):
         run_time = datetime.combine(first_day + timedelta(days=offset), at, timezone.utc)
         reports += run_day(location, channel_lists, pages.as_of(run_time), run_time)

@@ -2,82 +2,134 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmetrics.functions import format_utc
+from vidmetrics.functions import format_utc, requested_ids
 from vidmetrics.operators.channels import configured_channels, high_water_marks, tracked_channels, with_cutoffs
+from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_playlists, scan_search_results
 from vidmetrics.operators.requests import id_batches
-from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, union_batches
+from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, known_video_ids, union_batches
 from vidmetrics.plans.backfill import missing_uploads
-from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, VIDEOS
+from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, TEXT, VIDEOS, Endpoint, empty_table, record
 from vidmetrics.scratch import materialize
 from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listing_report, listings_of, logged_calls
 from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import Service
 
+# A listing that a channel needs and that ended in this `state`, `failed` or `loop`.
+HOLDUP = record(channel_id=TEXT, endpoint=TEXT, request_key=TEXT, state=TEXT)
+
+
+@dataclass(frozen=True)
+class Source:
+    """The service, the folder that its pages land in, and optionally one to which every attempt is appended."""
+
+    service: Service
+    landing: str
+    call_log: str | None = None
+
+
+class Harvest:
+    """The steps of one fetch. Each asks only for what the steps before it found, and may be taken once."""
+
+    def __init__(self, spark: SparkSession, source: Source, fetched_at: datetime):
+        self.spark, self.source, self.fetched_at = spark, source, fetched_at
+        self._requests: list[DataFrame] = []
+        self._holdups = empty_table(spark, HOLDUP)
+
+    @property
+    def pages(self) -> Pages:
+        """What this fetch has landed so far."""
+        return Pages.from_landing(self.spark, self.source.landing, self.fetched_at)
+
+    def fetch(self, *listings: DataFrame) -> DataFrame:
+        """Land the listings, and return the last request of each that is unfinished."""
+        requests = fetch_pages(union_batches(*listings), self.source.service, self.source.landing, self.fetched_at)
+        self._requests.append(requests)
+        if self.source.call_log is not None:
+            logged_calls(requests).write.mode("append").parquet(self.source.call_log)
+        return requests.where(F.col("state").isin(*UNFINISHED)).select("endpoint", "request_key", "state")
+
+    def channels(self, channel_lists: DataFrame) -> DataFrame:
+        """Look the configured channels up, and return those that are tracked."""
+        unfinished = self.fetch(listings_of(configured_channels(channel_lists), CHANNELS, "channel_id"))
+        self._hold_up(unfinished.withColumn("channel_id", F.col("request_key")))
+        return materialize(tracked_channels(channel_lists, self.pages.channels))
+
+    def listings(self, channels: DataFrame, *, marks: DataFrame | None = None, uploads: bool = False) -> None:
+        """Fetch the channels' playlists with their entries, searches from their `marks` on, and their `uploads`."""
+        own = [listings_of(channels, PLAYLISTS, "channel_id")]
+        if marks is not None:
+            cutoffs = with_cutoffs(channels, marks, self.fetched_at)
+            own.append(listings_of(cutoffs, SEARCH, "channel_id", published_after=format_utc("cutoff")))
+        self._hold_up(self.fetch(*own).withColumn("channel_id", F.col("request_key")))
+
+        playlists = scan_playlists(self.pages.playlists).select("channel_id", F.col("playlist_id").alias("request_key"))
+        if uploads:
+            playlists = playlists.union(channels.select("channel_id", "uploads_playlist_id"))
+        self._hold_up(lookup(playlists, self._fetch_keys(playlists, ENTRIES), ["request_key"]))
+
+    def details(self, videos: DataFrame) -> None:
+        """Fetch the details of each distinct `video_id`. A failed request holds up the `channel_id` of its videos."""
+        unfinished = self._fetch_keys(id_batches(known_video_ids(videos)), VIDEOS)
+        lost = unfinished.withColumn("video_id", F.explode(requested_ids("request_key")))
+        self._hold_up(lookup(videos.select("channel_id", "video_id"), lost, ["video_id"]))
+
+    def holdups(self) -> DataFrame:
+        """A `HOLDUP` row for each channel and unfinished listing so far."""
+        self._holdups = materialize(self._holdups.distinct())
+        return self._holdups
+
+    def unhindered(self, channels: DataFrame) -> DataFrame:
+        """The channels whose listings so far are all whole."""
+        return channels.join(self.holdups().select("channel_id").distinct(), "channel_id", "left_anti")
+
+    def figures(self) -> DataFrame:
+        """Per endpoint: the listings, unfinished listings, attempts, pages and items so far."""
+        return (
+            listing_report(union_batches(*self._requests))
+            .groupBy("endpoint")
+            .agg(
+                F.count_if(F.col("page_no") == 0).alias("listings"),
+                F.count_if(F.col("state").isin(*UNFINISHED)).alias("unfinished_listings"),
+                F.sum("attempts").alias("attempts"),
+                F.count("item_count").alias("pages"),
+                F.coalesce(F.sum("item_count"), F.lit(0)).alias("items"),
+            )
+        )
+
+    def _fetch_keys(self, rows: DataFrame, endpoint: Endpoint) -> DataFrame:
+        return self.fetch(listings_of(rows, endpoint, "request_key"))
+
+    def _hold_up(self, rows: DataFrame) -> None:
+        self._holdups = self._holdups.union(rows.select(*HOLDUP.names))
+
 
 def harvest(
-    service: Service,
-    landing: str,
+    source: Source,
     channel_lists: DataFrame,
     snapshots: DataFrame,
     run_time: datetime,
     *,
     days: int = REFRESH_DAYS,
     for_backfill: bool = False,
-    call_log: str | None = None,
 ) -> DataFrame:
     """Land the pages for ingest and refresh, and with `for_backfill` also the full upload histories.
 
-    Each step asks only for what the steps before it found: channels, then their playlists and new videos,
-    then the playlists' entries, and last the details of videos that are new, due or missing. A video that
-    several jobs need is asked for once. Every attempt is appended to `call_log` if one is named. Returns
-    the figures of each endpoint.
+    Channels come first, then their playlists and new videos, then the playlists' entries, and last the details
+    of videos that are new, due or missing. A video that several jobs need is asked for once. Returns the figures
+    of each endpoint.
     """
-    requests = []
-
-    def fetch(*listings: DataFrame) -> None:
-        requests.append(fetch_pages(union_batches(*listings), service, landing, run_time))
-        if call_log is not None:
-            logged_calls(requests[-1]).write.mode("append").parquet(call_log)
-
-    fetch(listings_of(configured_channels(channel_lists), CHANNELS, "channel_id"))
-    pages = Pages.from_landing(snapshots.sparkSession, landing, fetched_at=run_time)
-    channels = materialize(tracked_channels(channel_lists, pages.channels))
-
-    cutoffs = with_cutoffs(channels, high_water_marks(snapshots), run_time)
-    fetch(
-        listings_of(channels, PLAYLISTS, "channel_id"),
-        listings_of(cutoffs, SEARCH, "channel_id", published_after=format_utc("cutoff")),
-    )
-
-    entries = [listings_of(scan_playlists(pages.playlists), ENTRIES, "playlist_id")]
+    fetching = Harvest(snapshots.sparkSession, source, run_time)
+    channels = fetching.channels(channel_lists)
+    fetching.listings(channels, marks=high_water_marks(snapshots), uploads=for_backfill)
+    wanted = [scan_search_results(fetching.pages.search), filter_recent(snapshots, run_time, days)]
     if for_backfill:
-        entries.append(listings_of(channels, ENTRIES, "uploads_playlist_id"))
-    fetch(*entries)
-
-    wanted = [scan_search_results(pages.search), filter_recent(snapshots, run_time, days)]
-    if for_backfill:
-        wanted.append(missing_uploads(channels, pages, snapshots))
-    videos = union_batches(*(rows.select("video_id") for rows in wanted)).distinct()
-    fetch(listings_of(id_batches(videos), VIDEOS, "request_key"))
-
-    return _figures_by_endpoint(union_batches(*requests))
-
-
-def _figures_by_endpoint(requests: DataFrame) -> DataFrame:
-    return (
-        listing_report(requests)
-        .groupBy("endpoint")
-        .agg(
-            F.count_if(F.col("page_no") == 0).alias("listings"),
-            F.count_if(F.col("state").isin(*UNFINISHED)).alias("unfinished_listings"),
-            F.sum("attempts").alias("attempts"),
-            F.count("item_count").alias("pages"),
-            F.coalesce(F.sum("item_count"), F.lit(0)).alias("items"),
-        )
-    )
+        wanted.append(missing_uploads(channels, fetching.pages, snapshots))
+    fetching.details(union_batches(*(rows.select("channel_id", "video_id") for rows in wanted)))
+    return fetching.figures()

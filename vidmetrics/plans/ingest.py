@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import (
     channel_directory,
+    complete_marks,
     high_water_marks,
     since_cutoff,
     tracked_channels,
     with_cutoffs,
 )
+from vidmetrics.operators.joins import join_side
 from vidmetrics.operators.listings import listed_entries, scan_playlists, scan_search_results
 from vidmetrics.operators.playlists import attach_playlist
 from vidmetrics.operators.snapshots import is_valid, latest_per_video, stamp_capture, union_batches
@@ -21,24 +23,29 @@ from vidmetrics.operators.videos import lookup_videos
 from vidmetrics.schemas import PLAYLIST_COLUMNS
 from vidmetrics.scratch import materialize
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import SnapshotTable, TableOrLocation
 from vidmetrics.sources.pages import Pages
 
 JOB = "ingest"
 
 
 def ingest(
-    location: str, channel_lists: DataFrame, pages: Pages, run_time: datetime, marks: DataFrame | None = None
+    location: TableOrLocation,
+    channel_lists: DataFrame,
+    pages: Pages,
+    run_time: datetime,
+    marks: DataFrame | None = None,
 ) -> RunReport:
     """Upsert the configured channels' new videos into the table at `location`, creating it if need be.
 
-    High-water marks are read from the table unless maintained `marks` are passed. A run that was stopped
-    is finished by calling again with the same `run_time`.
+    High-water marks are read from the table, except for the channels in maintained `marks`. A run that was
+    stopped is finished by calling again with the same `run_time`.
     """
-    table = SnapshotTable(channel_lists.sparkSession, location)
+    table = SnapshotTable.at(channel_lists.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            marks = high_water_marks(table.read()) if marks is None else marks
+            stored = table.read()
+            marks = high_water_marks(stored) if marks is None else complete_marks(marks, channel_lists, stored)
             run.stage(ingest_rows(channel_lists, pages, marks, run_time))
         run.merge()
     return run.report
@@ -49,10 +56,11 @@ def ingest_rows(channel_lists: DataFrame, pages: Pages, marks: DataFrame, run_ti
 
     A hit without a readable publish time is kept, so that it shows up in the quarantine.
     """
-    channels = with_cutoffs(tracked_channels(channel_lists, pages.channels), marks, run_time)
-    videos = lookup_videos(_hits(channels, pages), pages.videos)
+    channels = join_side(with_cutoffs(tracked_channels(channel_lists, pages.channels), marks, run_time))
+    hits = join_side(_hits(channels, pages))
+    videos = lookup_videos(hits, pages.videos)
     new_videos = videos.where(F.coalesce(F.col("published_at") >= F.col("cutoff"), F.lit(True)))
-    return stamp_capture(attach_playlist(new_videos, _new_entries(_playlists(channels, pages), pages)), run_time)
+    return stamp_capture(attach_playlist(new_videos, _new_entries(_playlists(channels, pages), pages), hits), run_time)
 
 
 def _hits(channels: DataFrame, pages: Pages) -> DataFrame:
@@ -71,7 +79,7 @@ def summarize_ingest(channel_lists: DataFrame, pages: Pages, marks: DataFrame, r
     """What an ingest would find at each step, per configured channel and in a `total` row."""
     directory = materialize(with_cutoffs(channel_directory(channel_lists, pages.channels), marks, run_time))
     channels = directory.where("tracked")
-    playlists, hits = _playlists(channels, pages), _hits(channels, pages)
+    playlists, hits = _playlists(channels, pages), join_side(_hits(channels, pages))
     new_videos = materialize(since_cutoff(lookup_videos(hits, pages.videos)))
     # Two rows of one video differ in their channel, so the playlist never decides which one is kept.
     unattributed = new_videos.withColumns({name: F.lit(None).cast("string") for name in PLAYLIST_COLUMNS})
@@ -83,14 +91,14 @@ def summarize_ingest(channel_lists: DataFrame, pages: Pages, marks: DataFrame, r
         "new_videos": new_videos,
         "batch_rows": latest_per_video(stamp_capture(unattributed, run_time).where(is_valid()), "channel_id"),
     }
-    per_channel = materialize(_rows_per_channel(directory, counted))
+    per_channel = materialize(rows_per_channel(directory, counted))
     total = per_channel.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted))
     return per_channel.select(F.lit("channel").alias("scope"), "*").unionByName(
         total.withColumns({"scope": F.lit("total"), "channel_id": F.lit("ALL")})
     )
 
 
-def _rows_per_channel(channels: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+def rows_per_channel(channels: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
     """For each of `channels`, its number of rows in each `counted` table: one aggregation and no joins."""
     tagged = [rows.select("channel_id", F.lit(name).alias("table")) for name, rows in counted.items()]
     every_channel = channels.select("channel_id", F.lit(None).alias("table"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,19 +63,25 @@ def merge_batches(table: SnapshotTable, batches: dict[int, DataFrame], delivery:
 def append_rows(table: SnapshotTable, rows: DataFrame, name: str) -> Run:
     """Append the valid `rows` without a key check and quarantine the others, as the run `name`.
 
-    If that run has succeeded before, nothing happens. One that stopped midway may have appended some rows,
-    which `SnapshotTable.compact` removes again after the rerun.
+    If that run has succeeded before, nothing happens. The rows are first written aside and then moved into the
+    table, so the rerun of a stopped append adds only what is still missing.
     """
     with open_run(table, name) as run:
-        if not run.succeeded:
+        if run.succeeded:
+            return run
+        if not run.awaits_merge:
             screened = screen(rows, quarantine_folder(table, name))
-            table.append(screened.valid)
-            run.succeed(
+            folder = f"_runs/{name}/delivery-{uuid.uuid4().hex}"
+            SnapshotTable(table.spark, (table.root / folder).uri).append(screened.valid)
+            run.note(
+                staged=True,
                 candidates=screened.valid_rows + screened.rejected_rows,
                 batch_rows=screened.valid_rows,
                 rejected_rows=screened.rejected_rows,
-                table_rows=table.row_count(),
+                batch_folder=folder,
             )
+        table.adopt(SnapshotTable(table.spark, (table.root / run.report.batch_folder).uri))
+        run.succeed(table_rows=table.row_count())
     return run
 
 

@@ -6,20 +6,26 @@ folder, and the query returns what the job left there.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import high_water_marks, select_channels, tracked_channels
+from vidmetrics.operators.joins import join_side
 from vidmetrics.operators.requests import id_batches
 from vidmetrics.operators.snapshots import dedupe_daily, filter_recent, is_valid, known_video_ids, latest_per_video
 from vidmetrics.plans import loads
 from vidmetrics.plans.backfill import backfill, backfill_rows, explain_missing, missing_uploads, upload_coverage
 from vidmetrics.plans.daily import run_day
+from vidmetrics.plans.dashboard import DashboardTables, channel_overview
+from vidmetrics.plans.from_service import fetch_and_run_day, onboard
+from vidmetrics.plans.harvest import Source, harvest
 from vidmetrics.plans.ingest import ingest, ingest_rows, summarize_ingest
 from vidmetrics.plans.refresh import due_videos, refresh, refresh_rows
-from vidmetrics.scratch import new_folder
+from vidmetrics.schemas import empty_table
+from vidmetrics.scratch import materialize, new_folder
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable, working_copy
@@ -70,6 +76,28 @@ def daily_ingest_then_refresh(spark: SparkSession, data_dir: str, run_time: date
     return latest_per_video(table.read())
 
 
+def harvest_live_service(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Per endpoint, what a full harvest for the configured channels gets from the recorded service."""
+    data = Dataset(spark, data_dir)
+    source = Source(data.service, new_folder(spark, "landing"))
+    return harvest(source, data.channel_lists, data.snapshots, run_time, for_backfill=True)
+
+
+def daily_run_from_service(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The table after one run from fetch to merge, in which channels with unfinished listings are not ingested."""
+    data = Dataset(spark, data_dir)
+    table, source = working_copy(data.snapshots), Source(data.service, new_folder(spark, "landing"))
+    fetch_and_run_day(source, data.channel_lists, table.root.uri, run_time, run_time + REFRESH_DELAY)
+    return table.read()
+
+
+def onboard_channels_by_handle(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """What became of each requested handle when its channel was looked up, fetched and backfilled."""
+    data = Dataset(spark, data_dir)
+    table, source = working_copy(data.snapshots), Source(data.service, new_folder(spark, "landing"))
+    return onboard(source, data.handles, table.root.uri, run_time).lookups
+
+
 def preview_ingest_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The rows that ingest would upsert, without touching any table."""
     data = Dataset(spark, data_dir)
@@ -80,7 +108,7 @@ def preview_ingest_batch(spark: SparkSession, data_dir: str, run_time: datetime
 def preview_refresh_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The rows that refresh would upsert, without touching any table."""
     data = Dataset(spark, data_dir)
-    return refresh_rows(due_videos(data.snapshots, run_time), data.pages.videos, run_time).where(is_valid())
+    return refresh_rows(join_side(due_videos(data.snapshots, run_time)), data.pages.videos, run_time).where(is_valid())
 
 
 def preview_backfill_batch(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -190,3 +218,23 @@ def maintain_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.build(data.snapshots)
     loads.update_latest(table, loads.split_batches(data.staged), DELIVERY)
     return table.read()
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel as another session sees it in the published tables, before and after the staged rows are merged."""
+    data, work, reader = Dataset(spark, data_dir), new_folder(spark, "dashboard"), spark.newSession()
+    history, current = (f"{name}_{uuid.uuid4().hex}" for name in ("video_history", "current_video_metrics"))
+    tables = DashboardTables(spark, history, f"{work}/history", current, f"{work}/current")
+
+    def seen(phase: str) -> DataFrame:
+        return materialize(channel_overview(reader, history, current).select(F.lit(phase).alias("phase"), "*"))
+
+    try:
+        tables.publish(data.snapshots)
+        before = seen("before")
+        tables.merge(data.staged, DELIVERY)
+        # The first table of a union decides whose session it belongs to.
+        return empty_table(spark, before.schema).union(before).union(seen("after"))
+    finally:
+        for name in (history, current):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vidmetrics.operators.joins import join_side
 from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, latest_per_video, stamp_capture
 from vidmetrics.operators.videos import current_videos
 from vidmetrics.schemas import PLAYLIST_COLUMNS
-from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import SnapshotTable, TableOrLocation
 
 JOB = "refresh"
 
 
-def refresh(location: str, video_pages: DataFrame, run_time: datetime, days: int = REFRESH_DAYS) -> RunReport:
+def refresh(
+    location: TableOrLocation, video_pages: DataFrame, run_time: datetime, days: int = REFRESH_DAYS
+) -> RunReport:
     """Upsert current metrics of the videos published in the last `days` into the table at `location`.
 
     The report's `candidates` are the videos that were due. A run that was stopped is finished by calling
     again with the same `run_time`.
     """
-    table = SnapshotTable(video_pages.sparkSession, location)
+    table = SnapshotTable.at(video_pages.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            due, counted = materialize_and_measure(due_videos(table.read(), run_time, days), videos=F.count("*"))
-            run.stage(refresh_rows(due, video_pages, run_time), candidates=counted["videos"])
+            counted = Observation()
+            due = join_side(due_videos(table.read(), run_time, days).observe(counted, F.count("*").alias("videos")))
+            run.stage(refresh_rows(due, video_pages, run_time), candidates=counted.get["videos"])
         run.merge()
     return run.report
 
@@ -44,6 +47,6 @@ def refresh_rows(due: DataFrame, video_pages: DataFrame, run_time: datetime) ->
     """New snapshot rows for the `due` videos, not yet validated.
 
     The channel comes from the payload. The playlist is carried over, even a null one, and never looked up.
-    Both sides have one row per video, so the join cannot be skewed and reuses their partitioning.
+    Only the payloads of due videos are ranked, so `due` is read twice: pass it as a `join_side`.
     """
-    return stamp_capture(due.join(current_videos(video_pages), "video_id"), run_time)
+    return stamp_capture(due.join(current_videos(video_pages, due), "video_id"), run_time)

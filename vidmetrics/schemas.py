@@ -51,6 +51,8 @@ COUNTERS = ("view_count", "like_count", "comment_count")
 PLAYLIST_COLUMNS = ("playlist_id", "playlist_name")
 REQUIRED_COLUMNS = tuple(name for name in SNAPSHOT_COLUMNS if name not in PLAYLIST_COLUMNS)
 
+MARK = record(channel_id=TEXT, high_water_mark=INSTANT, last_captured_at=INSTANT, rows_seen=BIGINT)
+
 # A listing is one fetch of one request key. Rows that agree in PAGE_KEY are copies of one page.
 LISTING_KEY = ("request_key", "fetched_at")
 PAGE_KEY = (*LISTING_KEY, "page_no")
@@ -133,5 +135,7 @@ TABLES = {
     "channel_config": record(config_id=BIGINT, channel_ids=TEXT),
     "handle_lookups": record(lookup_id=BIGINT, handle=TEXT),
     "api_calls": API_CALL,
+    "service_calls": API_CALL,
+    "service_videos": record(VIDEOS.item, timeouts=INT),
     **{endpoint.table: endpoint.page for endpoint in ENDPOINTS},
 }

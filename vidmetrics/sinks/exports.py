@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vidmetrics.files import Location
 from vidmetrics.functions import format_capture_time, format_utc
-from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, SNAPSHOT_COLUMNS, empty_table
+from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, SNAPSHOT_COLUMNS
 
 
 def replace_output(rows: DataFrame, location: str, file_format: str = "parquet", **options: str) -> None:
@@ -47,14 +46,7 @@ def publish_table(rows: DataFrame, location: str) -> DataFrame:
     This is for derived results that can be computed again; `rows` must not read `location`.
     """
     replace_output(rows, location)
-    return read_published(rows.sparkSession, location, rows.schema)
-
-
-def read_published(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """A published table; empty if it has not been published yet."""
-    if not Location(spark, location).exists():
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

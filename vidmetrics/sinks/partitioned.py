@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -18,10 +19,13 @@ from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.session import temporary_setting
 from vidmetrics.sinks.lease import hold_lease
 
+log = logging.getLogger(__name__)
+
 # Unlike Spark's default, INT96, this type has min/max statistics, with which time filters skip old files.
 _TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 # Hadoop commits all task output that it finds under this number, even what a killed job left there.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+_LOCATION_PROPERTY = "vidmetrics.location"
 
 
 class PartitionedTable:
@@ -72,7 +76,9 @@ class PartitionedTable:
         with lease, temporary_setting(self.spark, *_TIMES_WITH_STATISTICS):
             self._writing_thread = threading.get_ident()
             try:
-                self._publish_pending()
+                if stopped := self._pending.read_json():
+                    self._publish_pending()
+                    log.warning("Finished a stopped rewrite. Its copy %s can be deleted.", self._copy_of(stopped).uri)
                 yield
             finally:
                 self._writing_thread = None
@@ -84,6 +90,37 @@ class PartitionedTable:
             files = self._files_of(rows, one_date).option(_COMMIT_ATTEMPT, secrets.randbits(31))
             files.mode("append").parquet(self.root.uri)
 
+    def adopt(self, staged: PartitionedTable) -> None:
+        """Move the data files of `staged`, a table like this one on the same file system, into this one.
+
+        A file is in exactly one of the two at any time, so after a stop another call adds just the rest.
+        """
+        with self.writer():
+            self._require_layout(self.root)
+            for day in staged.dates():
+                source, target = (Location(self.spark, self._folder_of(root, day)) for root in (staged.root, self.root))
+                target.make_folder()
+                for name in source.children():
+                    if not name.startswith(("_", ".")):
+                        (source / name).move_into(target)
+
+    def register(self, name: str) -> None:
+        """Make this an external table `name` of the session's catalog, or add its new dates if it is one.
+
+        A session that has read the table before sees changes after `REFRESH TABLE`.
+        """
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self._stored_schema)
+        self.root.make_folder()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
+            f" PARTITIONED BY ({self._column}) LOCATION :location TBLPROPERTIES ('{_LOCATION_PROPERTY}' = :location)",
+            {"name": name, "location": self.root.qualified_uri},
+        )
+        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
+        if properties.get(_LOCATION_PROPERTY) != self.root.qualified_uri:
+            raise ValueError(f"The name {name} belongs to another table.")
+        self.spark.catalog.recoverPartitions(name)
+
     def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `dates` with `change(those rows)`, which must stay within these dates."""
         if not dates:
@@ -176,6 +213,14 @@ class KeyedTable(PartitionedTable):
         """Store `changes`, one row per key, in place of the rows with those keys."""
         self.merge(changes, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
 
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows with these `keys`, and store `rows`, which have some of them, in their place."""
+        rows, found = materialize_and_measure(rows, dates=F.collect_set(self._date))
+        with self.writer():
+            dates = set(found["dates"])
+            dates |= self._dates_holding(keys, self.dates() - dates)
+            self.rewrite(dates, lambda stored: stored.join(keys, self.keys, "left_anti").unionByName(rows))
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` or their stored keys lie in as `combine(stored, changes)`."""
         changes, found = materialize_and_measure(changes, dates=F.collect_set(self._date))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +24,7 @@ from vidmetrics.sinks.tables import SnapshotTable
 log = logging.getLogger(__name__)
 
 REJECT = record(SNAPSHOT, reason=TEXT)
+STORED_BATCHES = "_stored"
 
 
 def run_name(job: str, run_time: datetime) -> str:
@@ -60,7 +62,7 @@ def screen(rows: DataFrame, quarantine: str) -> Screened:
 
 @dataclass(frozen=True)
 class RunReport:
-    """How far a run got. `outcome` is `open`, `succeeded` or `failed`."""
+    """How far a run got. `outcome` is `open`, `succeeded` or `failed`; `batch_folder` is below the table."""
 
     name: str
     outcome: str = "open"
@@ -69,6 +71,7 @@ class RunReport:
     batch_rows: int = 0
     rejected_rows: int = 0
     capture_dates: list[str] = field(default_factory=list)
+    batch_folder: str | None = None
     table_rows: int | None = None
     error: str | None = None
 
@@ -78,9 +81,9 @@ class Run:
 
     def __init__(self, table: SnapshotTable, name: str):
         self.table = table
-        folder = table.root / "_runs" / name
-        self._stage = folder / "stage"
-        self._record = folder / "report.json"
+        self.folder = table.root / "_runs" / name
+        self._stage = self.folder / "stage"
+        self._record = self.folder / "report.json"
         self._quarantine = quarantine_folder(table, name)
         self.report = RunReport(**(self._record.read_json() or {"name": name}))
 
@@ -107,13 +110,15 @@ class Run:
             batch_rows=write_stage(dedupe_daily(screened.valid), self._stage.uri) if screened.dates else 0,
             rejected_rows=screened.rejected_rows,
             capture_dates=[*map(str, screened.dates)],
+            batch_folder=f"{STORED_BATCHES}/{self.report.name}-{uuid.uuid4().hex}",
         )
 
     def batch(self) -> DataFrame:
-        """The staged rows."""
+        """The staged rows, also after they were announced."""
         if not self.report.batch_rows:
             return empty_table(self.table.spark, SNAPSHOT)
-        return self.table.spark.read.schema(SNAPSHOT).parquet(self._stage.uri)
+        folder = self._stage if self._stage.exists() else self.table.root / self.report.batch_folder / self._stage.name
+        return self.table.spark.read.schema(SNAPSHOT).parquet(folder.uri)
 
     def rejects(self) -> DataFrame:
         """The quarantined rows."""
@@ -125,6 +130,14 @@ class Run:
         """Upsert the stage into the table and record the success. An empty batch writes nothing."""
         self.table.upsert(self.batch(), [date.fromisoformat(day) for day in self.report.capture_dates])
         self.succeed()
+        self.announce_batch()
+
+    def announce_batch(self) -> None:
+        """Move the stage, once the table holds its rows, to where streams can follow what was stored."""
+        if self.report.batch_rows and self._stage.exists():
+            folder = self.table.root / self.report.batch_folder
+            folder.make_folder()
+            self._stage.move_into(folder)
 
     def succeed(self, **figures: Any) -> None:
         self.note(outcome="succeeded", error=None, **figures)

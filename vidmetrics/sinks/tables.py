@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vidmetrics.functions import utc_week
 from vidmetrics.operators import snapshots
 from vidmetrics.operators.windows import first_per_group
-from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
+from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
 from vidmetrics.scratch import new_folder
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, distinct_dates
 
@@ -22,6 +22,11 @@ class SnapshotTable(PartitionedTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, SNAPSHOT, CAPTURE_DATE)
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: TableOrLocation) -> SnapshotTable:
+        """The table at a location. A caller that already holds a table as its writer passes that one on instead."""
+        return location if isinstance(location, cls) else cls(spark, location)
+
     def upsert(self, batch: DataFrame, dates: Collection[date] | None = None) -> None:
         """Merge a batch with one valid row per key. Pass its capture `dates` if they are known."""
         dates = distinct_dates(batch, CAPTURE_DATE) if dates is None else dates
@@ -39,6 +44,9 @@ class SnapshotTable(PartitionedTable):
         return self.read().count()
 
 
+TableOrLocation = SnapshotTable | str
+
+
 def working_copy(history: DataFrame) -> SnapshotTable:
     """A new snapshot table in the shared scratch folder, to run a job without touching the original."""
     table = SnapshotTable(history.sparkSession, new_folder(history.sparkSession, "snapshots"))
@@ -64,3 +72,17 @@ class LatestTable(KeyedTable):
         order = [*snapshots.newest_first(), F.asc_nulls_first("from_batch")]
         batch = rows.select(*SNAPSHOT_COLUMNS, F.lit(batch_no).cast(INT).alias("from_batch"))
         self.merge(batch, lambda held, new: first_per_group(held.unionByName(new), self.keys, order))
+
+
+class MarksTable(KeyedTable):
+    """Each channel's high-water mark, last capture and row count."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location, MARK, utc_week("last_captured_at"), ["channel_id"])
+
+
+def stored_videos(spark: SparkSession, location: str) -> DataFrame:
+    """The snapshot rows of the history, or of the table of current metrics, at `location`."""
+    history = SnapshotTable(spark, location)
+    is_history = any(name.startswith(f"{CAPTURE_DATE}=") for name in history.root.children())
+    return (history if is_history else LatestTable(spark, location)).read().select(*SNAPSHOT_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidmetrics.schemas import TABLES
 from vidmetrics.sources.pages import Pages
+from vidmetrics.sources.services import RecordedRun, RecordedService
 
 # The instant as of which the named queries answer unless they are given another. It is fixed, so that
 # a query over the same folder always returns the same rows.
@@ -58,6 +59,11 @@ class Dataset:
         """The log of calls to the video service, one row per attempt."""
         return self.table("api_calls")
 
+    @property
+    def service(self) -> RecordedRun:
+        """The service as it answered at the default run time, failures included."""
+        return RecordedRun(RecordedService(self.table("service_calls")), self.table("service_videos"))
+
     @property
     def pages(self) -> Pages:
         """The service's responses as they landed."""

@@ -18,7 +18,7 @@ from vidmetrics.operators.joins import lookup
 from vidmetrics.schemas import ENDPOINTS, Endpoint
 from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sources.calls import with_response
-from vidmetrics.sources.pages import page_line
+from vidmetrics.sources.pages import FETCH, page_line
 from vidmetrics.sources.services import CURSOR, LISTING, REQUEST, Service, request_id
 
 log = logging.getLogger(__name__)
@@ -87,9 +87,9 @@ def _cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
 def _land(requests: DataFrame, landing: str, fetched_at: datetime) -> None:
     answered = requests.where(_is_answered()).withColumn("fetched_at", instant(fetched_at))
     line = F.coalesce(*map(_line_if_from, ENDPOINTS))
-    lines = answered.select(line.alias("line"), "endpoint", F.lit(folder_stamp(fetched_at)).alias("fetch"))
+    lines = answered.select(line.alias("line"), "endpoint", F.lit(folder_stamp(fetched_at)).alias(FETCH))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("endpoint", "fetch").text(landing)
+    writer.partitionBy("endpoint", FETCH).text(landing)
 
 
 def _line_if_from(endpoint: Endpoint) -> Column:

@@ -2,7 +2,7 @@
 
 A landing folder has one subfolder per endpoint, such as `endpoint=videos`, with JSON Lines files at any
 depth. Each line is one response (`items`, `nextPageToken`) plus what a file cannot otherwise know:
-`request_key`, `page_no` and `fetched_at`.
+`request_key`, `page_no` and `fetched_at`. A harvest puts its files directly into a folder `fetch=<stamp>`.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from vidmetrics.files import Location
-from vidmetrics.functions import instant
-from vidmetrics.functions.json_text import STANDARD_JSON
+from vidmetrics.functions import instant, parse_json_object
 from vidmetrics.functions.times import folder_stamp
 from vidmetrics.schemas import (
     CHANNELS,
@@ -33,6 +33,9 @@ from vidmetrics.schemas import (
     empty_table,
     record,
 )
+from vidmetrics.scratch import materialize
+
+FETCH = "fetch"
 
 # Spark's default format would cut `fetched_at` to milliseconds and could merge two listings.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -40,9 +43,9 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True)
 class Pages:
-    """The pages of all five endpoints, each read on demand by `load`."""
+    """The pages of all five endpoints, each read on demand by `scan`, which may add their folder's `fetch` stamp."""
 
-    load: Callable[[Endpoint], DataFrame]
+    scan: Callable[[Endpoint], DataFrame]
 
     @classmethod
     def from_landing(cls, spark: SparkSession, landing: str, fetched_at: datetime | None = None) -> Pages:
@@ -50,19 +53,32 @@ class Pages:
         if not Location(spark, landing).exists():
             raise FileNotFoundError(f"There is no landing folder at {landing}.")
 
-        def load(endpoint: Endpoint) -> DataFrame:
-            folder = endpoint_folder(landing, endpoint)
-            if fetched_at is not None:
-                folder += f"/fetch={folder_stamp(fetched_at)}"
-            if not Location(spark, folder).exists():
-                return empty_table(spark, endpoint.page)
-            return read_pages(spark.read, folder, endpoint)
+        def scan(endpoint: Endpoint) -> DataFrame:
+            folder = Location(spark, endpoint_folder(landing, endpoint))
+            if fetched_at is None:
+                return _read_landed(folder, endpoint)
+            fetch = folder / f"{FETCH}={folder_stamp(fetched_at)}"
+            return read_pages(spark.read, fetch.uri, endpoint) if fetch.exists() else empty_table(spark, endpoint.page)
 
-        return cls(load)
+        return cls(scan)
 
     def as_of(self, moment: datetime) -> Pages:
-        """Only the pages that had been fetched by `moment`."""
-        return Pages(lambda endpoint: self.load(endpoint).where(F.col("fetched_at") <= instant(moment)))
+        """Only the pages that had been fetched by `moment`. The folders of later fetches are not read."""
+
+        def scan(endpoint: Endpoint) -> DataFrame:
+            pages = self.scan(endpoint)
+            if FETCH in pages.columns:
+                pages = pages.where(F.col(FETCH).isNull() | (F.col(FETCH) <= folder_stamp(moment)))
+            return pages.where(F.col("fetched_at") <= instant(moment))
+
+        return Pages(scan)
+
+    def parsed_once(self) -> Pages:
+        """The same pages for a job that reads them several times: each endpoint is checkpointed on first use."""
+        return Pages(cache(lambda endpoint: materialize(self.load(endpoint))))
+
+    def load(self, endpoint: Endpoint) -> DataFrame:
+        return self.scan(endpoint).drop(FETCH)
 
     @property
     def channels(self) -> DataFrame:
@@ -108,11 +124,38 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 def read_pages(reader: DataFrameReader | DataStreamReader, folder: str, endpoint: Endpoint) -> DataFrame:
     """Read one endpoint's landed files with `spark.read` or `spark.readStream`.
 
-    A broken line fails the read. Parsed leniently it would pass as an empty page, and an empty page
-    means that the service has no such video or playlist.
+    A line that is not exactly one page fails the read, whichever columns are used. Parsed leniently it would
+    pass as an empty page, and an empty page means that the service has no such video or playlist.
     """
-    line = record(
+    return _parse_pages(reader.text(folder, recursiveFileLookup=True), endpoint)
+
+
+def _read_landed(folder: Location, endpoint: Endpoint) -> DataFrame:
+    """All pages below an endpoint's folder. Those in a `fetch=` folder have its stamp as a partition column."""
+    names = [name for name in folder.children() if not name.startswith(("_", "."))]
+    fetches = [(folder / name).uri for name in names if name.startswith(f"{FETCH}=")]
+    others = [(folder / name).uri for name in names if not name.startswith(f"{FETCH}=")]
+    layout = record(value=TEXT, **{FETCH: TEXT})
+    lines = empty_table(folder.spark, layout)
+    if fetches:
+        lines = lines.union(folder.spark.read.schema(layout).option("basePath", folder.uri).text(fetches))
+    if others:
+        lines = lines.unionByName(folder.spark.read.text(others, recursiveFileLookup=True), allowMissingColumns=True)
+    return _parse_pages(lines, endpoint, FETCH)
+
+
+def _parse_pages(lines: DataFrame, endpoint: Endpoint, *kept: str) -> DataFrame:
+    line = F.col("value")
+    fields = record(
         request_key=TEXT, page_no=INT, fetched_at=INSTANT, items=T.ArrayType(endpoint.item), nextPageToken=TEXT
     )
-    strict = reader.schema(line).options(mode="FAILFAST", recursiveFileLookup="true", **STANDARD_JSON)
-    return strict.json(folder).withColumnRenamed("nextPageToken", "next_page_token")
+
+    def checked(page: Column) -> Column:
+        placed = page["request_key"].isNotNull() & page["page_no"].isNotNull() & page["fetched_at"].isNotNull()
+        complaint = F.concat(F.lit("[MALFORMED_RECORD] Not one whole page: "), line.substr(1, 200))
+        return F.when(placed, page).otherwise(F.raise_error(complaint))
+
+    # Unlike a projection, a generator is evaluated even if none of its columns is used.
+    pages = F.inline(F.transform(F.array(parse_json_object(line, fields, mode="FAILFAST")), checked))
+    parsed = lines.where(line.rlike(r"\S")).select(pages, *kept)
+    return parsed.withColumnRenamed("nextPageToken", "next_page_token").select(*endpoint.page.names, *kept)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.windows import group_size, row_position, split_window, top_per_group
-from vidmetrics.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, record
+from vidmetrics.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, VIDEOS, empty_table, record
+from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sources.calls import call_outcome, next_page_token
 from vidmetrics.sources.paging import LiveClient, Pager, ReplayClient, RetryPolicy, Transport
 
@@ -107,6 +109,36 @@ class RecordedService:
         return answered.select(*FETCHED_PAGE.names)
 
 
+@dataclass(frozen=True)
+class RecordedRun:
+    """Replays a whole run: `listings` from a call log, and details from payloads that were recorded per video.
+
+    A run packs its own requests for details, which no log can foresee. So `videos` has each video's payload and
+    the `timeouts` before it came. A request takes as many attempts as its slowest video, within the policy.
+    """
+
+    listings: RecordedService
+    videos: DataFrame
+
+    def follow(self, cursors: DataFrame) -> DataFrame:
+        for_details = F.col("endpoint") == VIDEOS.name
+        cursors, found = materialize_and_measure(cursors, listings=F.count_if(~for_details))
+        answers = self._details(cursors.where(for_details))
+        if not found["listings"]:
+            return answers
+        return answers.unionByName(self.listings.follow(cursors.where(~for_details)))
+
+    def _details(self, cursors: DataFrame) -> DataFrame:
+        payloads = self.videos.distinct().select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
+        asked = cursors.withColumn("id", F.explode(F.array_distinct(F.split("request_key", ","))))
+        timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.listings.policy.attempts - 1))
+        body = F.to_json(F.struct(F.sort_array(F.collect_list("item")).alias("items")))
+        requests = lookup(asked, payloads, ["id"], "left").groupBy(*cursors.columns)
+        answers = requests.agg((timeouts + 1).alias("attempts"), body.alias("response_body"))
+        ended = answers.withColumns({"state": F.lit("end"), "paused": F.lit(False)})
+        return empty_table(cursors.sparkSession, FETCHED_PAGE).unionByName(ended, allowMissingColumns=True)
+
+
 def request_id(token: str = "page_token") -> Column:
     """A request as one value. Inside a struct, the null token of a first page equals itself."""
     return F.struct(*LISTING, F.col(token).alias("page_token"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import seconds_between, utc_date
-from vidmetrics.operators.joins import lookup
-from vidmetrics.schemas import API_CALL, BIGINT, INSTANT, TEXT, record
+from vidmetrics.operators.joins import join_side, lookup
+from vidmetrics.schemas import API_CALL, BIGINT, INSTANT, TEXT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, distinct_dates
 from vidmetrics.sources.calls import call_outcome
@@ -18,40 +18,49 @@ from vidmetrics.streaming.runner import Pace, run_stream, stream_parquet
 # Failures of one endpoint belong to one burst while they are at most this far apart.
 BURST_GAP = timedelta(seconds=60)
 
+HOUR_KEY = ("endpoint", "hour_start")
+OUTCOME = record(call_id=BIGINT, endpoint=TEXT, hour_start=INSTANT, outcome=TEXT)
 FAILURE = record(call_id=BIGINT, endpoint=TEXT, request_key=TEXT, called_at=INSTANT)
 BURST = record(endpoint=TEXT, started_at=INSTANT, ended_at=INSTANT, failed_calls=BIGINT, request_keys=BIGINT)
 
 
 def track_fetch_health(
-    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace(), *, lateness: str | None = None
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the calls and failures of each endpoint and hour, and return the table.
 
-    To count a call once however late its copy comes, every call id stays in the state store. A `lateness`
-    such as "7 days" bounds that state, at the price of ignoring rows that arrive later still.
+    A call counts once however late its copy comes. For that the calls are kept by date in `<location>/_calls`,
+    not in a state store that would only grow, and each batch recounts just the hours that it touches.
     """
-    calls = stream_parquet(spark, landing, API_CALL, pace).select(
-        "call_id", "endpoint", "called_at", call_outcome().alias("outcome")
+    outcomes = PartitionedTable(spark, f"{location}/_calls", OUTCOME, utc_date("hour_start"))
+    schema = _hourly_health(empty_table(spark, OUTCOME)).schema
+    health = KeyedTable(spark, location, schema, utc_date("hour_start"), HOUR_KEY, rows_move=False)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        new, found = materialize_and_measure(batch, dates=F.collect_set(utc_date("hour_start")))
+        if not found["dates"]:
+            return
+        outcomes.append(new, one_date=len(found["dates"]) == 1)
+        hours = join_side(new.select(*HOUR_KEY).distinct())
+        health.upsert(_hourly_health(lookup(outcomes.read(found["dates"]), hours, HOUR_KEY, "left_semi")))
+
+    calls = stream_parquet(spark, landing, API_CALL, pace).withColumns(
+        {"hour_start": F.window("called_at", "1 hour")["start"], "outcome": call_outcome()}
     )
-    if lateness is not None:
-        calls = calls.withWatermark("called_at", lateness)
+    run_stream(calls.select(*OUTCOME.names), progress, pace, apply)
+    return health.read()
+
+
+def _hourly_health(outcomes: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
-    hours = (
-        calls.dropDuplicates(["call_id", "called_at"])
-        .groupBy("endpoint", F.window("called_at", "1 hour"))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(outcome == "timeout").alias("timeouts"),
-            F.count_if(outcome == "http_error").alias("http_errors"),
-            F.count_if(outcome == "damaged").alias("damaged"),
-            (F.count_if(outcome == "ok") / F.count("*")).alias("success_rate"),
-        )
+    hours = outcomes.distinct().groupBy(*HOUR_KEY)
+    return hours.agg(
+        F.count("*").alias("calls"),
+        F.count_if(outcome == "timeout").alias("timeouts"),
+        F.count_if(outcome == "http_error").alias("http_errors"),
+        F.count_if(outcome == "damaged").alias("damaged"),
+        (F.count_if(outcome == "ok") / F.count("*")).alias("success_rate"),
     )
-    health = hours.select("endpoint", F.col("window.start").alias("hour_start"), *hours.columns[2:])
-    keys = ["endpoint", "hour_start"]
-    table = KeyedTable(spark, location, health.schema, utc_date("hour_start"), keys, rows_move=False)
-    run_stream(health, progress, pace, lambda changed, _: table.upsert(changed), large_state=True)
-    return table.read()
 
 
 def track_failure_bursts(

@@ -16,8 +16,6 @@ from vidmetrics.session import temporary_setting
 from vidmetrics.sources.pages import endpoint_folder, read_pages
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -53,13 +51,8 @@ def batch_label(progress: str, batch_no: int) -> str:
     return f"stream-{zlib.crc32(progress.encode()):08x}-batch-{batch_no}"
 
 
-def run_stream(
-    rows: DataFrame, progress: str, pace: Pace, apply: Callable[[DataFrame, int], None], *, large_state: bool = False
-) -> None:
-    """Call `apply` with each micro-batch of new or updated `rows` and its number, resuming from `progress`.
-
-    A `large_state`, one that would outgrow the heap, goes to RocksDB unless the session names another store.
-    """
+def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call `apply` with each micro-batch of new or updated `rows` and its number, resuming from `progress`."""
     spark = rows.sparkSession
 
     def apply_in_callers_session(batch: DataFrame, batch_no: int) -> None:
@@ -69,10 +62,7 @@ def run_stream(
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
     # A stream copies the session's settings when it starts.
-    with (
-        temporary_setting(spark, SHUFFLE_PARTITIONS, pace.state_partitions),
-        temporary_setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, ROCKS_DB) if large_state else None),
-    ):
+    with temporary_setting(spark, SHUFFLE_PARTITIONS, pace.state_partitions):
         query = writer.foreachBatch(apply_in_callers_session).start()
     try:
         query.awaitTermination()

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import utc_week
 from vidmetrics.operators.channels import high_water_marks
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import page_items
-from vidmetrics.operators.snapshots import latest_per_video, stamp_capture, upsert_newest
+from vidmetrics.operators.snapshots import (
+    REFRESH_DAYS,
+    known_video_ids,
+    latest_of,
+    latest_per_video,
+    stamp_capture,
+    upsert_newest,
+)
 from vidmetrics.operators.videos import flatten_payloads
 from vidmetrics.reports.measures import totals
-from vidmetrics.schemas import CAPTURED_AT, PLAYLIST_COLUMNS, SNAPSHOT, VIDEOS
+from vidmetrics.schemas import CAPTURED_AT, PLAYLIST_COLUMNS, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, VIDEOS, empty_table
 from vidmetrics.scratch import materialize, materialize_and_measure
-from vidmetrics.sinks.exports import publish_table, read_published
+from vidmetrics.sinks.exports import publish_table
 from vidmetrics.sinks.partitioned import KeyedTable
 from vidmetrics.sinks.runs import quarantine_folder, screen
-from vidmetrics.sinks.tables import LatestTable, SnapshotTable
+from vidmetrics.sinks.tables import LatestTable, MarksTable, SnapshotTable
 from vidmetrics.sources.lines import parse_lines, read_lines, sound_rows, unsound_lines
 from vidmetrics.streaming.runner import Pace, batch_label, run_stream, stream_pages, stream_parquet
 
@@ -28,29 +35,27 @@ LONGEST_BATCH_JOB = timedelta(hours=6)
 
 
 def upsert_video_pages(
-    spark: SparkSession,
-    landing: str,
-    location: str,
-    progress: str,
-    pace: Pace = Pace(),
-    *,
-    snapshots: DataFrame | None = None,
+    spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Upsert landed video payloads into the snapshot table at `location`, and return the table.
 
     A row is stamped with its page's fetch time, not the clock, so a replay hits the same key, and the
-    newest capture of a key wins, so a late page never overwrites a newer one. Playlists are those of the
-    videos' latest rows when the job starts. They are read once per start, from the table itself unless
-    other `snapshots` are passed, such as the far smaller table of current metrics.
+    newest capture of a key wins, so a late page never overwrites a newer one. Each batch takes the playlists
+    from its videos' latest rows while it holds the table, and so keeps those that ingest has just stored.
     """
     table = SnapshotTable(spark, location)
-    playlists = materialize(latest_per_video(table.read() if snapshots is None else snapshots, *PLAYLIST_COLUMNS))
+    unattributed = {name: F.lit(None).cast(TEXT) for name in PLAYLIST_COLUMNS}
 
     def apply(videos: DataFrame, batch_no: int) -> None:
-        rows = stamp_capture(lookup(videos, playlists, ["video_id"], "left"), F.col("fetched_at"))
+        rows = stamp_capture(videos.withColumns(unattributed), F.col("fetched_at"))
         screened = screen(rows, quarantine_folder(table, batch_label(progress, batch_no)))
+        if not screened.dates:
+            return
+        likely_since = datetime.combine(screened.dates[0], time(), timezone.utc) - timedelta(days=REFRESH_DAYS)
         with table.writer(wait_seconds=LONGEST_BATCH_JOB.total_seconds()):
-            table.rewrite(screened.dates, lambda stored: upsert_newest(stored, screened.valid))
+            playlists = latest_of(screened.valid, table.read(), likely_since, *PLAYLIST_COLUMNS)
+            batch = materialize(lookup(screened.valid.drop(*PLAYLIST_COLUMNS), playlists, ["video_id"], "left"))
+            table.rewrite(screened.dates, lambda stored: upsert_newest(stored, batch))
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
     run_stream(flatten_payloads(payloads, "fetched_at"), progress, pace, apply)
@@ -62,25 +67,32 @@ def track_channel_totals(
 ) -> DataFrame:
     """Keep each channel's totals in `<location>/totals` from landed snapshot lines, and return them.
 
-    `<location>/videos` holds each video's newest row. Totals are summed from it after each batch, because
-    a video that moves to another channel can take the old channel's last capture time with it.
+    `<location>/videos` holds each video's newest row. After a batch, only the channels that its videos are in or
+    have left are summed again and rewritten. The totals are written first, so a replay still knows who left.
     """
     videos = LatestTable(spark, f"{location}/videos")
-    published = f"{location}/totals"
-
-    def channel_totals() -> DataFrame:
-        return videos.read().groupBy("channel_id").agg(*totals(), F.max(CAPTURED_AT).alias("last_captured_at"))
+    schema = _channel_totals(empty_table(spark, SNAPSHOT)).schema
+    published = KeyedTable(spark, f"{location}/totals", schema, utc_week("last_captured_at"), ["channel_id"])
 
     def apply(lines: DataFrame, batch_no: int) -> None:
         parsed, counts = materialize_and_measure(lines, unsound=F.count("reason"))
         if counts["unsound"]:
             publish_table(unsound_lines(parsed), quarantine_folder(videos, batch_label(progress, batch_no)))
+        rows = sound_rows(parsed)
         with videos.writer():
-            videos.apply(sound_rows(parsed), batch_no)
-            publish_table(channel_totals(), published)
+            held, ids = videos.read().select(*SNAPSHOT_COLUMNS), join_side(known_video_ids(rows))
+            contested = materialize(held.join(ids, "video_id", "left_semi").unionByName(rows))
+            channels = join_side(contested.select("channel_id").distinct())
+            bystanders = lookup(held, channels, ["channel_id"], "left_semi").join(ids, "video_id", "left_anti")
+            published.replace(channels, _channel_totals(bystanders.unionByName(latest_per_video(contested))))
+            videos.apply(rows, batch_no)
 
     run_stream(parse_lines(read_lines(pace.reader(spark), landing)), progress, pace, apply)
-    return read_published(spark, published, channel_totals().schema)
+    return published.read()
+
+
+def _channel_totals(latest: DataFrame) -> DataFrame:
+    return latest.groupBy("channel_id").agg(*totals(), F.max(CAPTURED_AT).alias("last_captured_at"))
 
 
 def track_high_water_marks(
@@ -88,11 +100,11 @@ def track_high_water_marks(
 ) -> DataFrame:
     """Keep each channel's marks from landed Parquet files of snapshots, and return them.
 
-    Passed to ingest as `marks`, they save it a scan of the history. To follow what the jobs write, use
-    `<table>/_runs/*/stage` as `landing`. The running figures live in Spark's state store, which counts a
-    replayed batch once.
+    Passed to ingest as `marks`, they save it a scan of the history for every channel that they cover. To follow
+    the batches that the jobs have merged, use `<table>/_stored` as `landing`. The running figures live in
+    Spark's state store, which counts a replayed batch once.
     """
     marks = high_water_marks(stream_parquet(spark, landing, SNAPSHOT, pace))
-    table = KeyedTable(spark, location, marks.schema, utc_week("last_captured_at"), ["channel_id"])
+    table = MarksTable(spark, location)
     run_stream(marks, progress, pace, lambda changed, _: table.upsert(changed))
     return table.read()
