@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import write_dataset
+from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.session import build_session
 
 TEST_SETTINGS = {
@@ -30,3 +32,9 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a named query over a dataset that has the given rows."""
+    return lambda name, **tables: NAMED_QUERIES[name](spark, write_dataset(tmp_path, tables))
