@@ -13,9 +13,10 @@ from vidmetrics.llm.piece_model import Kind, PieceModel, read_model
 from vidmetrics.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 
 FRAGMENTS = [
-    " ", " ", " ", "  ", " " * 15, " " * 33, "\n", "\t", "\r\n", "a", "aa", "b", "ab", "the", "The", "-", "....", "1234",
-    "é", "ñ", "日本語", "😀", "𝕫", "\x00", "▁", "<s>", "</s>", "<unk>", "<0x41>", " ", "ﬁ", "Ａ",
+    " ", " ", " ", "  ", " " * 15, " " * 33, "\n", "\t", "\r\n", "a", "aa", "b", "ab", "the", "The", "-", "....",
+    "1234", "é", "ñ", "日本語", "😀", "𝕫", "\x00", "▁", "<s>", "</s>", "<unk>", "<0x41>", " ", "ﬁ", "Ａ",
 ]
+NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
 
 
 def jumbled_texts(count):
@@ -41,8 +42,10 @@ def unigram_model(byte_fallback, normaliser):
     generator = random.Random(2)
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(text, -generator.uniform(1, 9), Kind.NORMAL) for text in "▁ a b t h e f i A ▁a ab ba the ▁the he".split()]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    texts = "▁ a b t h e f i A ▁a ab ba the ▁the he".split()
+    pieces += [(text, -generator.uniform(1, 9), Kind.NORMAL) for text in texts]
+    encoded = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = b"".join(field(1, piece) for piece in encoded)
     return listed + field(2, field(3, 1) + field(35, byte_fallback)) + field(3, normaliser)
 
 
@@ -67,7 +70,7 @@ def test_the_bpe_model_matches_sentencepiece_on_whole_texts_and_round_trips(spar
         (True, field(4, 0)),
         (True, field(3, 0) + field(4, 0)),
         (False, b""),
-        (True, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec() + field(3, 1) + field(4, 1) + field(5, 1)),
+        (True, NFKC + field(3, 1) + field(4, 1) + field(5, 1)),
     ],
     ids=["plain", "no dummy prefix", "no byte fallback", "character map"],
 )

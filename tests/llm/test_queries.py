@@ -6,7 +6,6 @@ import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +20,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_table, plan_text
+from tests.support import assert_same_table, plan_text, run_sql
 from vidmetrics.definitions import definition
 from vidmetrics.llm import queries
 from vidmetrics.llm.pieces import PieceCodec
@@ -78,10 +77,7 @@ def benchmark_passages(tables):
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_definition(results, sample, query):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{sample}/{name}.parquet'")
-        assert_same_table(results[query], database.sql(definition(query.__name__)).to_arrow_table())
+    assert_same_table(results[query], run_sql(definition(query.__name__), sample))
 
 
 def test_models_are_accurate_on_held_out_documents(results, tables):

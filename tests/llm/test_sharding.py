@@ -35,7 +35,8 @@ def test_shards_are_even_in_bytes_and_follow_the_key(spark, key, row_id):
 def test_small_groups_stay_together_whatever_the_partitioning(spark):
     rows = spark.range(6000).selectExpr("id", "cast(id % 2000 as string) as k")
     first, second = (
-        assign_shards(table, 5, F.col("k"), F.col("id"), F.lit(10), 32).collect() for table in (rows, rows.repartition(7))
+        assign_shards(table, 5, F.col("k"), F.col("id"), F.lit(10), 32).collect()
+        for table in (rows, rows.repartition(7))
     )
     assert sorted(first) == sorted(second)
     assert len({(row.k, row.shard) for row in first}) == 2000

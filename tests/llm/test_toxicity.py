@@ -42,7 +42,8 @@ def scores(spark, texts, model=MODEL):
 def test_the_automaton_agrees_with_edit_distances(monkeypatch, most_states):
     monkeypatch.setattr(lexicon, "_MOST_STATES", most_states)
     generator = random.Random(1)
-    terms = [*sorted({"".join(generator.choices("abñ", k=generator.randint(2, 11))) for _ in range(30)}), "abba*", "ññ*"]
+    terms = sorted({"".join(generator.choices("abñ", k=generator.randint(2, 11))) for _ in range(30)})
+    terms += ["abba*", "ññ*"]
     automaton = FuzzyLexicon(terms)
     for _ in range(2):
         words = ["".join(generator.choices("abñabñ𝕫", k=generator.randrange(13))) for _ in range(600)]

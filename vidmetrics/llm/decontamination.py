@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.llm.arrays import as_lists, offsets_of, ranges
-from vidmetrics.llm.frames import key_set, map_chunks, unused_name, valid_text
+from vidmetrics.llm.frames import map_chunks, unused_name, valid_text
 from vidmetrics.llm.templates import LITERAL, Templates
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.scratch import materialize_and_measure
 
 _ITEM_WINDOW = (
@@ -100,7 +100,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     """The rows of `docs` that hold no item of `benchmark`, unchanged."""
     leaking = unused_name(docs, "key")
     keys = find_leaks(docs, benchmark, rule).select(F.col("row_key").alias(leaking))
-    return docs.join(key_set(keys.distinct()), _row_key() == F.col(leaking), "left_anti")
+    return docs.join(join_side(keys.distinct()), _row_key() == F.col(leaking), "left_anti")
 
 
 def _row_key() -> Column:

@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code in Spark tasks, a few megabytes at a time, and joining results back."""
+"""Running NumPy and Arrow code in Spark tasks, a few megabytes at a time."""
 
 from __future__ import annotations
 
@@ -15,13 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vidmetrics.llm.arrays import run_bounds
-from vidmetrics.scratch import materialize_and_measure
 
 # Takes some rows and returns result columns by name.
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
 CHUNK_BYTES = 2 << 20
-MOST_BROADCAST_KEYS = 2_000_000
 
 
 def map_chunks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -84,15 +82,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """Fixed-width `keys`, computed at once, for a semi or anti join with a corpus.
-
-    Up to `MOST_BROADCAST_KEYS` of them are broadcast, which saves shuffling the texts; more are shuffled.
-    """
-    saved, found = materialize_and_measure(keys, keys=F.count("*"))
-    return F.broadcast(saved) if found["keys"] <= MOST_BROADCAST_KEYS else saved
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -44,6 +44,8 @@ class _Node:
 class FuzzyLexicon:
     def __init__(self, terms: Sequence[str]):
         self._edits = [allowed_edits(term) for term in terms]
+        # After this many characters only stems can still match, and they match whatever follows.
+        self._deciding_length = max((len(term) + allowed_edits(term) for term in terms), default=0) + 1
         alphabet = sorted({ord(character) for term in terms for character in term.removesuffix(STEM_MARK)})
         # Characters are numbered from 1; all that no term has are 0.
         self._letters = np.zeros(max(alphabet, default=0) + 2, np.int32)
@@ -58,6 +60,7 @@ class FuzzyLexicon:
         """For each word, the number of the nearest term (the first on a tie, or `NO_MATCH`) and its distance."""
         if len(self._states) > _MOST_STATES:
             self._forget_states()
+        words = pc.utf8_slice_codeunits(words, 0, self._deciding_length)
         characters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
         letters = self._letters[np.minimum(characters, len(self._letters) - 1)]
         offsets = offsets_of(pc.utf8_length(words).to_numpy())

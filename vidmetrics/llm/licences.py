@@ -115,6 +115,7 @@ def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
 def _best_per_licence(findings: Column) -> Column:
     def with_finding(kept: Column, found: Column) -> Column:
         entry = F.struct(found["licence"].alias("licence"), (-found["negated_dice"]).alias("dice"))
-        return F.when(F.array_contains(kept["licence"], found["licence"]), kept).otherwise(F.concat(kept, F.array(entry)))
+        known = F.array_contains(kept["licence"], found["licence"])
+        return F.when(known, kept).otherwise(F.concat(kept, F.array(entry)))
 
     return F.aggregate(findings, F.array().cast("array<struct<licence: string, dice: double>>"), with_finding)

@@ -24,19 +24,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import (
-    hash_windows,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_bounds,
-    sorted_distinct,
-)
-from vidmetrics.llm.frames import id_and_text, key_set, map_chunks, map_groups, unused_name
+from vidmetrics.llm.arrays import hash_windows, offsets_of, owners_of, ranges, run_bounds, sorted_distinct
+from vidmetrics.llm.frames import id_and_text, map_chunks, map_groups, unused_name
 from vidmetrics.llm.hyperminhash import BUCKETS, Banding, estimate_similarity, may_reach, sketch
 from vidmetrics.llm.words import Words
 from vidmetrics.operators.graphs import connected_components
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.windows import first_per_group, top_per_group
 from vidmetrics.scratch import materialize
 
@@ -106,9 +99,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     other_id, rank = unused_name(docs, "id"), unused_name(docs, "rank")
     ids = F.col("doc_id").alias(other_id)
     same_id = F.col("doc_id") == F.col(other_id)
-    repeated = docs.join(key_set(unusual.where("kept").select(ids)), same_id, "left_semi")
+    repeated = docs.join(join_side(unusual.where("kept").select(ids)), same_id, "left_semi")
     firsts = top_per_group(repeated, ["doc_id"], [F.col("text").asc_nulls_last()], 1, rank).drop(rank)
-    return docs.join(key_set(unusual.select(ids)), same_id, "left_anti").union(firsts)
+    return docs.join(join_side(unusual.select(ids)), same_id, "left_anti").union(firsts)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -122,7 +115,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _links_between(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough `source`-`target` links between documents with different sets to span their components."""
     suspects = materialize(_sharing_bands(originals, similarity).join(originals.drop("digest"), "doc_id"))
-    suspect_texts = materialize(texts.join(key_set(suspects.select("doc_id")), "doc_id", "left_semi").distinct())
+    suspect_texts = materialize(texts.join(join_side(suspects.select("doc_id")), "doc_id", "left_semi").distinct())
 
     def links_within(groups: DataFrame) -> DataFrame:
         sketched = lookup(groups, suspects.select("doc_id", "n_shingles", "registers"), ["doc_id"])
