@@ -39,6 +39,7 @@ BLOCK_DOCUMENTS = 256
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, registers binary"
 _MATRIX_COLUMNS = 4096
+_POOLING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _links_between(originals: DataFrame, texts: DataFrame, similarity: Similarit
         return map_groups(with_texts, "group", partial(_confirm, similarity), "source long, target long")
 
     families = connected_components(links_within(_groups_around_leaders(suspects)))
-    remaining = links_within(_groups_across_components(_with_component(suspects, families)))
+    undecided = materialize(_mixed_buckets(_with_component(suspects, families)))
+    remaining = links_within(_groups_across_components(undecided))
     return remaining.union(families.select("node", "component"))
 
 
@@ -157,19 +159,36 @@ def _groups_around_leaders(suspects: DataFrame) -> DataFrame:
     return groups.distinct().withColumns({"component": F.col("doc_id"), "band": F.lit(0)})
 
 
-def _groups_across_components(suspects: DataFrame) -> DataFrame:
-    """Pairs of blocks of each bucket, leaving out those that lie wholly in the bucket's largest component."""
+def _mixed_buckets(suspects: DataFrame) -> DataFrame:
+    """The members of each bucket that holds several components.
+
+    A family and its look-alikes meet again in nearly every band. So the buckets of which one component makes up a
+    good part are pooled into one, under a key of band 0, and their members are compared once.
+    """
     members = suspects.select("doc_id", "component", _weight().alias("weight"), F.explode("buckets").alias("bucket"))
+    mixed = lookup(members, _composition(members).where(F.col("outer") > 0), ["bucket"])
+    pooled = F.col("inner") >= _POOLING_SHARE * (F.col("inner") + F.col("outer"))
+    bucket = F.when(pooled, F.xxhash64("largest").bitwiseAND(-BUCKETS)).otherwise(F.col("bucket"))
+    return mixed.withColumn("bucket", bucket).select(*members.columns).distinct()
+
+
+def _composition(members: DataFrame) -> DataFrame:
+    """Per bucket: its `largest` component, and the weight of the members inside and outside of that."""
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    plans = parts.groupBy("bucket").agg(
+    return parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        _block_count(F.max("weight")).alias("inner_blocks"),
-        _block_count(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+        F.max("weight").alias("inner"),
+        (F.sum("weight") - F.max("weight")).alias("outer"),
     )
+
+
+def _groups_across_components(members: DataFrame) -> DataFrame:
+    """Pairs of blocks of each bucket, leaving out those that lie wholly in the bucket's largest component."""
+    blocks = {f"{side}_blocks": _block_count(F.col(side)) for side in ("inner", "outer")}
     inner, outer_blocks = F.col("component") == F.col("largest"), F.col("outer_blocks")
     block = F.when(inner, outer_blocks + _block_among("inner_blocks")).otherwise(_block_among("outer_blocks"))
     partners = F.when(inner, outer_blocks).otherwise(outer_blocks + F.col("inner_blocks"))
-    paired = lookup(members, plans.where(outer_blocks > 0), ["bucket"]).withColumns(
+    paired = lookup(members, _composition(members).withColumns(blocks), ["bucket"]).withColumns(
         {"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))}
     )
     return paired.where(F.col("block") != F.col("partner")).select(
