@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.graphs import connected_components, page_rank
@@ -15,9 +15,11 @@ from vidmetrics.schemas import ENTRIES, LISTING_KEY, PLAYLIST_COLUMNS
 from vidmetrics.scratch import materialize
 from vidmetrics.sources.pages import Pages
 
-# How many playlists of one combination a single task pairs with the later ones.
+# How many playlists of one combination a single task pairs with the earlier ones.
 PAIRING_BLOCK = 64
 
+_HELD_VIDEO = ("channel_id", "video_id")
+
 
 def attribution_drift(snapshots: DataFrame, pages: Pages) -> DataFrame:
     """Videos whose stored playlist is no longer their first one. Refresh carries it over unchecked."""
@@ -96,23 +98,22 @@ def reach(snapshots: DataFrame, pages: Pages) -> DataFrame:
 def overlaps(pages: Pages) -> DataFrame:
     """The pairs of one channel's playlists that share videos, in listing order, with their similarity.
 
-    Videos are first counted by the exact combination of playlists that holds them. Pairs are formed once
-    per combination, not per video, and every pair formed belongs to a row of the result. For the same
-    reason, a combination has no more members than about the square root of the result's rows.
+    Videos are first counted by the combination of playlists that holds them, which a 128-bit fingerprint stands
+    for. Pairs are formed once per combination, not per video, and every pair formed belongs to a row of the result.
     """
     entries = listed_entries(pages.entries, scan_playlists(pages.playlists).drop("playlist_name"))
-    member = F.struct("playlist_place", "playlist_id")
-    holders = entries.groupBy("channel_id", "video_id").agg(F.sort_array(F.collect_set(member)).alias("members"))
-    combinations = materialize(
-        holders.groupBy("channel_id", F.col("members.playlist_id").alias("members")).agg(F.count("*").alias("videos"))
-    )
-    sizes = (
-        combinations.select("channel_id", F.explode("members").alias("playlist_id"), "videos")
-        .groupBy("channel_id", "playlist_id")
-        .agg(F.sum("videos").alias("videos"))
+    members = materialize(entries.select(*_HELD_VIDEO, "playlist_id", "playlist_place").distinct())
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "playlist_id")) for seed in (0, 1)]
+    held = members.groupBy(*_HELD_VIDEO).agg(F.count("*").alias("holders"), F.struct(*halves).alias("fingerprint"))
+    combinations = (
+        held.where(F.col("holders") > 1)
+        .groupBy("channel_id", "holders", "fingerprint")
+        .agg(F.min("video_id").alias("video_id"), F.count("*").alias("videos"))
     )
+    sizes = members.groupBy("channel_id", "playlist_id").agg(F.count("*").alias("videos"))
     pair = ["channel_id", "playlist_a", "playlist_b"]
-    shared = _ordered_pairs(combinations).groupBy(*pair).agg(F.sum("videos").alias("shared_videos"))
+    pairs = _ordered_pairs(lookup(members, combinations.drop("fingerprint"), _HELD_VIDEO))
+    shared = pairs.groupBy(*pair).agg(F.sum("videos").alias("shared_videos"))
     for side in ("a", "b"):
         side_sizes = sizes.withColumnsRenamed({"playlist_id": f"playlist_{side}", "videos": f"videos_{side}"})
         shared = lookup(shared, side_sizes, ["channel_id", f"playlist_{side}"])
@@ -121,16 +122,17 @@ def overlaps(pages: Pages) -> DataFrame:
     return shared.select(*pair, "shared_videos", "videos_a", "videos_b", jaccard)
 
 
-def _ordered_pairs(combinations: DataFrame) -> DataFrame:
-    """Pair each of a combination's `members` with the later ones, spreading long ones over many tasks."""
-    size = F.size("members")
-    starts = F.sequence(F.lit(1), size - 1, F.lit(PAIRING_BLOCK))
-    blocks = combinations.where(size > 1).withColumn("start", F.explode(starts))
-    firsts = blocks.repartition("channel_id", "members", "start").select(
-        "*", F.posexplode(F.slice("members", "start", PAIRING_BLOCK)).alias("offset", "playlist_a")
-    )
-    later = F.slice("members", F.col("start") + F.col("offset") + 1, size)
-    return firsts.select("channel_id", "playlist_a", F.explode(later).alias("playlist_b"), "videos")
+def _ordered_pairs(members: DataFrame) -> DataFrame:
+    """Pair each playlist that holds a video with the later ones, block by block, so that many tasks share the work."""
+    blocks = F.ceil(F.col("holders") / PAIRING_BLOCK)
+
+    def side(name: str, block: Column) -> DataFrame:
+        renamed = members.withColumn("block", block)
+        return renamed.withColumnsRenamed({"playlist_id": f"playlist_{name}", "playlist_place": f"place_{name}"})
+
+    earlier = side("a", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    later = side("b", F.pmod(F.xxhash64("playlist_id"), blocks)).drop("holders", "videos")
+    return earlier.join(later, [*_HELD_VIDEO, "block"]).where(F.col("place_a") < F.col("place_b"))
 
 
 def families(pages: Pages) -> DataFrame:
