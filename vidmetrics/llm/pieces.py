@@ -23,8 +23,9 @@ from vidmetrics.llm.frames import add_columns, valid_text
 from vidmetrics.llm.piece_model import SPACE_MARKER, Kind, PieceModel, read_model
 from vidmetrics.llm.words import Words
 
-# Each distinct word of a chunk is encoded once, so chunks are larger here than elsewhere.
-_CHUNK_BYTES = 8 << 20
+# Every chunk has to index the remembered words anew, so chunks are larger here than elsewhere.
+_CHUNK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 16_384
 # No UTF-8 text holds this byte.
 _CUT = 0xFF
@@ -44,7 +45,7 @@ def encode_pieces(
     that it first encodes with.
     """
     schema = "token_ids array<int>, n_tokens long" + (", parity boolean, round_trip boolean" if verify else "")
-    kernel = partial(_encode, PieceCodec.load(model_path, threads), verify)
+    kernel = _ChunkEncoder(PieceCodec.load(model_path, threads), verify)
     return add_columns(docs, kernel, schema, chunk_bytes=_CHUNK_BYTES, text=valid_text())
 
 
@@ -136,22 +137,44 @@ class PieceCodec:
 
 def _in_batches(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     strings = texts.to_numpy(zero_copy_only=False).tolist()
-    batches = (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL))
+    batches = (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings) + 1, _WORDS_PER_CALL))
     return pa.concat_arrays([pa.array(encode(batch), pa.list_(pa.int32())) for batch in batches])
 
 
-def _encode(codec: PieceCodec, verify: bool, chunk: pa.RecordBatch) -> dict:
-    texts = chunk["text"]
-    words = codec.split(texts)
-    word_ids = codec.encode(words.vocabulary)
-    counts = words.totals(pc.list_value_length(word_ids).to_numpy())
-    offsets = pa.array(offsets_of(counts), pa.int32())
-    token_ids = pa.ListArray.from_arrays(offsets, word_ids.take(words.codes).flatten(), mask=texts.is_null())
-    columns = {"token_ids": token_ids, "n_tokens": counts}
-    if verify:
-        columns["parity"] = words.totals(_differing(word_ids, codec.encode_with_sentencepiece(words.vocabulary))) == 0
-        columns["round_trip"] = pc.equal(codec.decode(token_ids), texts).fill_null(True)
-    return columns
+@dataclass
+class _ChunkEncoder:
+    """Encodes the chunks of one task. It remembers the first words it meets, among which are all common ones."""
+
+    codec: PieceCodec
+    verify: bool
+    known: pa.RecordBatch | None = None
+
+    def __call__(self, chunk: pa.RecordBatch) -> dict:
+        texts = chunk["text"]
+        words = self.codec.split(texts)
+        entries = self._entries(words.vocabulary)
+        counts = words.totals(pc.list_value_length(entries["ids"]).to_numpy())
+        offsets = pa.array(offsets_of(counts), pa.int32())
+        token_ids = pa.ListArray.from_arrays(offsets, entries["ids"].take(words.codes).flatten(), mask=texts.is_null())
+        columns = {"token_ids": token_ids, "n_tokens": counts}
+        if self.verify:
+            columns["parity"] = words.totals(entries["differs"].to_numpy(zero_copy_only=False)) == 0
+            columns["round_trip"] = pc.equal(self.codec.decode(token_ids), texts).fill_null(True)
+        return columns
+
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        known = self._encoded(words[:0]) if self.known is None else self.known
+        places = pc.index_in(words, known["word"])
+        extended = pa.concat_batches([known, self._encoded(words.filter(places.is_null()))])
+        if extended.nbytes <= _REMEMBERED_BYTES:
+            self.known = extended
+        new_places = pa.array(np.arange(len(known), len(extended)), places.type)
+        return extended.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        ids = self.codec.encode(words)
+        expected = self.codec.encode_with_sentencepiece(words) if self.verify else ids
+        return pa.record_batch({"word": words, "ids": ids, "differs": _differing(ids, expected)})
 
 
 def _differing(found: pa.ListArray, expected: pa.ListArray) -> np.ndarray:
