@@ -96,6 +96,8 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -
         sizes = sum(map(_value_bytes, batch.columns))
         for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // chunk_bytes)):
             yield batch.slice(start, end - start)
+    # The Python worker outlives the task, and Arrow would hold on to its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def _value_bytes(column: pa.Array) -> np.ndarray:

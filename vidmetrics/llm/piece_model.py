@@ -142,8 +142,9 @@ class PieceModel:
         ]
         merges.sort(key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
         ids = {piece.text: number for number, piece in enumerate(self.pieces)}
-        unknown = self.pieces[self.unknown_id].text
-        return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
+        unknown = {"unk_token": self.pieces[self.unknown_id].text, "fuse_unk": True}
+        # The library's threads keep their word caches after the model is gone, so every task would leak one.
+        return models.BPE(ids, merges, cache_capacity=0, byte_fallback=self.byte_fallback, **unknown)
 
 
 def read_model(path: str | Path | None = None) -> bytes:

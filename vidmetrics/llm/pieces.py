@@ -64,7 +64,6 @@ class PieceCodec:
     """A model in the form that tasks need. `surfaces` has each piece's bytes, and then those it opens a text with."""
 
     serialized: bytes
-    tokenizer: Tokenizer
     word_by_word: bool
     surfaces: pa.Array
     kinds: np.ndarray
@@ -80,8 +79,7 @@ class PieceCodec:
         kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
         squeezed = np.array([model.squeeze_spaces and piece.text == SPACE_MARKER for piece in model.pieces])
         ends_opening = (kinds != Kind.CONTROL) & ~squeezed
-        tokenizer, word_by_word = model.tokenizer(), model.encodes_word_by_word
-        return cls(serialized, tokenizer, word_by_word, surfaces, kinds, ends_opening, model.unknown_id, threads)
+        return cls(serialized, model.encodes_word_by_word, surfaces, kinds, ends_opening, model.unknown_id, threads)
 
     def split(self, texts: pa.Array) -> Words:
         """Cut texts where the model allows: at the first space after a word, which the next word's prefix replaces."""
@@ -100,7 +98,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
-        encode_batch = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        encode_batch = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return _in_batches(texts, lambda batch: [encoding.ids for encoding in encode_batch(batch)])
 
     def encode_with_sentencepiece(self, texts: pa.Array) -> pa.ListArray:
@@ -130,6 +128,11 @@ class PieceCodec:
                     break
         return opening
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built in the task, because pickling a tokenizer would turn its cache back on."""
+        return PieceModel.parse(self.serialized).tokenizer()
+
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
