@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, with_clashing_columns
+from tests.support import plan_text
 from vidmetrics.llm.sharding import assign_shards, document_size, write_shards
 
 
@@ -42,6 +43,11 @@ def test_small_groups_stay_together_whatever_the_partitioning(spark):
     assert len({(row.k, row.shard) for row in first}) == 2000
 
 
+def test_splitters_are_not_copied_into_the_rows(spark):
+    assigned = assign_shards(spark.range(100), 2, F.col("id"), F.col("id"), F.lit(1))
+    assert "AS splitters" not in plan_text(assigned)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, None), (None, "é"), (3, "same"), (3, "same"), (4, "x" * 3_000_000)]
     docs = with_clashing_columns(documents(spark, rows))

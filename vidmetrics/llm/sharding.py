@@ -7,7 +7,6 @@ Finally, consecutive ranges are dealt to the shards. A task sorts only some rang
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +17,10 @@ from vidmetrics.scratch import materialize, materialize_and_measure
 SAMPLES_PER_RANGE = 8
 # What a record takes besides its text.
 RECORD_OVERHEAD_BYTES = 8
+MOST_RANGES = 1 << 18
+
+# Subdividing can multiply the planned number of ranges, but not by as much as this leaves room for.
+_RANGE_BITS = 22
 
 
 def document_size() -> Column:
@@ -37,16 +40,16 @@ def assign_shards(
 
     The samples and the broadcast plan hold a few rows per range, whatever the size of the table.
     """
-    if shards < 1 or ranges_per_shard < 1:
-        raise ValueError("There must be at least one shard, and one range in each.")
+    if shards < 1 or not 1 <= shards * ranges_per_shard <= MOST_RANGES:
+        raise ValueError(f"Shards times ranges per shard must be between 1 and {MOST_RANGES}.")
     place = F.struct(key.alias("key"), row_id.alias("id"), F.monotonically_increasing_id().alias("serial"))
     weight = F.greatest(size.cast("long"), F.lit(1))
     records, found = materialize_and_measure(
-        rows.select(F.struct("*").alias("row"), place.alias("place"), weight.alias("size"), F.lit(0).alias("range")),
+        rows.select(F.struct("*").alias("row"), place.alias("place"), weight.alias("size")),
         total=F.coalesce(F.sum("size"), F.lit(1)),
     )
     splitters, loads = _even_ranges(materialize(records.drop("row")), found["total"] / (shards * ranges_per_shard))
-    placed = splitters.with_range(records).join(F.broadcast(_deal(loads, found["total"], shards)), "range")
+    placed = _with_range(records, splitters).join(F.broadcast(_deal(loads, found["total"], shards)), "range")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
     others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return placed.select(*others, "shard", slot.alias("slot"))
@@ -62,38 +65,12 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-@dataclass(frozen=True)
-class _Splitters:
-    """One row with the sorted array of the `places` at which ranges begin."""
-
-    table: DataFrame
-    length: int
-
-    @classmethod
-    def gather(cls, places: DataFrame) -> _Splitters:
-        gathered = places.agg(F.sort_array(F.collect_list("place")).alias("places"))
-        table, found = materialize_and_measure(gathered, length=F.max(F.size("places")))
-        return cls(table, found["length"])
-
-    def plus(self, places: DataFrame) -> _Splitters:
-        return self.gather(places.union(self.table.select(F.explode("places"))))
-
-    def with_range(self, records: DataFrame) -> DataFrame:
-        """Set `range`, the number of splitters up to `place`, by a binary search with one projection per step."""
-        places = self.table.scalar()
-        for bit in reversed(range(self.length.bit_length())):
-            further = F.col("range") + (1 << bit)
-            reached = F.try_element_at(places, further) <= F.col("place")
-            records = records.withColumn("range", F.when(reached, further).otherwise(F.col("range")))
-        return records
-
-
-def _even_ranges(records: DataFrame, target: float) -> tuple[_Splitters, DataFrame]:
-    """Splitters that leave no range overfull, and the `bytes` and `rows` of each range."""
+def _even_ranges(records: DataFrame, target: float) -> tuple[DataFrame, DataFrame]:
+    """One row of sorted `splitters` that leave no range overfull, and the `bytes` and `rows` of each range."""
     overfull = F.col("bytes") - F.col("largest") > 2 * target
-    splitters = _Splitters.gather(_sampled_quantiles(records, target, depth=0))
+    splitters = materialize(_sampled_quantiles(records, target, depth=0))
     for depth in count(1):
-        ranged = splitters.with_range(records)
+        ranged = _with_range(records, splitters)
         weighed = ranged.groupBy("range").agg(
             F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.max("size").alias("largest")
         )
@@ -101,36 +78,45 @@ def _even_ranges(records: DataFrame, target: float) -> tuple[_Splitters, DataFra
         if not found["overfull"]:
             return splitters, loads
         crowded = ranged.join(F.broadcast(loads.where(overfull)), "range", "left_semi")
-        splitters = splitters.plus(_sampled_quantiles(crowded, target, depth))
+        more = _sampled_quantiles(crowded, target, depth)
+        splitters = materialize(more.select(F.sort_array(F.array_union("splitters", splitters.scalar()))))
 
 
 def _sampled_quantiles(records: DataFrame, target: float, depth: int) -> DataFrame:
-    """Places that cut each range into parts of about `target` bytes.
+    """One row with the places that cut `records` into parts of about `target` bytes.
 
     The first cuts fall between keys, the second also between ids, and later ones also between repeated rows.
+    A large row is drawn several times, but never more often than it takes to make it a splitter.
     """
     serial = F.when(F.lit(depth >= 2), F.col("place.serial")).alias("serial")
     place = F.struct("place.key", F.when(F.lit(depth >= 1), F.col("place.id")).alias("id"), serial)
-    sample_bytes = target / SAMPLES_PER_RANGE
     uniform = F.xxhash64(F.lit(depth), "place.key", "place.id", serial) / 2.0**64 + 0.5
-    sample = records.where(uniform * sample_bytes <= F.col("size")).groupBy("range", place.alias("place"))
-    weighed = sample.agg(F.sum(F.greatest("size", F.lit(round(sample_bytes)))).alias("bytes"))
-    quantile = F.floor(_middle_byte(Window.partitionBy("range").orderBy("place")) / target)
-    firsts = weighed.withColumn("quantile", quantile).groupBy("range", "quantile").agg(F.min("place").alias("place"))
-    return firsts.where(F.col("quantile") > 0).select("place")
+    drawn = records.withColumn("draws", F.floor(F.col("size") / target * SAMPLES_PER_RANGE + uniform))
+    draws = F.least(F.sum("draws"), F.lit(SAMPLES_PER_RANGE)).cast("int").alias("draws")
+    sample = drawn.where(F.col("draws") > 0).groupBy(place.alias("place")).agg(draws)
+    in_order = F.sort_array(F.flatten(F.collect_list(F.array_repeat("place", "draws"))))
+    return sample.agg(F.filter(in_order, lambda _, number: number % SAMPLES_PER_RANGE == 0).alias("splitters"))
+
+
+def _with_range(records: DataFrame, splitters: DataFrame) -> DataFrame:
+    """Add `range`, the number of splitters up to `place`, which a binary search finds bit by bit."""
+
+    def with_bit(found: Column, bit: Column) -> Column:
+        return F.when(F.try_element_at("splitters", found + bit) <= F.col("place"), found + bit).otherwise(found)
+
+    search = F.aggregate(F.lit([1 << bit for bit in reversed(range(_RANGE_BITS))]), F.lit(0), with_bit)
+    # The column is used once, so the optimizer puts the subquery in its place and no row carries the array.
+    searched = records.withColumn("splitters", splitters.scalar()).withColumn("range", F.coalesce(search, F.lit(0)))
+    return searched.drop("splitters")
 
 
 def _deal(loads: DataFrame, total: int, shards: int) -> DataFrame:
     """Give each range to the shard that its middle byte falls in, and the slot at which it starts there."""
-    middle = _middle_byte(Window.partitionBy("table").orderBy("range"))
+    middle = _sum_before("bytes", Window.partitionBy("table").orderBy("range")) + F.col("bytes") / 2
     dealt = loads.withColumn("shard", F.least(F.floor(middle / total * shards), F.lit(shards - 1)).cast("int"))
     first_slot = _sum_before("rows", Window.partitionBy("table", "shard").orderBy("range"))
     return dealt.select("range", "shard", first_slot.alias("first_slot"))
 
 
-def _middle_byte(window: WindowSpec) -> Column:
-    return _sum_before("bytes", window) + F.col("bytes") / 2
-
-
 def _sum_before(name: str, window: WindowSpec) -> Column:
     return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
