@@ -23,6 +23,9 @@ from vidmetrics.llm.licence_templates import Template, standard_templates
 _SEPARATOR = "[^a-z0-9ß-῿぀-퟿]+"
 _COPYRIGHT_HOLDER = r"(copyright|\(c\)|©)[ (c)©]*[0-9]{4}[^.\n]{0,80}?(?=[.\n]|all rights|$)"
 
+# The commonest English words, which nearly every text holds.
+_FUNCTION_WORDS = frozenset("a all an and any as at be by for in is it not of on or that the this to with you".split())
+
 _TEMPLATES = "array<struct<licence: string, bigrams: array<string>>>"
 _ROUNDING = 1e-9
 
@@ -68,14 +71,15 @@ def normalised_words(text: str) -> list[str]:
 def _cue_words(templates: Sequence[set[tuple[str, str]]], threshold: float) -> list[str]:
     """Words of which every match holds one: without them, too few of any template's bigrams are left.
 
-    Long words that many templates share are taken first, since those are the rarest in other text.
+    Long words that many templates share are taken first and function words last, to keep cues rare in other text.
     """
     words = [{word for bigram in bigrams for word in bigram} for bigrams in templates]
     shared = Counter(word for own in words for word in own)
+    preference = {word: (word in _FUNCTION_WORDS, -min(len(word), 7), -uses, word) for word, uses in shared.items()}
     cues: set[str] = set()
     for bigrams, own in sorted(zip(templates, words), key=lambda template: len(template[0])):
         needed = threshold / (2 - threshold) * len(bigrams) - _ROUNDING
-        for word in sorted(own, key=lambda word: (-min(len(word), 7), -shared[word], word)):
+        for word in sorted(own, key=preference.get):
             if sum(cues.isdisjoint(bigram) for bigram in bigrams) < needed:
                 break
             cues.add(word)
