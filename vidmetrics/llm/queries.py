@@ -97,9 +97,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot in shards of near equal bytes, along a hash of the text."""
+    """Each document's shard and slot in shards of near equal bytes, along a hash of the text.
+
+    A null text has no bytes, and so the size and checksum of an empty one.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
     records = read_table(spark, folder, "documents").select(
-        "doc_id", document_size().alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
+        "doc_id", document_size().alias("size"), checksum.alias("text_crc32"), F.xxhash64("text").alias("key")
     )
     return assign_shards(records, shards, F.col("key"), F.col("doc_id"), F.col("size")).select(
         "doc_id",
