@@ -34,7 +34,7 @@ def top_matches(
     k: int = 10,
     scale: int = 1024,
     shard_vectors: int = 8192,
-    block_queries: int = 256,
+    block_queries: int = 2048,
 ) -> DataFrame:
     """For each query its `k` best vectors: `query_id`, `rank` from 1, `vec_id` and `score`.
 
