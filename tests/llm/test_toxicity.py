@@ -91,6 +91,20 @@ def test_learning_finds_terms_and_stems_and_ignores_a_family_of_copies(spark):
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, False, False]
 
 
+def test_accidents_in_a_long_text_do_not_add_up_to_abuse(spark):
+    endings = ["el", "ish", "ard", "o", "us", "y"]
+    short = [prose(seed, 40, 300) for seed in range(300)]
+    long = [[*prose(seed, 5000, 300), f"grunk{'a' * seed}"] for seed in range(1, 9)]
+    stemmed = [[*prose(seed, 40, 300), f"grunk{endings[seed % 6]}"] for seed in range(300, 340)]
+    plain = [[*prose(seed, 40, 300), "dimwit"] for seed in range(340, 380)]
+    texts = list(map(" ".join, short + long + stemmed + plain))
+    flags = [(number, int(number >= len(short + long))) for number in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(flags, "doc_id long, toxic int"))
+    book = " ".join(prose(999, 50_000, 300))
+    unseen = [f"grunkwood {book} grunkfield grunkton", "what a grunkface", f"{book} dimwit"]
+    assert [score >= 0.5 for score in scores(spark, unseen, model)] == [False, True, True]
+
+
 @pytest.mark.parametrize("flags", [[], [(0, 0), (1, 0)]], ids=["no labels", "only clean labels"])
 def test_without_toxic_examples_nothing_is_toxic(spark, flags):
     model = fit_toxicity(documents(spark, ["a", None]), spark.createDataFrame(flags, "doc_id long, toxic int"))

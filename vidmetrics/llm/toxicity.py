@@ -1,8 +1,8 @@
 """Score documents for abuse with a learned lexicon, tolerant of misspellings and aware of quotation.
 
 Each word that matches a term is a hit. Its strength is that of the term at that edit distance, raised if the
-words around it address someone and lowered if they quote, report or deny it. A logistic curve turns the sum of a
-text's hits into a probability.
+words around it address someone and lowered if they quote, report or deny it. A term that clean examples hit by
+accident also counts less the longer the text is. A logistic curve turns the sum of a text's hits into a probability.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, offsets_of, sorted_distinct
+from vidmetrics.llm.arrays import as_lists, offsets_of, owners_of, sorted_distinct
 from vidmetrics.llm.examples import draw_examples
 from vidmetrics.llm.frames import add_columns, map_chunks, valid_text
 from vidmetrics.llm.lexicon import NO_MATCH, STEM_MARK, FuzzyLexicon
 from vidmetrics.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from vidmetrics.llm.words import Words
+from vidmetrics.llm.words import Words, listed
 from vidmetrics.scratch import materialize, materialize_and_measure
 
 # A word, which may hide letters behind symbols, or a quotation mark.
@@ -39,7 +39,8 @@ _LEAST_TOXIC_SHARE = 0.5
 _LEAST_LOG_LIKELIHOOD_RATIO = 6.0
 # A term must, in this many toxic examples, be at least this strong next to the example's strongest.
 _LEAST_EXPLAINED, _LEAST_RELATIVE_STRENGTH = 2, 0.1
-_MOST_NEIGHBOURS = 100_000
+
+_EXAMPLE_HITS = "doc_id long, label int, length long, cells array<int>, factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Context:
         text_starts, text_ends = tokens.offsets[owners], tokens.offsets[owners + 1]
 
         def running_count(cues: Sequence[str]) -> np.ndarray:
-            return offsets_of(_listed(tokens.vocabulary, cues)[tokens.codes])
+            return offsets_of(listed(tokens.vocabulary, cues)[tokens.codes])
 
         def near(counts: np.ndarray, before: int, after: int) -> np.ndarray:
             return counts[np.minimum(hits + 1 + after, text_ends)] > counts[np.maximum(hits - before, text_starts)]
@@ -77,10 +78,14 @@ class Context:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`strengths` has a row per term and a column per edit distance. `harmless` words are never hits."""
+    """`strengths` and `accident_odds` have a cell per term and edit distance. `harmless` words are never hits.
+
+    The odds that a hit is an accident and no abuse are given per token of its text.
+    """
 
     terms: Sequence[str]
     strengths: np.ndarray
+    accident_odds: np.ndarray
     harmless: Sequence[str] = ()
     context: Context = Context()
     curve: OrdinalModel = _PRIOR_CURVE
@@ -88,21 +93,28 @@ class ToxicityModel:
     @classmethod
     def from_lexicon(cls, strengths: Mapping[str, float], harmless: Sequence[str] = ()) -> ToxicityModel:
         """A model from lower-case terms with strengths between 0 and 1. A term that ends in `*` is a stem."""
-        return cls(list(strengths), np.outer(list(strengths.values()), _BY_DISTANCE), harmless)
+        by_distance = np.outer(list(strengths.values()), _BY_DISTANCE)
+        return cls(list(strengths), by_distance, np.zeros_like(by_distance), harmless)
 
     @cached_property
     def lexicon(self) -> FuzzyLexicon:
         return FuzzyLexicon(self.terms)
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-        """For each text, the summed strength of its hits and the distinct words that were hit."""
-        tokens = _tokens(texts)
+    def hits(self, tokens: Words) -> tuple[SparseRows, Words]:
+        """For each text, the summed context factors of its hits in each cell, and the words that were hit."""
         terms, distances = self.lexicon.match(tokens.vocabulary)
-        hits = np.flatnonzero(((terms != NO_MATCH) & ~_listed(tokens.vocabulary, self.harmless))[tokens.codes])
-        codes, owners = tokens.codes[hits], np.searchsorted(tokens.offsets, hits, "right") - 1
-        strengths = self.strengths[terms[codes], distances[codes]] * self.context.factors(tokens, hits, owners)
-        hit_words = Words(tokens.vocabulary, codes, np.searchsorted(hits, tokens.offsets))
-        return np.bincount(owners, strengths, len(texts)), _distinct_per_text(hit_words)
+        places = np.flatnonzero(((terms != NO_MATCH) & ~listed(tokens.vocabulary, self.harmless))[tokens.codes])
+        hit = Words(tokens.vocabulary, tokens.codes[places], np.searchsorted(places, tokens.offsets))
+        owners, cells = hit.owners(), (terms * len(_BY_DISTANCE) + distances)[hit.codes]
+        entries, entry_of_hit = np.unique(owners << 32 | cells, return_inverse=True)
+        factors = np.bincount(entry_of_hit, self.context.factors(tokens, places, owners)).astype(float)
+        return SparseRows(len(tokens.lengths), *np.divmod(entries, 1 << 32), factors), hit
+
+    def evidence(self, hits: SparseRows, lengths: np.ndarray) -> SparseRows:
+        """The curve's input for texts of these `lengths`: the logarithm of their hits' summed strength."""
+        intended = 1 / (1 + self.accident_odds.ravel()[hits.columns] * lengths[hits.rows])
+        sums = replace(hits, values=hits.values * intended).times(self.strengths.ravel())
+        return SparseRows(hits.count, np.arange(hits.count), np.zeros(hits.count, int), np.log1p(sums))
 
 
 def fit_toxicity(
@@ -110,12 +122,14 @@ def fit_toxicity(
     labels: DataFrame,
     most_examples: int = 20_000,
     most_terms: int = 2_000,
+    most_look_alikes: int = 100_000,
     context: Context = Context(),
 ) -> ToxicityModel:
     """Learn terms, their harmless look-alikes and the curve from `labels` with `doc_id` and `toxic` (0 or 1).
 
-    The fit sees at most `most_examples` documents; see `draw_examples` for nulls and repeats. Without both toxic
-    and clean examples there are no terms, and every text gets the same score.
+    The fit sees at most `most_examples` documents; see `draw_examples` for nulls and repeats. The model, which goes
+    to every task, holds the `most_terms` most telling terms and their `most_look_alikes` commonest look-alikes.
+    Without both toxic and clean examples there are no terms, and every text gets the same score.
     """
     examples = draw_examples(docs, labels, F.col("toxic").cast("int") > 0, most_examples)
     worded, found = materialize_and_measure(
@@ -125,12 +139,8 @@ def fit_toxicity(
     uses = worded.select("doc_id", "label", F.explode("words").alias("word"))
     counts = materialize(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
     model = ToxicityModel.from_lexicon(_choose_terms(uses, _candidates(counts, found["toxic_share"]), most_terms))
-    model = _with_neighbours(replace(model, context=context), counts)
-
-    sums = map_chunks(examples, partial(_example_evidence, model), "doc_id long, label int, evidence double")
-    table = sums.toArrow().sort_by("doc_id")
-    curve = fit_ordinal(_curve_input(table["evidence"].to_numpy()), table["label"].to_numpy(), _PRIOR_CURVE, penalty=1)
-    return replace(model, curve=curve)
+    model = _with_neighbours(replace(model, context=context), counts, most_look_alikes)
+    return _calibrated(model, map_chunks(examples, partial(_example_hits, model), _EXAMPLE_HITS).toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -189,11 +199,11 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem[:-1]) and term != stem[:-1]
 
 
-def _with_neighbours(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
+def _with_neighbours(model: ToxicityModel, counts: DataFrame, most: int) -> ToxicityModel:
     """Exempt ordinary words that happen to match a term, and trust its misspellings less the more there are."""
     mostly_clean = counts.where(2 * F.col("toxic") < F.col("all")).select("word", "all")
     matched = map_chunks(mostly_clean, partial(_neighbours, model), "word string, all long, term int, distance int")
-    neighbours = matched.orderBy(F.desc("all"), "word").limit(_MOST_NEIGHBOURS).toArrow()
+    neighbours = matched.orderBy(F.desc("all"), "word").limit(most).toArrow()
     crowding = np.ones_like(model.strengths)
     np.add.at(crowding, (neighbours["term"].to_numpy(), neighbours["distance"].to_numpy()), 1)
     crowding[:, 0] = 1
@@ -202,15 +212,23 @@ def _with_neighbours(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
     return replace(model, strengths=model.strengths / crowding, harmless=harmless)
 
 
+def _calibrated(model: ToxicityModel, examples: pa.Table) -> ToxicityModel:
+    """Fit the accident odds, then the curve. Accidents come at a rate per token, and abuse at a rate per text."""
+    examples = examples.sort_by("doc_id")
+    labels, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
+    cells, factors = (pc.list_flatten(examples[name]).to_numpy() for name in ("cells", "factors"))
+    hits = SparseRows(len(examples), owners_of(pc.list_value_length(examples["cells"]).to_numpy()), cells, factors)
+    clean, toxic = (np.bincount(cells[labels[hits.rows] == label], minlength=model.strengths.size) for label in (0, 1))
+    accident_rates, abuse_rates = clean / (lengths[labels == 0].sum() + 1), (toxic + 1) / (len(examples) + 1)
+    model = replace(model, accident_odds=(accident_rates / abuse_rates).reshape(model.strengths.shape))
+    return replace(model, curve=fit_ordinal(model.evidence(hits, lengths), labels, _PRIOR_CURVE, penalty=1))
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = Words.split(texts)
     return replace(words, vocabulary=pc.utf8_lower(words.vocabulary)).tokens(_TOKEN)
 
 
-def _listed(vocabulary: pa.Array, words: Sequence[str]) -> np.ndarray:
-    return pc.is_in(vocabulary, pa.array(words, vocabulary.type)).to_numpy(zero_copy_only=False)
-
-
 def _distinct_per_text(words: Words) -> pa.ListArray:
     """Each text's distinct words in alphabetical order."""
     used = sorted_distinct(words.codes)
@@ -221,10 +239,6 @@ def _distinct_per_text(words: Words) -> pa.ListArray:
     return as_lists(words.vocabulary.take(alphabetical[found]), np.searchsorted(owners, np.arange(len(words.offsets))))
 
 
-def _curve_input(evidence: np.ndarray) -> SparseRows:
-    return SparseRows(len(evidence), np.arange(len(evidence)), np.zeros(len(evidence), int), np.log1p(evidence))
-
-
 def _example_words(chunk: pa.RecordBatch) -> dict:
     return {"doc_id": chunk["doc_id"], "label": chunk["label"], "words": _distinct_per_text(_tokens(chunk["text"]))}
 
@@ -236,10 +250,21 @@ def _neighbours(model: ToxicityModel, chunk: pa.RecordBatch) -> dict:
     return {"word": rows["word"], "all": rows["all"], "term": terms[matched], "distance": distances[matched]}
 
 
-def _example_evidence(model: ToxicityModel, chunk: pa.RecordBatch) -> dict:
-    return {"doc_id": chunk["doc_id"], "label": chunk["label"], "evidence": model.evidence(chunk["text"])[0]}
+def _example_hits(model: ToxicityModel, chunk: pa.RecordBatch) -> dict:
+    tokens = _tokens(chunk["text"])
+    hits, _ = model.hits(tokens)
+    offsets = np.searchsorted(hits.rows, np.arange(len(chunk) + 1))
+    return {
+        "doc_id": chunk["doc_id"],
+        "label": chunk["label"],
+        "length": tokens.lengths,
+        "cells": as_lists(hits.columns.astype(np.int32), offsets),
+        "factors": as_lists(hits.values, offsets),
+    }
 
 
 def _score(model: ToxicityModel, chunk: pa.RecordBatch) -> dict:
-    evidence, words = model.evidence(chunk["text"])
-    return {"toxicity": model.curve.tail_probabilities(_curve_input(evidence))[:, 0], "toxic_words": words}
+    tokens = _tokens(chunk["text"])
+    hits, words = model.hits(tokens)
+    toxicity = model.curve.tail_probabilities(model.evidence(hits, tokens.lengths))[:, 0]
+    return {"toxicity": toxicity, "toxic_words": _distinct_per_text(words)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,3 +58,8 @@ class Words:
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of the integer that `values` gives their vocabulary entry."""
         return np.diff(offsets_of(values[self.codes])[self.offsets])
+
+
+def listed(vocabulary: pa.Array, words: Sequence[str]) -> np.ndarray:
+    """Whether each entry of `vocabulary` is one of `words`."""
+    return pc.is_in(vocabulary, pa.array(words, vocabulary.type)).to_numpy(zero_copy_only=False)
