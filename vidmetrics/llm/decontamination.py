@@ -2,16 +2,18 @@
 
 Both sides are cut into windows of template tokens, and Spark joins them on the windows' hashes. Matches at one
 offset between document and item form an alignment. An alignment counts only if it fills the item's slots
-consistently: what was one person or amount in the item is one in the document, and the other way round.
+consistently: what was one person or amount in the item is one in the document, and the other way round. The same
+join is made on the texts as they are spelled, which finds copies in another case and items that are mostly slots.
 
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, offsets_of, ranges
-from vidmetrics.llm.frames import map_chunks, unused_name, valid_text
-from vidmetrics.llm.templates import LITERAL, Templates
+from vidmetrics.llm.arrays import as_lists
+from vidmetrics.llm.frames import scan_chunks, unused_name, valid_text
+from vidmetrics.llm.templates import forms_of
 from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.scratch import materialize_and_measure
 
 _ITEM_WINDOW = (
-    "window long, item_key long, item_id long, item_tokens long, item_place long, slots array<long>,"
+    "window long, item_key long, item_id long, form int, item_tokens long, item_place long, slots array<long>,"
     " filter_cell long, filter_bits long"
 )
 _TEXT_WINDOW = "window long, row_key long, doc_id long, text_place long, values array<long>"
+_PAIR = ("row_key", "doc_id", "item_key", "item_id")
 
 
 @dataclass(frozen=True)
@@ -53,28 +56,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row for each item (`item_id`, `text`) of `benchmark` that a document holds.
 
     It has `doc_id`, `item_id`, the matched share of the item as `coverage`, whether any slot was `reworded`, and
-    `row_key`, a hash of the id and the text. Case and punctuation do not matter. Null and empty texts on either
-    side match nothing, and long ones count in full. Null ids are reported as null, and repeated rows once.
+    `row_key`, a hash of the id and the text. Case and punctuation do not matter, nor do the number of words in a
+    slot and the gender of pronouns. Null and empty texts on either side match nothing, and long ones count in full.
+    Null ids are reported as null, and repeated rows once.
     """
     items = benchmark.select(
         F.xxhash64("item_id", "text").alias("item_key"), F.col("item_id").cast("long"), valid_text().alias("text")
     )
     item_windows, found = materialize_and_measure(
-        map_chunks(items.distinct(), partial(_item_windows, rule), _ITEM_WINDOW), widths=F.collect_set(F.size("slots"))
+        scan_chunks(items.distinct(), partial(_item_windows, rule), _ITEM_WINDOW), widths=F.collect_set(F.size("slots"))
     )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, rule.filter_cells))
     texts = docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), valid_text().alias("text"))
-    text_windows = map_chunks(texts, partial(_text_windows, bloom, found["widths"] or [rule.window]), _TEXT_WINDOW)
+    text_windows = scan_chunks(texts, partial(_text_windows, bloom, found["widths"] or [rule.window]), _TEXT_WINDOW)
 
     alignments = _alignments(lookup(text_windows, item_windows, ["window"]))
     consistent = alignments.where(F.col("consistency") >= rule.least_consistency)
-    covered = consistent.groupBy("row_key", "doc_id", "item_key", "item_id", "item_tokens").agg(
+    covered = consistent.groupBy(*_PAIR, "form", "item_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
         F.bool_or("reworded").alias("reworded"),
     )
     coverage = F.col("tokens") / F.col("item_tokens")
     leaks = covered.where((F.col("tokens") >= rule.least_tokens) | (coverage >= rule.least_share))
-    return leaks.select("row_key", "doc_id", "item_id", coverage.alias("coverage"), "reworded")
+    reworded = F.max_by("reworded", F.struct(coverage, ~F.col("reworded")))
+    return leaks.groupBy(*_PAIR).agg(F.max(coverage).alias("coverage"), reworded.alias("reworded")).drop("item_key")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -112,7 +117,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     tokens = matches.select("*", F.posexplode(F.arrays_zip("slots", "values")).alias("step", "binding"))
     place, is_slot = F.col("item_place") + F.col("step"), F.col("binding.slots").isNotNull()
     offset = (F.col("text_place") - F.col("item_place")).alias("offset")
-    aligned = tokens.groupBy("row_key", "doc_id", "item_key", "item_id", "item_tokens", offset).agg(
+    aligned = tokens.groupBy(*_PAIR, "form", "item_tokens", offset).agg(
         F.sort_array(F.collect_set(place)).alias("places"),
         F.size(F.collect_set(F.when(is_slot, place))).alias("slot_count"),
         F.collect_set(F.when(is_slot, F.col("binding"))).alias("bindings"),
@@ -143,43 +148,49 @@ def _filter_bits(keys: np.ndarray) -> np.ndarray:
     return 1 << (signed & 63) | 1 << (signed >> 6 & 63) | 1 << (signed >> 12 & 63) | 1 << (signed >> 18 & 63)
 
 
-def _item_windows(rule: LeakRule, chunk: pa.RecordBatch) -> dict:
-    templates = Templates.of(chunk["text"])
-    lengths = templates.tokens.lengths
-    parts = []
-    for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
-        for keys, starts, owners in templates.windows(width):
-            fits = np.minimum(lengths[owners], rule.window) == width
-            parts.append((keys[fits], starts[fits], owners[fits], np.full(fits.sum(), width)))
-    keys, starts, owners, widths = map(np.concatenate, zip(*parts))
-    places = ranges(starts, widths)
-    slots = pa.array(templates.values[places].view(np.int64), mask=templates.kinds[places] == LITERAL)
-    return {
-        "window": keys.view(np.int64),
-        "item_key": chunk["item_key"].take(owners),
-        "item_id": chunk["item_id"].take(owners),
-        "item_tokens": lengths[owners],
-        "item_place": starts - templates.tokens.offsets[owners],
-        "slots": as_lists(slots, offsets_of(widths)),
-        "filter_cell": _filter_cells(keys, rule.filter_cells),
-        "filter_bits": _filter_bits(keys),
-    }
-
-
-def _text_windows(bloom: Broadcast, item_widths: Sequence[int], chunk: pa.RecordBatch) -> dict:
-    templates = Templates.of(chunk["text"])
-    parts = []
-    for width in item_widths:
-        for keys, starts, owners in templates.windows(width):
-            cells = bloom.value[_filter_cells(keys, len(bloom.value))]
-            occupied = np.flatnonzero(cells)
-            passing = occupied[_filter_bits(keys[occupied]) & ~cells[occupied] == 0]
-            parts.append((keys[passing], starts[passing], owners[passing], np.full(len(passing), width)))
-    keys, starts, owners, widths = map(np.concatenate, zip(*parts))
-    return {
-        "window": keys.view(np.int64),
-        "row_key": chunk["row_key"].take(owners),
-        "doc_id": chunk["doc_id"].take(owners),
-        "text_place": starts - templates.tokens.offsets[owners],
-        "values": as_lists(templates.values[ranges(starts, widths)].view(np.int64), offsets_of(widths)),
-    }
+def _item_windows(rule: LeakRule, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for chunk in chunks:
+        spelled, template = forms_of(chunk["text"])
+        widths = np.minimum(spelled.lengths, rule.window)
+        for number, form in enumerate((spelled, template)):
+            slots = pa.array(form.values.view(np.int64), mask=~form.is_slot)
+            for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
+                keys, starts, owners = form.windows(width)
+                keys, starts, owners = (column[widths[owners] == width] for column in (keys, starts, owners))
+                yield {
+                    "window": keys.view(np.int64),
+                    "item_key": chunk["item_key"].take(owners),
+                    "item_id": chunk["item_id"].take(owners),
+                    "form": np.full(len(keys), number),
+                    "item_tokens": form.lengths[owners],
+                    "item_place": starts - form.offsets[owners],
+                    "slots": _window_contents(slots, starts, width),
+                    "filter_cell": _filter_cells(keys, rule.filter_cells),
+                    "filter_bits": _filter_bits(keys),
+                }
+
+
+def _text_windows(bloom: Broadcast, item_widths: Sequence[int], chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for chunk in chunks:
+        for form, width in product(forms_of(chunk["text"]), item_widths):
+            keys, starts, owners = form.windows(width)
+            passing = _passing(bloom.value, keys)
+            starts, owners = starts[passing], owners[passing]
+            yield {
+                "window": keys[passing].view(np.int64),
+                "row_key": chunk["row_key"].take(owners),
+                "doc_id": chunk["doc_id"].take(owners),
+                "text_place": starts - form.offsets[owners],
+                "values": _window_contents(pa.array(form.values.view(np.int64)), starts, width),
+            }
+
+
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The positions of the keys that the filter may hold."""
+    cells = bloom[_filter_cells(keys, len(bloom))]
+    occupied = np.flatnonzero(cells)
+    return occupied[_filter_bits(keys[occupied]) & ~cells[occupied] == 0]
+
+
+def _window_contents(values: pa.Array, starts: np.ndarray, width: int) -> pa.ListArray:
+    return as_lists(values.take((starts[:, None] + np.arange(width)).ravel()), width * np.arange(len(starts) + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -18,14 +19,21 @@ from vidmetrics.llm.arrays import run_bounds
 
 # Takes some rows and returns result columns by name.
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
+# Takes the chunks of a partition in order and yields result columns any number of times.
+Scan = Callable[[Iterable[pa.RecordBatch]], Iterable[Mapping[str, Any]]]
 
 CHUNK_BYTES = 2 << 20
 
 
 def map_chunks(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that `kernel` makes of each chunk of `rows`."""
+    return scan_chunks(rows, partial(map, kernel), schema)
+
+
+def scan_chunks(rows: DataFrame, scan: Scan, schema: str) -> DataFrame:
+    """The rows that `scan` makes of each partition of `rows`."""
     layout = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_as_batch(kernel(chunk), layout) for chunk in _chunks(batches)), schema)
+    return rows.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in scan(_chunks(batches))), schema)
 
 
 def map_groups(rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFrame:
@@ -33,12 +41,8 @@ def map_groups(rows: DataFrame, key: str, kernel: Kernel, schema: str) -> DataFr
 
     A chunk holds many groups, which for groups of two or three rows is far cheaper than a call for each.
     """
-    layout = _arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(kernel(chunk), layout) for chunk in _whole_groups(_chunks(batches), key))
-
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    grouped = rows.repartition(key).sortWithinPartitions(key)
+    return scan_chunks(grouped, lambda chunks: map(kernel, _whole_groups(chunks, key)), schema)
 
 
 def add_columns(

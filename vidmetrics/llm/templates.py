@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vidmetrics.llm.arrays import hash_strings, hash_windows, mix, offsets_of
-from vidmetrics.llm.words import Words
+from vidmetrics.llm.arrays import hash_strings, hash_windows, mix, offsets_of, owners_of, ranges, run_starts
+from vidmetrics.llm.words import Words, listed
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
@@ -40,41 +39,64 @@ SENTENCE_OPENERS = """
     solve suppose that the then there these they this to we what when where which while who why with you
 """.split()
 
+# English pronouns that change along with a name. A template spells them all alike.
+GENDERED_PRONOUNS = "he she him her his hers himself herself".split()
 
-@dataclass(frozen=True)
-class Templates:
-    """Per token of some texts: the hash of its lower-case spelling, and its kind. Punctuation is left out."""
 
-    tokens: Words
-    values: np.ndarray
-    kinds: np.ndarray
+@dataclass(frozen=True)
+class Form:
+    """Some texts as tokens, without punctuation. Text `i` has those from `offsets[i]` to `offsets[i + 1]`.
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> Templates:
-        tokens = Words.split(texts).tokens(_TOKEN)
-        lowered = pc.utf8_lower(tokens.vocabulary)
+    Windows are made of the tokens' `symbols`. A slot's symbol is its placeholder, and its value what fills it.
+    """
 
-        def listed(words: list[str]) -> pa.Array:
-            return pc.is_in(lowered, pa.array(words, lowered.type))
+    symbols: np.ndarray
+    values: np.ndarray
+    is_slot: np.ndarray
+    offsets: np.ndarray
 
-        is_number = pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lowered, 0, 1)), listed(NUMBER_WORDS))
-        capitalised = pc.and_(pc.utf8_is_title(tokens.vocabulary), pc.greater(pc.utf8_length(lowered), 1))
-        tests = (is_number, listed(UNITS), pc.and_not(capitalised, listed(SENTENCE_OPENERS)))
-        kinds = np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME], LITERAL)
-        return cls(tokens, hash_strings(lowered)[tokens.codes], kinds.astype(np.uint8)[tokens.codes])
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
 
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The key, first token and text of each window: once as it is spelled, and once with placeholders.
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The key, first token and text of each window.
 
-        Spelled windows find copies whose case was changed. A window that is mostly placeholders would match any
-        table or headline, so it only counts as spelled.
+        A window that is mostly placeholders would match any table or headline, and is left out.
         """
-        starts, owners = self.tokens.windows(width)
-        yield hash_windows(self.values, width)[starts], starts, owners
-
-        is_slot = self.kinds != LITERAL
-        canonical = np.where(is_slot, mix(np.arange(NAME + 1))[self.kinds], self.values)
-        slots_before = offsets_of(is_slot)
-        slots = slots_before[starts + width] - slots_before[starts]
-        telling = (slots > 0) & (2 * slots <= width)
-        yield hash_windows(canonical, width)[starts[telling]], starts[telling], owners[telling]
+        counts = np.maximum(self.lengths - width + 1, 0)
+        starts, slots_before = ranges(self.offsets[:-1], counts), offsets_of(self.is_slot)
+        telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
+        starts = starts[telling]
+        return hash_windows(self.symbols, width)[starts], starts, owners_of(counts)[telling]
+
+
+def forms_of(texts: pa.Array) -> tuple[Form, Form]:
+    """The texts as they are spelled, in lower case and without slots, and as templates."""
+    tokens = Words.split(texts).tokens(_TOKEN)
+    lowered = pc.utf8_lower(tokens.vocabulary)
+    hashes = hash_strings(lowered)
+    spelled = hashes[tokens.codes]
+    # Scrambled, so that no window of a template has the key of a spelled one.
+    neutral = mix(np.where(listed(lowered, GENDERED_PRONOUNS), np.uint64(0), hashes), seed=1)
+    return (
+        Form(spelled, spelled, np.zeros(len(spelled), bool), tokens.offsets),
+        _template(neutral[tokens.codes], _kinds(tokens.vocabulary, lowered)[tokens.codes], tokens),
+    )
+
+
+def _kinds(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
+    numeric = pc.utf8_is_numeric(pc.utf8_slice_codeunits(lowered, 0, 1)).to_numpy(zero_copy_only=False)
+    capitalised = pc.and_(pc.utf8_is_title(vocabulary), pc.greater(pc.utf8_length(lowered), 1))
+    is_name = capitalised.to_numpy(zero_copy_only=False) & ~listed(lowered, SENTENCE_OPENERS + GENDERED_PRONOUNS)
+    tests = [numeric | listed(lowered, NUMBER_WORDS), listed(lowered, UNITS), is_name]
+    return np.select(tests, [NUMBER, UNIT, NAME], LITERAL).astype(np.uint8)
+
+
+def _template(values: np.ndarray, kinds: np.ndarray, tokens: Words) -> Form:
+    """Neighbours of one kind fill one slot, so "Mary Jane" can stand for "Bob", and "two hundred" for "7"."""
+    firsts = np.flatnonzero(run_starts(kinds, tokens.owners()) | (kinds == LITERAL))
+    places = np.arange(len(kinds)) - np.repeat(firsts, np.diff(firsts, append=len(kinds)))
+    fillings, kinds = np.add.reduceat(values * (2 * places + 1).view(np.uint64), firsts), kinds[firsts]
+    symbols = np.where(kinds == LITERAL, fillings, mix(np.arange(NAME + 1))[kinds])
+    return Form(symbols, fillings, kinds != LITERAL, np.searchsorted(firsts, tokens.offsets))
