@@ -5,12 +5,14 @@ the symbols that occur in more than one document; there are about a fifth as man
 windows around those can be repeats, so only they are named and compared with each other. A document that
 repeats a whole earlier text needs neither step.
 
-Both comparisons start inside each chunk, and only a chunk's first holder of a symbol or window goes on to
-meet those of other chunks. A passage in a third of all documents thus sends one row per chunk to its task.
+Both comparisons start inside each task, which reads its documents in order of their ids. A holder of a symbol or
+window goes on to meet those of other tasks only if its own task knows of no earlier one. A passage in a third of all
+documents thus sends about one row per task to the same place, as the partial results of an aggregate would.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,14 +22,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vidmetrics.llm.arrays import as_lists, hash_pairs, hash_windows, run_bounds, run_starts
-from vidmetrics.llm.frames import add_columns, id_and_text, map_chunks, unused_name
+from vidmetrics.llm.frames import add_columns, id_and_text, scan_chunks, unused_name
 from vidmetrics.llm.recompression import window_symbols
 from vidmetrics.llm.words import Words
 from vidmetrics.operators.joins import lookup
 
 WINDOW_WORDS = 13
 
-_HOLDER = "doc_id long, preceded boolean, followed boolean"
+# Takes a chunk and returns the document and the key columns of each occurrence of a key.
+_Finder = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
+
 _CUT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
 
 
@@ -90,7 +94,7 @@ def _attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
 def _shared_symbols(originals: DataFrame, window: int) -> DataFrame:
     """Per `doc_id`, the `symbols` of its windows that another document has too."""
-    holders = map_chunks(_in_fixed_order(originals), partial(_symbols, window), f"symbol long, {_HOLDER}")
+    holders = _holders(originals, partial(_symbols, window), "symbol")
     shared = F.col("preceded") | F.col("followed") | (F.count("*").over(_first_holders("symbol")) > 1)
     found = holders.select("doc_id", "symbol", shared.alias("shared")).where("shared")
     return found.groupBy("doc_id").agg(F.collect_list("symbol").alias("symbols"))
@@ -98,47 +102,63 @@ def _shared_symbols(originals: DataFrame, window: int) -> DataFrame:
 
 def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
     """Per `doc_id`, the `names` of its windows that a smaller id has too."""
-    holders = map_chunks(_in_fixed_order(suspects), partial(_windows, window), f"symbol long, name long, {_HOLDER}")
+    holders = _holders(suspects, partial(_windows, window), "symbol", "name")
     repeated = F.col("preceded") | (F.min("doc_id").over(_first_holders("name", "symbol")) < F.col("doc_id"))
     found = holders.select("doc_id", "name", repeated.alias("repeated")).where("repeated")
     return found.groupBy("doc_id").agg(F.collect_list("name").alias("names"))
 
 
-def _in_fixed_order(texts: DataFrame) -> DataFrame:
-    """A task that is run again after a failure must form the same chunks, to pick the same first holders."""
-    return texts.sortWithinPartitions("doc_id")
-
-
 def _first_holders(*key: str) -> WindowSpec:
-    """The first holders of a key from all chunks. Later holders have their answer and go their own ways."""
+    """The first holders of a key from all tasks. Later holders have their answer and go their own ways."""
     return Window.partitionBy(*key, F.when(F.col("preceded"), F.col("doc_id")))
 
 
-def _holders(doc_ids: np.ndarray, **key: np.ndarray) -> dict:
-    """One row per key and document, saying whether a smaller and whether a greater id of the chunk has the key."""
-    order = np.lexsort((doc_ids, *key.values()))
-    order = order[run_starts(doc_ids[order], *(values[order] for values in key.values()))]
-    columns = {name: values[order].view(np.int64) for name, values in key.items()}
-    preceded = ~run_starts(*columns.values())
-    return {**columns, "doc_id": doc_ids[order], "preceded": preceded, "followed": np.roll(preceded, -1)}
+def _holders(texts: DataFrame, find: _Finder, *key: str) -> DataFrame:
+    """One row per `key` and `doc_id`, and whether its task saw it `preceded` and `followed` by another id."""
+    schema = ", ".join([*(f"{name} long" for name in key), "doc_id long, preceded boolean, followed boolean"])
+    # The order also makes a task that is run again after a failure pick the same first holders.
+    return scan_chunks(texts.sortWithinPartitions("doc_id"), partial(_scan_holders, find, key), schema)
+
+
+def _scan_holders(find: _Finder, key: tuple[str, ...], chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Only the keys that the last chunk repeated are remembered. That bounds memory and keeps every hot key."""
+    repeated = np.zeros((len(key), 0), np.uint64)
+    for doc_ids, *columns in map(find, chunks):
+        if not len(doc_ids):
+            continue
+        order = np.lexsort((doc_ids, *columns))
+        order = order[run_starts(doc_ids[order], *(column[order] for column in columns))]
+        keys = np.stack([column[order] for column in columns])
+        later = ~run_starts(*keys)
+        preceded = later | _known(keys, repeated)
+        repeated = keys[:, preceded]
+        flags = {"preceded": preceded, "followed": np.roll(later, -1)}
+        yield {**dict(zip(key, keys.view(np.int64))), "doc_id": doc_ids[order], **flags}
+
+
+def _known(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each column of `keys` is the first of `known`, which is sorted by its last row, to end alike."""
+    if not known.size:
+        return np.zeros(keys.shape[1], bool)
+    return (known.take(np.searchsorted(known[-1], keys[-1]), axis=1, mode="clip") == keys).all(axis=0)
 
 
-def _symbols(window: int, chunk: pa.RecordBatch) -> dict:
+def _symbols(window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     words = Words.split(chunk["text"])
     starts, owners = words.windows(window)
     symbols = window_symbols(words.hashes(), window)[starts]
     new = run_starts(symbols, owners)
-    return _holders(chunk["doc_id"].fill_null(0).to_numpy()[owners[new]], symbol=symbols[new])
+    return chunk["doc_id"].fill_null(0).to_numpy()[owners[new]], symbols[new]
 
 
-def _windows(window: int, chunk: pa.RecordBatch) -> dict:
+def _windows(window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     suspects = chunk.filter(chunk["symbols"].is_valid())
     words = Words.split(suspects["text"])
     hashes, (starts, owners) = words.hashes(), words.windows(window)
     symbols = window_symbols(hashes, window)[starts]
     shared = _among(symbols, suspects["symbols"].flatten().to_numpy().view(np.uint64))
     names = hash_windows(hashes, window)[starts[shared]]
-    return _holders(suspects["doc_id"].to_numpy()[owners[shared]], symbol=symbols[shared], name=names)
+    return suspects["doc_id"].to_numpy()[owners[shared]], symbols[shared], names
 
 
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
