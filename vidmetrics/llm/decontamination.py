@@ -3,7 +3,7 @@
 Both sides are cut into windows of template tokens, and Spark joins them on the windows' hashes. Matches at one
 offset between document and item form an alignment. An alignment counts only if it fills the item's slots
 consistently: what was one person or amount in the item is one in the document, and the other way round. The same
-join is made on the texts as they are spelled, which finds copies in another case and items that are mostly slots.
+join is made on the texts as they are spelled, which finds copies in another case and items that are all slots.
 
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join.
 """
@@ -42,6 +42,8 @@ class LeakRule:
     An item shorter than `window` tokens must match whole, and one under `shortest_item` identifies nothing. The
     filter takes `filter_cells` * 8 bytes; allow a cell for every five tokens of the benchmark. A filter that is
     too small costs time and changes no result.
+
+    Placeholders alone would match any table, so an alignment with slots needs `least_literals` other tokens.
     """
 
     window: int = 8
@@ -50,6 +52,7 @@ class LeakRule:
     least_consistency: float = 0.85
     shortest_item: int = 5
     filter_cells: int = 1 << 20
+    least_literals: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -71,7 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     text_windows = scan_chunks(texts, partial(_text_windows, bloom, found["widths"] or [rule.window]), _TEXT_WINDOW)
 
     alignments = _alignments(lookup(text_windows, item_windows, ["window"]))
-    consistent = alignments.where(F.col("consistency") >= rule.least_consistency)
+    telling = (F.col("slot_count") == 0) | (F.size("places") - F.col("slot_count") >= rule.least_literals)
+    consistent = alignments.where(telling & (F.col("consistency") >= rule.least_consistency))
     covered = consistent.groupBy(*_PAIR, "form", "item_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
         F.bool_or("reworded").alias("reworded"),

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vidmetrics.llm.arrays import hash_strings, hash_windows, mix, offsets_of, owners_of, ranges, run_starts
+from vidmetrics.llm.arrays import hash_strings, hash_windows, mix, owners_of, ranges, run_starts
 from vidmetrics.llm.words import Words, listed
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -60,15 +60,10 @@ class Form:
         return np.diff(self.offsets)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The key, first token and text of each window.
-
-        A window that is mostly placeholders would match any table or headline, and is left out.
-        """
+        """The key, first token and text of each window."""
         counts = np.maximum(self.lengths - width + 1, 0)
-        starts, slots_before = ranges(self.offsets[:-1], counts), offsets_of(self.is_slot)
-        telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
-        starts = starts[telling]
-        return hash_windows(self.symbols, width)[starts], starts, owners_of(counts)[telling]
+        starts = ranges(self.offsets[:-1], counts)
+        return hash_windows(self.symbols, width)[starts], starts, owners_of(counts)
 
 
 def forms_of(texts: pa.Array) -> tuple[Form, Form]:
