@@ -44,6 +44,7 @@ class LeakRule:
     too small costs time and changes no result.
 
     Placeholders alone would match any table, so an alignment with slots needs `least_literals` other tokens.
+    An item's spelling and its template each have their own length, in which a slot of several words is one token.
     """
 
     window: int = 8
@@ -154,9 +155,8 @@ def _filter_bits(keys: np.ndarray) -> np.ndarray:
 
 def _item_windows(rule: LeakRule, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for chunk in chunks:
-        spelled, template = forms_of(chunk["text"])
-        widths = np.minimum(spelled.lengths, rule.window)
-        for number, form in enumerate((spelled, template)):
+        for number, form in enumerate(forms_of(chunk["text"])):
+            widths = np.minimum(form.lengths, rule.window)
             slots = pa.array(form.values.view(np.int64), mask=~form.is_slot)
             for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
                 keys, starts, owners = form.windows(width)
