@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -26,6 +26,28 @@ def closest_by_brute_force(text, templates, threshold):
     return [(licence, -dice) for dice, licence in [min(found)] if -dice >= threshold]
 
 
+def windows_by_brute_force(text, templates, threshold):
+    bigrams, found, taken = list(pairwise(normalised_words(text))), [], set()
+    for licence, wording in templates:
+        other = set(pairwise(normalised_words(wording)))
+        for start, end in combinations(range(len(bigrams) + 1), 2) if other.intersection(bigrams) else []:
+            own = set(bigrams[start:end])
+            common = len(own & other)
+            if (dice := 2 * common / (max(len(own), len(other)) + len(other))) >= threshold:
+                found.append((-dice, -common, licence, start, end))
+    for dice, _, licence, start, end in sorted(found):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            yield licence, -dice
+
+
+def findings_by_brute_force(*arguments):
+    best = {}
+    for licence, dice in [*closest_by_brute_force(*arguments), *windows_by_brute_force(*arguments)]:
+        best[licence] = max(dice, best.get(licence, 0))
+    return sorted(best.items(), key=lambda finding: (-finding[1], finding[0]))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, threshold):
     generator, templates = random.Random(1), standard_templates()
@@ -33,7 +55,7 @@ def test_the_bounds_lose_no_match(spark, threshold):
     for template in generator.choices(templates, k=150) + templates[-12:] * 8:
         words = [word for word in normalised_words(template.text) if generator.random() > 0.1]
         texts.append(" ".join(words + prose(len(texts), generator.randrange(4))))
-    expected = [closest_by_brute_force(text, templates, threshold) for text in texts]
+    expected = [findings_by_brute_force(text, templates, threshold) for text in texts]
     assert findings(spark, texts, templates, threshold) == expected
     assert [] in expected and any(0 < found[0][1] < 1 for found in expected if found)
 
@@ -60,6 +82,19 @@ def test_notices_are_found_as_lines_sentences_and_wrapped_paragraphs(spark):
     ]
 
 
+def test_notices_are_found_across_breaks_and_amid_other_text(spark):
+    wordings, filler = dict(standard_templates()), " ".join(prose(1, 40))
+    expected = {
+        **{wordings[licence]: [(licence, 1.0)] for licence in ("BSD", "MIT", "GPL-3.0", "LGPL-2.1")},
+        f"{wordings['GPL-3.0']} {wordings['GPL-2.0']}": [("GPL-2.0", 1.0), ("GPL-3.0", 1.0)],
+        wordings["BSD"].replace("forms,", "forms, whether sold, lent, rented, given away,"): [("BSD", 38 / 46)],
+        "it is released under the MIT License and": [("MIT", 1.0)],
+        "this work is licensed under the Example License": [],
+    }
+    texts = [textwrap.fill(f"{filler} {notice} {filler}", 70) for notice in expected]
+    assert findings(spark, texts) == list(expected.values())
+
+
 def test_whole_texts_match_templates_from_files_and_ties_go_by_name(spark, tmp_path):
     text = "\n\n".join(" ".join(prose(seed, 80)) for seed in range(6))
     for name in ("Second", "First"):

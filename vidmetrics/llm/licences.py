@@ -2,8 +2,11 @@
 
 A notice is a small part of a document, so the whole text, its paragraphs, its lines and their sentences are each
 compared. Two exact bounds spare nearly all comparisons: a passage must have about as many bigrams as the template,
-and it must hold one of a few cue words without which too few bigrams could match. All of it is one column
-expression, so nothing is shuffled.
+and it must hold one of a few cue words without which too few bigrams could match.
+
+A notice need not start or end where a passage does, so windows of words that run across all breaks are compared
+too, with the templates of which the document holds enough bigrams. All of it is one column expression, so nothing
+is shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +29,7 @@ _COPYRIGHT_HOLDER = r"(copyright|\(c\)|©)[ (c)©]*[0-9]{4}[^.\n]{0,80}?(?=[.\n]
 # The commonest English words, which nearly every text holds.
 _FUNCTION_WORDS = frozenset("a all an and any as at be by for in is it not of on or that the this to with you".split())
 
-_TEMPLATES = "array<struct<licence: string, bigrams: array<string>>>"
+_TEMPLATES = "array<struct<licence: string, bigrams: array<string>, words: int>>"
 _ROUNDING = 1e-9
 
 
@@ -36,29 +39,41 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     A passage counts for its closest template if the coefficient is at least `threshold`; ties go to the licence
     first in the alphabet. Case, punctuation, copyright holders and the spelling "licence" do not matter.
 
+    A window of words counts likewise, unless it overlaps one that matches better, or as well and with more bigrams.
+    One that is smaller than the template is scored as if filled up with other words. Otherwise a mere lead-in such
+    as "this work is licensed under the" would pass for a notice, whichever name follows.
+
     Every row is scanned on its own whole text, so ids and repeats do not matter. Without a finding, as for null and
     empty texts, the list is empty and the other two columns are null. No rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     known = [
-        (template.licence, set(pairwise(normalised_words(template.text))))
+        (template.licence, normalised_words(template.text))
         for template in (standard_templates() if templates is None else templates)
     ]
-    cues = _cue_words([bigrams for _, bigrams in known], threshold)
-    listed = [{"licence": licence, "bigrams": sorted(map(" ".join, bigrams))} for licence, bigrams in known if bigrams]
+    cues = _cue_words([set(pairwise(words)) for _, words in known], threshold)
+    listed = [
+        {"licence": licence, "bigrams": sorted(set(map(" ".join, pairwise(words)))), "words": len(words)}
+        for licence, words in known
+        if len(words) > 1
+    ]
     table = F.from_json(F.lit(json.dumps(listed)), _TEMPLATES)
 
     def has_cue(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(cues))
 
+    def findings(text: Column) -> Column:
+        passages = F.filter(F.transform(_passages(text), _words), has_cue)
+        bigram_sets = F.transform(passages, lambda words: F.array_distinct(_bigrams(words)))
+        closest = F.array_compact(F.transform(bigram_sets, lambda bigrams: _closest(bigrams, table, threshold)))
+        windows = _let(_let(_words(text), _bigrams), lambda bigrams: _closest_windows(bigrams, table, threshold))
+        return F.sort_array(F.concat(closest, windows))
+
     text = F.replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), F.lit("licenc"), F.lit("licens"))
-    cued_text = F.when(has_cue(F.split(text, _SEPARATOR)), F.regexp_replace(text, _COPYRIGHT_HOLDER, " ")).otherwise("")
-    passages = F.transform(_passages(cued_text), lambda passage: F.array_remove(F.split(passage, _SEPARATOR), ""))
-    bigram_sets = F.transform(F.filter(passages, has_cue), _bigrams)
-    closest = F.array_compact(F.transform(bigram_sets, lambda bigrams: _closest(bigrams, table, threshold)))
+    found = F.when(has_cue(F.split(text, _SEPARATOR)), _let(F.regexp_replace(text, _COPYRIGHT_HOLDER, " "), findings))
     best = F.get("licences", 0)
-    scanned = docs.withColumn("licences", _best_per_licence(F.sort_array(closest)))
+    scanned = docs.withColumn("licences", _best_per_licence(found.otherwise(F.array())))
     return scanned.withColumns({"licence": best["licence"], "dice": best["dice"]})
 
 
@@ -86,18 +101,23 @@ def _cue_words(templates: Sequence[set[tuple[str, str]]], threshold: float) -> l
     return sorted(cues)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed once however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _passages(text: Column) -> Column:
-    def cut(whole: Column) -> Column:
-        parts = (F.split(whole, boundary) for boundary in (r"\n[^a-z0-9\n]*\n", r"\n", r"\n|(?<=[.!?|])\s"))
-        return F.array_distinct(F.concat(F.array(whole), *parts))
+    parts = (F.split(text, boundary) for boundary in (r"\n[^a-z0-9\n]*\n", r"\n", r"\n|(?<=[.!?|])\s"))
+    return F.array_distinct(F.concat(F.array(text), *parts))
 
-    return F.flatten(F.transform(F.array(text), cut))
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATOR), "")
 
 
 def _bigrams(words: Column) -> Column:
-    count = F.size(words) - 1
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
@@ -116,6 +136,80 @@ def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
     return F.array_min(F.filter(comparisons, lambda found: -found["negated_dice"] >= threshold))
 
 
+def _closest_windows(bigrams: Column, templates: Column, threshold: float) -> Column:
+    """The windows of a text's `bigrams` that count, as structs like that of `_closest`."""
+
+    def matches(shared: Column) -> Column:
+        def within_reach(template: Column) -> Column:
+            common = F.size(F.array_intersect(template["bigrams"], shared))
+            return common >= _least_common(template, threshold)
+
+        def at(places: Column) -> Column:
+            def of_template(template: Column) -> Column:
+                own = F.filter(places, lambda place: F.array_contains(template["bigrams"], bigrams[place]))
+                return _let(own, lambda hits: _matching_windows(bigrams, hits, template, threshold))
+
+            return F.flatten(F.transform(F.filter(templates, within_reach), of_template))
+
+        places = F.transform(bigrams, lambda bigram, place: F.when(F.array_contains(shared, bigram), place))
+        return _let(F.array_compact(places), at)
+
+    windows = _let(F.array_intersect(bigrams, F.array_distinct(F.flatten(templates["bigrams"]))), matches)
+    kept = _let(F.sort_array(windows), _without_overlaps)
+    return F.transform(kept, lambda window: window.dropFields("negated_common", "first", "last"))
+
+
+def _least_common(template: Column, threshold: float) -> Column:
+    """How many of its bigrams a template shares with any window that matches it."""
+    return F.greatest(F.ceil(threshold * F.size(template["bigrams"]) - _ROUNDING), F.lit(1)).cast("int")
+
+
+def _matching_windows(bigrams: Column, hits: Column, template: Column, threshold: float) -> Column:
+    """The windows that match `template`, whose bigrams the text has at the places `hits`.
+
+    Taking in a neighbouring hit never lowers the coefficient, so windows start and end where runs of hits do.
+    They are at most as much longer than the template as the threshold allows.
+    """
+    size, needed = F.size(template["bigrams"]), _least_common(template, threshold)
+    longest = F.least(F.ceil(template["words"] * (2 - threshold) / threshold), F.size(bigrams)).cast("int")
+
+    def compared(first: Column, last: Column) -> Column:
+        def scored(window: Column) -> Column:
+            common = F.size(F.array_intersect(window, template["bigrams"]))
+            return F.struct(
+                (-2 * common / (F.greatest(F.size(window), size) + size)).alias("negated_dice"),
+                (-common).alias("negated_common"),
+                template["licence"].alias("licence"),
+                first.alias("first"),
+                last.alias("last"),
+            )
+
+        return _let(F.array_distinct(F.slice(bigrams, first + 1, last - first + 1)), scored)
+
+    def starting_at(first: Column, rank: Column) -> Column:
+        limit = first + longest - 1
+
+        def ends_window(last: Column, step: Column) -> Column:
+            return (last == limit) | (last < limit) & ~F.get(hits, rank + needed + step).eqNullSafe(last + 1)
+
+        starts_window = ~F.get(hits, rank - 1).eqNullSafe(first - 1) & (F.get(hits, rank + needed - 1) <= limit)
+        lasts = F.filter(F.slice(hits, rank + needed, longest), ends_window)
+        return F.when(starts_window, F.transform(lasts, lambda last: compared(first, last)))
+
+    windows = F.flatten(F.array_compact(F.transform(hits, starting_at)))
+    return F.filter(windows, lambda window: -window["negated_dice"] >= threshold)
+
+
+def _without_overlaps(windows: Column) -> Column:
+    """Of windows sorted best first, those that share no bigram with one kept before them."""
+
+    def with_window(kept: Column, window: Column) -> Column:
+        taken = F.exists(kept, lambda other: (other["first"] <= window["last"]) & (window["first"] <= other["last"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(window)))
+
+    return F.aggregate(windows, F.slice(windows, 1, 0), with_window)
+
+
 def _best_per_licence(findings: Column) -> Column:
     def with_finding(kept: Column, found: Column) -> Column:
         entry = F.struct(found["licence"].alias("licence"), (-found["negated_dice"]).alias("dice"))
