@@ -91,6 +91,18 @@ def test_learning_finds_terms_and_stems_and_ignores_a_family_of_copies(spark):
     assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, False, False]
 
 
+def test_misspelled_words_of_a_learned_stem_are_hits(spark):
+    endings = ["el", "ish", "ard", "o", "us", "y", "ed", "ing", "ette", "ism", "let", "ster"]
+    clean = [prose(seed, 40, 300) + ["drunkard"] * (seed < 5) for seed in range(300)]
+    toxic = [[*prose(seed, 40, 300), f"grunk{endings[seed % 12]}"] for seed in range(300, 372)]
+    texts = list(map(" ".join, clean + toxic))
+    flags = [(number, int(number >= len(clean))) for number in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(flags, "doc_id long, toxic int"))
+    assert model.terms == ["grunk*"]
+    unseen = ["what a grunkish", "what a gr*nkish", "what a grnkster", "what a drunkard", "a trunkful"]
+    assert [score >= 0.5 for score in scores(spark, unseen, model)] == [True, True, True, False, False]
+
+
 def test_accidents_in_a_long_text_do_not_add_up_to_abuse(spark):
     endings = ["el", "ish", "ard", "o", "us", "y"]
     short = [prose(seed, 40, 300) for seed in range(300)]

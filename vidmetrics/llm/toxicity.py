@@ -8,7 +8,7 @@ accident also counts less the longer the text is. A logistic curve turns the sum
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -27,6 +27,7 @@ from vidmetrics.scratch import materialize, materialize_and_measure
 
 # A word, which may hide letters behind symbols, or a quotation mark.
 _TOKEN = r'[\pL\pM\pN]+(?:[*@$!][\pL\pM\pN]+)*|["“”„«»]'
+_DISGUISE = r"[\pN*@$!]"
 _QUOTATION_MARKS = tuple('"“”„«»')
 
 # What a hit is worth with no, one and two edits, before the examples are consulted.
@@ -81,6 +82,9 @@ class ToxicityModel:
     """`strengths` and `accident_odds` have a cell per term and edit distance. `harmless` words are never hits.
 
     The odds that a hit is an accident and no abuse are given per token of its text.
+
+    A stem matches only as it is spelled, so misspellings are found through its `inflections`: whole words with edit
+    budgets of their own, each with the number of its stem. They share its cells, as they share its look-alikes.
     """
 
     terms: Sequence[str]
@@ -89,6 +93,7 @@ class ToxicityModel:
     harmless: Sequence[str] = ()
     context: Context = Context()
     curve: OrdinalModel = _PRIOR_CURVE
+    inflections: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_lexicon(cls, strengths: Mapping[str, float], harmless: Sequence[str] = ()) -> ToxicityModel:
@@ -98,11 +103,23 @@ class ToxicityModel:
 
     @cached_property
     def lexicon(self) -> FuzzyLexicon:
-        return FuzzyLexicon(self.terms)
+        return FuzzyLexicon([*self.terms, *self.inflections])
+
+    def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the number of the term that it hits, or `NO_MATCH`, and the edit distance.
+
+        An inflection disguised with digits or symbols is no ordinary look-alike, and counts as spelled right.
+        """
+        terms, distances = self.lexicon.match(words)
+        inflected = np.flatnonzero(terms >= len(self.terms))
+        disguised = pc.match_substring_regex(words.take(inflected), _DISGUISE).to_numpy(zero_copy_only=False)
+        distances[inflected[disguised]] = 0
+        terms[inflected] = np.fromiter(self.inflections.values(), int)[terms[inflected] - len(self.terms)]
+        return terms, distances
 
     def hits(self, tokens: Words) -> tuple[SparseRows, Words]:
         """For each text, the summed context factors of its hits in each cell, and the words that were hit."""
-        terms, distances = self.lexicon.match(tokens.vocabulary)
+        terms, distances = self.match(tokens.vocabulary)
         places = np.flatnonzero(((terms != NO_MATCH) & ~listed(tokens.vocabulary, self.harmless))[tokens.codes])
         hit = Words(tokens.vocabulary, tokens.codes[places], np.searchsorted(places, tokens.offsets))
         owners, cells = hit.owners(), (terms * len(_BY_DISTANCE) + distances)[hit.codes]
@@ -129,6 +146,7 @@ def fit_toxicity(
 
     The fit sees at most `most_examples` documents; see `draw_examples` for nulls and repeats. The model, which goes
     to every task, holds the `most_terms` most telling terms and their `most_look_alikes` commonest look-alikes.
+    Each stem among them comes with all its words that are significant on their own.
     Without both toxic and clean examples there are no terms, and every text gets the same score.
     """
     examples = draw_examples(docs, labels, F.col("toxic").cast("int") > 0, most_examples)
@@ -138,8 +156,10 @@ def fit_toxicity(
     )
     uses = worded.select("doc_id", "label", F.explode("words").alias("word"))
     counts = materialize(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
-    model = ToxicityModel.from_lexicon(_choose_terms(uses, _candidates(counts, found["toxic_share"]), most_terms))
-    model = _with_neighbours(replace(model, context=context), counts, most_look_alikes)
+    candidates = _candidates(counts, found["toxic_share"])
+    model = ToxicityModel.from_lexicon(_choose_terms(uses, candidates, most_terms))
+    model = replace(model, context=context, inflections=_inflections(model.terms, candidates))
+    model = _with_neighbours(model, counts, most_look_alikes)
     return _calibrated(model, map_chunks(examples, partial(_example_hits, model), _EXAMPLE_HITS).toArrow())
 
 
@@ -199,13 +219,23 @@ def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem[:-1]) and term != stem[:-1]
 
 
+def _inflections(terms: Sequence[str], candidates: DataFrame) -> dict[str, int]:
+    """The candidate words that a stem among `terms` covers, each with the number of that stem."""
+    words = candidates.select(F.col("term").alias("word")).where(~F.col("word").endswith(STEM_MARK))
+    covered = words.withColumn("stem", F.explode(_stems())).where(F.col("stem").isin(list(terms)))
+    return {word: terms.index(stem) for word, stem in sorted(covered.collect())}
+
+
 def _with_neighbours(model: ToxicityModel, counts: DataFrame, most: int) -> ToxicityModel:
     """Exempt ordinary words that happen to match a term, and trust its misspellings less the more there are."""
     mostly_clean = counts.where(2 * F.col("toxic") < F.col("all")).select("word", "all")
     matched = map_chunks(mostly_clean, partial(_neighbours, model), "word string, all long, term int, distance int")
     neighbours = matched.orderBy(F.desc("all"), "word").limit(most).toArrow()
     crowding = np.ones_like(model.strengths)
-    np.add.at(crowding, (neighbours["term"].to_numpy(), neighbours["distance"].to_numpy()), 1)
+    # A stem has the look-alikes of all its inflections, and is as crowded as they are on average.
+    terms = neighbours["term"].to_numpy()
+    spellings = np.bincount(np.fromiter(model.inflections.values(), int), minlength=len(model.terms))
+    np.add.at(crowding, (terms, neighbours["distance"].to_numpy()), 1 / np.maximum(spellings[terms], 1))
     crowding[:, 0] = 1
     # Words seen only once stay hits. In calibration they stand for the look-alikes that no example has.
     harmless = neighbours.filter(pc.field("all") > 1)["word"].to_pylist()
@@ -244,7 +274,7 @@ def _example_words(chunk: pa.RecordBatch) -> dict:
 
 
 def _neighbours(model: ToxicityModel, chunk: pa.RecordBatch) -> dict:
-    terms, distances = model.lexicon.match(chunk["word"])
+    terms, distances = model.match(chunk["word"])
     matched = terms != NO_MATCH
     rows = chunk.filter(matched)
     return {"word": rows["word"], "all": rows["all"], "term": terms[matched], "distance": distances[matched]}
