@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.llm.decontamination import contamination
 from vidmetrics.llm.examples import is_held_out
+from vidmetrics.llm.jaccard_join import jaccard_join
 from vidmetrics.llm.licences import scan_licences
 from vidmetrics.llm.near_duplicates import near_duplicates
 from vidmetrics.llm.pieces import encode_pieces
@@ -35,6 +36,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links, where linked documents share 90% of their word trigrams."""
+    return jaccard_join(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other numbers, names or units."""
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
