@@ -23,7 +23,7 @@ def joined(docs, *settings):
 def brute_force(texts, percent=90, width=3):
     sets = [shingles_of(text, width) for text in texts]
     components = brute_force_components(enumerate(texts), percent, width)
-    links = [sum(100 * len(own & other) >= percent * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    links = [sum(100 * len(own & other) >= percent * len(own | other) for other in sets) - 1 for own in sets]
     return [(number, *components[number], links[number]) for number in range(len(texts))]
 
 
@@ -46,7 +46,8 @@ def test_the_search_finds_exactly_the_rows_with_enough_occurrences(monkeypatch,
     index = InvertedIndex([tokens[row] for row in held[:100]])
     for query in held[80:]:
         common = held[:100].astype(int) @ query
-        least, (start, end) = int(generator.integers(1, query.sum() + 2)), sorted(generator.integers(0, 101, 2).tolist())
+        least = int(generator.integers(1, query.sum() + 2))
+        start, end = sorted(generator.integers(0, 101, 2).tolist())
         rows, counts = index.search(tokens[query], least, start, end)
         assert list(zip(rows, counts)) == [(row, common[row]) for row in range(start, end) if common[row] >= least]
 

@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns

@@ -80,7 +80,7 @@ class InvertedIndex:
 def merge_skip(
     lists: Sequence[list[int]], weights: Sequence[int], least: int, start: int, end: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows from `start` to before `end` that lie in `lists` of edges with a weight of `least` or more, and that weight.
+    """The rows from `start` to before `end` whose `lists` of edges weigh `least` or more, and that weight.
 
     One heap has the lists that hold the current row, by the end of their run, and one has the others, by the start
     of their next. If the former weigh too little, the merge skips to the first row by which enough others can join.

@@ -200,8 +200,9 @@ def _spread_keys(chunk: pa.RecordBatch) -> dict:
     Of a key's holders in this chunk only the first goes out under the key. All meet that one under a salted key.
     """
     keys = pc.list_flatten(chunk["keys"]).to_numpy()
+    ids = np.repeat(chunk["doc_id"].to_numpy(), pc.list_value_length(chunk["keys"]).to_numpy())
     order = np.argsort(keys)
-    keys, ids = keys[order], chunk["doc_id"].to_numpy()[owners_of(pc.list_value_length(chunk["keys"]).to_numpy())[order]]
+    keys, ids = keys[order], ids[order]
     bounds = run_bounds(keys)
     firsts, holders = bounds[:-1], np.diff(bounds)
     shared = np.repeat(holders > 1, holders)
