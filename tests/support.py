@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import tempfile
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -103,9 +106,30 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action` read from files, by an event log that is kept for just that long."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, (Path(folder) / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def data_files(folder: Path) -> set[str]:
     """The names of a partitioned table's data files. A rewrite gives files new names."""
-    return {str(file.relative_to(folder)) for file in folder.glob("*=*/*.parquet")}
+    return {str(file.relative_to(folder)) for file in folder.glob("*=*/**/*.parquet")}
 
 
 def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:

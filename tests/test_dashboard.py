@@ -2,10 +2,17 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import bag, frame, snapshot
-from vidmetrics.plans.dashboard import DashboardTables, channel_overview
+from tests import scenario
+from tests.support import Stop, at, bag, frame, rows_scanned, snapshot, stop
+from vidmetrics.operators.snapshots import latest_per_video
+from vidmetrics.plans.backfill import backfill
+from vidmetrics.plans.daily import run_day
+from vidmetrics.plans.dashboard import DashboardTables, channel_overview, live_reader, unpublish
+from vidmetrics.plans.ingest import ingest
+from vidmetrics.plans.refresh import refresh
 from vidmetrics.schemas import SNAPSHOT
-from vidmetrics.sinks.tables import LatestTable
+from vidmetrics.sinks.partitioned import KeyedTable
+from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 
 HISTORY = [snapshot("a", "2024-01-01", view_count=1), snapshot("a", "2024-01-29 09:00", view_count=9, channel_id="cB")]
 
@@ -36,3 +43,67 @@ def test_any_table_can_be_registered_but_not_under_the_name_of_another(spark, tm
     assert list(bag(spark.newSession().table("latest"), "video_id", "view_count")) == [("a", 9)]
     with pytest.raises(ValueError, match="another table"):
         LatestTable(spark, str(tmp_path / "other")).register("latest")
+
+
+@pytest.fixture
+def dashboard(spark, tmp_path):
+    yield DashboardTables(spark, "followed", str(tmp_path / "history"), "following", str(tmp_path / "current"))
+    for name in ("followed", "following"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def assert_up_to_date(reader, history):
+    assert bag(reader.table("followed").select(*SNAPSHOT.names)) == bag(history.read())
+    assert bag(reader.table("following").select(*SNAPSHOT.names)) == bag(latest_per_video(history.read()))
+
+
+def test_another_session_sees_every_job_by_name_without_publishing_or_refreshing(spark, dashboard):
+    lists, pages, location = scenario.channel_lists(spark), scenario.landed_pages(spark), dashboard.history.root.uri
+    reader = live_reader(spark)
+
+    def views():
+        assert_up_to_date(reader, dashboard.history)
+        return dict(bag(reader.table("following"), "video_id", "view_count").elements())
+
+    dashboard.history.use_buckets(2)
+    dashboard.publish(frame(spark, scenario.STORED, SNAPSHOT))
+    assert (published := views()) == {"a1": 10, "a2": 22, "a3": 30, "a6": 60}
+    ingest(location, lists, pages, scenario.RUN_TIME)
+    assert (ingested := views()) == published | {"a3": 300, "a4": 0, "b1": 600}
+    refresh(location, pages.videos, at("2024-02-05 12:00"), days=40)
+    assert (refreshed := views()) == ingested | {"a2": 3_000_000_000}
+    backfill(location, lists, pages, at("2024-02-12 12:00"))
+    assert views() == refreshed | {"a5": 500, "b2": 700}
+
+
+def test_following_a_change_reads_no_old_history(spark, dashboard):
+    history = [snapshot(f"v{video}", f"2023-12-{day:02}") for video in range(20) for day in range(1, 6)] * 30
+    dashboard.publish(frame(spark, history, SNAPSHOT))
+    dashboard.history.video_index()
+    batch = frame(spark, [snapshot("v1", view_count=7), snapshot("new")], SNAPSHOT)
+
+    assert rows_scanned(spark, lambda: SnapshotTable(spark, dashboard.history.root.uri).upsert(batch)) < 100
+    assert_up_to_date(live_reader(spark), dashboard.history)
+
+
+def test_a_job_that_stopped_before_the_dashboard_had_its_rows_is_not_skipped(spark, dashboard, monkeypatch):
+    day = (dashboard.history.root.uri, scenario.channel_lists(spark), scenario.landed_pages(spark), scenario.RUN_TIME)
+    dashboard.publish()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(KeyedTable, "upsert", stop)
+        run_day(*day)
+    spark.sql("DROP TABLE followed")
+
+    assert [report.batch_rows for report in run_day(*day)] == [1, 1]
+    assert_up_to_date(live_reader(spark), dashboard.history)
+
+
+def test_removed_videos_leave_the_dashboard_and_an_unpublished_one_stands_still(spark, dashboard):
+    history = dashboard.history
+    dashboard.publish(frame(spark, [*HISTORY, snapshot("gone", "2023-06-01")], SNAPSHOT))
+    history.rewrite(history.dates(), lambda stored: stored.where("video_id <> 'gone' AND view_count <> 9"))
+    assert_up_to_date(live_reader(spark), history)
+
+    unpublish(spark, history.root.uri)
+    history.append(frame(spark, [snapshot("later")], SNAPSHOT))
+    assert list(bag(live_reader(spark).table("following"), "video_id", "view_count")) == [("a", 1)]

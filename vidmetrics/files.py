@@ -54,6 +54,14 @@ class Location:
         joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
+    def visible_children(self) -> list[str]:
+        """The entries that Spark's readers see."""
+        return [name for name in self.children() if not name.startswith(("_", "."))]
+
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def modification_times(self) -> dict[str, float]:
         """When each entry of the folder was last written, in seconds by the file system's clock."""
         entries = self._system.listStatus(self._path)

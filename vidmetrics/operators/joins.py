@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.scratch import materialize_and_measure
 
 MOST_BROADCAST_BYTES = 32 << 20
+MOST_LISTED_KEYS = 256
 
 _KEY_HASH = "_key_hash"
 
@@ -38,3 +39,13 @@ def join_side(rows: DataFrame) -> DataFrame:
     size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
     saved, found = materialize_and_measure(rows, size=size)
     return F.broadcast(saved) if found["size"] <= MOST_BROADCAST_BYTES else saved
+
+
+def skipping_filter(keys: DataFrame) -> Column:
+    """A condition to put before a join with the one column of `keys`, which changes no result.
+
+    Up to `MOST_LISTED_KEYS` are listed in it, so that a scan can skip buckets, row groups and pages without them.
+    More would be in nearly all of those anyway.
+    """
+    listed = [key for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
+    return F.col(keys.columns[0]).isin(listed) if len(listed) <= MOST_LISTED_KEYS else F.lit(True)

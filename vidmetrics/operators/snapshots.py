@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import instant, lookback, utc_date
-from vidmetrics.operators.joins import join_side, lookup
+from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.windows import first_per_group
 from vidmetrics.schemas import (
     CAPTURE_DATE,
@@ -20,7 +20,6 @@ from vidmetrics.schemas import (
     SNAPSHOT_COLUMNS,
     SNAPSHOT_KEY,
 )
-from vidmetrics.scratch import materialize
 
 # A video is captured daily for this many days after it was published.
 REFRESH_DAYS = 28
@@ -66,23 +65,6 @@ def latest_per_video(snapshots: DataFrame, *columns: str) -> DataFrame:
     return newest_per(snapshots, ["video_id"], columns)
 
 
-def latest_of(videos: DataFrame, snapshots: DataFrame, likely_since: datetime, *columns: str) -> DataFrame:
-    """`latest_per_video` for the few ids in `videos`.
-
-    Captures before `likely_since` are read only for videos that have no later one. If all have, the scan skips
-    the files of older dates.
-    """
-    recent = F.col(CAPTURED_AT) >= instant(likely_since)
-
-    def latest_among(ids: DataFrame, rows: DataFrame) -> DataFrame:
-        return latest_per_video(lookup(rows, ids, ["video_id"], "left_semi"), *columns)
-
-    ids = join_side(known_video_ids(videos))
-    found = materialize(latest_among(ids, snapshots.where(recent)))
-    others = join_side(ids.join(found, "video_id", "left_anti"))
-    return found if others.isEmpty() else found.unionByName(latest_among(others, snapshots.where(~recent)))
-
-
 def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
     """Each video's newest row of every capture date."""
     return newest_per(snapshots, SNAPSHOT_KEY, columns)
@@ -98,8 +80,11 @@ def known_video_ids(snapshots: DataFrame) -> DataFrame:
 
 
 def missing_videos(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows of `videos` whose id was never stored, under any channel or date."""
-    return lookup(videos, known_video_ids(snapshots), ["video_id"], "left_anti")
+    """The rows of `videos`, few per video, whose id was never stored, under any channel or date.
+
+    A table's video index can stand in for its `snapshots`, and is then joined in its buckets without a shuffle.
+    """
+    return videos.join(known_video_ids(snapshots), "video_id", "left_anti")
 
 
 def stamp_capture(rows: DataFrame, captured_at: datetime | Column) -> DataFrame:

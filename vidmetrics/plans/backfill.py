@@ -28,11 +28,12 @@ def backfill(location: TableOrLocation, channel_lists: DataFrame, pages: Pages,
     """Append the missing uploads to the table at `location`, after removing its daily duplicates.
 
     With nothing missing the table is left alone. What is missing is worked out anew on every call, so a
-    rerun after a stop adds no video twice.
+    rerun after a stop adds no video twice. Stored ids come from the table's index, and duplicates are sought only
+    where rows were appended, so only the first backfill of a table reads the keys of its whole history.
     """
     table = SnapshotTable.at(channel_lists.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
-        run.stage(backfill_rows(channel_lists, pages, table.read(), run_time))
+        run.stage(backfill_rows(channel_lists, pages, table.video_index(), run_time))
         if run.report.batch_rows:
             table.compact()
             table.append(run.batch(), one_date=True)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmetrics.functions import utc_week
-from vidmetrics.operators.snapshots import latest_of, latest_per_video
+from vidmetrics.files import Location
 from vidmetrics.plans.loads import append_rows, merge_rows
 from vidmetrics.reports.measures import totals
-from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, SNAPSHOT
-from vidmetrics.sinks.partitioned import KeyedTable
-from vidmetrics.sinks.runs import Run, RunReport
+from vidmetrics.schemas import CAPTURE_DATE, SNAPSHOT_COLUMNS
+from vidmetrics.session import sibling_session
+from vidmetrics.sinks.publication import Publication
+from vidmetrics.sinks.runs import RunReport
 from vidmetrics.sinks.tables import SnapshotTable
 
+FILE_LIST_CACHE = "spark.sql.hive.filesourcePartitionFileCacheSize"
+
 
 class DashboardTables:
     """Two stored tables: all snapshots, and each video's latest row of them."""
@@ -21,39 +23,36 @@ class DashboardTables:
     def __init__(
         self, spark: SparkSession, history_name: str, history_location: str, current_name: str, current_location: str
     ):
-        self.history_name, self.current_name = history_name, current_name
         self.history = SnapshotTable(spark, history_location)
-        self.current = KeyedTable(spark, current_location, SNAPSHOT, utc_week(CAPTURED_AT), ["video_id"])
+        self.publication = Publication(history_name, current_name, Location(spark, current_location).qualified_uri)
 
     def publish(self, first_rows: DataFrame | None = None) -> None:
-        """Bring the current metrics level with the whole history, and register both names.
+        """Build the current metrics and register both names. From then on every writer of the history updates them.
 
-        `first_rows` are imported into the history by the first call that has any, so publishing again doubles
-        nothing. Publish again after another job has written the history.
+        `first_rows` are imported into the history by the first call that has any, so publishing again doubles nothing.
         """
         with self.history.writer():
             if first_rows is not None:
                 append_rows(self.history, first_rows, "first-publication")
-            self.current.upsert(latest_per_video(self.history.read()))
-            self._register()
+            self.publication.start(self.history)
 
     def merge(self, rows: DataFrame, name: str) -> RunReport:
-        """Upsert `rows` into the history as the run `name`, and update the current metrics of their videos.
+        """Upsert `rows` into the history as the run `name`."""
+        return merge_rows(self.history, rows, name)
 
-        Those are looked up in the history, because a merge may put an older capture in place of the latest row.
-        """
-        with self.history.writer():
-            report = merge_rows(self.history, rows, name)
-            if report.batch_rows:
-                batch = Run(self.history, name).batch()
-                oldest = batch.agg(F.min(CAPTURED_AT)).toArrow()[0][0].as_py()
-                self.current.upsert(latest_of(batch, self.history.read(), oldest))
-            self._register()
-        return report
 
-    def _register(self) -> None:
-        self.history.register(self.history_name)
-        self.current.register(self.current_name)
+def unpublish(spark: SparkSession, history_location: str) -> None:
+    """Stop updating the tables that were published from the history at this location."""
+    history = SnapshotTable(spark, history_location)
+    with history.writer():
+        Publication.stop(history)
+
+
+def live_reader(spark: SparkSession) -> SparkSession:
+    """A new session that lists a table's files for every query, and so needs no `REFRESH TABLE` after a job."""
+    reader = sibling_session(spark)
+    reader.conf.set(FILE_LIST_CACHE, 0)
+    return reader
 
 
 def channel_overview(reader: SparkSession, history_name: str, current_name: str) -> DataFrame:
@@ -63,3 +62,9 @@ def channel_overview(reader: SparkSession, history_name: str, current_name: str)
     stored = reader.table(history_name).groupBy("channel_id")
     sizes = stored.agg(F.count("*").alias("history_rows"), F.count_distinct(CAPTURE_DATE).alias("capture_dates"))
     return sizes.join(reader.table(current_name).groupBy("channel_id").agg(*totals()), "channel_id", "left").fillna(0)
+
+
+def video_overview(reader: SparkSession, history_name: str, current_name: str) -> DataFrame:
+    """Each video's current metrics and its number of `history_rows`, as a `live_reader` finds them by name."""
+    sizes = reader.table(history_name).groupBy("video_id").agg(F.count("*").alias("history_rows"))
+    return reader.table(current_name).select(*SNAPSHOT_COLUMNS).join(sizes, "video_id", "full")

@@ -72,7 +72,10 @@ def append_rows(table: SnapshotTable, rows: DataFrame, name: str) -> Run:
         if not run.awaits_merge:
             screened = screen(rows, quarantine_folder(table, name))
             folder = f"_runs/{name}/delivery-{uuid.uuid4().hex}"
-            SnapshotTable(table.spark, (table.root / folder).uri).append(screened.valid)
+            delivery = SnapshotTable(table.spark, (table.root / folder).uri)
+            if table.bucket_count:
+                delivery.use_buckets(table.bucket_count)
+            delivery.append(screened.valid)
             run.note(
                 staged=True,
                 candidates=screened.valid_rows + screened.rejected_rows,

@@ -37,6 +37,14 @@ def _local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session that shares the catalog of `spark` and starts with its settings, but with none of its state."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator[None]:
     """Give a session setting `value` during the block. None leaves it as it is."""

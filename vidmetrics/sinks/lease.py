@@ -16,6 +16,8 @@ from vidmetrics.files import Location
 log = logging.getLogger(__name__)
 
 LEASE_SECONDS = 180
+# A stream or a fetch, which would lose much by giving up, waits this long for a batch job that holds its table.
+LONGEST_JOB_SECONDS = 6 * 3600
 
 
 class TableBusyError(RuntimeError):

@@ -1,4 +1,4 @@
-"""Parquet tables with one partition per date, changed by rewriting only the dates concerned."""
+"""Parquet tables with one partition per date, changed by rewriting only the partitions concerned."""
 
 from __future__ import annotations
 
@@ -8,61 +8,114 @@ import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidmetrics.files import Location
-from vidmetrics.schemas import DATE, empty_table, record
+from vidmetrics.schemas import DATE, INT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.session import temporary_setting
 from vidmetrics.sinks.lease import hold_lease
 
 log = logging.getLogger(__name__)
 
+BUCKET = "bucket"
+
 # Unlike Spark's default, INT96, this type has min/max statistics, with which time filters skip old files.
-_TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 # Hadoop commits all task output that it finds under this number, even what a killed job left there.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 _LOCATION_PROPERTY = "vidmetrics.location"
+# A partition is named by its date, followed by this and its bucket if it has one.
+_IN_BUCKET = f"/{BUCKET}="
+
+
+class Scope(NamedTuple):
+    """Some partitions: these `buckets` of each of these `dates`. None stands for all buckets."""
+
+    dates: Collection[date]
+    buckets: Collection[int] | None = None
 
 
 class PartitionedTable:
     """An ordinary partitioned Parquet folder. Its control files start with `_`, so readers skip them.
 
-    `partition` is a date column of `schema`, or a date expression that is stored as the column `period`.
+    `partition` is a date column of `schema`, or a date expression that is stored as the column `period`. Given a
+    `lookup_key`, files are sorted by that column and have Bloom filters on it, and dates can be divided into buckets.
 
     Spark replaces a partition by deleting it and moving the new one in, and a stop in between would lose
     its rows. So new content is first written in full to a copy and noted as pending. Until the copy is
-    published, `read` takes those dates from it, and the next writer finishes the job.
+    published, `read` takes those partitions from it, and the next writer finishes the job.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, partition: str | Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        partition: str | Column,
+        lookup_key: str | None = None,
+    ):
         self.spark = spark
         self.root = Location(spark, location)
         self.schema = schema
         if isinstance(partition, str):
-            self._column, self._date, self._stored_schema = partition, F.col(partition), schema
+            self._column, self._date, self._dated_schema = partition, F.col(partition), schema
         else:
-            self._column, self._date, self._stored_schema = "period", partition, record(schema, period=DATE)
+            self._column, self._date, self._dated_schema = "period", partition, record(schema, period=DATE)
+        self._lookup_key = lookup_key
         self._copies = self.root / "_rewrites"
         self._pending = self.root / "_pending.json"
+        self._layout = self.root / "_layout.json"
         self._writing_thread: int | None = None
 
+    @property
+    def bucket_count(self) -> int:
+        """Into how many buckets each date is divided; 0 if it is not."""
+        layout = self._layout.read_json() if self._lookup_key else None
+        return layout["buckets"] if layout else 0
+
+    def use_buckets(self, count: int) -> None:
+        """Divide every date of this new table into `count` partitions by a hash of the lookup key.
+
+        A change of a few keys then rewrites their buckets and not their whole dates. Plain readers see the
+        additional column `bucket`.
+        """
+        if count < 1 or not self._lookup_key:
+            raise ValueError("Buckets need a lookup key, and there must be at least one.")
+        with self.writer():
+            if self.dates() and self.bucket_count != count:
+                raise FileExistsError(f"{self.root.uri} has rows already. Append them to a new table with buckets.")
+            self._layout.write_json({"buckets": count})
+
     def dates(self) -> set[date]:
         """The dates that have a partition."""
         return self._dates_in(self.root)
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of `dates`. A missing table is empty; an unreadable one is an error."""
+    def read(self, dates: Collection[date] | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of `dates` and `buckets`. A missing table is empty; an unreadable one is an error."""
         rows = self._scan(self.root, dates)
         if pending := self._pending.read_json():
-            replaced = [date.fromisoformat(day) for day in pending["filled"] + pending["emptied"]]
-            kept = rows.where(~F.col(self._column).isin(replaced))
+            name = F.concat_ws(_IN_BUCKET, *(F.col(column).cast("string") for column in self._partition_columns))
+            kept = rows.where(~name.isin(pending["filled"] + pending["emptied"]))
             rows = kept.unionByName(self._scan(self._copy_of(pending), dates))
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(*buckets))
         return rows.select(*self.schema.names)
 
+    def scope_of(self, rows: DataFrame, dates: Collection[date] | None = None) -> Scope:
+        """The partitions that `rows` belong in. Pass their `dates` if they are known."""
+        wanted = {"dates": self._date} if dates is None else {}
+        if self.bucket_count:
+            wanted["buckets"] = self._bucket()
+        if not wanted:
+            return Scope(dates)
+        found = rows.agg(*(F.collect_set(value).alias(name) for name, value in wanted.items())).first()
+        return Scope(**{"dates": dates, **found.asDict()})
+
     @contextmanager
     def writer(self, wait_seconds: float = 0) -> Iterator[None]:
         """Keep other writers out during the block, after finishing what a stopped one left. May be nested.
@@ -73,18 +126,22 @@ class PartitionedTable:
             yield
             return
         lease = hold_lease(self.root / "_leases", wait_seconds=wait_seconds)
-        with lease, temporary_setting(self.spark, *_TIMES_WITH_STATISTICS):
+        with lease, temporary_setting(self.spark, *TIMES_WITH_STATISTICS):
             self._writing_thread = threading.get_ident()
             try:
                 if stopped := self._pending.read_json():
                     self._publish_pending()
                     log.warning("Finished a stopped rewrite. Its copy %s can be deleted.", self._copy_of(stopped).uri)
                 yield
+                self.propagate()
             finally:
                 self._writing_thread = None
 
+    def propagate(self) -> None:
+        """Update whatever has to follow this table at once. Every writer does so before it lets go."""
+
     def append(self, rows: DataFrame, *, one_date: bool = False) -> None:
-        """Add `rows` without looking at what is stored. Rows known to be of `one_date` need no shuffle."""
+        """Add `rows` without looking at what is stored. Rows known to be of `one_date` may need no shuffle."""
         with self.writer():
             self._require_layout(self.root)
             files = self._files_of(rows, one_date).option(_COMMIT_ATTEMPT, secrets.randbits(31))
@@ -97,56 +154,80 @@ class PartitionedTable:
         """
         with self.writer():
             self._require_layout(self.root)
-            for day in staged.dates():
-                source, target = (Location(self.spark, self._folder_of(root, day)) for root in (staged.root, self.root))
+            if staged.bucket_count != self.bucket_count:
+                raise ValueError(f"{staged.root.uri} does not have the buckets of {self.root.uri}.")
+            for partition in staged._partitions_in(staged.root):
+                source, target = (self._folder_of(root, partition) for root in (staged.root, self.root))
                 target.make_folder()
-                for name in source.children():
-                    if not name.startswith(("_", ".")):
-                        (source / name).move_into(target)
+                for name in source.visible_children():
+                    (source / name).move_into(target)
 
-    def register(self, name: str) -> None:
-        """Make this an external table `name` of the session's catalog, or add its new dates if it is one.
+    def register(self, name: str, changed: Scope | None = None) -> None:
+        """Make this an external table `name` of the session's catalog, or add its new partitions if it is one.
 
-        A session that has read the table before sees changes after `REFRESH TABLE`.
+        Where only some partitions have `changed`, the others are not listed. A session that caches file lists and
+        has read the table before sees changes after `REFRESH TABLE`.
         """
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self._stored_schema)
-        self.root.make_folder()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
-            f" PARTITIONED BY ({self._column}) LOCATION :location TBLPROPERTIES ('{_LOCATION_PROPERTY}' = :location)",
-            {"name": name, "location": self.root.qualified_uri},
-        )
-        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
-        if properties.get(_LOCATION_PROPERTY) != self.root.qualified_uri:
+        named, location = {"name": name}, self.root.qualified_uri
+        if not self.spark.catalog.tableExists(name):
+            changed = None
+            self.root.make_folder()
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({self._stored_schema.toDDL()}) USING parquet"
+                f" PARTITIONED BY ({', '.join(self._partition_columns)}) LOCATION :location"
+                f" TBLPROPERTIES ('{_LOCATION_PROPERTY}' = :location)",
+                named | {"location": location},
+            )
+        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", named).collect())
+        if properties.get(_LOCATION_PROPERTY) != location:
             raise ValueError(f"The name {name} belongs to another table.")
-        self.spark.catalog.recoverPartitions(name)
-
-    def rewrite(self, dates: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `dates` with `change(those rows)`, which must stay within these dates."""
+        if changed is None:
+            self.spark.catalog.recoverPartitions(name)
+        elif added := [*map(self._partition_spec, self._partitions_in(self.root, changed))]:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(added)}", named)
+        self.spark.catalog.refreshTable(name)
+
+    def rewrite(
+        self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], buckets: Collection[int] | None = None
+    ) -> None:
+        """Replace the rows of `dates` and `buckets` with `change(those rows)`, which must stay within them."""
         if not dates:
             return
         with self.writer():
-            at_risk = self.dates() & set(dates)
-            files = self._files_of(change(self.read(at_risk)), one_date=len(dates) == 1)
+            at_risk = self._partitions_in(self.root, Scope(dates, buckets))
+            files = self._files_of(change(self.read(dates, buckets)), one_date=len(dates) == 1)
             if not at_risk:
                 self._overwrite_partitions(files)
                 return
             with self._copies.temporary_child(keep_on_error=True) as copy:
                 files.parquet(copy.uri)
-                filled = self._dates_in(copy)
-                self._pending.write_json(
-                    {"copy": copy.name, "filled": [*map(str, filled)], "emptied": [*map(str, at_risk - filled)]}
-                )
+                filled = self._partitions_in(copy)
+                self._pending.write_json({"copy": copy.name, "filled": [*filled], "emptied": [*at_risk - filled]})
                 self._publish_pending()
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self._column, BUCKET] if self.bucket_count else [self._column]
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return record(self._dated_schema, **{BUCKET: INT}) if self.bucket_count else self._dated_schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._lookup_key), F.lit(self.bucket_count)).cast(INT)
+
+    def _partition_spec(self, partition: str) -> str:
+        values = zip(self._partition_columns, partition.split(_IN_BUCKET))
+        return "PARTITION (" + ", ".join(f"{column} = '{value}'" for column, value in values) + ")"
+
     def _publish_pending(self) -> None:
         pending = self._pending.read_json()
         if not pending:
             return
-        self._overwrite_partitions(self._scan(self._copy_of(pending)).write.partitionBy(self._column))
-        for day in pending["emptied"]:
+        self._overwrite_partitions(self._in_order(self._scan(self._copy_of(pending))))
+        for partition in pending["emptied"]:
             nothing = empty_table(self.spark, self.schema).drop(self._column)
-            nothing.write.mode("overwrite").parquet(self._folder_of(self.root, day))
+            nothing.write.mode("overwrite").parquet(self._folder_of(self.root, partition).uri)
         self._pending.write_empty()
 
     def _copy_of(self, pending: dict) -> Location:
@@ -161,11 +242,20 @@ class PartitionedTable:
     def _files_of(self, rows: DataFrame, one_date: bool) -> DataFrameWriter:
         """A writer for `rows`.
 
-        Several dates are rebalanced, or every task would write a small file for each. Rebalancing still
-        spreads a large date over many tasks.
+        Several partitions are rebalanced, or every task would write a small file for each. Rebalancing still
+        spreads a large partition over many tasks.
         """
-        dated = rows.select(*self.schema.names).withColumn(self._column, self._date)
-        return (dated if one_date else dated.hint("rebalance", self._column)).write.partitionBy(self._column)
+        placed = rows.select(*self.schema.names).withColumn(self._column, self._date)
+        if self.bucket_count:
+            return self._in_order(placed.withColumn(BUCKET, self._bucket()).hint("rebalance", self._column, BUCKET))
+        return self._in_order(placed if one_date else placed.hint("rebalance", self._column))
+
+    def _in_order(self, placed: DataFrame) -> DataFrameWriter:
+        columns = self._partition_columns
+        if not self._lookup_key:
+            return placed.write.partitionBy(*columns)
+        ordered = placed.sortWithinPartitions(*columns, self._lookup_key)
+        return ordered.write.partitionBy(*columns).options(**bloom_filter_on(self._lookup_key))
 
     def _scan(self, folder: Location, dates: Collection[date] | None = None) -> DataFrame:
         present = self._dates_in(folder)
@@ -173,18 +263,28 @@ class PartitionedTable:
         if not wanted:
             return empty_table(self.spark, self._stored_schema)
         # Naming the partitions saves listing the files of all others.
-        paths = [folder.uri] if wanted == present else [self._folder_of(folder, day) for day in sorted(wanted)]
+        paths = [folder.uri] if wanted == present else [self._folder_of(folder, day).uri for day in sorted(wanted)]
         return self.spark.read.schema(self._stored_schema).option("basePath", folder.uri).parquet(*paths)
 
-    def _folder_of(self, parent: Location, day: date | str) -> str:
-        return f"{parent.uri}/{self._column}={day}"
+    def _folder_of(self, parent: Location, partition: date | str) -> Location:
+        return parent / f"{self._column}={partition}"
+
+    def _partitions_in(self, folder: Location, scope: Scope | None = None) -> set[str]:
+        """The names of the partitions that exist in `folder`, or of those among them that lie in `scope`."""
+        dates = self._dates_in(folder) if scope is None else self._dates_in(folder) & set(scope.dates)
+        if not self.bucket_count:
+            return set(map(str, dates))
+        wanted = None if scope is None else scope.buckets
+        names = ((day, name) for day in dates for name in self._folder_of(folder, day).visible_children())
+        found = ((day, int(name.partition("=")[2])) for day, name in names)
+        return {f"{day}{_IN_BUCKET}{bucket}" for day, bucket in found if wanted is None or bucket in wanted}
 
     def _dates_in(self, folder: Location) -> set[date]:
         return {date.fromisoformat(name.partition("=")[2]) for name in self._require_layout(folder)}
 
     def _require_layout(self, folder: Location) -> list[str]:
         """The partition folders' names. Anything else would be overlooked by a rewrite, so it is refused."""
-        names = [name for name in folder.children() if not name.startswith(("_", "."))]
+        names = folder.visible_children()
         if foreign := [name for name in names if not name.startswith(f"{self._column}=")]:
             raise ValueError(f"{folder.uri} is not partitioned by {self._column}: it holds {foreign[0]}.")
         return names
@@ -209,9 +309,9 @@ class KeyedTable(PartitionedTable):
         self.keys = list(keys)
         self._rows_move = rows_move
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Store `changes`, one row per key, in place of the rows with those keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
+    def upsert(self, changes: DataFrame) -> Scope:
+        """Store `changes`, one row per key, in place of the rows with those keys. Returns what was rewritten."""
+        return self.merge(changes, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows with these `keys`, and store `rows`, which have some of them, in their place."""
@@ -221,16 +321,21 @@ class KeyedTable(PartitionedTable):
             dates |= self._dates_holding(keys, self.dates() - dates)
             self.rewrite(dates, lambda stored: stored.join(keys, self.keys, "left_anti").unionByName(rows))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store `rows`, one per key, in place of all that is stored."""
+        rows, found = materialize_and_measure(rows, dates=F.collect_set(self._date))
+        with self.writer():
+            self.rewrite(self.dates() | set(found["dates"]), lambda _: rows)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Scope:
         """Rewrite the partitions that `changes` or their stored keys lie in as `combine(stored, changes)`."""
         changes, found = materialize_and_measure(changes, dates=F.collect_set(self._date))
-        if not found["dates"]:
-            return
-        with self.writer():
-            dates = set(found["dates"])
-            if self._rows_move:
-                dates |= self._dates_holding(changes, self.dates() - dates)
-            self.rewrite(dates, lambda stored: combine(stored, changes))
+        if dates := set(found["dates"]):
+            with self.writer():
+                if self._rows_move:
+                    dates |= self._dates_holding(changes, self.dates() - dates)
+                self.rewrite(dates, lambda stored: combine(stored, changes))
+        return Scope(dates)
 
     def _dates_holding(self, changes: DataFrame, among: set[date]) -> set[date]:
         if not among:
@@ -239,6 +344,16 @@ class KeyedTable(PartitionedTable):
         return distinct_dates(matched, self._date)
 
 
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """Parquet options with which a scan for a few values of `column` skips the row groups that have none of them."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.001",
+        f"parquet.bloom.filter.candidates.number#{column}": "10",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+
+
 def distinct_dates(rows: DataFrame, day: Column | str) -> set[date]:
     """The dates that occur in `rows`. The calendar bounds their number."""
     return {row[0] for row in rows.select(day).distinct().collect()}

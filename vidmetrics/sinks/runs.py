@@ -140,6 +140,8 @@ class Run:
             self._stage.move_into(folder)
 
     def succeed(self, **figures: Any) -> None:
+        """Record the success, once the published tables show the run's rows too."""
+        self.table.propagate()
         self.note(outcome="succeeded", error=None, **figures)
         log.info("Finished %s", self.report)
 

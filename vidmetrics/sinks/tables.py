@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +10,101 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import utc_week
 from vidmetrics.operators import snapshots
+from vidmetrics.operators.joins import join_side, lookup, skipping_filter
 from vidmetrics.operators.windows import first_per_group
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
 from vidmetrics.scratch import new_folder
-from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, distinct_dates
+from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, PUBLICATION, VIDEO_INDEX, Backlog
+from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, Scope
+from vidmetrics.sinks.publication import Publication
+from vidmetrics.sinks.video_index import VideoIndex
 
 
 class SnapshotTable(PartitionedTable):
-    """The history of snapshots, partitioned by capture date, so a daily job rewrites one day."""
+    """The history of snapshots, partitioned by capture date, so a daily job rewrites one day.
+
+    Every change is noted in a backlog, from which compaction, the index of stored videos and the published tables
+    learn what to read. After their first use none of them passes over the whole history again.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, SNAPSHOT, CAPTURE_DATE)
+        super().__init__(spark, location, SNAPSHOT, CAPTURE_DATE, lookup_key="video_id")
+        self.backlog = Backlog(self)
+        self._index = VideoIndex(self, self.backlog)
 
     @classmethod
     def at(cls, spark: SparkSession, location: TableOrLocation) -> SnapshotTable:
         """The table at a location. A caller that already holds a table as its writer passes that one on instead."""
         return location if isinstance(location, cls) else cls(spark, location)
 
-    def upsert(self, batch: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Merge a batch with one valid row per key. Pass its capture `dates` if they are known."""
-        dates = distinct_dates(batch, CAPTURE_DATE) if dates is None else dates
-        self.rewrite(dates, lambda stored: snapshots.upsert(stored, batch))
+    def append(self, rows: DataFrame, *, one_date: bool = False) -> None:
+        with self.writer():
+            if self.backlog.has_followers():
+                self.backlog.note(self.scope_of(rows), *FOLLOWERS)
+            super().append(rows, one_date=one_date)
+
+    def adopt(self, staged: PartitionedTable) -> None:
+        with self.writer():
+            self.backlog.note(Scope(staged.dates()), *FOLLOWERS)
+            super().adopt(staged)
+
+    def rewrite(
+        self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], buckets: Collection[int] | None = None
+    ) -> None:
+        """Change rows in any way. As some may be gone afterwards, the index and the published tables start over."""
+        with self.writer():
+            self.backlog.forget(VIDEO_INDEX, PUBLICATION)
+            self.backlog.note(Scope(dates, buckets), COMPACTION)
+            super().rewrite(dates, change, buckets)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        dates: Collection[date] | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = snapshots.upsert,
+    ) -> None:
+        """Merge a batch with one valid row per key. Pass its capture `dates` if they are known.
+
+        Another way to `combine` stored rows and batch must likewise lose no key and repeat none.
+        """
+        scope = self.scope_of(batch, dates)
+        with self.writer():
+            self.backlog.note(scope, VIDEO_INDEX, PUBLICATION)
+            super().rewrite(scope.dates, lambda stored: combine(stored, batch), scope.buckets)
 
     def compact(self) -> set[date]:
-        """Keep only the newest row per video and date. Returns the dates that had to be rewritten."""
+        """Keep only the newest row per video and date. Returns the dates that had to be rewritten.
+
+        Only the partitions that were appended to since the last compaction are read.
+        """
+        with self.writer():
+            found = self.backlog.due(COMPACTION)
+            if found.dates:
+                found = self.scope_of(self.read(*found).groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1))
+                super().rewrite(found.dates, snapshots.dedupe_daily, found.buckets)
+            self.backlog.clear(COMPACTION)
+        return set(found.dates)
+
+    def video_index(self) -> DataFrame:
+        """The stored videos, bucketed by `video_id`, with their first and last capture dates. Use it as the writer."""
+        with self.writer():
+            return self._index.read()
+
+    def latest_rows(self, videos: DataFrame, *columns: str) -> DataFrame:
+        """`latest_per_video` for the ids in `videos`, from just the partitions that the index names."""
+        ids = join_side(snapshots.known_video_ids(videos))
         with self.writer():
-            repeated = self.read().groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1)
-            dates = distinct_dates(repeated, CAPTURE_DATE)
-            self.rewrite(dates, snapshots.dedupe_daily)
-        return dates
+            candidates = self.read(*self._index.locate(ids)).where(skipping_filter(ids))
+        return snapshots.latest_per_video(lookup(candidates, ids, ["video_id"], "left_semi"), *columns)
+
+    def reindex(self) -> None:
+        """Forget what is known about the table. That is needed after another program has changed a stored date."""
+        with self.writer():
+            self.backlog.forget(*FOLLOWERS)
+
+    def propagate(self) -> None:
+        if publication := Publication.of(self):
+            publication.catch_up(self)
 
     def row_count(self) -> int:
         return self.read().count()

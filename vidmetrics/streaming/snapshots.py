@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +9,19 @@ from vidmetrics.functions import utc_week
 from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import page_items
-from vidmetrics.operators.snapshots import (
-    REFRESH_DAYS,
-    known_video_ids,
-    latest_of,
-    latest_per_video,
-    stamp_capture,
-    upsert_newest,
-)
+from vidmetrics.operators.snapshots import known_video_ids, latest_per_video, stamp_capture, upsert_newest
 from vidmetrics.operators.videos import flatten_payloads
 from vidmetrics.reports.measures import totals
 from vidmetrics.schemas import CAPTURED_AT, PLAYLIST_COLUMNS, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, VIDEOS, empty_table
 from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sinks.exports import publish_table
+from vidmetrics.sinks.lease import LONGEST_JOB_SECONDS
 from vidmetrics.sinks.partitioned import KeyedTable
 from vidmetrics.sinks.runs import quarantine_folder, screen
 from vidmetrics.sinks.tables import LatestTable, MarksTable, SnapshotTable
 from vidmetrics.sources.lines import parse_lines, read_lines, sound_rows, unsound_lines
 from vidmetrics.streaming.runner import Pace, batch_label, run_stream, stream_pages, stream_parquet
 
-# The snapshot table is shared with the batch jobs. A stream waits this long for one before it gives up.
-LONGEST_BATCH_JOB = timedelta(hours=6)
-
 
 def upsert_video_pages(
     spark: SparkSession, landing: str, location: str, progress: str, pace: Pace = Pace()
@@ -41,7 +30,8 @@ def upsert_video_pages(
 
     A row is stamped with its page's fetch time, not the clock, so a replay hits the same key, and the
     newest capture of a key wins, so a late page never overwrites a newer one. Each batch takes the playlists
-    from its videos' latest rows while it holds the table, and so keeps those that ingest has just stored.
+    from its videos' latest rows while it holds the table, and so keeps those that ingest has just stored. The table's
+    index says where those rows are, so a new video costs no search of the history.
     """
     table = SnapshotTable(spark, location)
     unattributed = {name: F.lit(None).cast(TEXT) for name in PLAYLIST_COLUMNS}
@@ -51,11 +41,10 @@ def upsert_video_pages(
         screened = screen(rows, quarantine_folder(table, batch_label(progress, batch_no)))
         if not screened.dates:
             return
-        likely_since = datetime.combine(screened.dates[0], time(), timezone.utc) - timedelta(days=REFRESH_DAYS)
-        with table.writer(wait_seconds=LONGEST_BATCH_JOB.total_seconds()):
-            playlists = latest_of(screened.valid, table.read(), likely_since, *PLAYLIST_COLUMNS)
+        with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
+            playlists = table.latest_rows(screened.valid, *PLAYLIST_COLUMNS)
             batch = materialize(lookup(screened.valid.drop(*PLAYLIST_COLUMNS), playlists, ["video_id"], "left"))
-            table.rewrite(screened.dates, lambda stored: upsert_newest(stored, batch))
+            table.upsert(batch, screened.dates, upsert_newest)
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
     run_stream(flatten_payloads(payloads, "fetched_at"), progress, pace, apply)
