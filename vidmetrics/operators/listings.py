@@ -123,13 +123,15 @@ def scan_search_results(search_pages: DataFrame, channels: DataFrame | None = No
 
 
 def current_payloads(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The most recently fetched `item` of every video, or of each `video_id` that is `wanted`.
-
-    Ties go to the first request key and place.
-    """
+    """The most recently fetched `item` of every video, or of each `video_id` that is `wanted`."""
     items = page_items(video_pages).withColumn("video_id", F.col("item.id")).where(F.col("video_id").isNotNull())
     if wanted is not None:
         items = lookup(items, wanted.select("video_id").distinct(), ["video_id"], "left_semi")
+    return newest_payloads(items)
+
+
+def newest_payloads(items: DataFrame) -> DataFrame:
+    """Of the rows of each `video_id`, the one fetched last. Ties go to the first request key and place."""
     return first_per_group(items, ["video_id"], [F.desc("fetched_at"), "request_key", "page_no", "item_position"])
 
 

@@ -6,13 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidmetrics.schemas import ENTRIES, SEARCH, VIDEOS
+from vidmetrics.schemas import ENDPOINTS, ENTRIES, SEARCH, VIDEOS
 from vidmetrics.sinks.tables import working_copy
 from vidmetrics.sources.dataset import Dataset
-from vidmetrics.streaming import calls, snapshots, videos
+from vidmetrics.streaming import calls, pages, snapshots, videos
 from vidmetrics.streaming.replay import Feed, replay
 
 
+def load_new_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current items of the typed page tables, after all pages landed as JSON and were loaded run by run."""
+    landed = Dataset(spark, data_dir).pages
+    return replay(pages.load_pages, *(Feed.of_pages(landed, endpoint) for endpoint in ENDPOINTS))
+
+
 def stream_video_pages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the snapshot table after all video pages were streamed into it."""
     data = Dataset(spark, data_dir)

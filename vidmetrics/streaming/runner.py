@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from vidmetrics.files import Location
 from vidmetrics.schemas import Endpoint, empty_table
@@ -32,7 +33,9 @@ class Pace:
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup="true")
+        # By default Spark passes over a file that is moved in with a time a week before that of the newest.
+        reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 def stream_pages(spark: SparkSession, landing: str, endpoint: Endpoint, pace: Pace) -> DataFrame:
@@ -53,6 +56,11 @@ def batch_label(progress: str, batch_no: int) -> str:
 
 def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
     """Call `apply` with each micro-batch of new or updated `rows` and its number, resuming from `progress`."""
+    await_streams([start_stream(rows, progress, pace, apply)])
+
+
+def start_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Like `run_stream`, without waiting."""
     spark = rows.sparkSession
 
     def apply_in_callers_session(batch: DataFrame, batch_no: int) -> None:
@@ -63,8 +71,15 @@ def run_stream(rows: DataFrame, progress: str, pace: Pace, apply: Callable[[Data
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).trigger(**trigger)
     # A stream copies the session's settings when it starts.
     with temporary_setting(spark, SHUFFLE_PARTITIONS, pace.state_partitions):
-        query = writer.foreachBatch(apply_in_callers_session).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        return writer.foreachBatch(apply_in_callers_session).start()
+
+
+def await_streams(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all `queries` have ended. The first failure stops the others and is raised."""
+    with ExitStack() as cleanup:
+        running = []
+        for query in queries:
+            cleanup.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
