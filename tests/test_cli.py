@@ -133,3 +133,36 @@ def test_list_gives_every_query_with_its_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(NAMED_QUERIES)
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_jobs_run_from_typed_pages_into_a_table_with_buckets(spark, tmp_path, run):
+    for endpoint in ENDPOINTS:
+        land_pages(scenario.landed_pages(spark).load(endpoint), endpoint_folder(f"{tmp_path}/landing", endpoint))
+
+    run("create --table ~/table --buckets 2")
+    run("load-pages --landing ~/landing --page-tables ~/pages")
+    (report,) = run("recover --table ~/table --page-tables ~/pages --channels cB --run-time 2024-01-30T12:00:00Z")
+    run("reindex --table ~/table")
+    run("unpublish --table ~/table")
+
+    assert report == {"damaged_files": [], "surviving_rows": 0, "added_rows": 2, "rejected_rows": 0, "final_rows": 2}
+    assert "bucket" in spark.read.parquet(f"{tmp_path}/table").columns
+
+
+def test_a_crawl_goes_on_where_it_stopped_and_a_bad_video_is_singled_out(spark, tmp_path, run, monkeypatch):
+    # The API key and the service's answers are made up for the test.
+    def send(request):
+        following = "more" if request.endpoint == "search" and not request.page_token else None
+        return 500 if "bad" in request.request_key else 200, json.dumps({"nextPageToken": following})
+
+    (tmp_path / "key").write_text("made-up-key")
+    monkeypatch.setattr(cli, "LiveService", lambda *_: LiveService(send, 1, RetryPolicy(first_wait=0), 1))
+    spark.sql("SELECT 'search' AS endpoint, 'cA' AS request_key").write.parquet(f"{tmp_path}/listings")
+    spark.sql("SELECT explode(array('bad', 'good')) AS video_id").write.parquet(f"{tmp_path}/videos")
+    service = "--landing ~/landing --service-url https://video.invalid --api-key-file ~/key"
+    crawl = f"crawl --progress ~/progress --call-log ~/calls {service}"
+
+    assert not run(f"{crawl} --listings ~/listings --most-passes 1", cli.EXIT_INCOMPLETE)[0]["finished"]
+    assert run(crawl) == [{"finished": True, "unfinished_listings": 0}]
+    assert spark.read.parquet(f"{tmp_path}/calls").count() == 2
+    assert run(f"fetch-details --videos ~/videos {service}", cli.EXIT_INCOMPLETE) == [{"absent": 1, "failed": 1}]

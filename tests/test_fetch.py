@@ -20,6 +20,7 @@ from vidmetrics.plans.ingest import ingest_rows
 from vidmetrics.plans.queries import harvest_live_service
 from vidmetrics.plans.refresh import due_videos, refresh_rows
 from vidmetrics.schemas import PLAYLISTS, SNAPSHOT, TEXT, record
+from vidmetrics.sinks.tables import working_copy
 from vidmetrics.sources import paging, transport
 from vidmetrics.sources.dataset import Dataset
 from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of, logged_calls
@@ -154,7 +155,7 @@ def test_a_harvest_lands_all_that_the_three_jobs_read(spark, tmp_path):
 
     lists, stored = scenario.channel_lists(spark), frame(spark, scenario.STORED, SNAPSHOT)
     source = Source(LiveService(send, 2, NO_WAITS), str(tmp_path / "landing"))
-    figures = harvest(source, lists, stored, run_time, for_backfill=True)
+    figures = harvest(source, lists, working_copy(stored), run_time, for_backfill=True).figures()
 
     assert {row["endpoint"]: (row["listings"], row["pages"], row["items"]) for row in rows(figures)} == {
         "channels": (3, 3, 2),
@@ -178,5 +179,9 @@ def test_a_replayed_harvest_gets_only_what_was_recorded(spark, tmp_path):
         "video_snapshots": scenario.STORED,
         "service_videos": [payload("a2", timeouts=2), payload("a2", timeouts=2), payload("a3"), payload("unasked")],
     }
-    figures = harvest_live_service(spark, write_dataset(tmp_path, recorded))
-    assert sorted(map(tuple, figures.collect())) == [("channels", 1, 1, 0, 0, 0), ("videos", 1, 0, 3, 1, 2)]
+    assert sorted(map(tuple, harvest_live_service(spark, write_dataset(tmp_path, recorded)).collect())) == [
+        ("channels", "cA", "failed", 0, 0, 0),
+        ("videos", "a2", "returned", None, None, 1),
+        ("videos", "a3", "returned", None, None, 1),
+        ("videos", "a6", "absent", None, None, 0),
+    ]

@@ -18,17 +18,21 @@ from vidmetrics.catalog import NAMED_QUERIES, purpose
 from vidmetrics.functions.times import as_utc
 from vidmetrics.operators.channels import select_channels
 from vidmetrics.operators.snapshots import REFRESH_DAYS, dedupe_daily
-from vidmetrics.plans import backfill, daily, dashboard, from_service, harvest, ingest, loads, refresh
+from vidmetrics.plans import backfill, daily, dashboard, from_service, harvest, ingest, loads, recovery, refresh
 from vidmetrics.schemas import SNAPSHOT, TABLES
 from vidmetrics.session import build_session
 from vidmetrics.sinks.exports import export_json, replace_output
 from vidmetrics.sinks.lease import TableBusyError
+from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.runs import RunReport
 from vidmetrics.sinks.tables import LatestTable, MarksTable, SnapshotTable, stored_videos
+from vidmetrics.sources.bisection import Bisecting
+from vidmetrics.sources.crawl import WANTED_LISTING, Crawl
+from vidmetrics.sources.fetch import logged_calls
 from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import LiveService
 from vidmetrics.sources.transport import HttpTransport
-from vidmetrics.streaming import calls, snapshots, videos
+from vidmetrics.streaming import calls, pages, snapshots, videos
 from vidmetrics.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -56,6 +60,7 @@ def iso_instant(text: str) -> datetime:
 OPTIONS = {
     "--table": {"required": True, "help": "location of the table"},
     "--landing": {"required": True, "help": "folder of the landed files"},
+    "--page-tables": {"required": True, "help": "location of the typed tables that load-pages keeps"},
     "--harvested-at": {"type": iso_instant, "help": "read only the pages of the harvest with this run time"},
     "--channels": {"help": "comma-separated channel ids"},
     "--channel-lists": {"help": "Parquet table with such lists in its column channel_ids"},
@@ -69,6 +74,13 @@ OPTIONS = {
     "--api-key-file": {"required": True, "type": Path, "help": "local file that holds the API key"},
     "--connections": {"type": int, "default": 16, "help": "how many requests run at a time"},
     "--call-log": {"help": "Parquet folder to which every attempt is appended"},
+    "--fetch-progress": {"help": "folder for saved page tokens, so that a repeated run asks only what is unanswered"},
+    "--isolate-failures": {"action": "store_true", "help": "halve failed detail requests until an id fails alone"},
+    "--listings": {"help": "Parquet table with an endpoint and a request_key per listing; not needed to carry on"},
+    "--most-passes": {"type": int, "help": "stop after this many passes, for instance to stay within a quota"},
+    "--videos": {"required": True, "help": "Parquet table with a video_id column, such as the snapshot table"},
+    "--buckets": {"required": True, "type": int, "help": "into how many parts each date is divided by video"},
+    "--aside": {"help": "folder for unreadable files; by default the table's location followed by -damaged"},
     "--for-backfill": {"action": "store_true", "help": "also fetch the full upload histories"},
     "--rows": {"required": True, "help": "Parquet table of snapshot rows"},
     "--name": {"required": True, "help": "name of this delivery; one that has succeeded is not applied again"},
@@ -88,8 +100,10 @@ OPTIONS = {
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "folder to replace with the result as Parquet; without it the first rows are shown"},
 }
-JOB_OPTIONS = ("--table", "--landing", "--harvested-at", "--run-time")
+PAGE_OPTIONS = ("--landing", "--page-tables")
+JOB_OPTIONS = ("--table", PAGE_OPTIONS, "--harvested-at", "--run-time")
 SERVICE_OPTIONS = ("--service-url", "--api-key-file", "--connections", "--call-log")
+FETCH_OPTIONS = (*SERVICE_OPTIONS, "--fetch-progress", "--isolate-failures")
 PACE_OPTIONS = ("--files-per-batch", "--interval")
 CHANNEL_OPTIONS = ("--channels", "--channel-lists")
 
@@ -108,26 +122,27 @@ def command(name: str, *options: str | tuple[str, ...]) -> Callable[[Handler], H
     return register
 
 
-@command("harvest", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, "--days", "--for-backfill", *SERVICE_OPTIONS)
+@command("harvest", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, "--days", "--for-backfill", *FETCH_OPTIONS)
 def run_harvest(spark: SparkSession, args: Namespace) -> int | None:
     """Fetch the pages that the jobs need from the video service."""
-    stored, scope = SnapshotTable(spark, args.table).read(), {"days": args.days, "for_backfill": args.for_backfill}
-    figures = harvest.harvest(_source(args), _channel_lists(spark, args), stored, _run_time(args), **scope)
-    endpoints = [endpoint.asDict() for endpoint in figures.collect()]
+    scope = {"days": args.days, "for_backfill": args.for_backfill}
+    fetched = harvest.harvest(_source(args), _channel_lists(spark, args), args.table, _run_time(args), **scope)
+    endpoints = [endpoint.asDict() for endpoint in fetched.figures().collect()]
     for endpoint in endpoints:
         print(json.dumps(endpoint))
     return EXIT_INCOMPLETE if any(endpoint["unfinished_listings"] for endpoint in endpoints) else None
 
 
-@command("run", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, *SERVICE_OPTIONS)
+@command("run", "--table", "--landing", "--run-time", CHANNEL_OPTIONS, "--marks", *FETCH_OPTIONS)
 def run_from_service(spark: SparkSession, args: Namespace) -> int | None:
     """Fetch, ingest and refresh in one run, holding back the channels whose listings are unfinished."""
-    day = from_service.fetch_and_run_day(_source(args), _channel_lists(spark, args), args.table, _run_time(args))
+    lists, marks = _channel_lists(spark, args), _marks(spark, args)
+    day = from_service.fetch_and_run_day(_source(args), lists, args.table, _run_time(args), marks=marks)
     _print(*day.reports)
     return None if day.held_back.isEmpty() else EXIT_INCOMPLETE
 
 
-@command("onboard", "--table", "--landing", "--run-time", "--handles", "--to", *SERVICE_OPTIONS)
+@command("onboard", "--table", "--landing", "--run-time", "--handles", "--to", *FETCH_OPTIONS)
 def run_onboard(spark: SparkSession, args: Namespace) -> int | None:
     """Look channel handles up, backfill their channels, and write what became of each handle."""
     handles = spark.read.schema(TABLES["handle_lookups"]).parquet(args.handles)
@@ -137,11 +152,41 @@ def run_onboard(spark: SparkSession, args: Namespace) -> int | None:
     return None if outcome.lookups.where(F.col("status").isin("failed", "held_back")).isEmpty() else EXIT_INCOMPLETE
 
 
+@command("crawl", "--landing", "--progress", "--listings", "--run-time", "--most-passes", *SERVICE_OPTIONS)
+def run_crawl(spark: SparkSession, args: Namespace) -> int | None:
+    """Fetch listings and save the progress. Run again, it goes on after a stop, or else retries the failed ones."""
+    crawl = Crawl(spark, args.progress, _run_time(args))
+    listings = spark.read.schema(WANTED_LISTING).parquet(args.listings) if args.listings else None
+    earlier = logged_calls(crawl.requests())
+    finished = crawl.run(_service(args), args.landing, listings, most_passes=args.most_passes)
+    if args.call_log:
+        logged_calls(crawl.requests()).join(earlier, "call_id", "left_anti").write.mode("append").parquet(args.call_log)
+    unfinished = crawl.unfinished().count()
+    print(json.dumps({"finished": finished, "unfinished_listings": unfinished}))
+    return None if finished and not unfinished else EXIT_INCOMPLETE
+
+
+@command("fetch-details", "--landing", "--videos", "--run-time", "--fetch-progress", *SERVICE_OPTIONS)
+def run_fetch_details(spark: SparkSession, args: Namespace) -> int | None:
+    """Land the details of the given videos, singling out the ids that make requests fail."""
+    source = harvest.Source(_service(args), args.landing, args.call_log, args.fetch_progress)
+    outcomes = harvest.fetch_details(source, spark.read.parquet(args.videos), _run_time(args))
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    print(json.dumps(counts))
+    return EXIT_INCOMPLETE if "failed" in counts else None
+
+
+@command("load-pages", "--landing", "--page-tables", *PACE_OPTIONS)
+def run_load_pages(spark: SparkSession, args: Namespace) -> None:
+    """Load the newly landed pages into typed tables, which the jobs can read in place of the JSON."""
+    pages.load_pages(spark, args.landing, args.page_tables, pace=Pace(args.files_per_batch, args.interval))
+
+
 @command("ingest", *JOB_OPTIONS, CHANNEL_OPTIONS, "--marks")
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Snapshot the videos published since each channel's high-water mark."""
-    marks = MarksTable(spark, args.marks).read() if args.marks else None
-    _print(ingest.ingest(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args), marks))
+    lists, marks = _channel_lists(spark, args), _marks(spark, args)
+    _print(ingest.ingest(args.table, lists, _pages(spark, args), _run_time(args), marks))
 
 
 @command("refresh", *JOB_OPTIONS, "--days")
@@ -156,11 +201,12 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
     _print(*daily.run_day(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args)))
 
 
-@command("catch-up", "--table", "--landing", CHANNEL_OPTIONS, "--first-day", "--last-day", "--at")
+@command("catch-up", "--table", PAGE_OPTIONS, CHANNEL_OPTIONS, "--first-day", "--last-day", "--at")
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Replay missed daily runs from the landed pages."""
     days = (args.first_day, args.last_day, args.at)
-    _print(*daily.catch_up(args.table, _channel_lists(spark, args), Pages.from_landing(spark, args.landing), *days))
+    past = Pages.from_landing(spark, args.landing) if args.landing else PageTables(spark, args.page_tables).all_pages()
+    _print(*daily.catch_up(args.table, _channel_lists(spark, args), past, *days))
 
 
 @command("backfill", *JOB_OPTIONS, CHANNEL_OPTIONS)
@@ -169,6 +215,24 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     _print(backfill.backfill(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args)))
 
 
+@command("recover", *JOB_OPTIONS, CHANNEL_OPTIONS, "--aside")
+def run_recover(spark: SparkSession, args: Namespace) -> None:
+    """Move the table's unreadable files aside, and backfill the videos that were lost with them."""
+    _print(recovery.recover(args.table, _channel_lists(spark, args), _pages(spark, args), _run_time(args), args.aside))
+
+
+@command("create", "--table", "--buckets")
+def run_create(spark: SparkSession, args: Namespace) -> None:
+    """Start a table whose dates are divided into buckets, so that a small batch rewrites little."""
+    SnapshotTable(spark, args.table).use_buckets(args.buckets)
+
+
+@command("reindex", "--table")
+def run_reindex(spark: SparkSession, args: Namespace) -> None:
+    """Have the table read in full again, after another program has changed it."""
+    SnapshotTable(spark, args.table).reindex()
+
+
 @command("compact", "--table")
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Keep one row per video and capture date."""
@@ -208,10 +272,16 @@ def run_update_latest(spark: SparkSession, args: Namespace) -> None:
 
 @command("publish", "--table", "--history-name", "--latest", "--current-name")
 def run_publish(spark: SparkSession, args: Namespace) -> None:
-    """Update the current metrics from the history, and register both tables in the session's catalog."""
+    """Register the history and its current metrics in the session's catalog; every later job keeps them current."""
     dashboard.DashboardTables(spark, args.history_name, args.table, args.current_name, args.latest).publish()
 
 
+@command("unpublish", "--table")
+def run_unpublish(spark: SparkSession, args: Namespace) -> None:
+    """Stop updating the published tables."""
+    dashboard.unpublish(spark, args.table)
+
+
 @command("export", "--table", CHANNEL_OPTIONS, "--to")
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export the channels' daily snapshots as JSON Lines."""
@@ -260,19 +330,31 @@ def _batches(spark: SparkSession, args: Namespace) -> dict[int, DataFrame]:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> Pages:
-    return Pages.from_landing(spark, args.landing, args.harvested_at).parsed_once()
+    if args.landing:
+        return Pages.from_landing(spark, args.landing, args.harvested_at).parsed_once()
+    if args.harvested_at:
+        raise SystemExit("--harvested-at picks a harvest of --landing.")
+    return PageTables(spark, args.page_tables).current_pages()
+
+
+def _marks(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return MarksTable(spark, args.marks).read() if args.marks else None
+
+
+def _service(args: Namespace) -> LiveService:
+    return LiveService(HttpTransport(args.service_url, args.api_key_file.read_text().strip()), args.connections)
 
 
 def _source(args: Namespace) -> harvest.Source:
-    transport = HttpTransport(args.service_url, args.api_key_file.read_text().strip())
-    return harvest.Source(LiveService(transport, args.connections), args.landing, args.call_log)
+    service = Bisecting(_service(args)) if args.isolate_failures else _service(args)
+    return harvest.Source(service, args.landing, args.call_log, args.fetch_progress)
 
 
 def _run_time(args: Namespace) -> datetime:
     return args.run_time or datetime.now(timezone.utc)
 
 
-def _print(*reports: RunReport) -> None:
+def _print(*reports: RunReport | recovery.RecoveryReport) -> None:
     for report in reports:
         print(json.dumps(asdict(report)))
 
@@ -290,7 +372,7 @@ def build_parser() -> ArgumentParser:
             else:
                 alternatives = subparser.add_mutually_exclusive_group(required=True)
                 for alternative in option:
-                    alternatives.add_argument(alternative, **OPTIONS[alternative])
+                    alternatives.add_argument(alternative, **OPTIONS[alternative] | {"required": False})
     return parser
 
 

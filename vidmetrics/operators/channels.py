@@ -61,8 +61,10 @@ def high_water_marks(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def complete_marks(marks: DataFrame, channel_lists: DataFrame, snapshots: DataFrame) -> DataFrame:
+def complete_marks(marks: DataFrame | None, channel_lists: DataFrame, snapshots: DataFrame) -> DataFrame:
     """`marks`, plus those of the configured channels that they lack. Only for such channels is `snapshots` read."""
+    if marks is None:
+        return high_water_marks(snapshots)
     unmarked = join_side(configured_channels(channel_lists).join(marks, "channel_id", "left_anti"))
     if unmarked.isEmpty():
         return marks

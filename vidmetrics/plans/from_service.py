@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.operators.channels import configured_channels, high_water_marks, resolve_handles
+from vidmetrics.operators.channels import complete_marks, configured_channels, resolve_handles
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_search_results
 from vidmetrics.operators.snapshots import filter_recent
@@ -52,21 +52,26 @@ class Onboarding:
 
 
 def fetch_and_run_day(
-    source: Source, channel_lists: DataFrame, location: str, ingest_time: datetime, refresh_time: datetime | None = None
+    source: Source,
+    channel_lists: DataFrame,
+    location: str,
+    ingest_time: datetime,
+    refresh_time: datetime | None = None,
+    marks: DataFrame | None = None,
 ) -> DailyOutcome:
     """Fetch and ingest the configured channels' new videos, then fetch and refresh the young ones of all channels.
 
     The table at `location` is held from the first request on, so a second run is refused. After a stop the same
-    call goes on, and fetches nothing for a job that has already staged its batch.
+    call goes on, and fetches nothing for a job that has already staged its batch. High-water marks are read from the
+    table, except for the channels in maintained `marks`.
     """
     spark = channel_lists.sparkSession
     table = SnapshotTable(spark, location)
     refresh_time = refresh_time or ingest_time
     with table.writer():
         ingesting, fetching = Run(table, run_name(ingest.JOB, ingest_time)), Harvest(spark, source, ingest_time)
-        marks = None
         if not ingesting.report.staged:
-            marks = materialize(high_water_marks(table.read()))
+            marks = materialize(complete_marks(marks, channel_lists, table.read()))
             channels = fetching.channels(channel_lists)
             fetching.listings(channels, marks=marks)
             fetching.details(scan_search_results(fetching.pages.search, fetching.unhindered(channels)))
@@ -103,7 +108,8 @@ def onboard(source: Source, handles: DataFrame, location: str, run_time: datetim
         channels = fetching.channels(ids)
         fetching.listings(channels, uploads=True)
         pages = fetching.pages.parsed_once()
-        fetching.details(materialize(backfill.missing_uploads(fetching.unhindered(channels), pages, table.read())))
+        missing = backfill.missing_uploads(fetching.unhindered(channels), pages, table.video_index())
+        fetching.details(materialize(missing))
         _record_holdups(Run(table, name), fetching)
         held_back = _recorded_holdups(Run(table, name))
         report = backfill.backfill(table, _without(ids, held_back), pages, run_time)

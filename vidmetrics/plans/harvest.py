@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import format_utc, requested_ids
+from vidmetrics.functions.times import folder_stamp
 from vidmetrics.operators.channels import configured_channels, high_water_marks, tracked_channels, with_cutoffs
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_playlists, scan_search_results
 from vidmetrics.operators.requests import id_batches
 from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, known_video_ids, union_batches
+from vidmetrics.operators.videos import current_videos
 from vidmetrics.plans.backfill import missing_uploads
 from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, TEXT, VIDEOS, Endpoint, empty_table, record
 from vidmetrics.scratch import materialize
-from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listing_report, listings_of, logged_calls
+from vidmetrics.sinks.exports import replace_output
+from vidmetrics.sinks.lease import LONGEST_JOB_SECONDS
+from vidmetrics.sinks.tables import SnapshotTable, TableOrLocation
+from vidmetrics.sources.bisection import Bisecting, failed_videos
+from vidmetrics.sources.crawl import Crawl
+from vidmetrics.sources.fetch import UNFINISHED, fetch_pages, listings_of, logged_calls, page_sizes
 from vidmetrics.sources.pages import Pages
-from vidmetrics.sources.services import Service
+from vidmetrics.sources.services import LISTING, Service
 
 # A listing that a channel needs and that ended in this `state`, `failed` or `loop`.
 HOLDUP = record(channel_id=TEXT, endpoint=TEXT, request_key=TEXT, state=TEXT)
@@ -27,11 +34,15 @@ HOLDUP = record(channel_id=TEXT, endpoint=TEXT, request_key=TEXT, state=TEXT)
 
 @dataclass(frozen=True)
 class Source:
-    """The service, the folder that its pages land in, and optionally one to which every attempt is appended."""
+    """The service, the folder that its pages land in, and optionally one to which every attempt is appended.
+
+    With a `progress` folder, a fetch that is repeated for the same instant asks only for what is still unanswered.
+    """
 
     service: Service
     landing: str
     call_log: str | None = None
+    progress: str | None = None
 
 
 class Harvest:
@@ -41,15 +52,25 @@ class Harvest:
         self.spark, self.source, self.fetched_at = spark, source, fetched_at
         self._requests: list[DataFrame] = []
         self._holdups = empty_table(spark, HOLDUP)
+        self._videos = empty_table(spark, record(video_id=TEXT))
 
     @property
     def pages(self) -> Pages:
         """What this fetch has landed so far."""
         return Pages.from_landing(self.spark, self.source.landing, self.fetched_at)
 
+    @property
+    def requests(self) -> DataFrame:
+        """A row for each request so far."""
+        return union_batches(*self._requests)
+
     def fetch(self, *listings: DataFrame) -> DataFrame:
         """Land the listings, and return the last request of each that is unfinished."""
-        requests = fetch_pages(union_batches(*listings), self.source.service, self.source.landing, self.fetched_at)
+        if crawl := self._next_crawl():
+            crawl.run(self.source.service, self.source.landing, union_batches(*listings))
+            requests = crawl.outcomes()
+        else:
+            requests = fetch_pages(union_batches(*listings), self.source.service, self.source.landing, self.fetched_at)
         self._requests.append(requests)
         if self.source.call_log is not None:
             logged_calls(requests).write.mode("append").parquet(self.source.call_log)
@@ -76,7 +97,11 @@ class Harvest:
 
     def details(self, videos: DataFrame) -> None:
         """Fetch the details of each distinct `video_id`. A failed request holds up the `channel_id` of its videos."""
-        unfinished = self._fetch_keys(id_batches(known_video_ids(videos)), VIDEOS)
+        self._videos = unasked = known_video_ids(videos)
+        if crawl := self._next_crawl():
+            asked = crawl.listings().select(F.explode(requested_ids("request_key")).alias("video_id"))
+            unasked = unasked.join(asked, "video_id", "left_anti")
+        unfinished = self._fetch_keys(id_batches(unasked), VIDEOS)
         lost = unfinished.withColumn("video_id", F.explode(requested_ids("request_key")))
         self._hold_up(lookup(videos.select("channel_id", "video_id"), lost, ["video_id"]))
 
@@ -89,20 +114,54 @@ class Harvest:
         """The channels whose listings so far are all whole."""
         return channels.join(self.holdups().select("channel_id").distinct(), "channel_id", "left_anti")
 
+    def listing_outcomes(self) -> DataFrame:
+        """Per listing: its `state`, its `attempts`, and the `page_count` and `item_count` of what has landed."""
+        counted = self.requests.join(page_sizes(self.pages), [*LISTING, "page_no"], "left")
+        return counted.groupBy(*LISTING).agg(
+            F.max_by("state", "page_no").alias("state"),
+            F.sum("attempts").alias("attempts"),
+            F.count("item_count").alias("page_count"),
+            F.coalesce(F.sum("item_count"), F.lit(0)).alias("item_count"),
+        )
+
+    def video_outcomes(self) -> DataFrame:
+        """Per requested video: its `outcome`, `returned`, `absent` or `failed`, and the fields of its payload."""
+        landed = current_videos(self.pages.videos)
+        failed = failed_videos(self.requests).select("video_id", F.lit("failed").alias("given_up")).distinct()
+        returned = landed.withColumn("came_back", F.lit("returned"))
+        outcome = F.coalesce("came_back", "given_up", F.lit("absent")).alias("outcome")
+        asked = self._videos.join(returned, "video_id", "left").join(failed, "video_id", "left")
+        return asked.select("video_id", outcome, *landed.drop("video_id").columns)
+
+    def outcomes(self) -> DataFrame:
+        """`listing_outcomes`, with a row for each video in place of the requests that it happened to be packed in."""
+        videos = self.video_outcomes().select(
+            F.lit(VIDEOS.name).alias("endpoint"),
+            F.col("video_id").alias("request_key"),
+            F.col("outcome").alias("state"),
+            (F.col("outcome") == "returned").cast("long").alias("item_count"),
+        )
+        listings = self.listing_outcomes().where(F.col("endpoint") != VIDEOS.name)
+        return listings.unionByName(videos, allowMissingColumns=True)
+
     def figures(self) -> DataFrame:
         """Per endpoint: the listings, unfinished listings, attempts, pages and items so far."""
-        return (
-            listing_report(union_batches(*self._requests))
-            .groupBy("endpoint")
-            .agg(
-                F.count_if(F.col("page_no") == 0).alias("listings"),
-                F.count_if(F.col("state").isin(*UNFINISHED)).alias("unfinished_listings"),
-                F.sum("attempts").alias("attempts"),
-                F.count("item_count").alias("pages"),
-                F.coalesce(F.sum("item_count"), F.lit(0)).alias("items"),
-            )
+        endpoints = self.listing_outcomes().groupBy("endpoint")
+        return endpoints.agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("state").isin(*UNFINISHED)).alias("unfinished_listings"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("page_count").alias("pages"),
+            F.sum("item_count").alias("items"),
         )
 
+    def _next_crawl(self) -> Crawl | None:
+        """Where the next step saves its progress, if the source keeps any."""
+        if self.source.progress is None:
+            return None
+        folder = f"{self.source.progress}/{folder_stamp(self.fetched_at)}/step-{len(self._requests)}"
+        return Crawl(self.spark, folder, self.fetched_at)
+
     def _fetch_keys(self, rows: DataFrame, endpoint: Endpoint) -> DataFrame:
         return self.fetch(listings_of(rows, endpoint, "request_key"))
 
@@ -113,23 +172,37 @@ class Harvest:
 def harvest(
     source: Source,
     channel_lists: DataFrame,
-    snapshots: DataFrame,
+    location: TableOrLocation,
     run_time: datetime,
     *,
     days: int = REFRESH_DAYS,
     for_backfill: bool = False,
-) -> DataFrame:
-    """Land the pages for ingest and refresh, and with `for_backfill` also the full upload histories.
+) -> Harvest:
+    """Land the pages for ingest and refresh of the table at `location`, and `for_backfill` the full upload histories.
 
     Channels come first, then their playlists and new videos, then the playlists' entries, and last the details
-    of videos that are new, due or missing. A video that several jobs need is asked for once. Returns the figures
-    of each endpoint.
+    of videos that are new, due or missing. A video that several jobs need is asked for once.
     """
-    fetching = Harvest(snapshots.sparkSession, source, run_time)
+    table = SnapshotTable.at(channel_lists.sparkSession, location)
+    fetching = Harvest(table.spark, source, run_time)
     channels = fetching.channels(channel_lists)
-    fetching.listings(channels, marks=high_water_marks(snapshots), uploads=for_backfill)
-    wanted = [scan_search_results(fetching.pages.search), filter_recent(snapshots, run_time, days)]
+    fetching.listings(channels, marks=high_water_marks(table.read()), uploads=for_backfill)
+    wanted = [scan_search_results(fetching.pages.search)]
     if for_backfill:
-        wanted.append(missing_uploads(channels, fetching.pages, snapshots))
+        with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
+            wanted.append(materialize(missing_uploads(channels, fetching.pages, table.video_index())))
+    wanted.append(filter_recent(table.read(), run_time, days))
     fetching.details(union_batches(*(rows.select("channel_id", "video_id") for rows in wanted)))
-    return fetching.figures()
+    return fetching
+
+
+def fetch_details(source: Source, videos: DataFrame, fetched_at: datetime) -> DataFrame:
+    """Land the payload of each `video_id` of `videos`, although single ids may make whole requests fail.
+
+    An id is given up only when a request for it alone has failed; `<landing>/_failed_videos/<stamp>` lists those with
+    their error. Returns `Harvest.video_outcomes`.
+    """
+    fetching = Harvest(videos.sparkSession, replace(source, service=Bisecting(source.service)), fetched_at)
+    fetching.details(videos.select("video_id", F.lit(None).cast(TEXT).alias("channel_id")).dropna(subset="video_id"))
+    replace_output(failed_videos(fetching.requests), f"{source.landing}/_failed_videos/{folder_stamp(fetched_at)}")
+    return fetching.video_outcomes()

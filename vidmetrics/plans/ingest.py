@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vidmetrics.operators.channels import (
     channel_directory,
     complete_marks,
-    high_water_marks,
     since_cutoff,
     tracked_channels,
     with_cutoffs,
@@ -44,9 +43,7 @@ def ingest(
     table = SnapshotTable.at(channel_lists.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            stored = table.read()
-            marks = high_water_marks(stored) if marks is None else complete_marks(marks, channel_lists, stored)
-            run.stage(ingest_rows(channel_lists, pages, marks, run_time))
+            run.stage(ingest_rows(channel_lists, pages, complete_marks(marks, channel_lists, table.read()), run_time))
         run.merge()
     return run.report
 

@@ -7,19 +7,29 @@ folder, and the query returns what the job left there.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidmetrics.functions.times import start_of_day
 from vidmetrics.operators.channels import high_water_marks, select_channels, tracked_channels
 from vidmetrics.operators.joins import join_side
 from vidmetrics.operators.requests import id_batches
-from vidmetrics.operators.snapshots import dedupe_daily, filter_recent, is_valid, known_video_ids, latest_per_video
+from vidmetrics.operators.snapshots import (
+    dedupe_daily,
+    filter_recent,
+    is_valid,
+    known_video_ids,
+    latest_per_video,
+    union_batches,
+)
 from vidmetrics.plans import loads
 from vidmetrics.plans.backfill import backfill, backfill_rows, explain_missing, missing_uploads, upload_coverage
 from vidmetrics.plans.daily import run_day
-from vidmetrics.plans.dashboard import DashboardTables, channel_overview
+from vidmetrics.plans.dashboard import DashboardTables, channel_overview, live_reader, video_overview
 from vidmetrics.plans.from_service import fetch_and_run_day, onboard
 from vidmetrics.plans.harvest import Source, harvest
 from vidmetrics.plans.ingest import ingest, ingest_rows, summarize_ingest
@@ -77,10 +87,10 @@ def daily_ingest_then_refresh(spark: SparkSession, data_dir: str, run_time: date
 
 
 def harvest_live_service(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Per endpoint, what a full harvest for the configured channels gets from the recorded service."""
+    """Per listing and per video, what a full harvest for the configured channels gets from the recorded service."""
     data = Dataset(spark, data_dir)
-    source = Source(data.service, new_folder(spark, "landing"))
-    return harvest(source, data.channel_lists, data.snapshots, run_time, for_backfill=True)
+    table, source = working_copy(data.snapshots), Source(data.service, new_folder(spark, "landing"))
+    return harvest(source, data.channel_lists, table.root.uri, run_time, for_backfill=True).outcomes()
 
 
 def daily_run_from_service(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -222,19 +232,43 @@ def maintain_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel as another session sees it in the published tables, before and after the staged rows are merged."""
-    data, work, reader = Dataset(spark, data_dir), new_folder(spark, "dashboard"), spark.newSession()
+    data = Dataset(spark, data_dir)
+    with _watched_dashboard(data, channel_overview) as (tables, seen):
+        before = seen("before")
+        tables.merge(data.staged, DELIVERY)
+        return before.union(seen("after"))
+
+
+def dashboard_follows_jobs(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Each video as another session sees it after publishing, the next night's ingest and refresh, and a backfill."""
+    data, next_night = Dataset(spark, data_dir), start_of_day(run_time) + timedelta(days=1, hours=1)
+    with _watched_dashboard(data, video_overview) as (tables, seen):
+        location, phases = tables.history.root.uri, [seen("published")]
+        ingest(location, data.channel_lists, data.pages, next_night)
+        phases.append(seen("ingest"))
+        refresh(location, data.pages.videos, next_night + REFRESH_DELAY)
+        phases.append(seen("refresh"))
+        backfill(location, data.channel_lists, data.pages, run_time + timedelta(days=2))
+        return union_batches(*phases, seen("backfill"))
+
+
+@contextmanager
+def _watched_dashboard(
+    data: Dataset, overview: Callable[[SparkSession, str, str], DataFrame]
+) -> Iterator[tuple[DashboardTables, Callable[[str], DataFrame]]]:
+    """Publish a copy of the history during the block, with a function that saves another session's `overview`."""
+    spark, work, reader = data.spark, new_folder(data.spark, "dashboard"), live_reader(data.spark)
     history, current = (f"{name}_{uuid.uuid4().hex}" for name in ("video_history", "current_video_metrics"))
     tables = DashboardTables(spark, history, f"{work}/history", current, f"{work}/current")
 
     def seen(phase: str) -> DataFrame:
-        return materialize(channel_overview(reader, history, current).select(F.lit(phase).alias("phase"), "*"))
+        rows = materialize(overview(reader, history, current).select(F.lit(phase).alias("phase"), "*"))
+        # The first table of a union decides whose session it belongs to.
+        return empty_table(spark, rows.schema).union(rows)
 
     try:
         tables.publish(data.snapshots)
-        before = seen("before")
-        tables.merge(data.staged, DELIVERY)
-        # The first table of a union decides whose session it belongs to.
-        return empty_table(spark, before.schema).union(before).union(seen("after"))
+        yield tables, seen
     finally:
         for name in (history, current):
             spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,5 +1,2 @@
-WITH run AS ${default_run},
-batch AS ${backfilled_rows}
-FROM batch
-UNION ALL FROM ${daily_rows} WHERE EXISTS (FROM batch)
-UNION ALL FROM video_snapshots WHERE NOT EXISTS (FROM batch)
+WITH run AS ${default_run}
+FROM ${after_backfill}

@@ -3,11 +3,7 @@ channel_pages AS ${service_channel_pages},
 playlist_pages AS ${service_playlist_pages},
 playlist_item_pages AS ${service_entry_pages},
 video_pages AS ${service_video_pages},
-search_pages AS (
-    SELECT request_key, page_no, fetched_at, from_json(items, '[{"id": {"videoId": "VARCHAR"}}]') AS items
-    FROM fetched
-    WHERE endpoint = 'search'
-),
+search_pages AS ${service_search_pages},
 directory AS MATERIALIZED ${configured_channel_directory},
 also_needed AS (SELECT channel_id, 'search', channel_id FROM directory WHERE tracked),
 cleared AS (SELECT channel_id AS channel_ids FROM directory ANTI JOIN ${held_back_channels} USING (channel_id)),

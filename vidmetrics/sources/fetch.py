@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from vidmetrics.functions import instant, parse_response, requested_ids
 from vidmetrics.functions.times import folder_stamp
 from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.listings import item_count
+from vidmetrics.operators.snapshots import union_batches
 from vidmetrics.schemas import ENDPOINTS, Endpoint
 from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sources.calls import with_response
-from vidmetrics.sources.pages import FETCH, page_line
+from vidmetrics.sources.pages import FETCH, Pages, page_line
 from vidmetrics.sources.services import CURSOR, LISTING, REQUEST, Service, request_id
 
 log = logging.getLogger(__name__)
@@ -39,17 +41,15 @@ def fetch_pages(listings: DataFrame, service: Service, landing: str, fetched_at:
 
     A request's `state` is `more`, `end`, `failed` when its attempts ran out, or `loop` when its token
     leads back into the listing. The last two end that listing only, and are logged. Fetching an endpoint
-    again with the same `fetched_at` replaces the pages of that fetch.
+    again with the same `fetched_at` replaces the pages of that fetch; a `Crawl` carries a fetch on instead.
     """
-    wanted = listings.where(F.col("request_key").isNotNull()).distinct()
-    cursors = wanted.withColumns({"page_no": F.lit(0), "page_token": F.lit(None).cast("string")})
-    requests, paused = _save_pass(service.follow(cursors))
+    requests, paused = _save_pass(service.follow(first_cursors(listings)))
     latest = requests
     while paused:
-        continued = materialize(service.follow(_next_cursors(latest)))
-        latest, paused = _save_pass(_cut_at_loops(continued, requests))
+        continued = materialize(service.follow(next_cursors(latest)))
+        latest, paused = _save_pass(cut_at_loops(continued, requests))
         requests = requests.unionByName(latest)
-    _land(requests, landing, fetched_at)
+    land_answers(requests, landing, fetched_at)
     return requests.drop("paused")
 
 
@@ -63,12 +63,19 @@ def _save_pass(requests: DataFrame) -> tuple[DataFrame, int]:
     return saved, counts["paused"]
 
 
-def _next_cursors(requests: DataFrame) -> DataFrame:
+def first_cursors(listings: DataFrame) -> DataFrame:
+    """A cursor at the first page of each distinct listing that has a key."""
+    wanted = listings.where(F.col("request_key").isNotNull()).distinct()
+    return wanted.withColumns({"page_no": F.lit(0), "page_token": F.lit(None).cast("string")})
+
+
+def next_cursors(requests: DataFrame) -> DataFrame:
+    """A cursor at the next page of each listing that was paused."""
     onward = {"page_no": F.col("page_no") + 1, "page_token": F.col("next_page_token")}
     return requests.where("paused").withColumns(onward).select(*CURSOR.names)
 
 
-def _cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
+def cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
     """End each listing at the first token that an earlier pass asked for, which its task could not know."""
     asked = earlier.select(request_id().alias("asked"))
     leading_back = requests.where(F.col("state") == "more").join(
@@ -84,10 +91,12 @@ def _cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _land(requests: DataFrame, landing: str, fetched_at: datetime) -> None:
-    answered = requests.where(_is_answered()).withColumn("fetched_at", instant(fetched_at))
+def land_answers(requests: DataFrame, landing: str, fetched_at: datetime, part: int | None = None) -> None:
+    """Write the answered pages in place of any that this fetch, or this `part` of it, has landed before."""
+    stamp = folder_stamp(fetched_at) + ("" if part is None else f"-{part}")
+    answered = requests.where(is_answered()).withColumn("fetched_at", instant(fetched_at))
     line = F.coalesce(*map(_line_if_from, ENDPOINTS))
-    lines = answered.select(line.alias("line"), "endpoint", F.lit(folder_stamp(fetched_at)).alias(FETCH))
+    lines = answered.select(line.alias("line"), "endpoint", F.lit(stamp).alias(FETCH))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("endpoint", FETCH).text(landing)
 
@@ -97,8 +106,18 @@ def _line_if_from(endpoint: Endpoint) -> Column:
     return F.when(F.col("endpoint") == endpoint.name, page_line(items))
 
 
-def _is_answered() -> Column:
-    return F.col("state") != "failed"
+def is_answered() -> Column:
+    return ~F.col("state").isin("failed", "split")
+
+
+def page_sizes(pages: Pages) -> DataFrame:
+    """The `item_count` of each landed page of any endpoint."""
+
+    def sizes(endpoint: Endpoint) -> DataFrame:
+        named = pages.load(endpoint).withColumn("endpoint", F.lit(endpoint.name))
+        return named.select(*LISTING, "page_no", item_count().alias("item_count"))
+
+    return union_batches(*map(sizes, ENDPOINTS))
 
 
 def logged_calls(requests: DataFrame) -> DataFrame:
@@ -116,7 +135,7 @@ def logged_calls(requests: DataFrame) -> DataFrame:
 
 def listing_report(requests: DataFrame) -> DataFrame:
     """For each request that `fetch_pages` made: its attempts, answer, number of items and state."""
-    items = F.when(_is_answered(), F.col("item_count")).alias("item_count")
+    items = F.when(is_answered(), F.col("item_count")).alias("item_count")
     return with_response(requests).select(*LISTING, "page_no", "attempts", "answer_call_id", items, "state")
 
 
@@ -124,7 +143,7 @@ def video_batch_report(requests: DataFrame) -> DataFrame:
     """For each request for video details: how many of its ids came back, and which did not."""
     wanted = requested_ids("request_key")
     checked = with_response(requests.where(F.col("page_no") == 0)).withColumn(
-        "absent", F.when(_is_answered(), F.sort_array(F.array_except(wanted, "item_ids")))
+        "absent", F.when(is_answered(), F.sort_array(F.array_except(wanted, "item_ids")))
     )
     return checked.select(
         "request_key",

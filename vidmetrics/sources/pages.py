@@ -2,7 +2,8 @@
 
 A landing folder has one subfolder per endpoint, such as `endpoint=videos`, with JSON Lines files at any
 depth. Each line is one response (`items`, `nextPageToken`) plus what a file cannot otherwise know:
-`request_key`, `page_no` and `fetched_at`. A harvest puts its files directly into a folder `fetch=<stamp>`.
+`request_key`, `page_no` and `fetched_at`. A harvest puts its files directly into a folder `fetch=<stamp>`, or if it
+lands them pass by pass, into folders `fetch=<stamp>-<pass>`.
 """
 
 from __future__ import annotations
@@ -55,10 +56,8 @@ class Pages:
 
         def scan(endpoint: Endpoint) -> DataFrame:
             folder = Location(spark, endpoint_folder(landing, endpoint))
-            if fetched_at is None:
-                return _read_landed(folder, endpoint)
-            fetch = folder / f"{FETCH}={folder_stamp(fetched_at)}"
-            return read_pages(spark.read, fetch.uri, endpoint) if fetch.exists() else empty_table(spark, endpoint.page)
+            prefix = "" if fetched_at is None else f"{FETCH}={folder_stamp(fetched_at)}"
+            return _read_landed(folder, endpoint, prefix)
 
         return cls(scan)
 
@@ -68,7 +67,8 @@ class Pages:
         def scan(endpoint: Endpoint) -> DataFrame:
             pages = self.scan(endpoint)
             if FETCH in pages.columns:
-                pages = pages.where(F.col(FETCH).isNull() | (F.col(FETCH) <= folder_stamp(moment)))
+                stamp = F.substring_index(FETCH, "-", 1)
+                pages = pages.where(stamp.isNull() | (stamp <= folder_stamp(moment)))
             return pages.where(F.col("fetched_at") <= instant(moment))
 
         return Pages(scan)
@@ -130,9 +130,9 @@ def read_pages(reader: DataFrameReader | DataStreamReader, folder: str, endpoint
     return _parse_pages(reader.text(folder, recursiveFileLookup=True), endpoint)
 
 
-def _read_landed(folder: Location, endpoint: Endpoint) -> DataFrame:
-    """All pages below an endpoint's folder. Those in a `fetch=` folder have its stamp as a partition column."""
-    names = [name for name in folder.children() if not name.startswith(("_", "."))]
+def _read_landed(folder: Location, endpoint: Endpoint, prefix: str) -> DataFrame:
+    """The pages in the entries of `folder` that start with `prefix`. A `fetch=` folder adds its stamp as a column."""
+    names = [name for name in folder.visible_children() if name.startswith(prefix)]
     fetches = [(folder / name).uri for name in names if name.startswith(f"{FETCH}=")]
     others = [(folder / name).uri for name in names if not name.startswith(f"{FETCH}=")]
     layout = record(value=TEXT, **{FETCH: TEXT})

@@ -102,12 +102,13 @@ class ReplayClient:
     def __init__(self, cursor: Cursor):
         self._calls = {request["page_token"]: request["calls"] for request in cursor["recordings"] or []}
         self._more_elsewhere = cursor["more_elsewhere"]
+        self._spent = {cursor["page_token"]: cursor.get("spent_attempts")}
 
     def can_ask(self, page_token: str) -> bool:
         return page_token in self._calls or not self._more_elsewhere
 
     def replies(self, page_token: str | None) -> Iterator[Reply]:
-        calls = self._calls.get(page_token, [])
+        calls = self._calls.get(page_token, [])[self._spent.get(page_token) :]
         return (Reply(call["ok"], call["next_page_token"], call["call_id"]) for call in calls)
 
 
@@ -141,14 +142,14 @@ class Pager:
     def follow(self, cursor: Cursor) -> Iterator[dict[str, Any]]:
         client = self.connect(cursor)
         token = cursor["page_token"]
-        asked = set()
+        asked, last_page = set(cursor.get("asked_tokens") or ()), cursor["page_no"] + self.pages_per_pass - 1
         for page_no in itertools.count(cursor["page_no"]):
             asked.add(token)
             attempts = list(until_success(client.replies(token), self.policy))
             reply = next((attempt for attempt in attempts if attempt.ok), Reply(ok=False))
             following = reply.next_page_token
             state = _state_after(reply, asked)
-            goes_on = state == "more" and len(asked) < self.pages_per_pass and client.can_ask(following)
+            goes_on = state == "more" and page_no < last_page and client.can_ask(following)
             yield {
                 **cursor,
                 "page_no": page_no,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from vidmetrics.operators.listings import distinct_pages, page_items, scan_search_results
 from vidmetrics.operators.snapshots import union_batches
 from vidmetrics.operators.videos import current_videos, flatten_payloads
-from vidmetrics.schemas import ENTRIES, PLAYLISTS, SEARCH, VIDEOS
+from vidmetrics.schemas import ENDPOINTS, ENTRIES, PLAYLISTS, SEARCH, VIDEOS, Endpoint
 from vidmetrics.scratch import new_folder
+from vidmetrics.session import sibling_session
 from vidmetrics.sources.calls import parse_calls
+from vidmetrics.sources.crawl import Crawl, compare_runs
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from vidmetrics.sources.fetch import fetch_pages, listing_report, listings_of, video_batch_report
 from vidmetrics.sources.pages import land_pages, read_pages
@@ -53,9 +56,28 @@ def fetch_video_batches(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def fetch_listing_pages(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The logged listings, fetched again from the log by following their tokens: one row per page."""
-    endpoint = F.col("endpoint")
-    calls = Dataset(spark, data_dir).calls.where(endpoint.isin([paged.name for paged in PAGED_ENDPOINTS]))
-    wanted = union_batches(
-        *(listings_of(calls.where(endpoint == paged.name), paged, "request_key") for paged in PAGED_ENDPOINTS)
-    )
+    calls = Dataset(spark, data_dir).calls.where(F.col("endpoint").isin([paged.name for paged in PAGED_ENDPOINTS]))
+    wanted = _logged_listings(calls, PAGED_ENDPOINTS)
     return listing_report(fetch_pages(wanted, RecordedService(calls), new_folder(spark, "landing"), run_time))
+
+
+def resume_unfinished_listings(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Each listing of the recorded service after a first run and after a second that takes up the failed ones.
+
+    The first run is stopped after a pass over first pages. Each later start has a new session, and knows only what
+    the progress folder holds.
+    """
+    landing, progress = new_folder(spark, "landing"), new_folder(spark, "progress")
+    calls = Dataset(spark, data_dir).table("service_calls")
+    page_by_page = RecordedService(calls, pages_per_pass=1)
+    finished = Crawl(spark, progress, run_time).run(page_by_page, landing, _logged_listings(calls), most_passes=1)
+    for _ in range(1 if finished else 2):
+        session = sibling_session(spark)
+        Crawl(session, progress, run_time).run(Dataset(session, data_dir).service.listings, landing)
+    return compare_runs(Crawl(spark, progress, run_time), landing)
+
+
+def _logged_listings(calls: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
+    return union_batches(
+        *(listings_of(calls.where(F.col("endpoint") == kind.name), kind, "request_key") for kind in endpoints)
+    )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,8 @@ from vidmetrics.sources.paging import LiveClient, Pager, ReplayClient, RetryPoli
 LISTING = ("endpoint", "request_key")
 REQUEST = (*LISTING, "page_token")
 
-# A cursor says where a listing starts or goes on.
+# A cursor says where a listing starts or goes on. One that resumes a listing may also have its `asked_tokens`, and
+# the `spent_attempts` of earlier runs at its request.
 CURSOR = record(endpoint=TEXT, request_key=TEXT, published_after=TEXT, page_no=INT, page_token=TEXT)
 FETCHED_PAGE = record(
     CURSOR,
@@ -66,9 +67,14 @@ class RecordedService:
     calls: DataFrame
     policy: RetryPolicy = RetryPolicy(first_wait=0)
     pages_per_pass: int = 10_000
+    _by_depth: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def follow(self, cursors: DataFrame) -> DataFrame:
-        requests = self._recorded_requests
+        spent = cursors.agg(F.max("spent_attempts")).first()[0] if "spent_attempts" in cursors.columns else 0
+        depth = (spent or 0) + self.policy.attempts
+        if depth not in self._by_depth:
+            self._by_depth[depth] = self._recorded_requests(depth)
+        requests = self._by_depth[depth]
         stretches = requests.groupBy(*LISTING, "stretch", "more_elsewhere").agg(
             F.collect_list(F.struct("page_token", "calls")).alias("recordings")
         )
@@ -78,15 +84,14 @@ class RecordedService:
         pager = Pager(ReplayClient, self.policy, self.pages_per_pass, to_arrow_schema(FETCHED_PAGE))
         return self._with_bodies(supplied.mapInArrow(pager, FETCHED_PAGE))
 
-    @cached_property
-    def _recorded_requests(self) -> DataFrame:
-        """Each request with its first `calls`. Requests made close in time share a `stretch`."""
+    def _recorded_requests(self, depth: int) -> DataFrame:
+        """Each request with its first `depth` `calls`. Requests made close in time share a `stretch`."""
         order = ["called_at", "call_id"]
         attempts = self.calls.select(
             *REQUEST, *order, (call_outcome() == "ok").alias("ok"), next_page_token().alias("next_page_token")
         ).distinct()
         requests = (
-            top_per_group(attempts, REQUEST, order, self.policy.attempts, "attempt")
+            top_per_group(attempts, REQUEST, order, depth, "attempt")
             .groupBy(*REQUEST)
             .agg(
                 F.min(F.struct(*order)).alias("first_call"),
@@ -114,16 +119,18 @@ class RecordedRun:
     """Replays a whole run: `listings` from a call log, and details from payloads that were recorded per video.
 
     A run packs its own requests for details, which no log can foresee. So `videos` has each video's payload and
-    the `timeouts` before it came. A request takes as many attempts as its slowest video, within the policy.
+    the `timeouts` before it came. A request times out as often as its slowest video, up to `most_timeouts`, and
+    fails if that uses up its attempts.
     """
 
     listings: RecordedService
     videos: DataFrame
+    most_timeouts: int = RetryPolicy.attempts - 1
 
     def follow(self, cursors: DataFrame) -> DataFrame:
         for_details = F.col("endpoint") == VIDEOS.name
         cursors, found = materialize_and_measure(cursors, listings=F.count_if(~for_details))
-        answers = self._details(cursors.where(for_details))
+        answers = self._details(cursors.where(for_details).select(*CURSOR.names))
         if not found["listings"]:
             return answers
         return answers.unionByName(self.listings.follow(cursors.where(~for_details)))
@@ -131,11 +138,16 @@ class RecordedRun:
     def _details(self, cursors: DataFrame) -> DataFrame:
         payloads = self.videos.distinct().select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
         asked = cursors.withColumn("id", F.explode(F.array_distinct(F.split("request_key", ","))))
-        timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.listings.policy.attempts - 1))
+        timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.most_timeouts))
+        answered = timeouts < self.listings.policy.attempts
         body = F.to_json(F.struct(F.sort_array(F.collect_list("item")).alias("items")))
         requests = lookup(asked, payloads, ["id"], "left").groupBy(*cursors.columns)
-        answers = requests.agg((timeouts + 1).alias("attempts"), body.alias("response_body"))
-        ended = answers.withColumns({"state": F.lit("end"), "paused": F.lit(False)})
+        ended = requests.agg(
+            F.least(timeouts + 1, F.lit(self.listings.policy.attempts)).alias("attempts"),
+            F.when(answered, body).alias("response_body"),
+            F.when(answered, "end").otherwise("failed").alias("state"),
+            F.lit(False).alias("paused"),
+        )
         return empty_table(cursors.sparkSession, FETCHED_PAGE).unionByName(ended, allowMissingColumns=True)
 
 
