@@ -1,59 +1,84 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
-Both sides are cut into windows of template tokens, and Spark joins them on the windows' hashes. Matches at one
-offset between document and item form an alignment. An alignment counts only if it fills the item's slots
-consistently: what was one person or amount in the item is one in the document, and the other way round. The same
-join is made on the texts as they are spelled, which finds copies in another case and items that are all slots.
-
-A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join.
+Both sides are cut into windows of template tokens, and Spark joins them on the windows' hashes. Consecutive matches
+form stretches, and stretches in order form a chain. A chain counts only if it fills the item's slots consistently:
+what was one person or amount in the item is one in the document, and the other way round. The same join is made on
+the texts as they are spelled, which finds copies in another case and items that are all slots.
+
+Items that differ only in their slots' values are joined once, as one pattern. Windows that many patterns share are
+joined only for the patterns that a document has met through a rarer window, so no join multiplies documents by items.
+A Bloom filter of fixed size keeps nearly all windows of the corpus out of the joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
-from itertools import product
+from itertools import groupby, islice, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists
-from vidmetrics.llm.frames import scan_chunks, unused_name, valid_text
-from vidmetrics.llm.templates import forms_of
+from vidmetrics.llm.arrays import as_lists, hash_pairs, offsets_of, owners_of, ranges
+from vidmetrics.llm.chains import LeakRule, Stretch, leaking_chains
+from vidmetrics.llm.frames import id_and_text, map_chunks, scan_chunks, unused_name, valid_text
+from vidmetrics.llm.templates import Form, forms_of
 from vidmetrics.operators.joins import join_side, lookup
-from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.scratch import materialize, materialize_and_measure
 
-_ITEM_WINDOW = (
-    "window long, item_key long, item_id long, form int, item_tokens long, item_place long, slots array<long>,"
-    " filter_cell long, filter_bits long"
+_ITEM_FORM = (
+    "item_key long, item_id long, wording long, pattern long, width int, windows array<long>, slots array<long>,"
+    " values array<long>"
 )
 _TEXT_WINDOW = "window long, row_key long, doc_id long, text_place long, values array<long>"
-_PAIR = ("row_key", "doc_id", "item_key", "item_id")
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """A document holds an item if consistent matches cover `least_tokens` of it, or `least_share` of a short one.
-
-    An item shorter than `window` tokens must match whole, and one under `shortest_item` identifies nothing. The
-    filter takes `filter_cells` * 8 bytes; allow a cell for every five tokens of the benchmark. A filter that is
-    too small costs time and changes no result.
-
-    Placeholders alone would match any table, so an alignment with slots needs `least_literals` other tokens.
-    An item's spelling and its template each have their own length, in which a slot of several words is one token.
-    """
-
-    window: int = 8
-    least_tokens: int = 13
-    least_share: float = 0.8
-    least_consistency: float = 0.85
-    shortest_item: int = 5
-    filter_cells: int = 1 << 20
-    least_literals: int = 3
+_LEAK = "row_key long, doc_id long, pattern long, coverage double, bindings array<struct<slot: long, value: long>>"
+
+_SPANS, _TOTALS = ("tokens", "slots", "own"), ("item_tokens", "item_slots", "own_tokens")
+_PAIR = ("row_key", "pattern", "doc_id", *_TOTALS)
+_NO_SLOT = -1
+_LEAKS_PER_BATCH = 1000
+
+
+class _Benchmark:
+    """A benchmark's `forms`, two per item, and the `windows` of their distinct patterns."""
+
+    def __init__(self, benchmark: DataFrame, rule: LeakRule):
+        items = benchmark.select(
+            F.xxhash64("item_id", "text").alias("item_key"), F.col("item_id").cast("long"), valid_text().alias("text")
+        )
+        self.forms, found = materialize_and_measure(
+            scan_chunks(items.distinct(), partial(_item_forms, rule.window), _ITEM_FORM), widths=F.collect_set("width")
+        )
+        self.windows = materialize(_pattern_windows(self.forms, rule))
+        bloom = benchmark.sparkSession.sparkContext.broadcast(_bloom_filter(self.windows, rule.filter_cells))
+        self._scan = partial(_text_windows, bloom, found["widths"], rule.shortest_item)
+
+    def sightings(self, docs: DataFrame) -> DataFrame:
+        """The windows of `docs` that the benchmark may have."""
+        texts = docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), valid_text().alias("text"))
+        return materialize(scan_chunks(texts, self._scan, _TEXT_WINDOW))
+
+    def leaks(self, sightings: DataFrame, rule: LeakRule) -> DataFrame:
+        """A `_LEAK` row for each chain in which a document holds a pattern."""
+        seeded = materialize(lookup(sightings, self.windows.where("seeds"), ["window"]))
+        met = lookup(seeded.select("row_key", "pattern").distinct(), self.windows.where(~F.col("seeds")), ["pattern"])
+        matches = seeded.unionByName(sightings.join(met, ["row_key", "window"]))
+        in_text_order = _stretches(matches).sortWithinPartitions(*_PAIR, F.col("offset") + F.col("tokens")[0], "tokens")
+        return scan_chunks(in_text_order, partial(_judge, rule), _LEAK)
+
+    def leaked_items(self, leaks: DataFrame) -> DataFrame:
+        """`leaks` for each item of their pattern, with the fullest and then the most literal chain."""
+        items = lookup(leaks, self.forms.select("pattern", "item_key", "item_id", "values"), ["pattern"])
+        reworded = F.exists("bindings", lambda bound: F.col("values")[bound["slot"].cast("int")] != bound["value"])
+        per_item = items.withColumn("reworded", reworded).groupBy("row_key", "doc_id", "item_key", "item_id")
+        of_best_chain = F.max_by("reworded", F.struct("coverage", ~F.col("reworded")))
+        return per_item.agg(F.max("coverage").alias("coverage"), of_best_chain.alias("reworded")).drop("item_key")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -62,88 +87,137 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     It has `doc_id`, `item_id`, the matched share of the item as `coverage`, whether any slot was `reworded`, and
     `row_key`, a hash of the id and the text. Case and punctuation do not matter, nor do the number of words in a
     slot and the gender of pronouns. Null and empty texts on either side match nothing, and long ones count in full.
-    Null ids are reported as null, and repeated rows once.
+    Null ids are reported as null, and repeated rows once. Other columns are ignored.
     """
-    items = benchmark.select(
-        F.xxhash64("item_id", "text").alias("item_key"), F.col("item_id").cast("long"), valid_text().alias("text")
-    )
-    item_windows, found = materialize_and_measure(
-        scan_chunks(items.distinct(), partial(_item_windows, rule), _ITEM_WINDOW), widths=F.collect_set(F.size("slots"))
-    )
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, rule.filter_cells))
-    texts = docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), valid_text().alias("text"))
-    text_windows = scan_chunks(texts, partial(_text_windows, bloom, found["widths"] or [rule.window]), _TEXT_WINDOW)
-
-    alignments = _alignments(lookup(text_windows, item_windows, ["window"]))
-    telling = (F.col("slot_count") == 0) | (F.size("places") - F.col("slot_count") >= rule.least_literals)
-    consistent = alignments.where(telling & (F.col("consistency") >= rule.least_consistency))
-    covered = consistent.groupBy(*_PAIR, "form", "item_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("tokens"),
-        F.bool_or("reworded").alias("reworded"),
-    )
-    coverage = F.col("tokens") / F.col("item_tokens")
-    leaks = covered.where((F.col("tokens") >= rule.least_tokens) | (coverage >= rule.least_share))
-    reworded = F.max_by("reworded", F.struct(coverage, ~F.col("reworded")))
-    return leaks.groupBy(*_PAIR).agg(F.max(coverage).alias("coverage"), reworded.alias("reworded")).drop("item_key")
+    prepared = _Benchmark(benchmark, rule)
+    return prepared.leaked_items(prepared.leaks(prepared.sightings(docs), rule))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For each row: `doc_id`, `contaminated`, `n_items`, and `item_id`, `coverage` and `match` of its fullest leak.
 
-    `match` is `verbatim` or `reworded`. Ties go to the smallest item id. Each row is judged on its own text, as in
-    `find_leaks`. An empty benchmark contaminates nothing, and no rows give no rows.
+    `match` is `verbatim` or `reworded`. Ties go to the smallest item id. `shared_wording` says whether the text has a
+    window that many items share, which by itself is no leak. Each row is judged on its own text, as in `find_leaks`.
+    An empty benchmark contaminates nothing, and no rows give no rows.
     """
+    prepared = _Benchmark(benchmark, rule)
+    sightings = prepared.sightings(docs)
     match = F.when(F.col("reworded"), "reworded").otherwise("verbatim").alias("match")
-    fullest = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", match))
-    leaks = find_leaks(docs, benchmark, rule).groupBy("row_key").agg(F.count("*").alias("n"), fullest.alias("leak"))
-    return lookup(docs.select("doc_id", _row_key().alias("row_key")), leaks, ["row_key"], "left").select(
+    fullest = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", match)).alias("leak")
+    items = prepared.leaked_items(prepared.leaks(sightings, rule))
+    leaks = items.groupBy("row_key").agg(F.count("*").alias("n"), fullest)
+    shared = lookup(sightings, prepared.windows.where("common").select("window").distinct(), ["window"], "left_semi")
+    findings = leaks.join(shared.select("row_key", F.lit(True).alias("shared")).distinct(), "row_key", "full")
+    return lookup(docs.select("doc_id", _row_key().alias("row_key")), findings, ["row_key"], "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
         "leak.item_id",
         F.coalesce("leak.coverage", F.lit(0.0)).alias("coverage"),
         "leak.match",
+        F.col("shared").isNotNull().alias("shared_wording"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of `docs` that hold no item of `benchmark`, unchanged."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `docs` that hold no item of `benchmark`, unchanged.
+
+    If passages were cut out of the texts, pass the `uncut` documents. A row then also goes if it is left with any
+    window of an item that it held before, so that a cut cannot shrink a leak below the threshold.
+    """
+    prepared = _Benchmark(benchmark, rule)
+    sightings = prepared.sightings(docs)
+    keys = prepared.leaks(sightings, rule).select("row_key")
+    if uncut is not None:
+        traces = prepared.leaks(sightings, replace(rule, least_tokens=1))
+        traces = materialize(traces.join(keys, "row_key", "left_anti"))
+        before = id_and_text(uncut).join(join_side(traces.select("doc_id").distinct()), "doc_id", "left_semi")
+        held_before = prepared.leaks(prepared.sightings(before), rule)
+        keys = keys.union(traces.join(held_before, ["doc_id", "pattern"], "left_semi").select("row_key"))
     leaking = unused_name(docs, "key")
-    keys = find_leaks(docs, benchmark, rule).select(F.col("row_key").alias(leaking))
-    return docs.join(join_side(keys.distinct()), _row_key() == F.col(leaking), "left_anti")
+    return docs.join(join_side(keys.distinct().toDF(leaking)), _row_key() == F.col(leaking), "left_anti")
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and offset: the item's matched `places`, and the share of its slots without conflict."""
-    tokens = matches.select("*", F.posexplode(F.arrays_zip("slots", "values")).alias("step", "binding"))
-    place, is_slot = F.col("item_place") + F.col("step"), F.col("binding.slots").isNotNull()
-    offset = (F.col("text_place") - F.col("item_place")).alias("offset")
-    aligned = tokens.groupBy(*_PAIR, "form", "item_tokens", offset).agg(
-        F.sort_array(F.collect_set(place)).alias("places"),
-        F.size(F.collect_set(F.when(is_slot, place))).alias("slot_count"),
-        F.collect_set(F.when(is_slot, F.col("binding"))).alias("bindings"),
+def _pattern_windows(forms: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each pattern's windows with their `slot_numbers`, their `_SPANS`, and the pattern's totals.
+
+    The windows that are not `common` are the pattern's `seeds`. So is its rarest, in case all are common.
+    """
+    tokens = forms.dropDuplicates(["pattern"]).select(
+        "pattern", "wording", F.posexplode(F.arrays_zip("windows", "slots")).alias("item_place", "token")
     )
-    sides = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("slots", "values"))
-    conflicts = F.size("bindings") - F.least(*sides)
-    return aligned.withColumns(
-        {
-            "consistency": 1 - conflicts / F.greatest("slot_count", F.lit(1)),
-            "reworded": F.exists("bindings", lambda binding: binding["slots"] != binding["values"]),
-        }
+    tokens = tokens.withColumns({"window": F.col("token.windows"), "slot": F.col("token.slots")})
+    opening = tokens.where(F.col("window").isNotNull())
+    counted = lookup(opening, opening.groupBy("window").agg(F.count_distinct("wording").alias("sharing")), ["window"])
+    tokens = counted.unionByName(tokens.where(F.col("window").isNull()), allowMissingColumns=True)
+
+    in_order, reach = Window.partitionBy("pattern").orderBy("item_place"), rule.window - 1
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    common = F.col("sharing") > rule.most_sharing
+    owned = tokens.withColumn("is_own", ~F.bool_or(common).over(in_order.rowsBetween(-reach, 0)))
+    counts = dict(zip(_SPANS, map(F.count_if, (F.lit(True), F.col("slot") != _NO_SLOT, F.col("is_own")))))
+    spans = [
+        F.array(*(count.over(in_order.rowsBetween(Window.unboundedPreceding, end)) for end in (-1, reach))).alias(name)
+        for name, count in counts.items()
+    ]
+    rarity = F.when(F.col("window").isNotNull(), F.struct("sharing", "item_place"))
+    return owned.select(
+        "window",
+        "pattern",
+        common.alias("common"),
+        (~common | (rarity == F.min(rarity).over(whole))).alias("seeds"),
+        F.collect_list("slot").over(in_order.rowsBetween(0, reach)).alias("slot_numbers"),
+        *spans,
+        *(count.over(whole).alias(name) for name, count in zip(_TOTALS, counts.values())),
+    ).where(F.col("window").isNotNull())
+
+
+def _stretches(matches: DataFrame) -> DataFrame:
+    """The runs of matching windows of each document and pattern, which all lie in one partition."""
+    first_token = F.col("tokens")[0]
+    placed = matches.repartition("row_key", "pattern").withColumn("offset", F.col("text_place") - first_token)
+    run = first_token - F.dense_rank().over(Window.partitionBy("row_key", "pattern", "offset").orderBy(first_token))
+    filled = F.filter(F.arrays_zip("slot_numbers", "values"), lambda token: token["slot_numbers"] != _NO_SLOT)
+    return placed.withColumn("run", run).groupBy(*_PAIR, "offset", "run").agg(
+        *(F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in _SPANS),
+        F.array_distinct(F.flatten(F.collect_set(filled))).alias("bindings"),
     )
 
 
-def _bloom_filter(item_windows: DataFrame, cells: int) -> np.ndarray:
-    filled = item_windows.groupBy("filter_cell").agg(F.bit_or("filter_bits").alias("bits")).toArrow()
+def _judge(rule: LeakRule, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    def stretch(row: dict) -> Stretch:
+        bindings = frozenset(tuple(binding.values()) for binding in row["bindings"])
+        return Stretch(row["offset"], *(tuple(row[name]) for name in _SPANS), bindings)
+
+    pairs = groupby((row for chunk in chunks for row in chunk.to_pylist()), itemgetter(*_PAIR))
+    leaks = (
+        (row_key, doc_id, pattern, tokens / totals[0], list(bindings))
+        for (row_key, pattern, doc_id, *totals), rows in pairs
+        for tokens, bindings in leaking_chains(map(stretch, rows), rule, *totals)
+    )
+    while batch := list(islice(leaks, _LEAKS_PER_BATCH)):
+        yield dict(zip(("row_key", "doc_id", "pattern", "coverage", "bindings"), map(list, zip(*batch))))
+
+
+def _bloom_filter(windows: DataFrame, cells: int) -> np.ndarray:
+    entries = map_chunks(windows.select("window"), partial(_filter_entries, cells), "cell long, bits long")
+    filled = entries.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     bloom = np.zeros(cells, np.int64)
-    bloom[filled["filter_cell"].to_numpy()] = filled["bits"].to_numpy()
+    bloom[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return bloom
 
 
+def _filter_entries(cells: int, chunk: pa.RecordBatch) -> dict:
+    keys = chunk["window"].to_numpy().view(np.uint64)
+    return {"cell": _filter_cells(keys, cells), "bits": _filter_bits(keys)}
+
+
 def _filter_cells(keys: np.ndarray, cells: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).view(np.int64)
 
@@ -153,40 +227,67 @@ def _filter_bits(keys: np.ndarray) -> np.ndarray:
     return 1 << (signed & 63) | 1 << (signed >> 6 & 63) | 1 << (signed >> 12 & 63) | 1 << (signed >> 18 & 63)
 
 
-def _item_windows(rule: LeakRule, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _item_forms(window: int, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """An item's `wording` is a hash of its symbols. Its `pattern` also covers which of its slots are filled alike."""
     for chunk in chunks:
-        for number, form in enumerate(forms_of(chunk["text"])):
-            widths = np.minimum(form.lengths, rule.window)
-            slots = pa.array(form.values.view(np.int64), mask=~form.is_slot)
-            for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
-                keys, starts, owners = form.windows(width)
-                keys, starts, owners = (column[widths[owners] == width] for column in (keys, starts, owners))
+        for form in forms_of(chunk["text"]):
+            places, slots = ranges(np.zeros_like(form.lengths), form.lengths), _slot_numbers(form)
+            worded = hash_pairs(form.symbols, places)
+            wordings, patterns = (
+                np.diff(np.append(np.uint64(0), np.cumsum(hashes))[form.offsets])
+                for hashes in (worded, hash_pairs(worded, slots - _NO_SLOT))
+            )
+            widths = np.minimum(form.lengths, window)
+            for width in np.unique(widths[widths > 0]).tolist():
+                items, (keys, _, owners) = np.flatnonzero(widths == width), form.windows(width)
+                lengths, tokens = form.lengths[items], ranges(form.offsets[items], form.lengths[items])
                 yield {
-                    "window": keys.view(np.int64),
-                    "item_key": chunk["item_key"].take(owners),
-                    "item_id": chunk["item_id"].take(owners),
-                    "form": np.full(len(keys), number),
-                    "item_tokens": form.lengths[owners],
-                    "item_place": starts - form.offsets[owners],
-                    "slots": _window_contents(slots, starts, width),
-                    "filter_cell": _filter_cells(keys, rule.filter_cells),
-                    "filter_bits": _filter_bits(keys),
+                    "item_key": chunk["item_key"].take(items),
+                    "item_id": chunk["item_id"].take(items),
+                    "wording": wordings[items].view(np.int64),
+                    "pattern": patterns[items].view(np.int64),
+                    "width": np.full(len(items), width),
+                    "windows": as_lists(keys[widths[owners] == width].view(np.int64), offsets_of(lengths - width + 1)),
+                    "slots": as_lists(slots[tokens], offsets_of(lengths)),
+                    "values": as_lists(form.values[tokens].view(np.int64), offsets_of(lengths)),
                 }
 
 
-def _text_windows(bloom: Broadcast, item_widths: Sequence[int], chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _slot_numbers(form: Form) -> np.ndarray:
+    """For each slot, the first place in its text that has the same filling."""
+    slots = np.flatnonzero(form.is_slot)
+    owners = owners_of(form.lengths)[slots]
+    _, firsts, alike = np.unique(hash_pairs(form.values[slots], owners), return_index=True, return_inverse=True)
+    numbers = np.full(len(form.symbols), _NO_SLOT)
+    numbers[slots] = slots[firsts[alike]] - form.offsets[owners]
+    return numbers
+
+
+def _text_windows(
+    bloom: Broadcast, widths: Sequence[int], shortest: int, chunks: Iterable[pa.RecordBatch]
+) -> Iterator[dict]:
+    """The windows that pass the filter. One under the `shortest` width has to be a whole line or text."""
+    short_widths = [width for width in widths if width < shortest]
     for chunk in chunks:
-        for form, width in product(forms_of(chunk["text"]), item_widths):
-            keys, starts, owners = form.windows(width)
-            passing = _passing(bloom.value, keys)
-            starts, owners = starts[passing], owners[passing]
-            yield {
-                "window": keys[passing].view(np.int64),
-                "row_key": chunk["row_key"].take(owners),
-                "doc_id": chunk["doc_id"].take(owners),
-                "text_place": starts - form.offsets[owners],
-                "values": _window_contents(pa.array(form.values.view(np.int64)), starts, width),
-            }
+        passages = [(chunk["text"], np.arange(len(chunk)), widths)]
+        if short_widths:
+            lines = pc.split_pattern(chunk["text"], "\n")
+            passages.append((lines.flatten(), pc.list_parent_indices(lines).to_numpy(), short_widths))
+        for texts, rows, wanted in passages:
+            for form, width in product(forms_of(texts), wanted):
+                keys, starts, owners = form.windows(width)
+                passing = _passing(bloom.value, keys)
+                if width < shortest:
+                    passing = passing[form.lengths[owners[passing]] == width]
+                starts, owners = starts[passing], owners[passing]
+                values = form.values[(starts[:, None] + np.arange(width)).ravel()].view(np.int64)
+                yield {
+                    "window": keys[passing].view(np.int64),
+                    "row_key": chunk["row_key"].take(rows[owners]),
+                    "doc_id": chunk["doc_id"].take(rows[owners]),
+                    "text_place": starts - form.offsets[owners],
+                    "values": as_lists(values, width * np.arange(len(starts) + 1)),
+                }
 
 
 def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -194,7 +295,3 @@ def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     cells = bloom[_filter_cells(keys, len(bloom))]
     occupied = np.flatnonzero(cells)
     return occupied[_filter_bits(keys[occupied]) & ~cells[occupied] == 0]
-
-
-def _window_contents(values: pa.Array, starts: np.ndarray, width: int) -> pa.ListArray:
-    return as_lists(values.take((starts[:, None] + np.arange(width)).ravel()), width * np.arange(len(starts) + 1))
