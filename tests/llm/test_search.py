@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import with_clashing_columns
+from vidmetrics.llm import search
 from vidmetrics.llm.search import ImpactIndex, top_matches
 
 
@@ -26,7 +27,7 @@ def test_the_index_is_exact_for_dense_sparse_tied_and_huge_values(largest, densi
     generator = np.random.default_rng(largest)
     matrix = generator.integers(-largest, largest + 1, (500, 24)) * (generator.random((500, 24)) < density)
     matrix[100:250] = matrix[0]
-    index = ImpactIndex(np.arange(500), matrix)
+    index = ImpactIndex.build(np.arange(500), matrix)
     for query in range(0, 500, 13):
         ids, scores = index.search(matrix[query], 10, query)
         assert list(zip(-scores, ids)) == brute_force(matrix, query, 10)
@@ -34,23 +35,34 @@ def test_the_index_is_exact_for_dense_sparse_tied_and_huge_values(largest, densi
 
 def test_the_proof_leaves_few_vectors_to_rescore():
     matrix = (np.random.default_rng(0).normal(size=(4000, 64)) * 128).astype(int)
-    index = ImpactIndex(np.arange(4000), matrix)
+    index = ImpactIndex.build(np.arange(4000), matrix)
     assert len(index.possible_members(matrix[0], 10, np.arange(1, 4000))) <= 500
 
 
-def test_shards_and_blocks_do_not_change_the_result(spark):
+def test_shards_and_blocks_do_not_change_the_result_and_each_shard_is_indexed_once(spark, monkeypatch):
+    builds, build = spark.sparkContext.accumulator(0), search._index_shard
+    monkeypatch.setattr(search, "_index_shard", lambda *shard: builds.add(1) or build(*shard))
     values = np.random.default_rng(1).integers(-3, 4, (200, 6)) / 7
     table = vectors(spark, list(enumerate(values.tolist())))
     matrix = np.floor(values * 1024).astype(int)
-    assert ranked(top_matches(table, table.where("vec_id < 30"), shard_vectors=25, block_queries=8)) == [
+    assert ranked(top_matches(table, table.where("vec_id < 30"), shard_vectors=25, block_bytes=500)) == [
         (query, rank, number, -score)
         for query in range(30)
         for rank, (score, number) in enumerate(brute_force(matrix, query, 10), start=1)
     ]
+    assert builds.value == 200 / 25
+
+
+def test_every_finite_vector_takes_part_however_large(spark):
+    firsts = [1.0, 3e6, 0.5, 1e30, -1.7e308, 2.0**40 + 2.0**-10]
+    table = vectors(spark, [(number, [first, 1e200 * (number == 2)]) for number, first in enumerate(firsts)])
+    assert [row[2:] for row in ranked(top_matches(table, table.where("vec_id = 0")))] == [
+        (3, None), (5, 2**60 + 1024), (1, 3_145_728_000_000), (2, 524_288), (4, None),
+    ]
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(0, [1.0, 2.0]), (1, [-0.5]), (2, []), (3, [1.0, 1.0, 9.0]), (3, [1.0, 1.0, 9.0]), (3, [5.0]), (4, [3.9])]
     table = with_clashing_columns(vectors(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]))
     assert ranked(top_matches(table, table.where("vec_id = 0 or vec_id >= 10"), scale=1)) == [

@@ -1,31 +1,38 @@
 """Exact top-k search by inner product over an impact-ordered index (Anh and Moffat, score-at-a-time evaluation).
 
-The vectors are spread over shards of bounded size, and the queries over blocks. A task indexes one shard and
-answers one block from it; Spark then keeps each query's best results of all shards.
+The vectors are spread over shards of bounded size, and each shard is indexed once and saved in the shared folder.
+The queries pass by those indexes in blocks of bounded size; Spark keeps each query's best results of all shards.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+import sys
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, fields
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import offsets_of, ranges, run_bounds
-from vidmetrics.operators.windows import first_per_group, top_per_group
-from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.llm.arrays import as_lists, offsets_of, ranges, run_bounds
+from vidmetrics.llm.frames import scan_chunks
+from vidmetrics.operators.windows import first_per_group, running_sum, split_window, top_per_group
+from vidmetrics.scratch import materialize, materialize_and_measure, new_folder
 
 IMPACT_LEVELS = 16
 # A query looks for a proof this many times, and stops once no more than this share of a shard is left to rescore.
 PROOF_ATTEMPTS = 8
 RESCORED_SHARE = 1 / 8
 
-_LARGEST_SQUARED_NORM = 2.0**62
+_MATCH = "query_id long, vec_id long, rounded_score double, score long"
+_LARGEST = sys.float_info.max
+_BYTES_PER_VALUE = 8
 
 
 def top_matches(
@@ -34,65 +41,96 @@ def top_matches(
     k: int = 10,
     scale: int = 1024,
     shard_vectors: int = 8192,
-    block_queries: int = 2048,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """For each query its `k` best vectors: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`. A component x counts as floor(`scale` * x), and the score is the inner
-    product of those integers. Ties go to the smaller id, and a query never finds its own id.
+    product of those integers. Ties go to the smaller id, and a query never finds its own id. A score that does not fit
+    64 bits is null, and is ranked by its nearest double. A broadcast block exceeds `block_bytes` by one query at most.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its norm is so large that
-    scores could overflow 64 bits. Shorter vectors, empty ones too, are filled up with zeros. Of rows with one id,
-    that with the smallest vector counts. If either table is empty, so is the result.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Shorter vectors, empty ones
+    too, are filled up with zeros. Of rows with one id, that with the smallest vector counts. Other columns are
+    ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    indexed, shards = _in_parts(_quantised(vectors, scale), shard_vectors, "shard")
-    asked, blocks = _in_parts(_quantised(queries, scale), block_queries, "block")
-    tasks = _for_every(indexed, "block", blocks).cogroup(_for_every(asked, "shard", shards))
-    found = tasks.applyInArrow(partial(_search_shard, k), "query_id long, vec_id long, score long")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
+    spark, indexes = vectors.sparkSession, _indexes(_usable(vectors), scale, shard_vectors)
+    size = (F.size("vector") + 1) * _BYTES_PER_VALUE
+    in_line = split_window(_usable(queries), [], ["vec_id"], through=running_sum(size))
+    asked, found = materialize_and_measure(
+        in_line.withColumn("block", F.floor((F.col("through") - size) / block_bytes)), last=F.max("block")
+    )
+    results = new_folder(spark, "matches")
+    for number in range((found["last"] or 0) + 1):
+        block = spark.sparkContext.broadcast(asked.where(F.col("block") == number).select("vec_id", "vector").toArrow())
+        matches = scan_chunks(indexes, partial(_search_shards, block, k, scale), _MATCH)
+        best = top_per_group(matches, ["query_id"], [F.desc("rounded_score"), F.desc("score"), "vec_id"], k, "rank")
+        best.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(results)
+        block.destroy()
+    return spark.read.parquet(results)
+
+
+@dataclass(frozen=True)
 class ImpactIndex:
-    """The postings of each dimension, in segments of one quantised value."""
+    """Vectors of whole numbers, and the postings of each dimension in segments of one quantised value.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    All fields are flat arrays. `components` has the vectors end to end, and the last four have a value per segment.
+    """
+
+    ids: np.ndarray
+    components: np.ndarray
+    postings: np.ndarray
+    lengths: np.ndarray
+    dimensions: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    SCHEMA = (
+        "ids array<long>, components array<double>, postings array<long>, lengths array<long>, dimensions array<long>,"
+        " lowest array<double>, highest array<double>"
+    )
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> ImpactIndex:
         rows, dimensions = np.nonzero(vectors)
         values = vectors[rows, dimensions]
         levels = values // (np.abs(values).max(initial=0) // IMPACT_LEVELS + 1)
         order = np.lexsort((levels, dimensions))
         bounds = run_bounds(dimensions[order], levels[order])
-        self.postings, self.starts, self.lengths = rows[order], bounds[:-1], np.diff(bounds)
-        self.dimensions = dimensions[order[self.starts]]
-        self.lowest = np.minimum.reduceat(values[order], self.starts)
-        self.highest = np.maximum.reduceat(values[order], self.starts)
-        self.posting_counts = np.count_nonzero(vectors, axis=1)
+        extremes = (extreme.reduceat(values[order], bounds[:-1]) for extreme in (np.minimum, np.maximum))
+        return cls(ids, vectors.ravel(), rows[order], np.diff(bounds), dimensions[order[bounds[:-1]]], *extremes)
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        return self.components.reshape(len(self.ids), -1)
 
     def search(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the `k` best vectors."""
+        width = self.vectors.shape[1]
+        query = np.append(query, np.zeros(width))[:width]
         members = self.possible_members(query, k, np.flatnonzero(self.ids != excluded_id))
-        scores = self.vectors[members] @ query
-        best = np.lexsort((self.ids[members], -scores))[:k]
+        members = members[np.argsort(self.ids[members])]
+        scores = _exact_scores(self.vectors[members], query)
+        best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[members[best]], scores[best]
 
     def possible_members(self, query: np.ndarray, k: int, rows: np.ndarray) -> np.ndarray:
         """Those of `rows` that are not proven to be outside the top `k`.
 
         Segments are added up from the largest impact, positive or negative, down. Impacts are rounded up, and no
-        unread posting can add more than the largest impact left, which bounds each score from above. The exact
+        unread posting can add more than the largest impact left, which bounds each score from above. The full
         scores of the current leaders bound the kth best from below.
         """
-        if len(rows) <= k:
-            return rows
         weights = query[self.dimensions].astype(float)
-        impacts = np.maximum(weights * self.lowest, weights * self.highest)
+        with np.errstate(over="ignore"):
+            impacts = np.maximum(weights * self.lowest, weights * self.highest)
+            rounding = 1e-12 * (np.abs(weights) @ np.maximum(-self.lowest, self.highest))
+        if len(rows) <= k or math.isinf(rounding):
+            return rows
         order = np.argsort(-np.abs(impacts))[: np.count_nonzero(impacts)]
-        impacts, starts, lengths = impacts[order], self.starts[order], self.lengths[order]
-        rounding = 1e-12 * np.abs(impacts).sum()
-        sums, unread = np.zeros(len(self.ids)), np.minimum(self.posting_counts, np.count_nonzero(query))
+        impacts, starts, lengths = impacts[order], offsets_of(self.lengths)[order], self.lengths[order]
+        sums, unread = np.zeros(len(self.ids)), np.minimum(self._posting_counts, np.count_nonzero(query))
         read_before = offsets_of(lengths)
         for start, end in pairwise(run_bounds(read_before[:-1] * PROOF_ATTEMPTS // max(read_before[-1], 1))):
             postings = self.postings[ranges(starts[start:end], lengths[start:end])]
@@ -105,43 +143,62 @@ class ImpactIndex:
                 break
         return rows
 
+    @cached_property
+    def _posting_counts(self) -> np.ndarray:
+        return np.count_nonzero(self.vectors, axis=1)
 
-def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
-
-    # Null and NaN both fail this comparison.
-    squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, component: total + scaled(component) ** 2)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-    vector = F.transform("embedding", lambda component: F.floor(scaled(component)))
-    return first_per_group(usable.select(F.col("vec_id").cast("long"), vector.alias("vector")), ["vec_id"], ["vector"])
 
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers: in doubles where those are exact, and otherwise in integers of any size."""
+    with np.errstate(over="ignore"):
+        if (np.abs(vectors) @ np.abs(query)).max(initial=0) < 2.0**53:
+            return (vectors @ query).astype(np.int64)
+    as_integers = np.frompyfunc(int, 1, 1)
+    return as_integers(vectors) @ as_integers(query)
 
-def _in_parts(rows: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, int]:
-    saved, found = materialize_and_measure(rows, size=F.count("*"))
-    parts = max(math.ceil(found["size"] / part_rows), 1)
-    return saved.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(parts))), parts
 
-
-def _for_every(rows: DataFrame, name: str, parts: int) -> GroupedData:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("shard", "block")
-
-
-def _search_shard(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    width = max(_lengths(table).max(initial=0) for table in (shard, block))
-    index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(shard, width))
-    found = [np.zeros((3, 0), np.int64)]
-    for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block, width)):
-        ids, scores = index.search(query, k, query_id)
-        found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _lengths(table: pa.Table) -> np.ndarray:
-    return pc.list_value_length(table["vector"]).to_numpy()
-
-
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros((len(table), width), np.int64)
-    matrix[np.arange(width) < _lengths(table)[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-    return matrix
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Null and NaN both fail this comparison.
+    finite = F.forall("vector", lambda component: F.abs(component) <= _LARGEST)
+    return first_per_group(typed.where(F.col("vec_id").isNotNull() & finite), ["vec_id"], ["vector"])
+
+
+def _indexes(vectors: DataFrame, scale: int, shard_vectors: int) -> DataFrame:
+    """One saved `ImpactIndex` in each partition."""
+    saved, found = materialize_and_measure(vectors, size=F.count("*"))
+    shards = max(math.ceil(found["size"] / shard_vectors), 1)
+    return materialize(scan_chunks(saved.repartition(shards), partial(_index_shard, scale), ImpactIndex.SCHEMA))
+
+
+def _index_shard(scale: int, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    if chunks := list(chunks):
+        ids, lengths, values = _quantised(pa.Table.from_batches(chunks), scale)
+        matrix = np.zeros((len(ids), lengths.max()))
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+        yield {name: as_lists(array, [0, len(array)]) for name, array in vars(ImpactIndex.build(ids, matrix)).items()}
+
+
+def _search_shards(block: Broadcast, k: int, scale: int, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    query_ids, lengths, values = _quantised(block.value, scale)
+    for shard in (row for chunk in chunks for row in chunk.to_struct_array()):
+        index = ImpactIndex(*(shard[field.name].values.to_numpy() for field in fields(ImpactIndex)))
+        asking, found, scores = [], [], []
+        for query_id, (start, end) in zip(query_ids.tolist(), pairwise(offsets_of(lengths))):
+            best_ids, best_scores = index.search(values[start:end], k, query_id)
+            asking += [query_id] * len(best_ids)
+            found += best_ids.tolist()
+            scores += best_scores.tolist()
+        yield {
+            "query_id": asking,
+            "vec_id": found,
+            "rounded_score": [float(min(max(score, -_LARGEST), _LARGEST)) for score in scores],
+            "score": [score if -(2**63) <= score < 2**63 else None for score in scores],
+        }
+
+
+def _quantised(table: pa.Table, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, the vectors' lengths, and their whole-numbered components end to end."""
+    with np.errstate(over="ignore"):
+        values = np.floor(pc.list_flatten(table["vector"]).to_numpy() * scale).clip(-_LARGEST, _LARGEST)
+    return table["vec_id"].to_numpy(), pc.list_value_length(table["vector"]).to_numpy(), values
