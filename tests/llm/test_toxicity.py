@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from tests.llm.support import documents, prose, with_clashing_columns
 from vidmetrics.llm import lexicon
 from vidmetrics.llm.lexicon import NO_MATCH, FuzzyLexicon, allowed_edits
-from vidmetrics.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from vidmetrics.llm.toxicity import Context, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 MODEL = ToxicityModel.from_lexicon({"dimwit": 1, "nincompoop": 1, "loser": 1, "blather*": 1}, harmless=["closer"])
 
@@ -34,6 +36,37 @@ def nearest_term(word, terms):
     return min(found, default=(0, NO_MATCH))
 
 
+def context_factor(tokens, clauses, hit, context=Context()):
+    def any_of(cues, start, end):
+        return any(token in cues for token in tokens[max(start, 0) : end])
+
+    reach = [place for place in range(max(hit - context.words, 0), hit) if clauses[place] == clauses[hit]]
+    unaddressed = [tokens[place] for place in reach if not any_of(context.addressing, place, hit)]
+    denied_report = any(
+        tokens[place] in context.reporting and any_of(context.denying, place - 1, place)
+        for place in reach
+        if clauses[place - 1] == clauses[hit]
+    )
+    quoted = tokens[:hit].count('"') % 2 and '"' in tokens[hit:]
+    reported = any(tokens[place] in context.naming for place in reach) or set(unaddressed) & set(context.reporting)
+    if quoted or denied_report or reported:
+        return context.mentioned_factor
+    if set(unaddressed) & set(context.denying):
+        return context.denied_factor
+    return context.addressed_factor if any_of(context.addressing, hit - context.words, hit + context.words + 1) else 1
+
+
+def score_by_brute_force(words):
+    tokens = [word for word in words if word not in ",."]
+    clauses = [sum(mark in ",." for mark in words[:place]) for place, word in enumerate(words) if word not in ",."]
+    total = 0
+    for place, token in enumerate(tokens):
+        distance, term = nearest_term(token, MODEL.terms)
+        if term != NO_MATCH and token not in MODEL.harmless:
+            total += (1, 0.9, 0.8)[distance] * context_factor(tokens, clauses, place)
+    return 1 / (1 + math.exp(3 - 5.5 * math.log1p(total)))
+
+
 def scores(spark, texts, model=MODEL):
     return [row.toxicity for row in score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()]
 
@@ -73,6 +106,30 @@ def test_context_separates_quotation_from_abuse(spark):
     assert addressed > plain == after_quote > 0.5 > denied > quoted == reported > clean
 
 
+def test_a_cue_in_another_clause_or_before_the_address_excuses_nothing(spark):
+    abuse = ["never come back you dimwit", "do not reply, dimwit", "I said you are a dimwit", "Enough said. Dimwit!"]
+    excused = ["I never said you are a dimwit", "the word dimwit", 'I said, "you dimwit"', "well, you aren't a dimwit"]
+    assert [score >= 0.5 for score in scores(spark, abuse + excused)] == [True] * 4 + [False] * 4
+
+
+def test_scores_equal_brute_force(spark):
+    generator = random.Random(1)
+    words = 'you a is the not never said word called , . " dimwit dimwat nincmpop closer blathering'.split()
+    texts = [generator.choices(words, k=generator.randrange(12)) for _ in range(2000)]
+    assert scores(spark, map(" ".join, texts)) == pytest.approx(list(map(score_by_brute_force, texts)))
+
+
+def test_a_large_lexicon_loses_no_term(spark):
+    generator = random.Random(1)
+    insults = ["".join(generator.choices(string.ascii_lowercase[:22], k=3)) for _ in range(2600)]
+    orders = [generator.sample(insults, len(insults)) for _ in range(4)]
+    toxic = [order[start::20] for order in orders for start in range(20)]
+    texts = list(map(" ".join, toxic + [prose(seed, 20, 300) for seed in range(1000)]))
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"int(id < {len(toxic)}) AS toxic")
+    assert set(fit_toxicity(documents(spark, texts), labels).terms) == set(insults)
+    assert len(set(insults)) > 2000
+
+
 def test_context_ends_with_its_text(spark):
     assert len(set(scores(spark, [(1, "dimwit"), (3, 'they said "'), (2, "dimwit"), (4, '" you')] * 20)[:40])) == 1
 

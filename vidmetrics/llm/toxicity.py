@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, offsets_of, owners_of, sorted_distinct
+from vidmetrics.llm.arrays import as_lists, owners_of, sorted_distinct
 from vidmetrics.llm.examples import draw_examples
 from vidmetrics.llm.frames import add_columns, map_chunks, valid_text
 from vidmetrics.llm.lexicon import NO_MATCH, STEM_MARK, FuzzyLexicon
@@ -25,10 +25,11 @@ from vidmetrics.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from vidmetrics.llm.words import Words, listed
 from vidmetrics.scratch import materialize, materialize_and_measure
 
-# A word, which may hide letters behind symbols, or a quotation mark.
-_TOKEN = r'[\pL\pM\pN]+(?:[*@$!][\pL\pM\pN]+)*|["“”„«»]'
+# A word, which may hide letters behind symbols, a quotation mark, or the end of a clause.
+_TOKEN = r'[\pL\pM\pN]+(?:[*@$!][\pL\pM\pN]+)*|["“”„«»,.;!?]'
 _DISGUISE = r"[\pN*@$!]"
 _QUOTATION_MARKS = tuple('"“”„«»')
+_CLAUSE_ENDS = tuple(",.;!?")
 
 # What a hit is worth with no, one and two edits, before the examples are consulted.
 _BY_DISTANCE = np.array([1.0, 0.9, 0.8])
@@ -44,37 +45,57 @@ _LEAST_EXPLAINED, _LEAST_RELATIVE_STRENGTH = 2, 0.1
 _EXAMPLE_HITS = "doc_id long, label int, length long, cells array<int>, factors array<double>"
 
 
+@dataclass(frozen=True)
+class Tokens(Words):
+    """Words and quotation marks, and the positions at which a text or a clause starts."""
+
+    clause_starts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Context:
-    """How cue words within `words` of a hit, and a quotation of up to `quoted_words` around it, weigh on it."""
+    """How cue words within `words` of a hit, and a quotation of up to `quoted_words` around it, weigh on it.
+
+    A reporting or denying cue reaches to the end of its clause. It does not excuse a hit if someone is addressed in
+    between ("I said you are ..."), unless it is a `naming` verb ("they called you ...") or a denied report.
+    """
 
     words: int = 4
     quoted_words: int = 30
     addressing: tuple[str, ...] = ("you", "your", "yourself", "yourselves", "u", "ur")
-    reporting: tuple[str, ...] = ("called", "calling", "insult", "quote", "quoted", "said", "slur", "term", "word")
+    naming: tuple[str, ...] = ("called", "calling")
+    reporting: tuple[str, ...] = ("insult", "quote", "quoted", "said", "slur", "term", "word")
     denying: tuple[str, ...] = ("not", "never", "isn", "aren", "wasn")
     addressed_factor: float = 1.5
     mentioned_factor: float = 0.2
     denied_factor: float = 0.4
 
-    def factors(self, tokens: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def factors(self, tokens: Tokens, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The factor for the token at each position in `hits`, given the number of its text."""
         text_starts, text_ends = tokens.offsets[owners], tokens.offsets[owners + 1]
 
-        def running_count(cues: Sequence[str]) -> np.ndarray:
-            return offsets_of(listed(tokens.vocabulary, cues)[tokens.codes])
+        def places(cues: Sequence[str]) -> np.ndarray:
+            return np.flatnonzero(listed(tokens.vocabulary, cues)[tokens.codes])
 
-        def near(counts: np.ndarray, before: int, after: int) -> np.ndarray:
-            return counts[np.minimum(hits + 1 + after, text_ends)] > counts[np.maximum(hits - before, text_starts)]
+        def last(found: np.ndarray) -> np.ndarray:
+            return np.append(-1, found)[np.searchsorted(found, hits, side="right")]
 
-        marks = running_count(_QUOTATION_MARKS)
-        opened = (marks[hits] - marks[text_starts]) % 2 == 1
+        def near(found: np.ndarray, before: int, after: int) -> np.ndarray:
+            start, end = np.maximum(hits - before, text_starts), np.minimum(hits + 1 + after, text_ends)
+            return np.searchsorted(found, end) > np.searchsorted(found, start)
+
+        marks, addresses = places(_QUOTATION_MARKS), places(self.addressing)
+        opened = (np.searchsorted(marks, hits) - np.searchsorted(marks, text_starts)) % 2 == 1
         quoted = opened & near(marks, self.quoted_words, 0) & near(marks, 0, self.quoted_words)
-        mentioned = quoted | near(running_count(self.reporting), self.words, 0)
-        denied = near(running_count(self.denying), self.words, 0)
-        addressed = near(running_count(self.addressing), self.words, self.words)
-        factors = [self.mentioned_factor, self.denied_factor, self.addressed_factor]
-        return np.select([mentioned, denied, addressed], factors, 1.0)
+
+        reports, denials = places(self.reporting), places(self.denying)
+        denied_reports = np.setdiff1d(np.intersect1d(reports, denials + 1), tokens.clause_starts)
+        reach = np.maximum(hits - self.words, last(tokens.clause_starts))
+        reach_past_address = np.maximum(reach, last(addresses))
+        reported = last(np.union1d(places(self.naming), denied_reports)) >= reach
+        mentioned = quoted | reported | (last(reports) >= reach_past_address)
+        cases = [mentioned, last(denials) >= reach_past_address, near(addresses, self.words, self.words)]
+        return np.select(cases, [self.mentioned_factor, self.denied_factor, self.addressed_factor], 1.0)
 
 
 @dataclass(frozen=True)
@@ -117,7 +138,7 @@ class ToxicityModel:
         terms[inflected] = np.fromiter(self.inflections.values(), int)[terms[inflected] - len(self.terms)]
         return terms, distances
 
-    def hits(self, tokens: Words) -> tuple[SparseRows, Words]:
+    def hits(self, tokens: Tokens) -> tuple[SparseRows, Words]:
         """For each text, the summed context factors of its hits in each cell, and the words that were hit."""
         terms, distances = self.match(tokens.vocabulary)
         places = np.flatnonzero(((terms != NO_MATCH) & ~listed(tokens.vocabulary, self.harmless))[tokens.codes])
@@ -135,18 +156,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    most_examples: int = 20_000,
-    most_terms: int = 2_000,
-    most_look_alikes: int = 100_000,
-    context: Context = Context(),
+    docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, context: Context = Context()
 ) -> ToxicityModel:
     """Learn terms, their harmless look-alikes and the curve from `labels` with `doc_id` and `toxic` (0 or 1).
 
     The fit sees at most `most_examples` documents; see `draw_examples` for nulls and repeats. The model, which goes
-    to every task, holds the `most_terms` most telling terms and their `most_look_alikes` commonest look-alikes.
-    Each stem among them comes with all its words that are significant on their own.
+    to every task, holds every significant term and every look-alike in them, so their vocabulary bounds it. Each stem
+    comes with all its words that are significant on their own.
     Without both toxic and clean examples there are no terms, and every text gets the same score.
     """
     examples = draw_examples(docs, labels, F.col("toxic").cast("int") > 0, most_examples)
@@ -157,9 +173,9 @@ def fit_toxicity(
     uses = worded.select("doc_id", "label", F.explode("words").alias("word"))
     counts = materialize(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
     candidates = _candidates(counts, found["toxic_share"])
-    model = ToxicityModel.from_lexicon(_choose_terms(uses, candidates, most_terms))
+    model = ToxicityModel.from_lexicon(_choose_terms(uses, candidates))
     model = replace(model, context=context, inflections=_inflections(model.terms, candidates))
-    model = _with_neighbours(model, counts, most_look_alikes)
+    model = _with_neighbours(model, counts)
     return _calibrated(model, map_chunks(examples, partial(_example_hits, model), _EXAMPLE_HITS).toArrow())
 
 
@@ -167,7 +183,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, a probability, and the distinct `toxic_words` that it rests on.
 
     Every row is scored on its own whole text, so ids and repeats do not matter. A null or empty text scores like
-    any text without hits, and no rows give no rows.
+    any text without hits. Columns with the added names are replaced, and no rows give no rows.
     """
     return add_columns(docs, partial(_score, model), "toxicity double, toxic_words array<string>", text=valid_text())
 
@@ -199,7 +215,7 @@ def _candidates(counts: DataFrame, toxic_share: float) -> DataFrame:
     return rated.where(F.col("significance") >= _LEAST_LOG_LIKELIHOOD_RATIO)
 
 
-def _choose_terms(uses: DataFrame, candidates: DataFrame, most_terms: int) -> dict[str, float]:
+def _choose_terms(uses: DataFrame, candidates: DataFrame) -> dict[str, float]:
     """The strongest candidates that explain some examples, as opposed to merely occurring next to abuse."""
     terms = uses.where(F.col("label") == 1).select("doc_id", F.explode(F.array_append(_stems(), F.col("word"))))
     present = terms.toDF("doc_id", "term").distinct().join(candidates, "term")
@@ -209,28 +225,30 @@ def _choose_terms(uses: DataFrame, candidates: DataFrame, most_terms: int) -> di
     order = [F.desc("significance"), F.length("term").desc(), "term"]
     ranked = explained.where(F.col("count") >= _LEAST_EXPLAINED).orderBy(*order)
     chosen: dict[str, float] = {}
-    for row in ranked.limit(most_terms).collect():
-        if not any(_covers(row.term, stronger) or _covers(stronger, row.term) for stronger in chosen):
+    stems_of_chosen: set[str] = set()
+    for row in ranked.collect():
+        if row.term not in stems_of_chosen and chosen.keys().isdisjoint(_covering_stems(row.term)):
             chosen[row.term] = row.strength
+            stems_of_chosen.update(_covering_stems(row.term))
     return chosen
 
 
-def _covers(stem: str, term: str) -> bool:
-    return stem.endswith(STEM_MARK) and term.startswith(stem[:-1]) and term != stem[:-1]
+def _covering_stems(term: str) -> list[str]:
+    return [term[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(term)]
 
 
 def _inflections(terms: Sequence[str], candidates: DataFrame) -> dict[str, int]:
     """The candidate words that a stem among `terms` covers, each with the number of that stem."""
-    words = candidates.select(F.col("term").alias("word")).where(~F.col("word").endswith(STEM_MARK))
-    covered = words.withColumn("stem", F.explode(_stems())).where(F.col("stem").isin(list(terms)))
-    return {word: terms.index(stem) for word, stem in sorted(covered.collect())}
+    numbers = {term: number for number, term in enumerate(terms)}
+    words = sorted(word for (word,) in candidates.select("term").where(~F.col("term").endswith(STEM_MARK)).collect())
+    return {word: numbers[stem] for word in words for stem in _covering_stems(word) if stem in numbers}
 
 
-def _with_neighbours(model: ToxicityModel, counts: DataFrame, most: int) -> ToxicityModel:
+def _with_neighbours(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
     """Exempt ordinary words that happen to match a term, and trust its misspellings less the more there are."""
     mostly_clean = counts.where(2 * F.col("toxic") < F.col("all")).select("word", "all")
     matched = map_chunks(mostly_clean, partial(_neighbours, model), "word string, all long, term int, distance int")
-    neighbours = matched.orderBy(F.desc("all"), "word").limit(most).toArrow()
+    neighbours = matched.toArrow().sort_by("word")
     crowding = np.ones_like(model.strengths)
     # A stem has the look-alikes of all its inflections, and is as crowded as they are on average.
     terms = neighbours["term"].to_numpy()
@@ -254,9 +272,13 @@ def _calibrated(model: ToxicityModel, examples: pa.Table) -> ToxicityModel:
     return replace(model, curve=fit_ordinal(model.evidence(hits, lengths), labels, _PRIOR_CURVE, penalty=1))
 
 
-def _tokens(texts: pa.Array) -> Words:
+def _tokens(texts: pa.Array) -> Tokens:
     words = Words.split(texts)
-    return replace(words, vocabulary=pc.utf8_lower(words.vocabulary)).tokens(_TOKEN)
+    punctuated = replace(words, vocabulary=pc.utf8_lower(words.vocabulary)).tokens(_TOKEN)
+    ends = np.flatnonzero(listed(punctuated.vocabulary, _CLAUSE_ENDS)[punctuated.codes])
+    offsets = punctuated.offsets - np.searchsorted(ends, punctuated.offsets)
+    clause_starts = sorted_distinct(np.append(offsets, ends - np.arange(len(ends))))
+    return Tokens(punctuated.vocabulary, np.delete(punctuated.codes, ends), offsets, clause_starts)
 
 
 def _distinct_per_text(words: Words) -> pa.ListArray:
