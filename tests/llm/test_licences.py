@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 from itertools import combinations, pairwise
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.llm.support import documents, prose, with_clashing_columns
 from vidmetrics.llm.licence_templates import Template, read_templates, standard_templates
-from vidmetrics.llm.licences import normalised_words, scan_licences
+from vidmetrics.llm.licences import scan_licences
 
 
 def findings(spark, texts, *settings):
@@ -18,6 +19,10 @@ def findings(spark, texts, *settings):
     return [list(map(tuple, row.licences)) for row in scanned.orderBy("doc_id").collect()]
 
 
+def normalised_words(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def closest_by_brute_force(text, templates, threshold):
     own, found = set(pairwise(normalised_words(text))), []
     for licence, wording in templates:
@@ -82,6 +87,15 @@ def test_notices_are_found_as_lines_sentences_and_wrapped_paragraphs(spark):
     ]
 
 
+def test_a_notice_in_the_line_of_the_copyright_is_found(spark):
+    lines = [
+        "Copyright 2020 Jane Doe, licensed under the MIT License.",
+        "© 2021 Example Media | Licensed under CC BY-NC 4.0",
+        f"Copyright (c) {'1999-2004, ' * 5000}2020 Example Ltd",
+    ]
+    assert findings(spark, lines) == [[("MIT", 1.0)], [("CC-BY-NC-4.0", 1.0)], []]
+
+
 def test_notices_are_found_across_breaks_and_amid_other_text(spark):
     wordings, filler = dict(standard_templates()), " ".join(prose(1, 40))
     expected = {

@@ -24,7 +24,7 @@ from vidmetrics.llm.licence_templates import Template, standard_templates
 
 # These patterns mean the same to Spark, for documents, and to Python, for templates.
 _SEPARATOR = "[^a-z0-9ß-῿぀-퟿]+"
-_COPYRIGHT_HOLDER = r"(copyright|\(c\)|©)[ (c)©]*[0-9]{4}[^.\n]{0,80}?(?=[.\n]|all rights|$)"
+_COPYRIGHT_YEARS = r"(copyright|\(c\)|©)[ (c)©]*[0-9]{4}([ ,-]+[0-9]{4})*+"
 
 # The commonest English words, which nearly every text holds.
 _FUNCTION_WORDS = frozenset("a all an and any as at be by for in is it not of on or that the this to with you".split())
@@ -37,14 +37,15 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     """Add `licences`, each found `licence` with its `dice` coefficient, best first, and the best as those two columns.
 
     A passage counts for its closest template if the coefficient is at least `threshold`; ties go to the licence
-    first in the alphabet. Case, punctuation, copyright holders and the spelling "licence" do not matter.
+    first in the alphabet. Case, punctuation, copyright years and the spelling "licence" do not matter.
 
     A window of words counts likewise, unless it overlaps one that matches better, or as well and with more bigrams.
     One that is smaller than the template is scored as if filled up with other words. Otherwise a mere lead-in such
     as "this work is licensed under the" would pass for a notice, whichever name follows.
 
     Every row is scanned on its own whole text, so ids and repeats do not matter. Without a finding, as for null and
-    empty texts, the list is empty and the other two columns are null. No rows give no rows.
+    empty texts, the list is empty and the other two columns are null. Columns with those three names are
+    replaced, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -71,7 +72,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
         return F.sort_array(F.concat(closest, windows))
 
     text = F.replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), F.lit("licenc"), F.lit("licens"))
-    found = F.when(has_cue(F.split(text, _SEPARATOR)), _let(F.regexp_replace(text, _COPYRIGHT_HOLDER, " "), findings))
+    found = F.when(has_cue(F.split(text, _SEPARATOR)), _let(F.regexp_replace(text, _COPYRIGHT_YEARS, " "), findings))
     best = F.get("licences", 0)
     scanned = docs.withColumn("licences", _best_per_licence(found.otherwise(F.array())))
     return scanned.withColumns({"licence": best["licence"], "dice": best["dice"]})
@@ -79,7 +80,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
 
 def normalised_words(text: str) -> list[str]:
     """A template's words, normalised as those of documents are."""
-    plain = re.sub(_COPYRIGHT_HOLDER, " ", text.lower().replace("licenc", "licens"))
+    plain = re.sub(_COPYRIGHT_YEARS, " ", text.lower().replace("licenc", "licens"))
     return [word for word in re.split(_SEPARATOR, plain) if word]
 
 
