@@ -17,20 +17,27 @@ from functools import reduce
 
 import numpy as np
 
-from vidmetrics.llm.arrays import hash_pairs, hash_windows, mix, run_bounds
+from vidmetrics.llm.arrays import hash_pairs, hash_windows, mix, owners_of, run_bounds
 
 _LEVEL_BITS = 5
 
 
 @dataclass(frozen=True)
 class Parse:
-    """Consecutive symbols: their names, first words and contexts, and which of them the last step made."""
+    """Consecutive symbols: their names, first words and contexts, and which of them the last step made.
+
+    Symbol `i` replaces the symbols from `children[i]` to before `children[i + 1]` of the step before. For each of
+    those, the two flags say whether some neighbour on that side could have merged with it.
+    """
 
     names: np.ndarray
     starts: np.ndarray
     context_starts: np.ndarray
     context_ends: np.ndarray
     made: np.ndarray
+    children: np.ndarray | None = None
+    may_join_previous: np.ndarray | None = None
+    may_join_next: np.ndarray | None = None
 
 
 def recompress(words: np.ndarray, rounds: int) -> Iterator[Parse]:
@@ -44,27 +51,59 @@ def recompress(words: np.ndarray, rounds: int) -> Iterator[Parse]:
         yield parse
 
 
-def window_symbols(words: np.ndarray, window: int) -> np.ndarray:
-    """For every `window` consecutive words, the highest symbol inside them, named together with its context.
-
-    Equal windows get the same symbol. Only contexts of up to half a window count, so that a symbol serves
-    several overlapping windows; narrower ones are widened to that, so that few are shared by chance.
-    """
-    count, width = len(words) - window + 1, max(window // 2, 1)
-    if count <= 0:
-        return np.zeros(0, np.uint64)
-    contexts = hash_windows(words, width)
-    highest = contexts >> np.uint64(_LEVEL_BITS)
-    for level, parse in enumerate(recompress(words, width.bit_length()), start=1):
-        starts, ends = parse.context_starts[parse.made], parse.context_ends[parse.made]
-        usable = (ends - starts <= width) & (starts >= 0) & (starts < len(contexts))
-        names = hash_pairs(parse.names[parse.made[usable]], contexts[starts[usable]])
-        ranked = names >> np.uint64(_LEVEL_BITS) | np.uint64(level << (64 - _LEVEL_BITS))
-        np.maximum.at(highest, starts[usable], ranked)
-    symbols = highest[:count].copy()
-    for shift in range(1, window - width + 1):
-        np.maximum(symbols, highest[shift : shift + count], out=symbols)
-    return symbols
+class Grammar:
+    """The parses of a sequence of word hashes, as far up as symbols fit into a window of `window` words."""
+
+    def __init__(self, words: np.ndarray, window: int):
+        self._words, self._window, self._width = words, window, max(window // 2, 1)
+        self._parses = list(recompress(words, self._width.bit_length())) if len(words) >= window else []
+
+    def symbols(self) -> np.ndarray:
+        """For every window, the highest symbol inside it, named together with its context.
+
+        Equal windows get the same symbol. Only contexts of up to half a window count, so that a symbol serves
+        several overlapping windows; narrower ones are widened to that, so that few are shared by chance.
+        """
+        count = max(len(self._words) - self._window + 1, 0)
+        contexts = hash_windows(self._words, self._width)
+        highest = contexts >> np.uint64(_LEVEL_BITS)
+        for level, parse in enumerate(self._parses, start=1):
+            starts, ends = parse.context_starts[parse.made], parse.context_ends[parse.made]
+            usable = (ends - starts <= self._width) & (starts >= 0) & (starts < len(contexts))
+            names = hash_pairs(parse.names[parse.made[usable]], contexts[starts[usable]])
+            ranked = names >> np.uint64(_LEVEL_BITS) | np.uint64(level << (64 - _LEVEL_BITS))
+            np.maximum.at(highest, starts[usable], ranked)
+        symbols = highest[:count].copy()
+        for shift in range(1, self._window - self._width + 1):
+            np.maximum(symbols, highest[shift : shift + count], out=symbols)
+        return symbols
+
+    def derivations(self, starts: np.ndarray) -> np.ndarray:
+        """For the window at each of `starts`, a name for the symbols that derive it.
+
+        At each step, what could merge with a neighbour outside the window is popped from its two edges, and the
+        interior goes on as the next step's symbols. The popped runs and the last interior spell exactly the window,
+        and are the same in all its copies. So two windows are equal just if their derivations are.
+        """
+        names, windows = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+        symbols, first, end = self._words, starts, starts + self._window
+
+        def pop(places: np.ndarray, counts: np.ndarray, from_right: bool = False) -> None:
+            popped = np.flatnonzero(counts > 0)
+            runs = hash_pairs(symbols[places[popped]], 2 * counts[popped] + from_right)
+            names[windows[popped]] = hash_pairs(names[windows[popped]], runs)
+
+        for parse in self._parses:
+            parents, last = owners_of(np.diff(parse.children)), end - 1
+            inner_first = parents[first] + parse.may_join_previous[first]
+            inner_end = np.maximum(parents[last] + ~parse.may_join_next[last], inner_first)
+            pop(first, np.minimum(parse.children[inner_first], end) - first)
+            pop(last, end - parse.children[inner_end], from_right=True)
+            alive = inner_first < inner_end
+            symbols, windows, first, end = parse.names, windows[alive], inner_first[alive], inner_end[alive]
+        for step in range((end - first).max(initial=0)):
+            pop(first + step, np.minimum(end - first - step, 1))
+        return names
 
 
 def _compress_runs(parse: Parse, words: np.ndarray) -> Parse:
@@ -83,7 +122,9 @@ def _compress_runs(parse: Parse, words: np.ndarray) -> Parse:
         last,
         last + np.append(first_words[1:] == first_words[:-1], False),
     )
-    return Parse(names, starts, np.minimum(context_starts, starts - 1), np.maximum(context_ends, ends + 1), made)
+    contexts = np.minimum(context_starts, starts - 1), np.maximum(context_ends, ends + 1)
+    always = np.broadcast_to(True, len(parse.names))
+    return Parse(names, starts, *contexts, made, bounds, always, always)
 
 
 def _compress_pairs(parse: Parse, seed: int) -> Parse:
@@ -94,7 +135,8 @@ def _compress_pairs(parse: Parse, seed: int) -> Parse:
     names[made] = hash_pairs(names[made], parse.names[first[made] + 1])
     # Whether a left symbol is paired depends on the next symbol, and for a right one on the previous.
     neighbours = np.clip(np.where(left[first], first + 1, first - 1), 0, len(left) - 1)
-    return Parse(names, parse.starts[first], *_joint_context(parse, first, neighbours), made)
+    contexts, children = _joint_context(parse, first, neighbours), np.append(first, len(left))
+    return Parse(names, parse.starts[first], *contexts, made, children, ~left, left)
 
 
 def _joint_context(parse: Parse, *symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

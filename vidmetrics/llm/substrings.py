@@ -2,8 +2,8 @@
 
 Recompression gives each window of words one high-level symbol that all its copies share. Spark first finds
 the symbols that occur in more than one document; there are about a fifth as many symbols as words. Only the
-windows around those can be repeats, so only they are named and compared with each other. A document that
-repeats a whole earlier text needs neither step.
+windows around those can be repeats. Each is verified by its derivation in the grammar: its interior symbols and what
+is left over at its edges. Equal texts are collapsed beforehand, so that only the first of them is parsed.
 
 Both comparisons start inside each task, which reads its documents in order of their ids. A holder of a symbol or
 window goes on to meet those of other tasks only if its own task knows of no earlier one. A passage in a third of all
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, hash_pairs, hash_windows, run_bounds, run_starts
+from vidmetrics.llm.arrays import as_lists, hash_pairs, run_bounds, run_starts
 from vidmetrics.llm.frames import add_columns, id_and_text, scan_chunks, unused_name
-from vidmetrics.llm.recompression import window_symbols
+from vidmetrics.llm.recompression import Grammar
 from vidmetrics.llm.words import Words
 from vidmetrics.operators.joins import lookup
 
@@ -40,11 +40,11 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     A word is removed if it lies in `window` consecutive words that a document with a smaller id also holds.
     Words are separated by ASCII white space and compared unchanged. Windows are judged on the input, and told
-    apart by their symbol and a 64-bit name. What is kept retains its spacing and line breaks.
+    apart by 64-bit names of their symbol and their derivation. What is kept retains its spacing and line breaks.
 
     Null and blank texts have no words and stay as they are, as do texts shorter than a window. Long texts count
     in full. Repeats within a document stay, and rows with the same id remove nothing from each other. A row with
-    a null id takes no part and stays whole. No rows give no rows.
+    a null id takes no part and stays whole. Columns with the added names are replaced, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -101,7 +101,7 @@ def _shared_symbols(originals: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
-    """Per `doc_id`, the `names` of its windows that a smaller id has too."""
+    """Per `doc_id`, the `names` of the derivations of its windows that a smaller id has too."""
     holders = _holders(suspects, partial(_windows, window), "symbol", "name")
     repeated = F.col("preceded") | (F.min("doc_id").over(_first_holders("name", "symbol")) < F.col("doc_id"))
     found = holders.select("doc_id", "name", repeated.alias("repeated")).where("repeated")
@@ -146,7 +146,7 @@ def _known(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 def _symbols(window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     words = Words.split(chunk["text"])
     starts, owners = words.windows(window)
-    symbols = window_symbols(words.hashes(), window)[starts]
+    symbols = Grammar(words.hashes(), window).symbols()[starts]
     new = run_starts(symbols, owners)
     return chunk["doc_id"].fill_null(0).to_numpy()[owners[new]], symbols[new]
 
@@ -154,11 +154,10 @@ def _symbols(window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 def _windows(window: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     suspects = chunk.filter(chunk["symbols"].is_valid())
     words = Words.split(suspects["text"])
-    hashes, (starts, owners) = words.hashes(), words.windows(window)
-    symbols = window_symbols(hashes, window)[starts]
+    grammar, (starts, owners) = Grammar(words.hashes(), window), words.windows(window)
+    symbols = grammar.symbols()[starts]
     shared = _among(symbols, suspects["symbols"].flatten().to_numpy().view(np.uint64))
-    names = hash_windows(hashes, window)[starts[shared]]
-    return suspects["doc_id"].to_numpy()[owners[shared]], symbols[shared], names
+    return suspects["doc_id"].to_numpy()[owners[shared]], symbols[shared], grammar.derivations(starts[shared])
 
 
 def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -171,8 +170,11 @@ def _cut(window: int, chunk: pa.RecordBatch) -> dict:
     listed = hash_pairs(
         chunk["names"].flatten().to_numpy().view(np.uint64), pc.list_parent_indices(chunk["names"]).to_numpy()
     )
-    repeated = _among(hash_pairs(hash_windows(words.hashes(), window)[starts], owners), listed)
-    repeated |= chunk["is_copy"].to_numpy(zero_copy_only=False)[owners]
+    suspects = chunk["names"].is_valid().to_numpy(zero_copy_only=False)
+    parsed, examined = Words.split(chunk["text"].filter(suspects)), suspects[owners]
+    derivations = Grammar(parsed.hashes(), window).derivations(parsed.windows(window)[0])
+    repeated = chunk["is_copy"].to_numpy(zero_copy_only=False)[owners]
+    repeated[examined] |= _among(hash_pairs(derivations, owners[examined]), listed)
     starts, owners = starts[repeated], owners[repeated]
 
     bounds = run_bounds(owners, np.cumsum(np.diff(starts, prepend=0) > window))
