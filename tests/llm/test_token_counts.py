@@ -44,7 +44,8 @@ def test_documents_are_counted_with_the_pieces_of_the_default_model(spark):
     texts = ["The unbelievably quick fox,\n\tcafé 日本語 a\U000e0041b", *(" ".join(prose(seed, 50)) for seed in range(20))]
     for row in count_tokens(documents(spark, texts)).collect():
         counts = [greedy_count("▁" + word, pieces) for word in row.text.split()]
-        assert row[2:] == (len(counts), sum(count or 1 for count in counts), counts.count(None))
+        unknown = "".join(word for word, count in zip(row.text.split(), counts) if count is None).encode()
+        assert row[2:] == (len(counts), sum(count or 1 for count in counts), counts.count(None), len(unknown))
 
 
 def test_odd_rows(spark):

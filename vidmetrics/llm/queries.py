@@ -99,7 +99,7 @@ def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's length in words and in greedy word pieces."""
     counted = count_tokens(read_table(spark, folder, "documents"))
-    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words")
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words", "n_unknown_bytes")
 
 
 def shard_assignment(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vidmetrics.llm.frames import add_columns, valid_text
@@ -105,14 +106,16 @@ class LongestMatchAutomaton:
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str | Path | None = None) -> DataFrame:
-    """Add `n_words`, `n_tokens` and `n_unknown_words`. For the vocabulary, see `LongestMatchAutomaton.from_file`.
+    """Add `n_words`, `n_tokens`, `n_unknown_words` and their `n_unknown_bytes`, in place of columns with those names.
 
-    Words are separated by ASCII white space and not normalised. A word of any length is cut in full; one that
-    cannot be cut is a single unknown token, as in WordPiece. Every row is counted by itself, so ids and repeats do
-    not matter. Null and blank texts count 0, and no rows give no rows.
+    For the vocabulary, see `LongestMatchAutomaton.from_file`. Words are separated by ASCII white space and not
+    normalised. A word of any length is cut in full. One that cannot be cut is a single unknown token, as in WordPiece,
+    even if it is a whole unspaced text; its bytes show by how much that may fall short. Every row is counted by itself,
+    so ids and repeats do not matter. Null and blank texts count 0, and no rows give no rows.
     """
     kernel = partial(_count, LongestMatchAutomaton.from_file(vocabulary_path))
-    return add_columns(docs, kernel, "n_words long, n_tokens long, n_unknown_words long", text=valid_text())
+    schema = "n_words long, n_tokens long, n_unknown_words long, n_unknown_bytes long"
+    return add_columns(docs, kernel, schema, text=valid_text())
 
 
 def _count(automaton: LongestMatchAutomaton, chunk: pa.RecordBatch) -> dict:
@@ -123,4 +126,5 @@ def _count(automaton: LongestMatchAutomaton, chunk: pa.RecordBatch) -> dict:
         "n_words": words.lengths,
         "n_tokens": words.totals(np.maximum(pieces, 1)),
         "n_unknown_words": words.totals(pieces == UNKNOWN),
+        "n_unknown_bytes": words.totals((pieces == UNKNOWN) * pc.binary_length(words.vocabulary).to_numpy()),
     }
