@@ -104,3 +104,7 @@ def test_odd_rows(spark):
     turns += [(6, 0, "user", long_text), (7, 0, "user", long_text), (8, 0, "user", "gone")]
     forks = [(8, None, 3), (7, 6, None), (6, 1, -1), (None, 1, 1), (5, 4, 1), (5, 4, 2)]
     assert nodes_of(spark, [*turns, (None, 0, "user", "a")], forks) == brute_force(turns, [(8, None, 3), (5, 4, 1)])
+
+
+def test_no_rows_give_no_nodes(spark):
+    assert not nodes_of(spark, [], [(1, 2, 3)])

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +33,15 @@ def test_shards_are_even_in_bytes_and_follow_the_key(spark, key, row_id):
     assert [row[:2] for row in in_order] == sorted(row[:2] for row in in_order)
 
 
+def test_shards_end_within_two_ranges_of_the_exact_weighted_quantiles(spark):
+    rows = spark.range(30_000).selectExpr("id", "xxhash64(id) AS k", "if(id % 97 = 0, 400, 1 + id % 7) AS bytes")
+    assigned = assign_shards(rows, 10, F.col("k"), F.col("id"), F.col("bytes"), 32).orderBy("k").collect()
+    through = list(accumulate(row.bytes for row in assigned))
+    shard_ends = {row.shard: end for row, end in zip(assigned, through)}
+    exact_ends = [next(end for end in through if end * 10 >= through[-1] * number) for number in range(1, 11)]
+    assert list(shard_ends.values()) == pytest.approx(exact_ends, abs=2 * through[-1] / (10 * 32))
+
+
 def test_small_groups_stay_together_whatever_the_partitioning(spark):
     rows = spark.range(6000).selectExpr("id", "cast(id % 2000 as string) as k")
     first, second = (

@@ -6,12 +6,15 @@ is logistic regression.
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _MOST_STEPS = 200
 _REMEMBERED_STEPS = 8
 _TOLERANCE = 1e-6
@@ -91,7 +94,8 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             history.append((step, new_gradient - gradient))
         point, gain, loss, gradient = point + step, loss - new_loss, new_loss, new_gradient
         if gain <= _TOLERANCE * loss:
-            break
+            return point
+    log.warning("The fit was still improving when its %d steps ran out.", _MOST_STEPS)
     return point
 
 

@@ -41,8 +41,8 @@ def encode_pieces(
     `round_trip`, whether the ids decode to the text. They do not if the model normalises it or it holds U+2581.
 
     Every row is encoded by itself, so ids and repeats do not matter. An empty text has no ids. A null text has null
-    ids and 0 tokens, and passes both checks. No rows give no rows. A Python worker keeps the number of `threads`
-    that it first encodes with.
+    ids and 0 tokens, and passes both checks. Columns with the added names are replaced, and no rows give no rows. A
+    Python worker keeps the number of `threads` that it first encodes with.
     """
     schema = "token_ids array<int>, n_tokens long" + (", parity boolean, round_trip boolean" if verify else "")
     kernel = _ChunkEncoder(PieceCodec.load(model_path, threads), verify)

@@ -50,8 +50,8 @@ def grade_quality(
     """Add `expected_grade`, the `tail_probabilities` of at least grade 1, 2 and so on, `score` and `keep`.
 
     `score` is the probability of at least `least_grade`, and a row is kept from `least_probability` on. Every row
-    is graded on its own whole text, so ids and repeats do not matter. A null text is graded as an empty one, and
-    no rows give no rows.
+    is graded on its own whole text, so ids and repeats do not matter. A null text is graded as an empty one.
+    Columns with the added names are replaced, and no rows give no rows.
     """
     if not 1 <= least_grade <= len(model.thresholds):
         raise ValueError(f"The least grade must be between 1 and {len(model.thresholds)}.")

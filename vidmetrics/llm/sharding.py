@@ -36,7 +36,7 @@ def assign_shards(
     A shard is off its even share by at most two ranges and one row. Rows with equal keys stay together unless they
     overfill a range, so a key of any weight keeps shards even. Repeated rows each get a slot, and are parted too
     if need be. Null keys and ids sort first, and a size that is null or below 1 counts as 1. With few or very large
-    rows some shards stay empty, and no rows give no rows.
+    rows some shards stay empty. Columns named `shard` or `slot` are replaced, and no rows give no rows.
 
     The samples and the broadcast plan hold a few rows per range, whatever the size of the table.
     """
