@@ -4,7 +4,8 @@
 
 The dataset folder holds `documents`, `labels` and `benchmark` as `<name>.parquet`. Every stage but the last
 returns the columns it was given. Null and empty texts, and rows without an id, pass all stages unless their text
-is abusive or holds a benchmark item. Of repeated rows one stays, and an empty table gives an empty result.
+is abusive or holds a benchmark item. Long texts count in full, of repeated rows one stays, and an empty table gives an
+empty result. Other columns pass through, except that the last stage replaces any with the names that it adds.
 """
 
 from __future__ import annotations
@@ -41,13 +42,23 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the dataset's benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the dataset's benchmark, or what cutting has left of one."""
+    uncut = read_table(spark, sf_dir, "documents")
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), uncut=uncut)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its verified `token_ids`."""
-    return encode_pieces(docs, verify=True).drop("text")
+    """Replace each text by its verified `token_ids`, with `n_tokens`, `parity` and `round_trip`.
+
+    A text on which the two tokenizers disagree gets no ids, and is kept as `quarantined_text` instead.
+    """
+    verified = F.col("parity")
+    checked = {
+        "token_ids": F.when(verified, F.col("token_ids")),
+        "n_tokens": F.when(verified, F.col("n_tokens")).otherwise(0),
+        "quarantined_text": F.when(~verified, F.col("text")),
+    }
+    return encode_pieces(docs, verify=True).withColumns(checked).drop("text")
 
 
 STAGES = [
@@ -72,9 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("dataset", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("output", help="a new folder for the encoded documents; unverified ones go to its _quarantine")
     arguments = parser.parse_args()
-    run(build_session(), arguments.dataset).write.parquet(arguments.output)
+    encoded = run(build_session(), arguments.dataset)
+    encoded.where("parity").drop("quarantined_text").write.parquet(arguments.output)
+    encoded.where("NOT parity").write.parquet(f"{arguments.output}/_quarantine")
 
 
 if __name__ == "__main__":
