@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import (
@@ -27,7 +28,12 @@ from vidmetrics.llm.pieces import PieceCodec
 from vidmetrics.scratch import materialize
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
-STATED = [queries.near_duplicate_components, queries.repeated_passages, queries.nearest_vectors]
+STATED = [
+    queries.near_duplicate_components,
+    queries.similar_document_components,
+    queries.repeated_passages,
+    queries.nearest_vectors,
+]
 NATIVE = [queries.licence_findings, queries.shard_assignment]
 LEARNED = [queries.toxicity_scores, queries.quality_grades]
 EVERY_QUERY = [
@@ -45,9 +51,9 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-def long_passages(text):
+def long_passages(text, length=13):
     words = re.findall(r"\w+", text.lower())
-    return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+    return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
 
 
 def run_side_by_side(spark, folder, functions):
@@ -132,11 +138,14 @@ def test_each_stage_of_the_pipeline_works_on_what_the_one_before_it_kept(results
     civil = results[queries.toxicity_scores].to_pandas().query("predicted == 0").merge(tables["documents"])
     components = brute_force_components(zip(civil.doc_id, civil.text))
     originals = [(doc_id, text) for doc_id, text in zip(civil.doc_id, civil.text) if components[doc_id][1] == doc_id]
-    expected = {
-        doc_id: words
-        for doc_id, words in brute_force_kept_words(originals).items()
-        if words and not long_passages(" ".join(words)) & benchmark_passages
-    }
+    items = [(long_passages(item), long_passages(item, 8)) for item in tables["benchmark"].text]
+
+    def leaks(uncut, cut):
+        held, remnants = long_passages(uncut), long_passages(cut, 8)
+        return long_passages(cut) & benchmark_passages or any(held & long and remnants & short for long, short in items)
+
+    kept = brute_force_kept_words(originals)
+    expected = {key: kept[key] for key, text in originals if kept[key] and not leaks(text, " ".join(kept[key]))}
     encoded = results[corpus_pipeline.run]
     texts = PieceCodec.load().decode(pa.concat_arrays(encoded["token_ids"].chunks)).to_pylist()
     assert dict(zip(encoded["doc_id"].to_pylist(), map(words_of, texts))) == expected
@@ -153,3 +162,15 @@ def test_stages_pass_on_odd_rows_and_extra_columns(spark, sample):
         assert docs.dtypes == columns
     assert [row[:2] for row in docs.orderBy("doc_id").collect()] == [*rows[:4], rows[-1]]
     assert encode(spark, docs, str(sample)).where("parity and round_trip and score = 'extra'").count() == 5
+
+
+def test_ids_without_parity_do_not_reach_the_output(spark, sample, monkeypatch):
+    encode = corpus_pipeline.encode_pieces
+
+    def disagreeing(docs, verify):
+        return encode(docs, verify=verify).withColumn("parity", F.col("doc_id") == 0)
+
+    monkeypatch.setattr(corpus_pipeline, "encode_pieces", disagreeing)
+    encoded = corpus_pipeline.encode(spark, documents(spark, ["the", "disputed"]), str(sample)).orderBy("doc_id")
+    found = [(row.token_ids is None, row.n_tokens, row.quarantined_text) for row in encoded.collect()]
+    assert found == [(False, 1, None), (True, 0, "disputed")]
