@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests import scenario
-from tests.support import Stop, at, bag, frame, rows_scanned, snapshot, stop
+from tests.support import Stop, at, bag, data_files, frame, rows_scanned, snapshot, stop
 from vidmetrics.operators.snapshots import latest_per_video
 from vidmetrics.plans.backfill import backfill
 from vidmetrics.plans.daily import run_day
@@ -107,3 +107,15 @@ def test_removed_videos_leave_the_dashboard_and_an_unpublished_one_stands_still(
     unpublish(spark, history.root.uri)
     history.append(frame(spark, [snapshot("later")], SNAPSHOT))
     assert list(bag(live_reader(spark).table("following"), "video_id", "view_count")) == [("a", 1)]
+
+
+def test_a_small_batch_rewrites_only_its_buckets_of_the_current_metrics(spark, tmp_path, dashboard):
+    dashboard.history.use_buckets(4)
+    weeks = [snapshot(f"{day} {video}", day) for video in range(30) for day in ("2024-01-01", "2024-01-29")]
+    dashboard.publish(frame(spark, weeks, SNAPSHOT))
+    before = data_files(tmp_path / "current")
+
+    dashboard.history.upsert(frame(spark, [snapshot("2024-01-01 7", "2024-01-30")], SNAPSHOT))
+
+    assert (len(before), len(before - data_files(tmp_path / "current"))) == (8, 2)
+    assert_up_to_date(live_reader(spark), dashboard.history)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.files import Location
-from vidmetrics.sinks.backlog import FOLLOWERS
 from vidmetrics.sinks.partitioned import BUCKET
 from vidmetrics.sinks.tables import SnapshotTable
 
@@ -56,11 +55,12 @@ def find_damage(table: SnapshotTable) -> list[DamagedFile]:
 
 
 def set_aside(table: SnapshotTable, damaged: list[DamagedFile], folder: str) -> None:
-    """Move the `damaged` files to the same paths below `folder`, each beside a `.json` file that says why."""
-    if not damaged:
-        return
+    """Move the `damaged` files to the same paths below `folder`, each beside a `.json` file that says why.
+
+    Whatever damaged them may also have removed others, so the table is reindexed in any case.
+    """
     with table.writer():
-        table.backlog.forget(*FOLLOWERS)
+        table.reindex()
         for file in damaged:
             partition, _, name = file.path.rpartition("/")
             target = Location(table.spark, folder) / partition

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ class PageTables:
             pages = self._stored(endpoint).read(distinct_dates(current, utc_date("fetched_at")))
             return lookup(pages, current.distinct(), key, "left_semi").select(*endpoint.page.names)
 
-        return Pages(scan)
+        return Pages(cache(scan))
 
     def current_items(self) -> DataFrame:
         """The place, id and title of each item of a current listing and of each current payload.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidmetrics.files import Location
+from vidmetrics.operators.joins import skipping_filter
 from vidmetrics.schemas import DATE, INT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.session import temporary_setting
@@ -293,7 +294,8 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """One row per key. Partitioned by the time of a row's last change, settled rows are never rewritten.
 
-    Set `rows_move` to False if the partition follows from the key; that saves looking for stored keys.
+    Set `rows_move` to False if the partition follows from the key; that saves looking for stored keys. A
+    `lookup_key` must be one of the `keys`.
     """
 
     def __init__(
@@ -304,8 +306,9 @@ class KeyedTable(PartitionedTable):
         partition: str | Column,
         keys: Sequence[str],
         rows_move: bool = True,
+        lookup_key: str | None = None,
     ):
-        super().__init__(spark, location, schema, partition)
+        super().__init__(spark, location, schema, partition, lookup_key)
         self.keys = list(keys)
         self._rows_move = rows_move
 
@@ -318,7 +321,7 @@ class KeyedTable(PartitionedTable):
         rows, found = materialize_and_measure(rows, dates=F.collect_set(self._date))
         with self.writer():
             dates = set(found["dates"])
-            dates |= self._dates_holding(keys, self.dates() - dates)
+            dates |= self._dates_holding(keys, Scope(self.dates() - dates))
             self.rewrite(dates, lambda stored: stored.join(keys, self.keys, "left_anti").unionByName(rows))
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -330,18 +333,22 @@ class KeyedTable(PartitionedTable):
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Scope:
         """Rewrite the partitions that `changes` or their stored keys lie in as `combine(stored, changes)`."""
         changes, found = materialize_and_measure(changes, dates=F.collect_set(self._date))
-        if dates := set(found["dates"]):
-            with self.writer():
-                if self._rows_move:
-                    dates |= self._dates_holding(changes, self.dates() - dates)
-                self.rewrite(dates, lambda stored: combine(stored, changes))
-        return Scope(dates)
-
-    def _dates_holding(self, changes: DataFrame, among: set[date]) -> set[date]:
-        if not among:
+        if not found["dates"]:
+            return Scope(())
+        with self.writer():
+            dates, buckets = self.scope_of(changes, set(found["dates"]))
+            if self._rows_move:
+                dates |= self._dates_holding(changes, Scope(self.dates() - dates, buckets))
+            self.rewrite(dates, lambda stored: combine(stored, changes), buckets)
+        return Scope(dates, buckets)
+
+    def _dates_holding(self, changes: DataFrame, among: Scope) -> set[date]:
+        if not among.dates:
             return set()
-        matched = self.read(among).join(changes.select(*self.keys).distinct(), self.keys, "left_semi")
-        return distinct_dates(matched, self._date)
+        stored = self.read(*among)
+        if self._lookup_key:
+            stored = stored.where(skipping_filter(changes.select(self._lookup_key)))
+        return distinct_dates(stored.join(changes.select(*self.keys).distinct(), self.keys, "left_semi"), self._date)
 
 
 def bloom_filter_on(column: str) -> dict[str, str]:

@@ -33,15 +33,20 @@ class Publication:
 
     def current(self, spark: SparkSession) -> KeyedTable:
         """Each video's latest row."""
-        return KeyedTable(spark, self.current_location, SNAPSHOT, utc_week(CAPTURED_AT), ["video_id"])
+        week = utc_week(CAPTURED_AT)
+        return KeyedTable(spark, self.current_location, SNAPSHOT, week, ["video_id"], lookup_key="video_id")
 
     def start(self, history: SnapshotTable) -> None:
         """Put this order in place of any other. Names that belong to other tables are refused first."""
-        if Publication.of(history) != self:
-            history.register(self.history_name, Scope(()))
-            self.current(history.spark).register(self.current_name, Scope(()))
-            history.backlog.forget(PUBLICATION)
-            _order_of(history).write_json(asdict(self))
+        if Publication.of(history) == self:
+            return
+        current = self.current(history.spark)
+        if history.bucket_count and not current.dates():
+            current.use_buckets(history.bucket_count)
+        history.register(self.history_name, Scope(()))
+        current.register(self.current_name, Scope(()))
+        history.backlog.forget(PUBLICATION)
+        _order_of(history).write_json(asdict(self))
 
     @staticmethod
     def stop(history: SnapshotTable) -> None:

@@ -113,9 +113,11 @@ class SnapshotTable(PartitionedTable):
 TableOrLocation = SnapshotTable | str
 
 
-def working_copy(history: DataFrame) -> SnapshotTable:
+def working_copy(history: DataFrame, buckets: int = 0) -> SnapshotTable:
     """A new snapshot table in the shared scratch folder, to run a job without touching the original."""
     table = SnapshotTable(history.sparkSession, new_folder(history.sparkSession, "snapshots"))
+    if buckets:
+        table.use_buckets(buckets)
     table.append(history)
     return table
 

@@ -57,7 +57,7 @@ class VideoIndex:
 
     def locate(self, ids: DataFrame) -> Scope:
         """The partitions that hold the latest rows of those `ids` that are stored."""
-        spans = _combined(self.read().where(skipping_filter(ids)).join(ids, "video_id", "left_semi"))
+        spans = span_per_video(self.read().where(skipping_filter(ids)).join(ids, "video_id", "left_semi"))
         known, found = materialize_and_measure(
             spans,
             dates=F.collect_set("last_capture_date"),
@@ -89,7 +89,7 @@ class VideoIndex:
 
     def _write(self, spans: DataFrame, files: _Files) -> _Files:
         with self._in_catalog(files) as name:
-            in_buckets = _combined(spans).repartition(files.buckets, "video_id")
+            in_buckets = span_per_video(spans).repartition(files.buckets, "video_id")
             in_buckets.write.insertInto(name, overwrite=not files.additions)
         self._record.write_json(asdict(files))
         return files
@@ -121,6 +121,7 @@ def _spans(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("video_id", CAPTURE_DATE, CAPTURE_DATE, misdated).toDF(*SPAN.names)
 
 
-def _combined(spans: DataFrame) -> DataFrame:
+def span_per_video(spans: DataFrame) -> DataFrame:
+    """The `SPAN` rows of each video as one."""
     widest = (F.min("first_capture_date"), F.max("last_capture_date"), F.bool_or("misdated"))
     return spans.groupBy("video_id").agg(*widest).toDF(*SPAN.names)
