@@ -39,6 +39,7 @@ from vidmetrics.scratch import materialize, new_folder
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable, working_copy
+from vidmetrics.sinks.video_index import span_per_video
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 
 REFRESH_DELAY = timedelta(minutes=30)
@@ -215,6 +216,39 @@ def compact_daily_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def compact_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A compacted table after the staged rows were appended and just their dates were compacted again."""
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.snapshots)
+    table.compact()
+    loads.append_rows(table, data.staged, DELIVERY)
+    table.compact()
+    return table.read()
+
+
+def merge_batches_into_buckets(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """A table with buckets after the staged batches were merged in turn, each rewriting only its videos' buckets."""
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.snapshots, buckets)
+    loads.merge_batches(table, loads.split_batches(data.staged), DELIVERY)
+    return table.read()
+
+
+def index_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's first and last capture date, from an index that was built before the staged rows were merged."""
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.snapshots)
+    table.video_index()
+    loads.merge_rows(table, data.staged, DELIVERY)
+    return span_per_video(table.video_index())
+
+
+def look_up_staged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored row of each staged video, read from just the dates that the table's index names."""
+    data = Dataset(spark, data_dir)
+    return working_copy(data.snapshots).latest_rows(data.staged)
+
+
 def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the staged rows would do to each key, without writing anything."""
     data = Dataset(spark, data_dir)
