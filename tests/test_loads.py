@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import Stop, at, bag, frame, page, payload, rows, snapshot, stop, write_dataset
+from tests.worked import assert_rows, day, on
 from vidmetrics.files import Location
 from vidmetrics.operators.queries import latest_video_performance
 from vidmetrics.plans import loads
@@ -135,3 +136,13 @@ def test_current_metrics_are_published_to_sql_users(spark, tmp_path):
     stored = [snapshot("a", "2024-01-28", view_count=1), snapshot("a", view_count=2), snapshot("b", view_count=40)]
     latest_video_performance(spark, write_dataset(tmp_path, {"video_snapshots": stored}))
     assert spark.sql("SELECT sum(view_count) FROM latest_video_performance").first()[0] == 42
+
+
+def test_append_with_rejects(ask):
+    staged = [on(29, "a"), on(29, "a"), on(29, None), on(30, "b"), on(31, "c", None)]
+    result = ask(
+        "append_with_rejects",
+        video_snapshots=[on(28, "a"), on(29, "a")],
+        snapshot_stage=[row | {"batch_no": 1} for row in staged],
+    )
+    assert_rows(result, [(day(28), 1, 0, 0, 1), (day(29), 1, 2, 1, 3), (day(30), 0, 1, 0, 1), (day(31), 0, 0, 1, 0)])

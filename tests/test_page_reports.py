@@ -261,3 +261,80 @@ def test_channel_feature_rank(ask):
     # cA gets only the even part s, so s = 0.05 + 0.85 (1 - s) / 3. It passes 0.85 s on, three to one.
     even = 1 / 3.85
     assert_rows(result, [("cA", 0, even), ("cB", 1, even * (1 + 0.85 * 0.75)), ("cC", 1, even * (1 + 0.85 * 0.25))])
+
+
+def test_configured_channel_directory(ask):
+    result = ask(
+        "configured_channel_directory",
+        channel_config=[{"channel_ids": ids} for ids in (None, "cA,\tcA ,,ca", "closed,untitled,cA\r\n")],
+        channel_pages=[
+            page("cA", [channel("cA", "Before", "old")], FIRST),
+            page("cA", [channel("cA", "A", "u"), channel("cA", "Second item", "other")]),
+            page("closed", [channel("closed", "Was open", "c")], FIRST),
+            page("closed", []),
+            page("untitled", [channel("untitled", None, "n")]),
+        ],
+    )
+    untracked = [("ca", 1, None, None, False), ("closed", 1, None, None, False), ("untitled", 1, None, "n", False)]
+    assert_rows(result, [("cA", 3, "A", "u", True), *untracked])
+
+
+def test_first_playlist_map(ask):
+    result = ask(
+        "first_playlist_map",
+        playlist_pages=[listing("cA", ["a", "z"], number=1), listing("cA", ["z", None]), listing("cB", ["a"])],
+        playlist_item_pages=[holding("z", ["both"] * 2), holding("z", ["left"], FIRST), holding("a", ["both", "one"])],
+    )
+    of_first_channel = [("cA", "both", "z", "Z", 2), ("cA", "one", "a", "A", 1)]
+    assert_rows(result, [*of_first_channel, ("cB", "both", "a", "A", 1), ("cB", "one", "a", "A", 1)])
+
+
+def test_plan_backfill_requests_and_channel_upload_history(ask):
+    videos = [f"v{number}" for number in range(60, 7, -1)]
+    tables = {
+        "channel_config": [{"channel_ids": "cA,complete"}],
+        "channel_pages": [page(key, [channel(key, key.upper(), f"of {key}")]) for key in ("cA", "complete", "other")],
+        "playlist_item_pages": [
+            holding("of cA", ["v60", *videos[30:]], number=1),
+            holding("of cA", [None, *videos[:30]]),
+            holding("of complete", ["v59"]),
+            holding("of other", ["x"]),
+        ],
+        "video_snapshots": [on(1, "v59", channel_id="cB"), on(1, "V58")],
+    }
+    missing = [video for video in videos if video != "v59"]
+    assert_rows(ask("plan_backfill_requests", **tables), [("cA", 1, 50, ",".join(missing[:50])), ("cA", 2, 2, "v9,v8")])
+    uploads = [("cA", "CA", video) for video in videos]
+    assert_rows(ask("channel_upload_history", **tables), [*uploads, ("complete", "COMPLETE", "v59")])
+
+
+def test_flatten_video_payloads_and_current_video_details(ask):
+    odd = payload("a", "2024-01-20T05:30:00+05:30", "P1M", "", statistics={"viewCount": "", "likeCount": "007"})
+    pages = [*[page("k", [None, odd])] * 2, page("k", [payload("a", duration="PT1.9S")], FIRST), page("empty", None)]
+    pages += [page("later key", [payload("a", "yesterday", "P1W", "3000000000")])]
+    named = ("a", "Title of a", "cA", "Payload name of cA")
+    current = (*named, at("2024-01-20"), None, 7, None, 0)
+    assert_rows(
+        ask("flatten_video_payloads", video_pages=pages),
+        [
+            (at(LAST), 1, None, None, None, None, None, 0, 0, 0, 0),
+            (at(LAST), 2, *current),
+            (at(LAST), 1, *named, None, 604_800, 0, 3_000_000_000, 0),
+            (at(FIRST), 1, *named, at("2024-01-20"), 1, 0, 1, 0),
+        ],
+    )
+    assert_rows(ask("current_video_details", video_pages=pages), [current])
+
+
+def test_current_search_hits(ask):
+    result = ask(
+        "current_search_hits",
+        search_pages=[
+            page("cA", [hit("a"), hit(None), None, hit("a")]),
+            page("cA", [hit("A")], number=2),
+            page("cA", [hit("earlier")], FIRST),
+            page("emptied", [hit("b")], SECOND),
+            page("emptied", None),
+        ],
+    )
+    assert_rows(result, [("cA", "a"), ("cA", "A")])
