@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import VIDEOS, Generator
-from tests.support import Stop, bag, data_files, frame, plan_text, rows_scanned, snapshot, stop
+from tests.support import Stop, at, bag, data_files, frame, plan_text, rows_scanned, snapshot, stop
 from vidmetrics.operators import joins
+from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.operators.snapshots import dedupe_daily, latest_per_video, missing_videos
 from vidmetrics.plans.loads import append_rows
 from vidmetrics.schemas import SNAPSHOT
@@ -126,6 +127,29 @@ def test_the_index_survives_a_stop_and_notices_dates_that_others_add_or_drop(spa
     assert indexed(table) == {"kept", "appended", "foreign"}
 
 
+def test_marks_cost_only_the_newest_dates_and_stay_exact_when_an_old_one_changes(spark, tmp_path):
+    def row(day, published, time="01:00"):
+        return snapshot("a", f"2024-01-{day:02} {time}", published_at=at(f"2023-12-{published}"))
+
+    def mark():
+        marks = table.marks()
+        assert bag(marks) == bag(high_water_marks(table.read()))
+        return marks.toArrow()["high_water_mark"][0].as_py().day
+
+    table = table_with(spark, tmp_path, [*[row(1, 10)] * 500, row(2, 15), row(2, 11, "09:00"), row(20, 12)])
+    assert mark() == 15
+    table.upsert(frame(spark, [row(30, 20)], SNAPSHOT))
+    assert rows_scanned(spark, lambda: table.marks().collect()) < 10
+    assert mark() == 20
+
+    table.upsert(frame(spark, [row(30, 13)], SNAPSHOT))
+    assert mark() == 15
+    table.compact()
+    assert mark() == 13
+    table.append(frame(spark, [row(3, 25)], SNAPSHOT))
+    assert mark() == 25
+
+
 def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     stored = HISTORY[3::4]
     table, batch = table_with(spark, tmp_path, stored, buckets=16), [snapshot("v0", view_count=5), snapshot("new")]

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.operators.channels import complete_marks, configured_channels, resolve_handles
+from vidmetrics.operators.channels import configured_channels, resolve_handles
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_search_results
 from vidmetrics.operators.snapshots import filter_recent
@@ -71,9 +71,8 @@ def fetch_and_run_day(
     with table.writer():
         ingesting, fetching = Run(table, run_name(ingest.JOB, ingest_time)), Harvest(spark, source, ingest_time)
         if not ingesting.report.staged:
-            marks = materialize(complete_marks(marks, channel_lists, table.read()))
             channels = fetching.channels(channel_lists)
-            fetching.listings(channels, marks=marks)
+            fetching.listings(channels, marks=materialize(ingest.complete_marks(marks, channel_lists, table)))
             fetching.details(scan_search_results(fetching.pages.search, fetching.unhindered(channels)))
             _record_holdups(ingesting, fetching)
         held_back = _recorded_holdups(ingesting)

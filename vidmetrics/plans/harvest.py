@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import format_utc, requested_ids
 from vidmetrics.functions.times import folder_stamp
-from vidmetrics.operators.channels import configured_channels, high_water_marks, tracked_channels, with_cutoffs
+from vidmetrics.operators.channels import configured_channels, tracked_channels, with_cutoffs
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_playlists, scan_search_results
 from vidmetrics.operators.requests import id_batches
@@ -181,12 +181,15 @@ def harvest(
     """Land the pages for ingest and refresh of the table at `location`, and `for_backfill` the full upload histories.
 
     Channels come first, then their playlists and new videos, then the playlists' entries, and last the details
-    of videos that are new, due or missing. A video that several jobs need is asked for once.
+    of videos that are new, due or missing. A video that several jobs need is asked for once. The table is held only
+    while its marks and its index are read.
     """
     table = SnapshotTable.at(channel_lists.sparkSession, location)
     fetching = Harvest(table.spark, source, run_time)
     channels = fetching.channels(channel_lists)
-    fetching.listings(channels, marks=high_water_marks(table.read()), uploads=for_backfill)
+    with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
+        marks = materialize(table.marks())
+    fetching.listings(channels, marks=marks, uploads=for_backfill)
     wanted = [scan_search_results(fetching.pages.search)]
     if for_backfill:
         with table.writer(wait_seconds=LONGEST_JOB_SECONDS):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.operators.channels import (
     channel_directory,
-    complete_marks,
+    configured_channels,
     since_cutoff,
     tracked_channels,
     with_cutoffs,
@@ -43,11 +43,19 @@ def ingest(
     table = SnapshotTable.at(channel_lists.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            run.stage(ingest_rows(channel_lists, pages, complete_marks(marks, channel_lists, table.read()), run_time))
+            run.stage(ingest_rows(channel_lists, pages, complete_marks(marks, channel_lists, table), run_time))
         run.merge()
     return run.report
 
 
+def complete_marks(marks: DataFrame | None, channel_lists: DataFrame, table: SnapshotTable) -> DataFrame:
+    """`marks`, plus the table's for the configured channels that they lack. Without such channels it is not asked."""
+    if marks is None:
+        return table.marks()
+    unmarked = join_side(configured_channels(channel_lists).join(marks, "channel_id", "left_anti"))
+    return marks if unmarked.isEmpty() else marks.unionByName(table.marks().join(unmarked, "channel_id", "left_semi"))
+
+
 def ingest_rows(channel_lists: DataFrame, pages: Pages, marks: DataFrame, run_time: datetime) -> DataFrame:
     """Snapshot rows for the search hits published since their channel's cutoff, not yet validated.
 

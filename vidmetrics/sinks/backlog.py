@@ -8,7 +8,7 @@ from datetime import date
 from vidmetrics.sinks.partitioned import PartitionedTable, Scope
 
 # The followers of the snapshot table.
-COMPACTION, VIDEO_INDEX, PUBLICATION = FOLLOWERS = ("compaction", "video_index", "publication")
+COMPACTION, VIDEO_INDEX, MARKS, PUBLICATION = FOLLOWERS = ("compaction", "video_index", "marks", "publication")
 
 
 class Backlog:

@@ -14,17 +14,18 @@ from vidmetrics.operators.joins import join_side, lookup, skipping_filter
 from vidmetrics.operators.windows import first_per_group
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
 from vidmetrics.scratch import new_folder
-from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, PUBLICATION, VIDEO_INDEX, Backlog
+from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, MARKS, PUBLICATION, VIDEO_INDEX, Backlog
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, Scope
 from vidmetrics.sinks.publication import Publication
+from vidmetrics.sinks.settled_marks import SettledMarks
 from vidmetrics.sinks.video_index import VideoIndex
 
 
 class SnapshotTable(PartitionedTable):
     """The history of snapshots, partitioned by capture date, so a daily job rewrites one day.
 
-    Every change is noted in a backlog, from which compaction, the index of stored videos and the published tables
-    learn what to read. After their first use none of them passes over the whole history again.
+    Every change is noted in a backlog, from which compaction, the index of stored videos, the channels' marks and the
+    published tables learn what to read. After their first use none of them passes over the whole history again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -54,7 +55,7 @@ class SnapshotTable(PartitionedTable):
         """Change rows in any way. As some may be gone afterwards, the index and the published tables start over."""
         with self.writer():
             self.backlog.forget(VIDEO_INDEX, PUBLICATION)
-            self.backlog.note(Scope(dates, buckets), COMPACTION)
+            self.backlog.note(Scope(dates, buckets), COMPACTION, MARKS)
             super().rewrite(dates, change, buckets)
 
     def upsert(
@@ -69,7 +70,7 @@ class SnapshotTable(PartitionedTable):
         """
         scope = self.scope_of(batch, dates)
         with self.writer():
-            self.backlog.note(scope, VIDEO_INDEX, PUBLICATION)
+            self.backlog.note(scope, VIDEO_INDEX, MARKS, PUBLICATION)
             super().rewrite(scope.dates, lambda stored: combine(stored, batch), scope.buckets)
 
     def compact(self) -> set[date]:
@@ -81,6 +82,7 @@ class SnapshotTable(PartitionedTable):
             found = self.backlog.due(COMPACTION)
             if found.dates:
                 found = self.scope_of(self.read(*found).groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1))
+                self.backlog.note(found, MARKS)
                 super().rewrite(found.dates, snapshots.dedupe_daily, found.buckets)
             self.backlog.clear(COMPACTION)
         return set(found.dates)
@@ -90,6 +92,11 @@ class SnapshotTable(PartitionedTable):
         with self.writer():
             return self._index.read()
 
+    def marks(self) -> DataFrame:
+        """Each channel's high-water mark, last capture and row count. Use it as the writer."""
+        with self.writer():
+            return SettledMarks(self, self.backlog).read()
+
     def latest_rows(self, videos: DataFrame, *columns: str) -> DataFrame:
         """`latest_per_video` for the ids in `videos`, from just the partitions that the index names."""
         ids = join_side(snapshots.known_video_ids(videos))

@@ -89,7 +89,7 @@ def track_high_water_marks(
 ) -> DataFrame:
     """Keep each channel's marks from landed Parquet files of snapshots, and return them.
 
-    Passed to ingest as `marks`, they save it a scan of the history for every channel that they cover. To follow
+    Passed to ingest as `marks`, they stand in for the table's own for every channel that they cover. To follow
     the batches that the jobs have merged, use `<table>/_stored` as `landing`. The running figures live in
     Spark's state store, which counts a replayed batch once.
     """
