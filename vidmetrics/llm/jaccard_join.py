@@ -95,7 +95,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = TRIGRAMS) -> DataFram
 
 def _families(keyed: DataFrame) -> DataFrame:
     """The `family` of each `doc_id` that shares any of its `keys`: the smallest id that shared keys lead to."""
-    holders = map_chunks(keyed.select("doc_id", "keys"), _spread_keys, "key long, source long")
+    # The order makes a task that is run again after a failure pick the same first holders.
+    in_order = keyed.select("doc_id", "keys").sortWithinPartitions("doc_id", "keys")
+    holders = map_chunks(in_order, _spread_keys, "key long, source long")
     linked = holders.select("source", F.min("source").over(Window.partitionBy("key")).alias("target"))
     joined = connected_components(linked).toDF("doc_id", "family")
     return joined.union(joined.select("family", "family").distinct())
@@ -201,7 +203,7 @@ def _spread_keys(chunk: pa.RecordBatch) -> dict:
     """
     keys = pc.list_flatten(chunk["keys"]).to_numpy()
     ids = np.repeat(chunk["doc_id"].to_numpy(), pc.list_value_length(chunk["keys"]).to_numpy())
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys, ids = keys[order], ids[order]
     bounds = run_bounds(keys)
     firsts, holders = bounds[:-1], np.diff(bounds)
