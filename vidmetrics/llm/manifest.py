@@ -142,11 +142,13 @@ def build_manifest(
     """
     spark = docs.sparkSession
     manifest = Manifest(spark, location or new_folder(spark, "manifest"), fields)
-    digests = materialize(docs.select(F.struct(group).alias("group"), "doc_id", leaf_digest(fields).alias("digest")))
+    digests = docs.select(F.struct(group).alias("group"), "doc_id", leaf_digest(fields).alias("digest"))
+    # The serial number lets many repeats of one row be numbered by several tasks.
+    digests = materialize(digests.withColumn("serial", F.monotonically_increasing_id()))
     sizes = digests.groupBy("group").agg(F.count("*").alias("width"))
     trees = split_window(sizes, [], ["group"], end=running_sum("width")).withColumn("tree", F.expr("end - width"))
-    placed = lookup(split_window(digests, ["group"], ["doc_id", "digest"], place=row_position()), trees, ["group"])
-    leaf_no = F.col("tree") + F.col("place") - 1
+    numbered = split_window(digests, ["group"], ["doc_id", "digest", "serial"], place=row_position())
+    placed, leaf_no = lookup(numbered, trees, ["group"]), F.col("tree") + F.col("place") - 1
     leaves = placed.select("doc_id", leaf_no.alias("leaf_no"), _node_id(leaf_no, 0), "digest", "tree", "width")
     leaves.write.parquet(f"{manifest.location}/leaves")
 

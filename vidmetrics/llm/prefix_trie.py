@@ -101,7 +101,10 @@ def _splices(sizes: DataFrame, forks: DataFrame | None) -> DataFrame:
 
 
 def _numbered(stored: DataFrame, ties: DataFrame, fingerprints: Fingerprints) -> DataFrame:
-    """Each turn's `position` from 1, without its text. Only turns that tie need that to be sorted."""
+    """Each turn's `position` from 1, without its text. Only turns that tie need that to be sorted.
+
+    A serial number lets many repeats of one row be numbered by several tasks.
+    """
     place = F.struct("conv_id", "turn")
     light = stored.join(join_side(ties.select(place.alias("tie"))), place == F.col("tie"), "left").select(
         "conv_id",
@@ -110,9 +113,10 @@ def _numbered(stored: DataFrame, ties: DataFrame, fingerprints: Fingerprints) ->
         _checksum().alias("checksum"),
         F.octet_length("content.text").alias("bytes"),
         fingerprints.of_one("content").alias("value"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    numbered = split_window(light, ["conv_id"], ["turn", "tie_break"], position=row_position())
-    return numbered.drop("tie_break")
+    numbered = split_window(materialize(light), ["conv_id"], ["turn", "tie_break", "serial"], position=row_position())
+    return numbered.drop("tie_break", "serial")
 
 
 def _running_products(numbered: DataFrame, splices: DataFrame, fingerprints: Fingerprints) -> DataFrame:
