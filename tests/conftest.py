@@ -16,6 +16,9 @@ TEST_SETTINGS = {
     # Tiny inputs would otherwise end up in one partition and hide mistakes at partition boundaries.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.driver.memory": "6g",
+    # Sessions then share their generated classes, and no plan is formatted for a page that nobody sees.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Many small queries finish sooner without the JVM's slow second compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
