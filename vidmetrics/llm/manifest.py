@@ -5,7 +5,8 @@ and the subroots form a tree whose top is the root. A parent is the SHA-256 of i
 the last node of a level may be an only child.
 
 The levels are stored as node rows that link to their parent. A recursive query ascends from every leaf along those
-links. Each step appends the node's sibling to the proof and folds it into the hash of the row under test.
+links. At each it appends the node's sibling to the proof and folds it into the hash of the row under test.
+After the first step, leaves that have reached the same node with the same hash go on as one party.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Near the root all leaves pass through the same few nodes. So that no join key is hot, the leaves climb in lanes of
 # this many, and a node is repeated for each lane below it.
 LANE_LEAVES = 32
+# Spark shuffles the rows of a recursive query twice per step, so a step follows several links.
+LINKS_PER_STEP = 4
 
 # A node's id is made of the number of its first leaf and its level. The levels above the subroots start at the half.
 _LEVELS = 128
@@ -36,22 +39,31 @@ _NODE = (
     " is_subroot boolean"
 )
 
-# A proof that grew within one row would be shuffled again at every level, so each step appends a row of its own.
+_HOPS = [f"hop{number}" for number in range(LINKS_PER_STEP)]
+_LINKS = ", ".join(f"{hop}.link" for hop in _HOPS)
+_JOINS = " ".join(
+    f"LEFT JOIN {{nodes}} AS {hop} ON {hop}.lane = climb.lane AND {hop}.node = {below}"
+    for hop, below in zip(_HOPS, ["climb.state.node", *(f"{hop}.link.parent" for hop in _HOPS)])
+)
 _CLIMB = f"""
-WITH RECURSIVE climb (leaf_no, step, node, folded, sibling) MAX RECURSION LEVEL {_LEVELS} AS (
-    SELECT leaf_no, 0, node, offered, X'' FROM {{climbers}}
+WITH RECURSIVE climb (climber, lane, step, state) MAX RECURSION LEVEL {_LEVELS} AS (
+    SELECT climber, lane, 0, struct(node, folded, X'' AS proof) FROM {{climbers}}
     UNION ALL
-    SELECT
-        climb.leaf_no,
-        climb.step + 1,
-        nodes.parent,
-        unhex(sha2(lower(hex(
-            IF(nodes.is_right, concat(nodes.sibling, climb.folded), concat(climb.folded, nodes.sibling))
-        )), 256)),
-        nodes.sibling
-    FROM climb JOIN {{nodes}} AS nodes ON nodes.node = climb.node AND nodes.lane = climb.leaf_no DIV {LANE_LEAVES}
+    SELECT climb.climber, climb.lane, climb.step + 1, aggregate(
+        array_compact(array({_LINKS})),
+        climb.state,
+        (below, link) -> struct(
+            link.parent AS node,
+            unhex(sha2(lower(hex(
+                IF(link.is_right, concat(link.sibling, below.folded), concat(below.folded, link.sibling))
+            )), 256)) AS folded,
+            concat(below.proof, link.sibling) AS proof
+        )
+    )
+    FROM climb {_JOINS}
+    WHERE climb.step < {{steps}} AND climb.state.node <> {{top}}
 )
-SELECT leaf_no, step, IF(node = {{root}}, folded, NULL) AS folded_root, sibling FROM climb LIMIT ALL
+SELECT climber, lane, state.* FROM climb WHERE step = {{steps}} OR state.node = {{top}} LIMIT ALL
 """
 
 
@@ -87,18 +99,24 @@ class Manifest:
         smallest digest. Without any, `folded_root` is null and the leaf is not verified. Null ids equal each other.
         """
         top, root = self._top()
-        climbed = self.spark.sql(_CLIMB, climbers=self._offered(docs), nodes=self._nodes_by_lane(), root=top)
-        steps = F.collect_list(F.when(F.length("sibling") > 0, F.struct("step", "sibling")))
-        paths = climbed.groupBy("leaf_no").agg(steps.alias("steps"), F.max("folded_root").alias("folded_root"))
-        subroots = self.nodes.where("is_subroot").select("first_leaf", _hex("digest")).toDF("tree", "subroot")
-        return lookup(self.leaves, subroots, ["tree"]).join(paths, "leaf_no").select(
-            "doc_id",
-            _hex("digest").alias("leaf"),
-            "subroot",
+        level = F.col("node") % _LEVELS
+        near_leaves = self.nodes.where((level < LINKS_PER_STEP) | (level >= _LEVELS // 2))
+        alone = _climb(self._offered(docs), near_leaves, top, steps=1)
+        lower = alone.withColumn("party", F.struct("climber.tree", "node", "folded"))
+
+        parties = lower.groupBy("party").agg(F.min("lane").alias("lane")).select("*", "party.*")
+        subroots = self.nodes.where("is_subroot").select("first_leaf", "digest").toDF("tree", "subroot")
+        climbers = lookup(parties, subroots, ["tree"]).withColumn("climber", F.struct("party", "subroot"))
+        together = _climb(climbers, self.nodes.where(level >= LINKS_PER_STEP), top, _LEVELS // LINKS_PER_STEP)
+        upper = together.select("climber.*", F.col("proof").alias("rest"), _hex("folded").alias("folded_root"))
+        return lower.join(upper, "party").select(
+            "climber.doc_id",
+            _hex("climber.digest").alias("leaf"),
+            _hex("subroot").alias("subroot"),
             F.lit(root).cast("string").alias("root"),
-            F.transform(F.sort_array("steps")["sibling"], _hex).alias("proof"),
-            _hex("folded_root").alias("folded_root"),
-            _hex("folded_root").eqNullSafe(F.lit(root)).alias("verified"),
+            F.regexp_extract_all(_hex(F.concat("proof", "rest")), F.lit(".{64}"), 0).alias("proof"),
+            "folded_root",
+            F.col("folded_root").eqNullSafe(F.lit(root)).alias("verified"),
         )
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
@@ -107,27 +125,23 @@ class Manifest:
         digested = docs.select(F.struct("*").alias("row"), leaf_digest(self.fields).alias("digest"))
         return lookup(digested, listed, ["digest"], "left_anti").select("row.*")
 
-    def _top(self) -> tuple[int | None, str | None]:
-        return self.nodes.where(F.col("parent").isNull()).agg(F.max("node"), F.max(_hex("digest"))).first()
+    def _top(self) -> tuple[int, str | None]:
+        found = self.nodes.where(F.col("parent").isNull()).select("node", _hex("digest")).collect()
+        return found[0] if found else (0, None)
 
     def _offered(self, docs: DataFrame) -> DataFrame:
-        """Each leaf with the digest that `docs` has `offered` in its place."""
-        identity = F.struct(F.col("doc_id")).alias("identity")
-        present = materialize(docs.select(identity, leaf_digest(self.fields).alias("digest")).distinct())
-        smallest = present.groupBy("identity").agg(F.min("digest").alias("smallest"))
-        leaves = self.leaves.select("leaf_no", "node", "digest", identity)
-        matched = lookup(leaves, present.select("digest", F.lit(True).alias("intact")), ["digest"], "left")
-        offered = F.when(F.col("intact"), F.col("digest")).otherwise(F.col("smallest")).alias("offered")
-        return materialize(lookup(matched, smallest, ["identity"], "left").select("leaf_no", "node", offered))
-
-    def _nodes_by_lane(self) -> DataFrame:
-        """The nodes below the root, partitioned and sorted once so that no step of the climb shuffles them again."""
-        lanes = F.sequence(*(F.expr(f"{end} DIV {LANE_LEAVES}") for end in ("first_leaf", "last_leaf")))
-        below_root = self.nodes.where(F.col("parent").isNotNull())
-        spread = below_root.select("node", F.explode(lanes).alias("lane"), "parent", "sibling", "is_right")
-        # The checkpoint of an adaptive plan forgets how its rows are partitioned.
-        with temporary_setting(self.spark, "spark.sql.adaptive.enabled", "false"):
-            return materialize(spread.repartition("node", "lane").sortWithinPartitions("node", "lane"))
+        """Each leaf as a climber, with the digest that `docs` offers in its place."""
+        identity, digest = F.struct("doc_id").alias("identity"), F.col("digest")
+        present = docs.select(identity, leaf_digest(self.fields).alias("digest"))
+        by_id, found = materialize_and_measure(
+            present.groupBy("identity").agg(F.min(digest).alias("folded"), F.max(digest).alias("largest")),
+            ambiguous=F.count_if(F.col("folded") != F.col("largest")),
+        )
+        offered = lookup(self.leaves.select("*", identity), by_id, ["identity"], "left")
+        if found["ambiguous"]:
+            intact = lookup(offered, present.select(digest, digest.alias("same")).distinct(), ["digest"], "left")
+            offered = intact.withColumn("folded", F.coalesce("same", "folded"))
+        return offered.withColumns({"climber": F.struct("doc_id", "digest", "tree"), "lane": _lane("leaf_no")})
 
 
 def build_manifest(
@@ -168,24 +182,40 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
+def _climb(climbers: DataFrame, nodes: DataFrame, top: int, steps: int) -> DataFrame:
+    """Each `climber` with its `lane`, the `node` and `folded` hash that it reaches within `steps`, and its `proof`."""
+    spark, climbers = nodes.sparkSession, materialize(climbers.select("climber", "lane", "node", "folded"))
+    lanes = F.explode(F.sequence(_lane("first_leaf"), _lane("last_leaf"))).alias("lane")
+    links = nodes.dropna(subset="parent").select(lanes, "node", F.struct("parent", "sibling", "is_right").alias("link"))
+    # All joins of a step work on one partitioning by lane, which the links are given once. An adaptive plan's
+    # checkpoint would forget it.
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        temporary_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+    ):
+        links = materialize(links.repartition("lane").sortWithinPartitions("lane", "node")).hint("merge")
+        return materialize(spark.sql(_CLIMB, climbers=climbers, nodes=links, top=top, steps=steps))
+
+
+def _lane(leaf_no: str) -> Column:
+    return F.expr(f"{leaf_no} DIV {LANE_LEAVES}")
+
+
 def _grow(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
     """Pair up the `nodes` of each `tree`, which have a `place` among `width`, until one is left.
 
-    Returns the linked nodes of each level, and the trees' tops.
+    Returns the linked nodes of each level, and the trees' tops. Each level has half the rows and half the tasks.
     """
     own = ["node", "digest", "first_leaf", "last_leaf"]
-    levels, tops = [], []
+    is_top, tasks = F.col("width") == 1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels, tops = [], [nodes.where(is_top).select(*own)]
     widest = nodes.agg(F.max("width")).first()[0] or 0
-    while True:
-        tops.append(nodes.where(F.col("width") == 1).select(*own))
-        if widest <= 1:
-            return levels, _union(tops)
-        level += 1
+    while widest > 1:
+        level, tasks = level + 1, max(tasks // 2, 1)
         halved = [F.shiftright("place", 1).alias("place"), F.shiftright(F.col("width") + 1, 1).alias("width")]
         pairs = nodes.where(F.col("width") > 1).groupBy("tree", *halved)
-        families, found = materialize_and_measure(
-            pairs.agg(F.sort_array(F.collect_list(F.struct(*own))).alias("children")), widest=F.max("width")
-        )
+        families = pairs.agg(F.sort_array(F.collect_list(F.struct(*own))).alias("children")).coalesce(tasks)
+        families, found = materialize_and_measure(families, widest=F.max("width"), tops=F.count_if(is_top))
         digests, first_leaf = F.col("children.digest"), F.array_min("children.first_leaf")
         parent = _node_id(first_leaf, level)
         children = families.select(parent.alias("parent"), digests.alias("digests"), F.posexplode("children"))
@@ -200,6 +230,9 @@ def _grow(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
             first_leaf.alias("first_leaf"),
             F.array_max("children.last_leaf").alias("last_leaf"),
         )
+        if found["tops"]:
+            tops.append(nodes.where(is_top).select(*own))
+    return levels, _union(tops)
 
 
 def _node_id(first_leaf: Column, level: int) -> Column:
