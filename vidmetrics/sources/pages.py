@@ -67,8 +67,8 @@ class Pages:
         def scan(endpoint: Endpoint) -> DataFrame:
             pages = self.scan(endpoint)
             if FETCH in pages.columns:
-                stamp = F.substring_index(FETCH, "-", 1)
-                pages = pages.where(stamp.isNull() | (stamp <= folder_stamp(moment)))
+                # A tilde sorts after the pass that may follow the stamp.
+                pages = pages.where(F.col(FETCH).isNull() | (F.col(FETCH) < f"{folder_stamp(moment)}~"))
             return pages.where(F.col("fetched_at") <= instant(moment))
 
         return Pages(scan)
