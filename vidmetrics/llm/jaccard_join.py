@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidmetrics.llm.arrays import as_lists, hash_pairs, mix, offsets_of, owners_of, ranges, run_bounds
@@ -34,7 +34,7 @@ from vidmetrics.llm.near_duplicates import Similarity, shingle_sets
 from vidmetrics.operators.graphs import connected_components
 from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.windows import first_per_group
-from vidmetrics.scratch import materialize, materialize_and_measure
+from vidmetrics.scratch import materialize
 
 TRIGRAMS = Similarity(threshold=0.9, shingle_words=3)
 
@@ -46,7 +46,7 @@ BLOCK_DOCUMENTS = 500
 _KEYED_SHARE = 0.75
 
 _SET = "doc_id long, n_shingles long, digest binary, keys array<long>"
-_SHINGLES = "doc_id long, digest binary, shingles array<long>"
+_SHINGLES = "doc_id long, family long, digest binary, shingles array<long>"
 _FOUND = "digest binary, links long, source long, target long"
 
 
@@ -71,10 +71,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = TRIGRAMS) -> DataFram
         )
     )
     families = _families(first_per_group(comparable, ["digest"], ["doc_id"]))
-    suspects = texts.join(join_side(families.select("doc_id")), "doc_id", "left_semi")
+    suspects = lookup(texts, join_side(families), ["doc_id"])
     shingled = map_chunks(suspects, partial(_shingles, similarity), _SHINGLES).join(classes, ["doc_id", "digest"])
     members = materialize(shingled.dropDuplicates(["doc_id", "digest"]))
-    found = materialize(_search_families(members, _divide_crowded(members, families, similarity), similarity))
+    found = materialize(_search_families(_divide_crowded(members, similarity), similarity))
 
     counts = found.groupBy("digest").agg(F.sum("links").alias("links"))
     totals = classes.join(counts, "digest", "left").select(
@@ -103,34 +103,44 @@ def _families(keyed: DataFrame) -> DataFrame:
     return joined.union(joined.select("family", "family").distinct())
 
 
-def _divide_crowded(members: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """`families`, with those of several blocks divided by their members' rarest shingles."""
-    sized, found = materialize_and_measure(_with_blocks(members, families), crowded=F.count_if(F.col("blocks") > 1))
-    if not found["crowded"]:
-        return families
-    crowded = members.join(sized.where(F.col("blocks") > 1), "doc_id", "left_semi")
-    postings = crowded.select("doc_id", F.xxhash64("digest").alias("set"), F.explode("shingles").alias("shingle"))
-    rated = lookup(postings, postings.groupBy("shingle").count(), ["shingle"]).groupBy("doc_id", "set")
-    ranked = rated.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-    share, size = _fraction(similarity), F.size("ranked").cast("long")
-    dispensable = F.floor(size * (share.denominator - share.numerator) / share.denominator)
-    rarest = F.filter(F.slice("ranked", 1, (dispensable + 1).cast("int")), lambda entry: entry["count"] > 1)
-    divided = _families(ranked.select("doc_id", rarest["shingle"].alias("keys")))
-    return sized.where(F.col("blocks") == 1).select("doc_id", "family").union(divided)
-
-
-def _with_blocks(members: DataFrame, families: DataFrame) -> DataFrame:
-    """`families` with the number of `blocks` that each needs."""
+def _divide_crowded(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """`members`, with each family of several blocks divided by its sets' rarest shingles.
+
+    Shingles that more sets hold than fit into a block could not divide it. They are not ranked, and the sets that
+    have too few others to do without them stay together.
+    """
+    plans = _plans(members)
+    if plans.isEmpty():
+        return members
+    crowded = lookup(members, plans, ["family"], "left_semi")
+    postings = crowded.select("digest", F.explode("shingles").alias("shingle"))
+    common = join_side(postings.groupBy("shingle").count().where(F.col("count") > BLOCK_DOCUMENTS).drop("count"))
+    rare = lookup(postings, common, ["shingle"], "left_anti")
+    rated = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+    ranked = rated.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+
+    share = _fraction(similarity)
+    needed = (F.floor(F.col("n_shingles") * (share.denominator - share.numerator) / share.denominator) + 1).cast("int")
+    rarest = F.slice(F.coalesce("ranked", F.array()), 1, needed)
+    shared = F.filter(rarest, lambda entry: entry["holders"] > 1)["shingle"]
+    keys = F.when(F.size(rarest) < needed, F.array_append(shared, F.xxhash64("family"))).otherwise(shared)
+    divided = _families(crowded.join(ranked, "digest", "left").select("doc_id", keys.alias("keys")))
+    regrouped = crowded.drop("family").join(join_side(divided), "doc_id")
+    return lookup(members, plans, ["family"], "left_anti").unionByName(regrouped)
+
+
+def _plans(members: DataFrame) -> DataFrame:
+    """The families that need several `blocks`."""
     weight = F.least(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)), F.lit(BLOCK_SHINGLES))
-    plans = members.join(families, "doc_id").groupBy("family")
-    return lookup(families, plans.agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks")), ["family"])
+    blocks = F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks")
+    return join_side(members.groupBy("family").agg(blocks).where(F.col("blocks") > 1))
 
 
-def _search_families(members: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
+def _search_families(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Per linked set and search that it took part in: its `links` there, and an edge towards their smallest id."""
-    block, partner = F.col("block"), F.col("partner")
-    placed = members.join(_with_blocks(members, families), "doc_id").withColumns(
-        {"block": _block_of_set(), "partner": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}
+    block, partner, blocks = F.col("block"), F.col("partner"), F.coalesce("blocks", F.lit(1))
+    placed = lookup(members, _plans(members), ["family"], "left").withColumns(
+        {"block": F.pmod(F.xxhash64("digest"), blocks), "partner": F.explode(F.sequence(F.lit(0), blocks - 1))}
     )
     searches = placed.select(
         F.xxhash64("family", F.least(block, partner), F.greatest(block, partner)).alias("search"),
@@ -144,10 +154,6 @@ def _search_families(members: DataFrame, families: DataFrame, similarity: Simila
     return map_groups(searches, "search", partial(_search, similarity), _FOUND)
 
 
-def _block_of_set() -> Column:
-    return F.pmod(F.xxhash64("digest"), F.col("blocks"))
-
-
 def _fraction(similarity: Similarity) -> Fraction:
     return Fraction(similarity.threshold).limit_denominator(10**6)
 
@@ -216,6 +222,7 @@ def _shingles(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
     sets = shingle_sets(chunk["text"], similarity.shingle_words)
     return {
         "doc_id": chunk["doc_id"],
+        "family": chunk["family"],
         "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
         "shingles": as_lists(np.concatenate(sets).view(np.int64), offsets_of([len(hashes) for hashes in sets])),
     }
