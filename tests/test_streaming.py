@@ -8,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from tests.support import at, bag, data_files, entry, frame, hit, page, payload, rows, snapshot
+from tests.support import at, bag, data_files, entry, frame, hit, page, payload, rows, rows_scanned, snapshot
 from vidmetrics.operators.channels import high_water_marks
 from vidmetrics.plans.loads import merge_rows
 from vidmetrics.schemas import API_CALL, ENTRIES, SEARCH, SNAPSHOT, VIDEOS
@@ -102,6 +102,17 @@ def test_a_playlist_that_another_job_stores_meanwhile_is_kept(spark, site, monke
     assert set(bag(streamed, "video_id", "playlist_id")) == {("other", None), ("a", "p1"), ("old", "p2")}
 
 
+def test_a_batch_with_a_new_video_reads_next_to_no_stored_rows(spark, site):
+    history = [snapshot(f"v{video}", f"2023-12-{day:02}") for video in range(200) for day in range(1, 6)]
+    table = SnapshotTable(spark, str(site.table))
+    table.append(frame(spark, history, SNAPSHOT))
+    table.video_index()
+    site.land_pages(VIDEOS, page("v1 new", [payload("v1 new")]))
+
+    assert rows_scanned(spark, lambda: site.run(snapshots.upsert_video_pages)) < 5
+    assert table.row_count() == len(history) + 1
+
+
 def test_totals_of_untouched_channels_are_not_rewritten(site):
     site.land_lines(snapshot("quiet", "2023-06-01", channel_id="cQ"), snapshot("a", "2024-01-10", view_count=5))
     site.run(snapshots.track_channel_totals)

@@ -23,7 +23,7 @@ PROBES_AT_A_TIME = 16
 
 # The end of a data file's address: its partition, with the date, and its name.
 _BELOW_TABLE = rf"[^/]*=(\d+-\d+-\d+)(?:/{BUCKET}=\d+)?/[^/]+$"
-# A failure that starts in a file system's client or in the JVM is no verdict on the file, with two exceptions.
+# A failure that starts in a file system's client or in the JVM says nothing about the file, with two exceptions.
 _NOT_THE_FILES_FAULT = re.compile(r"\A(?!\S*(Checksum|EOF)Exception)(\S*Error\b|.*(?<!parquet)\.hadoop\.)", re.S)
 
 
