@@ -8,16 +8,18 @@ import numpy as np
 import pytest
 
 from tests.llm.support import brute_force_components, documents, prose, shingles_of, with_clashing_columns
-from vidmetrics.llm import divide_skip
+from vidmetrics.llm import divide_skip, families
 from vidmetrics.llm import jaccard_join as join
 from vidmetrics.llm.arrays import mix
 from vidmetrics.llm.divide_skip import InvertedIndex, merge_skip
-from vidmetrics.llm.jaccard_join import jaccard_join, part_keys
+from vidmetrics.llm.families import part_keys
+from vidmetrics.llm.jaccard_join import jaccard_join
 from vidmetrics.llm.near_duplicates import Similarity
 
 
-def joined(docs, *settings):
-    return sorted(map(tuple, jaccard_join(docs, *settings).collect()), key=lambda row: (row[0] is not None, row))
+def joined(docs, *settings, **options):
+    found = jaccard_join(docs, *settings, **options).collect()
+    return sorted(map(tuple, found), key=lambda row: (row[0] is not None, row))
 
 
 def brute_force(texts, percent=90, width=3):
@@ -74,9 +76,12 @@ def test_sets_that_are_just_similar_enough_share_a_key(threshold):
         assert not any(left & right for left, right in combinations(keys[::2], 2))
 
 
-@pytest.mark.parametrize(("percent", "width", "block_documents"), [(90, 3, 500), (90, 3, 12), (60, 2, 12)])
-def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, percent, width, block_documents):
-    monkeypatch.setattr(join, "BLOCK_DOCUMENTS", block_documents)
+@pytest.mark.parametrize(
+    ("percent", "width", "block", "counted"),
+    [(90, 3, 500, True), (90, 3, 12, True), (60, 2, 12, True), (90, 3, 12, False), (80, 3, 5, False)],
+)
+def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, percent, width, block, counted):
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", block)
     generator = random.Random(2)
     chain = [prose(1, 150)]
     for _ in range(25):
@@ -86,7 +91,25 @@ def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, percen
     pairs = [edited(prose(seed, seed), generator, 1) for seed in range(10, 70) for _ in range(2)]
     texts = [" ".join(words) for words in chain + family + template + pairs]
     generator.shuffle(texts)
-    assert joined(documents(spark, texts), Similarity(percent / 100, width)) == brute_force(texts, percent, width)
+    expected = [row if counted else row[:3] for row in brute_force(texts, percent, width)]
+    assert joined(documents(spark, texts), Similarity(percent / 100, width), count_links=counted) == expected
+
+
+def test_a_large_family_around_an_original_is_joined_with_work_in_proportion_to_its_size(spark, monkeypatch):
+    searched, map_groups = [], join.map_groups
+    monkeypatch.setattr(join, "map_groups", lambda rows, *how: searched.append(rows.count()) or map_groups(rows, *how))
+    monkeypatch.setattr(families, "BLOCK_DOCUMENTS", 50)
+    original = prose(1, 90, 10**9)
+
+    def changed(number, edits):
+        places = {(number + 30 * edit) % 80 + 5 for edit in range(edits)}
+        return " ".join(f"{number}.{place}" if place in places else word for place, word in enumerate(original))
+
+    texts = [*(changed(number, 1 + (number >= 1000)) for number in range(1500)), changed(0, 0)]
+    components = [row[2] for row in joined(documents(spark, texts), count_links=False)]
+
+    assert components == [*[0] * 1000, *range(1000, 1500), 0]
+    assert sum(searched) < 1200
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):

@@ -31,6 +31,7 @@ TABLES = ("documents", "labels", "benchmark", "embeddings")
 STATED = [
     queries.near_duplicate_components,
     queries.similar_document_components,
+    queries.similar_document_links,
     queries.repeated_passages,
     queries.nearest_vectors,
 ]

@@ -1,15 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 A link needs a certain overlap, so each document's links are the answer to a T-occurrence search in the inverted
-lists of its shingles (`divide_skip`). An index of the whole corpus would be several times its size, so Spark first
-sorts the documents into families that no link crosses, and each family gets an index of its own:
-
-1. Documents with equal sets are collapsed into one.
-2. Each set is hashed into more parts than a linked set can differ in, so linked sets agree in a whole part.
-   Sets that are connected through such parts form a family.
-3. A family that is too large for one index is divided again. Linked sets share one of their rarest shingles, which
-   documents that only have a template or a passage in common do not.
-4. What is still too large is indexed in blocks, each searched by itself and by every later block.
+lists of its shingles (`divide_skip`). An index of the whole corpus would be several times its size. So documents with
+equal sets are collapsed, the rest are sorted into `families` that no link crosses, and each gets indexes of its own.
 
 No table of pairs is formed. A task returns for each document its number of links and a spanning forest of them.
 """
@@ -24,11 +17,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, hash_pairs, mix, offsets_of, owners_of, ranges, run_bounds
+from vidmetrics.llm.arrays import as_lists, offsets_of, run_bounds
 from vidmetrics.llm.divide_skip import InvertedIndex
+from vidmetrics.llm.families import (
+    block_pairs,
+    blocks_around_hubs,
+    crowded_families,
+    divide_crowded,
+    families_of,
+    part_keys,
+    whole_families,
+)
 from vidmetrics.llm.frames import id_and_text, map_chunks, map_groups
 from vidmetrics.llm.near_duplicates import Similarity, shingle_sets
 from vidmetrics.operators.graphs import connected_components
@@ -38,24 +40,18 @@ from vidmetrics.scratch import materialize
 
 TRIGRAMS = Similarity(threshold=0.9, shingle_words=3)
 
-# One index holds about this many shingles, or this many documents if they are short.
-BLOCK_SHINGLES = 500_000
-BLOCK_DOCUMENTS = 500
-
-# At most this share of a set's parts get a key.
-_KEYED_SHARE = 0.75
-
 _SET = "doc_id long, n_shingles long, digest binary, keys array<long>"
 _SHINGLES = "doc_id long, family long, digest binary, shingles array<long>"
-_FOUND = "digest binary, links long, source long, target long"
+_FOUND = "digest binary, links long, source long, target long, reaches_hub boolean"
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = TRIGRAMS) -> DataFrame:
+def jaccard_join(docs: DataFrame, similarity: Similarity = TRIGRAMS, *, count_links: bool = True) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `n_links`.
 
-    `n_links` counts the other documents that it is linked with, copies included. Shingles are compared by 64-bit
-    hashes; short of a collision, no link is missed or false. Memory per task is bounded, but the time for a family
-    of different texts that are all nearly linked grows with the square of its size, as its number of links does.
+    `n_links` counts the other documents that it is linked with, copies included. For a large family of near copies
+    that takes time with the square of its size. Without `count_links` the column is left out, and a member is compared
+    with all others only if no links lead from it to the family's hub. Shingles are compared by 64-bit hashes; short
+    of a collision, components and counts are exact.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and is linked with nothing. Long texts
     count in full, and a pair exactly at the threshold is linked. Each row is returned, but repeated rows count once;
@@ -65,93 +61,43 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = TRIGRAMS) -> DataFram
     texts = id_and_text(docs)
     sets = materialize(map_chunks(texts, partial(_describe_sets, similarity), _SET))
     comparable = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = materialize(
-        comparable.groupBy("digest", "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies")
-        )
-    )
-    families = _families(first_per_group(comparable, ["digest"], ["doc_id"]))
-    suspects = lookup(texts, join_side(families), ["doc_id"])
-    shingled = map_chunks(suspects, partial(_shingles, similarity), _SHINGLES).join(classes, ["doc_id", "digest"])
-    members = materialize(shingled.dropDuplicates(["doc_id", "digest"]))
-    found = materialize(_search_families(_divide_crowded(members, similarity), similarity))
-
-    counts = found.groupBy("digest").agg(F.sum("links").alias("links"))
-    totals = classes.join(counts, "digest", "left").select(
-        "digest",
-        F.col("doc_id").alias("original"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    rows = lookup(sets.drop("keys"), totals, ["digest"], "left")
-    links = found.select("source", "target").union(rows.select("doc_id", "original"))
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
-    return lookup(rows, components, ["doc_id"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0)).alias("n_links"),
-    )
-
-
-def _families(keyed: DataFrame) -> DataFrame:
-    """The `family` of each `doc_id` that shares any of its `keys`: the smallest id that shared keys lead to."""
-    # The order makes a task that is run again after a failure pick the same first holders.
-    in_order = keyed.select("doc_id", "keys").sortWithinPartitions("doc_id", "keys")
-    holders = map_chunks(in_order, _spread_keys, "key long, source long")
-    linked = holders.select("source", F.min("source").over(Window.partitionBy("key")).alias("target"))
-    joined = connected_components(linked).toDF("doc_id", "family")
-    return joined.union(joined.select("family", "family").distinct())
-
-
-def _divide_crowded(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """`members`, with each family of several blocks divided by its sets' rarest shingles.
-
-    Shingles that more sets hold than fit into a block could not divide it. They are not ranked, and the sets that
-    have too few others to do without them stay together.
-    """
-    plans = _plans(members)
-    if plans.isEmpty():
-        return members
-    crowded = lookup(members, plans, ["family"], "left_semi")
-    postings = crowded.select("digest", F.explode("shingles").alias("shingle"))
-    common = join_side(postings.groupBy("shingle").count().where(F.col("count") > BLOCK_DOCUMENTS).drop("count"))
-    rare = lookup(postings, common, ["shingle"], "left_anti")
-    rated = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
-    ranked = rated.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
-
-    share = _fraction(similarity)
-    needed = (F.floor(F.col("n_shingles") * (share.denominator - share.numerator) / share.denominator) + 1).cast("int")
-    rarest = F.slice(F.coalesce("ranked", F.array()), 1, needed)
-    shared = F.filter(rarest, lambda entry: entry["holders"] > 1)["shingle"]
-    keys = F.when(F.size(rarest) < needed, F.array_append(shared, F.xxhash64("family"))).otherwise(shared)
-    divided = _families(crowded.join(ranked, "digest", "left").select("doc_id", keys.alias("keys")))
-    regrouped = crowded.drop("family").join(join_side(divided), "doc_id")
-    return lookup(members, plans, ["family"], "left_anti").unionByName(regrouped)
-
-
-def _plans(members: DataFrame) -> DataFrame:
-    """The families that need several `blocks`."""
-    weight = F.least(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)), F.lit(BLOCK_SHINGLES))
-    blocks = F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks")
-    return join_side(members.groupBy("family").agg(blocks).where(F.col("blocks") > 1))
+    originals = materialize(first_per_group(comparable, ["digest"], ["doc_id"]))
+    related, classes = families_of(originals), originals.drop("keys").withColumn("copies", F.lit(1))
+    if count_links:
+        copies = comparable.groupBy("digest").agg(F.count_distinct("doc_id").alias("copies"))
+        classes = materialize(classes.drop("copies").join(copies, "digest"))
+    shingled = map_chunks(lookup(texts, join_side(related), ["doc_id"]), partial(_shingles, similarity), _SHINGLES)
+    members = materialize(shingled.join(classes, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
+    found = _search_families(members, similarity, count_links)
+
+    described = classes.select("digest", F.col("doc_id").alias("original"), "copies")
+    if count_links:
+        described = described.join(found.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
+    rows = materialize(lookup(sets.drop("keys"), described, ["digest"], "left").drop("digest"))
+    components = connected_components(found.select("source", "target").union(rows.select("doc_id", "original")))
+    joined = lookup(rows, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    links = F.when(F.col("doc_id").isNotNull(), F.zeroifnull("links") + F.col("copies") - 1)
+    counted = [F.zeroifnull(links).alias("n_links")] if count_links else []
+    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), *counted)
+
+
+def _search_families(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per linked set and search that it took part in: its `links` there, and an edge towards their smallest id."""
 
+    def run(searches: DataFrame) -> DataFrame:
+        return materialize(map_groups(searches, "search", partial(_search, similarity), _FOUND))
 
-def _search_families(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per linked set and search that it took part in: its `links` there, and an edge towards their smallest id."""
-    block, partner, blocks = F.col("block"), F.col("partner"), F.coalesce("blocks", F.lit(1))
-    placed = lookup(members, _plans(members), ["family"], "left").withColumns(
-        {"block": F.pmod(F.xxhash64("digest"), blocks), "partner": F.explode(F.sequence(F.lit(0), blocks - 1))}
-    )
-    searches = placed.select(
-        F.xxhash64("family", F.least(block, partner), F.greatest(block, partner)).alias("search"),
-        (block <= partner).alias("indexed"),
-        (block >= partner).alias("asking"),
-        "doc_id",
-        "digest",
-        "copies",
-        "shingles",
-    )
-    return map_groups(searches, "search", partial(_search, similarity), _FOUND)
+    crowded = crowded_families(members)
+    small = whole_families(lookup(members, crowded, ["family"], "left_anti"))
+    if crowded.isEmpty():
+        return run(small)
+    divided = divide_crowded(members, crowded, _fraction(similarity))
+    if count_links:
+        return run(small.union(block_pairs(divided, settled=F.lit(False))))
+    found = run(small.union(blocks_around_hubs(divided)))
+    settled = join_side(found.where("reaches_hub").select("digest", "reaches_hub").distinct())
+    remaining = block_pairs(divided.join(settled, "digest", "left"), F.col("reaches_hub").isNotNull())
+    return found.union(run(remaining))
 
 
 def _fraction(similarity: Similarity) -> Fraction:
@@ -168,56 +114,6 @@ def _describe_sets(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def part_keys(sets: list[np.ndarray], threshold: Fraction) -> pa.ListArray:
-    """Keys for each sorted set of hashes, of which any two sets with a similarity of `threshold` share one.
-
-    A pair is compared at the number of parts that suits the smaller set, so a set is cut in every way that a smaller
-    partner may ask for. Linked sets differ in at most `slack` parts, and so agree in one of their `slack` + 1 fullest.
-    The emptier parts, which unrelated texts could share by chance, need no key.
-    """
-    sizes = np.array([len(hashes) for hashes in sets])
-    hashes, starts = np.concatenate(sets), offsets_of(sizes)[:-1]
-
-    def slack(size: np.ndarray) -> np.ndarray:
-        return size * (threshold.denominator - threshold.numerator) // threshold.numerator
-
-    def part_bits(size: np.ndarray) -> np.ndarray:
-        return np.ceil(np.log2((slack(size) + 1) / _KEYED_SHARE)).astype(int)
-
-    finest, coarsest = part_bits(sizes), part_bits(-(-sizes * threshold.numerator // threshold.denominator))
-    owners, keys = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
-    for bits in range(1, finest.max() + 1):
-        rows = np.flatnonzero((coarsest <= bits) & (bits <= finest) & (slack(sizes) > 0))
-        members = hashes[ranges(starts[rows], sizes[rows])]
-        parts = owners_of(sizes[rows]) << bits | (members >> np.uint64(64 - bits)).astype(int)
-        fill = np.bincount(parts, minlength=len(rows) << bits)
-        sums = np.diff(np.append(np.uint64(0), np.cumsum(members))[offsets_of(fill)])
-        wanted = np.minimum(slack(sizes[rows]) + 1, int(_KEYED_SHARE * 2**bits))
-        by_fill = np.argsort(-fill.reshape(-1, 1 << bits), axis=1, kind="stable")
-        fullest = by_fill[np.arange(1 << bits) < wanted[:, None]]
-        owners.append(np.repeat(rows, wanted))
-        keys.append(hash_pairs(sums[owners_of(wanted) << bits | fullest], fullest | 1 << bits))
-    holders = np.concatenate(owners)
-    in_order = np.concatenate(keys)[np.argsort(holders, kind="stable")]
-    return as_lists(in_order.view(np.int64), offsets_of(np.bincount(holders, minlength=len(sets))))
-
-
-def _spread_keys(chunk: pa.RecordBatch) -> dict:
-    """One row per key and holder, with hot keys salted.
-
-    Of a key's holders in this chunk only the first goes out under the key. All meet that one under a salted key.
-    """
-    keys = pc.list_flatten(chunk["keys"]).to_numpy()
-    ids = np.repeat(chunk["doc_id"].to_numpy(), pc.list_value_length(chunk["keys"]).to_numpy())
-    order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
-    bounds = run_bounds(keys)
-    firsts, holders = bounds[:-1], np.diff(bounds)
-    shared = np.repeat(holders > 1, holders)
-    salted = np.unique([mix(np.repeat(ids[firsts], holders)[shared]).view(np.int64), ids[shared]], axis=1)
-    return {"key": np.append(keys[firsts], salted[0]), "source": np.append(ids[firsts], salted[1])}
-
-
 def _shingles(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
     sets = shingle_sets(chunk["text"], similarity.shingle_words)
     return {
@@ -232,10 +128,10 @@ def _search(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
     """Let each asking set search the indexed ones. Within one block a set looks only at those before it."""
     share = _fraction(similarity)
     ids, copies = chunk["doc_id"].to_numpy(), chunk["copies"].to_numpy()
-    indexed, asking = (chunk[name].to_numpy(zero_copy_only=False) for name in ("indexed", "asking"))
+    indexed, asking, hub = (chunk[name].to_numpy(zero_copy_only=False) for name in ("indexed", "asking", "hub"))
     sizes = pc.list_value_length(chunk["shingles"]).to_numpy().astype(np.int64)
     sets = np.split(pc.list_flatten(chunk["shingles"]).to_numpy().view(np.uint64), np.cumsum(sizes)[:-1])
-    links, smallest = np.zeros(len(chunk), np.int64), ids.copy()
+    links, smallest, reaches_hub = np.zeros(len(chunk), np.int64), ids.copy(), np.zeros(len(chunk), bool)
     for first, last in pairwise(run_bounds(chunk["search"].to_numpy())):
         by_size = first + np.argsort(sizes[first:last], kind="stable")
         listed, labels = by_size[indexed[by_size]], smallest[first:last]
@@ -254,10 +150,12 @@ def _search(similarity: Similarity, chunk: pa.RecordBatch) -> dict:
                 links[partners] += copies[row]
                 joined = np.append(smallest[partners], smallest[row])
                 labels[np.isin(labels, joined)] = joined.min()
+        reaches_hub[first:last] = np.isin(labels, labels[hub[first:last]])
     linked = links > 0
     return {
         "digest": chunk["digest"].filter(linked),
         "links": links[linked],
         "source": ids[linked],
         "target": smallest[linked],
+        "reaches_hub": reaches_hub[linked],
     }

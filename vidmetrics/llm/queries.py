@@ -37,7 +37,12 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's component and number of links, where linked documents share 90% of their word trigrams."""
+    """Each document's component, where linked documents share 90% of their word trigrams."""
+    return jaccard_join(read_table(spark, folder, "documents"), count_links=False)
+
+
+def similar_document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """`similar_document_components` with each document's exact number of links."""
     return jaccard_join(read_table(spark, folder, "documents"))
 
 
