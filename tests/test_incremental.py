@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import VIDEOS, Generator
-from tests.support import Stop, at, bag, data_files, frame, plan_text, rows_scanned, snapshot, stop
+from tests.support import Stop, at, bag, data_files, frame, page, payload, plan_text, rows_scanned, snapshot, stop
 from vidmetrics.operators import joins
 from vidmetrics.operators.channels import high_water_marks
-from vidmetrics.operators.snapshots import dedupe_daily, latest_per_video, missing_videos
+from vidmetrics.operators.snapshots import dedupe_daily, filter_recent, latest_per_video, missing_videos
 from vidmetrics.plans.loads import append_rows
-from vidmetrics.schemas import SNAPSHOT
+from vidmetrics.plans.refresh import refresh
+from vidmetrics.schemas import SNAPSHOT, TABLES
 from vidmetrics.sinks import video_index
 from vidmetrics.sinks.backlog import Backlog
 from vidmetrics.sinks.tables import SnapshotTable
@@ -150,6 +151,53 @@ def test_marks_cost_only_the_newest_dates_and_stay_exact_when_an_old_one_changes
     assert mark() == 25
 
 
+def test_refresh_and_the_row_count_open_no_file_of_a_date_without_young_videos(spark, tmp_path):
+    old = [snapshot(f"old{n}", "2023-06-01", published_at=at("2023-05-30")) for n in range(50)]
+    table = table_with(spark, tmp_path, [*old, snapshot("young")])
+    assert rows_scanned(spark, table.summary) == 51
+    assert rows_scanned(spark, table.summary) == 0
+
+    # This damage is made up for the test: a job that opened the old files would fail.
+    for file in (tmp_path / "data_capture_date=2023-06-01").glob("*.parquet"):
+        file.write_bytes(b"not to be opened")
+    pages = frame(spark, [page("young", [payload("young")])], TABLES["video_pages"])
+
+    assert refresh(table, pages, at("2024-01-30 12:00")).batch_rows == 1
+    assert rows_scanned(spark, table.summary) == 1
+    assert table.summarized_row_count() == 52
+    assert refresh(table, pages, at("2024-06-01")).candidates == 0
+
+
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_the_summary_stays_exact_through_every_kind_of_change(spark, tmp_path, monkeypatch, buckets):
+    run_time, boundary, too_old = at("2024-01-30 12:00"), at("2024-01-02 12:00"), at("2024-01-02 11:59:59.999999")
+
+    def early(video, published):
+        return snapshot(video, "2023-03-01", published_at=published)
+
+    def recent_and_total():
+        recent = table.recent_rows(run_time)
+        assert bag(recent) == bag(filter_recent(table.read(), run_time))
+        return {video for (video,) in bag(recent, "video_id")}, table.summarized_row_count()
+
+    table = table_with(spark, tmp_path, [early("a", too_old), snapshot("undated", published_at=None)], buckets)
+    assert recent_and_total() == (set(), 2)
+    table.upsert(frame(spark, [early("a", boundary)], SNAPSHOT))
+    assert recent_and_total() == ({"a"}, 2), "a video can be captured long before it is published"
+
+    table.append(frame(spark, [early("b", too_old)] * 2, SNAPSHOT))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Backlog, "clear", stop)
+        table.summary()
+    assert recent_and_total() == ({"a"}, 4)
+    table.compact()
+    assert recent_and_total() == ({"a"}, 3)
+    table.rewrite([date(2023, 3, 1)], lambda rows: rows.limit(0))
+    assert recent_and_total() == (set(), 1)
+    shutil.rmtree(tmp_path / "data_capture_date=2024-01-29")
+    assert recent_and_total() == (set(), 0)
+
+
 def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     stored = HISTORY[3::4]
     table, batch = table_with(spark, tmp_path, stored, buckets=16), [snapshot("v0", view_count=5), snapshot("new")]

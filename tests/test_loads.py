@@ -7,7 +7,7 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import Stop, at, bag, frame, page, payload, rows, snapshot, stop, write_dataset
+from tests.support import Stop, at, bag, frame, page, payload, rows, rows_scanned, snapshot, stop, write_dataset
 from tests.worked import assert_rows, day, on
 from vidmetrics.files import Location
 from vidmetrics.operators.queries import latest_video_performance
@@ -16,6 +16,7 @@ from vidmetrics.schemas import SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.runs import Run
 from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sources.batches import Batches
 from vidmetrics.sources.pages import Pages, endpoint_folder, land_pages
 
 AWKWARD_ROWS = [
@@ -88,10 +89,23 @@ def test_a_broken_page_fails_the_read_and_so_does_a_wrong_folder(spark, tmp_path
         Pages.from_landing(spark, str(tmp_path / "mistyped"))
 
 
+def test_each_batch_reads_only_its_own_rows(spark, tmp_path):
+    staged = [snapshot(f"v{n}") | {"batch_no": number} for n, number in enumerate([10, 2, None, -1, 0, 2] * 20)]
+    frame(spark, staged, TABLES["snapshot_stage"]).write.parquet(str(tmp_path / "delivery"))
+
+    batches = Batches(spark.read.parquet(str(tmp_path / "delivery")))
+
+    assert list(batches) == [-1, 0, 2, 10] and 3 not in batches
+    for number, batch in batches.items():
+        assert bag(batch) == bag([row | {"batch_no": number} for row in staged if (row["batch_no"] or 0) == number])
+    assert rows_scanned(spark, lambda: [batch.collect() for batch in batches.values()]) == len(staged)
+    assert not Batches(frame(spark, [], TABLES["snapshot_stage"]))
+
+
 def test_batches_resume_after_a_stop_in_mid_merge(spark, tmp_path, monkeypatch):
     newer, older, other = snapshot("a", "2024-01-29 09:00"), snapshot("a", view_count=5), snapshot("b")
     staged = [row | {"batch_no": 2} for row in (newer, other, snapshot(None))] + [older | {"batch_no": 10}]
-    batches = loads.split_batches(frame(spark, staged, TABLES["snapshot_stage"]))
+    batches = Batches(frame(spark, staged, TABLES["snapshot_stage"]))
     table = SnapshotTable(spark, str(tmp_path))
     loads.merge_batches(table, {2: batches[2]}, "monday")
     monkeypatch.setattr(table, "_overwrite_partitions", stop)

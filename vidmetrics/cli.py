@@ -26,6 +26,7 @@ from vidmetrics.sinks.lease import TableBusyError
 from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.runs import RunReport
 from vidmetrics.sinks.tables import LatestTable, MarksTable, SnapshotTable, stored_videos
+from vidmetrics.sources.batches import Batches
 from vidmetrics.sources.bisection import Bisecting
 from vidmetrics.sources.crawl import WANTED_LISTING, Crawl
 from vidmetrics.sources.fetch import logged_calls
@@ -324,9 +325,9 @@ def _channel_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.range(1).select(F.lit(args.channels).alias("channel_ids"))
 
 
-def _batches(spark: SparkSession, args: Namespace) -> dict[int, DataFrame]:
+def _batches(spark: SparkSession, args: Namespace) -> Batches:
     """The rows by `batch_no`. Without that column they are one batch."""
-    return loads.split_batches(spark.read.schema(TABLES["snapshot_stage"]).parquet(args.rows).fillna({"batch_no": 0}))
+    return Batches(spark.read.schema(TABLES["snapshot_stage"]).parquet(args.rows))
 
 
 def _pages(spark: SparkSession, args: Namespace) -> Pages:

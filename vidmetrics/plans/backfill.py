@@ -37,7 +37,7 @@ def backfill(location: TableOrLocation, channel_lists: DataFrame, pages: Pages,
         if run.report.batch_rows:
             table.compact()
             table.append(run.batch(), one_date=True)
-        run.succeed(table_rows=table.row_count())
+        run.succeed(table_rows=table.summarized_row_count())
         run.announce_batch()
     return run.report
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from vidmetrics.operators.channels import configured_channels, resolve_handles
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_search_results
-from vidmetrics.operators.snapshots import filter_recent
 from vidmetrics.plans import backfill, ingest, refresh
 from vidmetrics.plans.harvest import HOLDUP, Harvest, Source
 from vidmetrics.schemas import CHANNELS
@@ -84,7 +83,7 @@ def fetch_and_run_day(
         refreshing = Run(table, run_name(refresh.JOB, refresh_time))
         fetching = Harvest(spark, source, max(refresh_time, ingest_time + _BETWEEN_FETCHES))
         if not refreshing.report.staged:
-            fetching.details(filter_recent(table.read(), refresh_time))
+            fetching.details(table.recent_rows(refresh_time))
         refreshed = refreshing.report
         if not refreshing.succeeded:
             refreshed = refresh.refresh(table, fetching.pages.videos, refresh_time)
@@ -113,8 +112,9 @@ def onboard(source: Source, handles: DataFrame, location: str, run_time: datetim
         held_back = _recorded_holdups(Run(table, name))
         report = backfill.backfill(table, _without(ids, held_back), pages, run_time)
 
-        added = Run(table, name).batch()
-        counted = {"holdups": held_back, "tracked": channels, "added_videos": added, "table_rows": table.read()}
+        counted = {"holdups": held_back, "tracked": channels, "added_videos": Run(table, name).batch()}
+        marked = ingest.rows_per_channel(ids, counted).join(table.marks(), "channel_id", "left")
+        figures = marked.select("channel_id", *counted, F.zeroifnull("rows_seen").alias("table_rows"))
         status = (
             F.when(F.coalesce("handle", F.lit("")) == "", "blank")
             .when(F.col("state").isNotNull(), "failed")
@@ -123,7 +123,7 @@ def onboard(source: Source, handles: DataFrame, location: str, run_time: datetim
             .when(F.col("tracked") == 0, "untracked")
             .otherwise("loaded")
         )
-        lookups = lookup(resolved, ingest.rows_per_channel(ids, counted), ["channel_id"], "left").select(
+        lookups = lookup(resolved, figures, ["channel_id"], "left").select(
             *handles.columns, "channel_id", status.alias("status"), "added_videos", "table_rows"
         )
         return Onboarding(report, held_back, materialize(lookups))

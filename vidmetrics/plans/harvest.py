@@ -14,7 +14,7 @@ from vidmetrics.operators.channels import configured_channels, tracked_channels,
 from vidmetrics.operators.joins import lookup
 from vidmetrics.operators.listings import scan_playlists, scan_search_results
 from vidmetrics.operators.requests import id_batches
-from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, known_video_ids, union_batches
+from vidmetrics.operators.snapshots import REFRESH_DAYS, known_video_ids, union_batches
 from vidmetrics.operators.videos import current_videos
 from vidmetrics.plans.backfill import missing_uploads
 from vidmetrics.schemas import CHANNELS, ENTRIES, PLAYLISTS, SEARCH, TEXT, VIDEOS, Endpoint, empty_table, record
@@ -182,7 +182,7 @@ def harvest(
 
     Channels come first, then their playlists and new videos, then the playlists' entries, and last the details
     of videos that are new, due or missing. A video that several jobs need is asked for once. The table is held only
-    while its marks and its index are read.
+    while its marks, its due videos and its index are read.
     """
     table = SnapshotTable.at(channel_lists.sparkSession, location)
     fetching = Harvest(table.spark, source, run_time)
@@ -191,10 +191,10 @@ def harvest(
         marks = materialize(table.marks())
     fetching.listings(channels, marks=marks, uploads=for_backfill)
     wanted = [scan_search_results(fetching.pages.search)]
-    if for_backfill:
-        with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
+    with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
+        if for_backfill:
             wanted.append(materialize(missing_uploads(channels, fetching.pages, table.video_index())))
-    wanted.append(filter_recent(table.read(), run_time, days))
+        wanted.append(materialize(table.recent_rows(run_time, days).select("channel_id", "video_id").distinct()))
     fetching.details(union_batches(*(rows.select("channel_id", "video_id") for rows in wanted)))
     return fetching
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +45,11 @@ def merge_rows(table: SnapshotTable, rows: DataFrame, name: str) -> RunReport:
     return run.report
 
 
-def split_batches(staged: DataFrame) -> dict[int, DataFrame]:
-    """The rows of each `batch_no`, in order of delivery."""
-    numbers = sorted(row.batch_no for row in staged.select("batch_no").distinct().collect())
-    return {number: staged.where(F.col("batch_no") == number) for number in numbers}
-
-
 def batch_name(delivery: str, batch_no: int) -> str:
     return f"{delivery}-batch-{batch_no}"
 
 
-def merge_batches(table: SnapshotTable, batches: dict[int, DataFrame], delivery: str) -> list[RunReport]:
+def merge_batches(table: SnapshotTable, batches: Mapping[int, DataFrame], delivery: str) -> list[RunReport]:
     """Upsert a delivery's batches in order, so the highest number wins a key. Finished ones are skipped."""
     with table.writer():
         return [merge_rows(table, batches[number], batch_name(delivery, number)) for number in sorted(batches)]
@@ -84,7 +79,7 @@ def append_rows(table: SnapshotTable, rows: DataFrame, name: str) -> Run:
                 batch_folder=folder,
             )
         table.adopt(SnapshotTable(table.spark, (table.root / run.report.batch_folder).uri))
-        run.succeed(table_rows=table.row_count())
+        run.succeed(table_rows=table.summarized_row_count())
     return run
 
 
@@ -139,7 +134,7 @@ def preview_merge(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def update_latest(table: LatestTable, batches: dict[int, DataFrame], delivery: str) -> None:
+def update_latest(table: LatestTable, batches: Mapping[int, DataFrame], delivery: str) -> None:
     """Bring the table of current metrics up to date from each batch alone, quarantining invalid rows."""
     with table.writer():
         for number in sorted(batches):

@@ -40,6 +40,7 @@ from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable, working_copy
 from vidmetrics.sinks.video_index import span_per_video
+from vidmetrics.sources.batches import Batches
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 
 REFRESH_DELAY = timedelta(minutes=30)
@@ -192,7 +193,7 @@ def resume_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     table = working_copy(data.snapshots)
-    batches = loads.split_batches(data.staged)
+    batches = Batches(data.staged)
     if batches:
         *earlier, last = batches
         loads.merge_batches(table, {number: batches[number] for number in earlier}, DELIVERY)
@@ -230,7 +231,7 @@ def merge_batches_into_buckets(spark: SparkSession, data_dir: str, buckets: int
     """A table with buckets after the staged batches were merged in turn, each rewriting only its videos' buckets."""
     data = Dataset(spark, data_dir)
     table = working_copy(data.snapshots, buckets)
-    loads.merge_batches(table, loads.split_batches(data.staged), DELIVERY)
+    loads.merge_batches(table, Batches(data.staged), DELIVERY)
     return table.read()
 
 
@@ -249,6 +250,15 @@ def look_up_staged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_copy(data.snapshots).latest_rows(data.staged)
 
 
+def find_due_videos(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The newest recent row of each video that is due after a merge, from just the dates that the summary names."""
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.snapshots)
+    table.summary()
+    loads.merge_rows(table, data.staged, DELIVERY)
+    return latest_per_video(table.recent_rows(run_time))
+
+
 def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the staged rows would do to each key, without writing anything."""
     data = Dataset(spark, data_dir)
@@ -260,7 +270,7 @@ def maintain_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = LatestTable(spark, new_folder(spark, "latest"))
     table.build(data.snapshots)
-    loads.update_latest(table, loads.split_batches(data.staged), DELIVERY)
+    loads.update_latest(table, Batches(data.staged), DELIVERY)
     return table.read()
 
 

@@ -28,8 +28,8 @@ def refresh(
     table = SnapshotTable.at(video_pages.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            counted = Observation()
-            due = join_side(due_videos(table.read(), run_time, days).observe(counted, F.count("*").alias("videos")))
+            counted, recent = Observation(), table.recent_rows(run_time, days)
+            due = join_side(due_videos(recent, run_time, days).observe(counted, F.count("*").alias("videos")))
             run.stage(refresh_rows(due, video_pages, run_time), candidates=counted.get["videos"])
         run.merge()
     return run.report

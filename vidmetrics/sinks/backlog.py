@@ -8,7 +8,8 @@ from datetime import date
 from vidmetrics.sinks.partitioned import PartitionedTable, Scope
 
 # The followers of the snapshot table.
-COMPACTION, VIDEO_INDEX, MARKS, PUBLICATION = FOLLOWERS = ("compaction", "video_index", "marks", "publication")
+FOLLOWERS = ("compaction", "video_index", "marks", "summary", "publication")
+COMPACTION, VIDEO_INDEX, MARKS, SUMMARY, PUBLICATION = FOLLOWERS
 
 
 class Backlog:

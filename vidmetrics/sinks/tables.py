@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import utc_week
+from vidmetrics.functions.times import as_utc
 from vidmetrics.operators import snapshots
 from vidmetrics.operators.joins import join_side, lookup, skipping_filter
 from vidmetrics.operators.windows import first_per_group
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
 from vidmetrics.scratch import new_folder
-from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, MARKS, PUBLICATION, VIDEO_INDEX, Backlog
+from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, MARKS, PUBLICATION, SUMMARY, VIDEO_INDEX, Backlog
+from vidmetrics.sinks.date_summary import DateFigures, DateSummary
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, Scope
 from vidmetrics.sinks.publication import Publication
 from vidmetrics.sinks.settled_marks import SettledMarks
@@ -24,8 +26,9 @@ from vidmetrics.sinks.video_index import VideoIndex
 class SnapshotTable(PartitionedTable):
     """The history of snapshots, partitioned by capture date, so a daily job rewrites one day.
 
-    Every change is noted in a backlog, from which compaction, the index of stored videos, the channels' marks and the
-    published tables learn what to read. After their first use none of them passes over the whole history again.
+    Every change is noted in a backlog, from which compaction, the index of stored videos, the channels' marks, the
+    summary of dates and the published tables learn what to read. After their first use none of them passes over the
+    whole history again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -55,7 +58,7 @@ class SnapshotTable(PartitionedTable):
         """Change rows in any way. As some may be gone afterwards, the index and the published tables start over."""
         with self.writer():
             self.backlog.forget(VIDEO_INDEX, PUBLICATION)
-            self.backlog.note(Scope(dates, buckets), COMPACTION, MARKS)
+            self.backlog.note(Scope(dates, buckets), COMPACTION, MARKS, SUMMARY)
             super().rewrite(dates, change, buckets)
 
     def upsert(
@@ -70,7 +73,7 @@ class SnapshotTable(PartitionedTable):
         """
         scope = self.scope_of(batch, dates)
         with self.writer():
-            self.backlog.note(scope, VIDEO_INDEX, MARKS, PUBLICATION)
+            self.backlog.note(scope, VIDEO_INDEX, MARKS, SUMMARY, PUBLICATION)
             super().rewrite(scope.dates, lambda stored: combine(stored, batch), scope.buckets)
 
     def compact(self) -> set[date]:
@@ -82,7 +85,7 @@ class SnapshotTable(PartitionedTable):
             found = self.backlog.due(COMPACTION)
             if found.dates:
                 found = self.scope_of(self.read(*found).groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1))
-                self.backlog.note(found, MARKS)
+                self.backlog.note(found, MARKS, SUMMARY)
                 super().rewrite(found.dates, snapshots.dedupe_daily, found.buckets)
             self.backlog.clear(COMPACTION)
         return set(found.dates)
@@ -97,6 +100,17 @@ class SnapshotTable(PartitionedTable):
         with self.writer():
             return SettledMarks(self, self.backlog).read()
 
+    def summary(self) -> dict[date, DateFigures]:
+        """Each capture date's row count and latest publish time."""
+        with self.writer():
+            return DateSummary(self, self.backlog).read()
+
+    def recent_rows(self, run_time: datetime, days: int = snapshots.REFRESH_DAYS) -> DataFrame:
+        """`filter_recent` of the table, from just the dates that hold such a row. Use it as the writer."""
+        start = as_utc(run_time) - timedelta(days=days)
+        dates = [day for day, figures in self.summary().items() if figures.reaches(start)]
+        return snapshots.filter_recent(self.read(dates), run_time, days)
+
     def latest_rows(self, videos: DataFrame, *columns: str) -> DataFrame:
         """`latest_per_video` for the ids in `videos`, from just the partitions that the index names."""
         ids = join_side(snapshots.known_video_ids(videos))
@@ -114,8 +128,13 @@ class SnapshotTable(PartitionedTable):
             publication.catch_up(self)
 
     def row_count(self) -> int:
+        """The number of rows, from the footers of all files."""
         return self.read().count()
 
+    def summarized_row_count(self) -> int:
+        """`row_count`, opening only the files of dates that changed since the summary's last use."""
+        return sum(figures.rows for figures in self.summary().values())
+
 
 TableOrLocation = SnapshotTable | str
 
