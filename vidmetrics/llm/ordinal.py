@@ -19,6 +19,9 @@ _MOST_STEPS = 200
 _REMEMBERED_STEPS = 8
 _TOLERANCE = 1e-6
 
+# The negative log-likelihood, and its gradients by the weights and by the thresholds. All three add up over rows.
+Loss = tuple[float, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -44,7 +47,12 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: SparseRows, grades: np.ndarray, prior: OrdinalModel, penalty: float) -> OrdinalModel:
-    """The likeliest model, given a squared `penalty` for leaving `prior`. Without rows that is `prior` itself.
+    """The likeliest model, given a squared `penalty` for leaving `prior`. Without rows that is `prior` itself."""
+    return fit_to_loss(lambda model: log_loss(model, features, grades), prior, penalty)
+
+
+def fit_to_loss(loss_of: Callable[[OrdinalModel], Loss], prior: OrdinalModel, penalty: float) -> OrdinalModel:
+    """`fit_ordinal` for rows that only `loss_of` sees.
 
     Thresholds are fitted as the first one and the logarithms of their gaps, which keeps them in order.
     """
@@ -55,7 +63,7 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, prior: OrdinalModel, p
         return OrdinalModel(point[:width], np.cumsum(np.append(point[width], np.exp(point[width + 1 :]))))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, by_weight, by_threshold = _log_loss(model_at(point), features, grades)
+        loss, by_weight, by_threshold = loss_of(model_at(point))
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(point[width + 1 :]))
         moved = point - start
         return loss + penalty / 2 * moved @ moved, np.append(by_weight, by_gap) + penalty * moved
@@ -67,8 +75,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _log_loss(model: OrdinalModel, features: SparseRows, grades: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, and its gradients by the weights and by the thresholds."""
+def log_loss(model: OrdinalModel, features: SparseRows, grades: np.ndarray) -> Loss:
     edges = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
     scores, lower, upper = features.times(model.weights), edges[grades], edges[grades + 1]
     between = -np.expm1(lower - upper)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.llm.arrays import as_lists, hash_pairs, hash_strings, mix, run_bounds, run_starts
+from vidmetrics.llm.arrays import as_lists, hash_pairs, hash_strings, mix, owners_of, run_bounds, run_starts
 from vidmetrics.llm.examples import draw_examples
-from vidmetrics.llm.frames import add_columns, map_chunks, valid_text
-from vidmetrics.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from vidmetrics.llm.frames import add_columns, map_chunks, scan_chunks, valid_text
+from vidmetrics.llm.ordinal import Loss, OrdinalModel, SparseRows, fit_ordinal, fit_to_loss, log_loss
 from vidmetrics.llm.words import Words
+from vidmetrics.scratch import materialize_and_measure
 
 FEATURES = 1 << 16
+# Examples with at most this many feature values, of 8 bytes each, are collected for the fit. More stay in the tasks.
+MOST_COLLECTED_VALUES = 5_000_000
 
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "9"))
 _GRADING = "expected_grade double, tail_probabilities array<double>"
@@ -29,18 +33,20 @@ def fit_quality(
 
     The fit sees the features of at most `most_examples` documents; see `draw_examples` for nulls and repeats.
     Ratings outside the scale are passed over, and a grade need not occur. Without any example, every text gets
-    the middle of the scale.
+    the middle of the scale. If the examples are too long to be collected, tasks compute each step's gradient over
+    all of them, which gives the same model but for rounding.
     """
     if grades < 2:
         raise ValueError("A scale needs at least two grades.")
     examples = draw_examples(docs, ratings.where(grade.between(0, grades - 1)), grade, most_examples)
     hashed = map_chunks(examples, _example_features, "doc_id long, label int, columns array<int>, values array<float>")
-    table = hashed.toArrow().sort_by("doc_id")
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    rows = pc.list_parent_indices(columns).to_numpy()
-    features = SparseRows(len(table), rows, columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
+    hashed, found = materialize_and_measure(hashed, values=F.coalesce(F.sum(F.size("values")), F.lit(0)))
     equal_shares = np.arange(1, grades) / grades
     prior = OrdinalModel(np.zeros(FEATURES), np.log(equal_shares / (1 - equal_shares)))
+    if found["values"] > MOST_COLLECTED_VALUES:
+        return fit_to_loss(partial(_loss_in_tasks, hashed), prior, penalty)
+    table = hashed.toArrow().sort_by("doc_id")
+    features = _sparse_rows(table["columns"].combine_chunks(), table["values"].combine_chunks())
     return fit_ordinal(features, table["label"].to_numpy(), prior, penalty)
 
 
@@ -106,6 +112,27 @@ def _example_features(chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _sparse_rows(columns: pa.ListArray, values: pa.ListArray) -> SparseRows:
+    rows = owners_of(pc.list_value_length(columns).to_numpy())
+    return SparseRows(len(columns), rows, columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
+
+
+def _loss_in_tasks(hashed: DataFrame, model: OrdinalModel) -> Loss:
+    """`log_loss` of all examples. The tasks' shares are added in order of size, so that every run rounds alike."""
+    shares = scan_chunks(hashed, partial(_share_of_loss, model), "place long, share double")
+    total = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(0.0), lambda so_far, share: so_far + share)
+    totals = shares.groupBy("place").agg(total.alias("total")).toArrow()
+    terms = np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), 1 + FEATURES + len(model.thresholds))
+    return terms[0], terms[1 : 1 + FEATURES], terms[1 + FEATURES :]
+
+
+def _share_of_loss(model: OrdinalModel, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    terms = np.zeros(1 + FEATURES + len(model.thresholds))
+    for chunk in chunks:
+        terms += np.hstack(log_loss(model, _sparse_rows(chunk["columns"], chunk["values"]), chunk["label"].to_numpy()))
+    yield {"place": np.flatnonzero(terms), "share": terms[terms != 0]}
+
+
 def _grade(model: OrdinalModel, chunk: pa.RecordBatch) -> dict:
     tails = model.tail_probabilities(text_features(chunk["text"]))
     offsets = np.arange(len(chunk) + 1) * tails.shape[1]
