@@ -13,8 +13,10 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import Stop, bag, data_files, frame, rows, snapshot
 from vidmetrics.files import Location
+from vidmetrics.plans.loads import merge_rows
 from vidmetrics.schemas import SNAPSHOT
-from vidmetrics.sinks.lease import LEASE_SECONDS, TableBusyError, hold_lease
+from vidmetrics.sinks.lease import LEASE_SECONDS, LeaseLostError, TableBusyError, hold_lease
+from vidmetrics.sinks.runs import Run, open_run
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable
 from vidmetrics.sources.dataset import Dataset
 
@@ -130,6 +132,46 @@ def test_a_running_job_keeps_its_lease_beyond_the_lease_time(spark, tmp_path):
             pass
 
 
+def let_leases_expire(folder):
+    """Make it look as if the table's writer had stood still for too long."""
+    long_ago = time.time() - LEASE_SECONDS - 5
+    for lease in (folder / "_leases").iterdir():
+        os.utime(lease, (long_ago, long_ago))
+
+
+def test_a_writer_that_was_overtaken_does_not_publish_its_outdated_rewrite(spark, table, tmp_path):
+    def stand_still(stored):
+        outdated = frame(spark, rows(stored), SNAPSHOT)
+        successor, added = SnapshotTable(spark, str(tmp_path)), frame(spark, [snapshot("c")], SNAPSHOT)
+        let_leases_expire(tmp_path)
+        successor.append(added)
+        return outdated
+
+    with pytest.raises(LeaseLostError):
+        table.rewrite([date(2024, 1, 29)], stand_still)
+
+    assert bag(table.read()) == bag([*OLD_DAY, *NEW_DAY, snapshot("c")])
+    assert table.compact() == {date(2024, 1, 29)}, "it can take another turn"
+
+
+def test_a_run_that_was_overtaken_leaves_the_report_of_its_successor_alone(spark, table, tmp_path):
+    delivery = frame(spark, [snapshot("c")], SNAPSHOT)
+    with pytest.raises(LeaseLostError), open_run(table, "monday"):
+        let_leases_expire(tmp_path)
+        merge_rows(SnapshotTable(spark, str(tmp_path)), delivery, "monday")
+        table.append(delivery)
+
+    assert Run(table, "monday").succeeded
+    assert bag(table.read()) == bag([*OLD_DAY, *NEW_DAY, snapshot("c")])
+
+
+def test_a_writer_that_stood_still_goes_on_if_nobody_took_over(spark, table, tmp_path):
+    with table.writer():
+        let_leases_expire(tmp_path)
+        table.append(frame(spark, [snapshot("c")], SNAPSHOT))
+    assert table.row_count() == 5
+
+
 def test_a_patient_writer_gets_its_turn(spark, tmp_path):
     (tmp_path / "other").touch()
     started = time.monotonic()

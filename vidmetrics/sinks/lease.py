@@ -24,6 +24,10 @@ class TableBusyError(RuntimeError):
     """Another job is writing the table."""
 
 
+class LeaseLostError(TableBusyError):
+    """Another job took the table over while this one stood still, so what this one has read may be out of date."""
+
+
 @contextmanager
 def hold_lease(folder: Location, seconds: float = LEASE_SECONDS, wait_seconds: float = 0) -> Iterator[None]:
     """Be the only holder of `folder` during the block, or raise `TableBusyError` after `wait_seconds`.

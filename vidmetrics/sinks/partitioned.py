@@ -19,7 +19,7 @@ from vidmetrics.operators.joins import skipping_filter
 from vidmetrics.schemas import DATE, INT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.session import temporary_setting
-from vidmetrics.sinks.lease import hold_lease
+from vidmetrics.sinks.lease import LeaseLostError, hold_lease
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,8 @@ class PartitionedTable:
         self._copies = self.root / "_rewrites"
         self._pending = self.root / "_pending.json"
         self._layout = self.root / "_layout.json"
+        self._last_turn = self.root / "_last_turn.json"
+        self._turn: str | None = None
         self._writing_thread: int | None = None
 
     @property
@@ -121,19 +123,24 @@ class PartitionedTable:
     def writer(self, wait_seconds: float = 0) -> Iterator[None]:
         """Keep other writers out during the block, after finishing what a stopped one left. May be nested.
 
-        Raises `TableBusyError` if another writer is still at work after `wait_seconds`.
+        Raises `TableBusyError` if another writer is still at work after `wait_seconds`. A writer that stood still
+        until its lease expired gets `LeaseLostError` before its next change, if another has had a turn since.
         """
         if self._writing_thread == threading.get_ident():
+            self._require_turn()
             yield
             return
         lease = hold_lease(self.root / "_leases", wait_seconds=wait_seconds)
         with lease, temporary_setting(self.spark, *TIMES_WITH_STATISTICS):
+            self._turn = secrets.token_hex()
+            self._last_turn.write_json(self._turn)
             self._writing_thread = threading.get_ident()
             try:
                 if stopped := self._pending.read_json():
                     self._publish_pending()
                     log.warning("Finished a stopped rewrite. Its copy %s can be deleted.", self._copy_of(stopped).uri)
                 yield
+                self._require_turn()
                 self.propagate()
             finally:
                 self._writing_thread = None
@@ -203,9 +210,14 @@ class PartitionedTable:
             with self._copies.temporary_child(keep_on_error=True) as copy:
                 files.parquet(copy.uri)
                 filled = self._partitions_in(copy)
+                self._require_turn()
                 self._pending.write_json({"copy": copy.name, "filled": [*filled], "emptied": [*at_risk - filled]})
                 self._publish_pending()
 
+    def _require_turn(self) -> None:
+        if self._last_turn.read_json() != self._turn:
+            raise LeaseLostError(f"Another job has taken over {self.root.uri}. Run this one again.")
+
     @property
     def _partition_columns(self) -> list[str]:
         return [self._column, BUCKET] if self.bucket_count else [self._column]

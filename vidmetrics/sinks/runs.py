@@ -18,6 +18,7 @@ from vidmetrics.operators.snapshots import dedupe_daily, is_valid, rejects
 from vidmetrics.schemas import CAPTURE_DATE, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sinks.exports import replace_output
+from vidmetrics.sinks.lease import LeaseLostError
 from vidmetrics.sinks.partitioned import PartitionedTable
 from vidmetrics.sinks.tables import SnapshotTable
 
@@ -160,6 +161,9 @@ def open_run(table: SnapshotTable, name: str) -> Iterator[Run]:
         run = Run(table, name)
         try:
             yield run
+        except LeaseLostError:
+            # The report may by now be that of the job which took over.
+            raise
         except Exception as error:
             run.note(outcome="failed", staged=run.awaits_merge, error=f"{type(error).__name__}: {error}")
             raise
