@@ -107,7 +107,16 @@ def plan_text(result: DataFrame) -> str:
 
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of `action` read from files, by an event log that is kept for just that long."""
+    """How many rows the tasks of `action` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, action))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of `action`, by an event log that is kept for just that long."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -124,7 +133,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
             context.removeSparkListener(logger)
             logger.stop()
         events = map(json.loads, (Path(folder) / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def data_files(folder: Path) -> set[str]:

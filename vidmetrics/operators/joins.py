@@ -11,6 +11,8 @@ from vidmetrics.scratch import materialize_and_measure
 
 MOST_BROADCAST_BYTES = 32 << 20
 MOST_LISTED_KEYS = 256
+# A Bloom filter of keys has at most this many words of 64 bits. Only those with a bit set are broadcast.
+FILTER_WORDS = 1 << 20
 
 _KEY_HASH = "_key_hash"
 
@@ -23,13 +25,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     relies on the join's partitioning. That rules out the commonest case, a table that was just grouped
     by the key. Adding the key's hash to the join keys gives the join shuffles of its own.
     """
-    # Equal values of different types, such as int and bigint, hash differently.
-    common = rows.select(*keys).union(table.select(*keys)).dtypes
-    key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in common))
+    key_hash = _key_hash(rows, table, keys)
     hashed_table = table.withColumn(_KEY_HASH, key_hash)
     return rows.withColumn(_KEY_HASH, key_hash).join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal values of different types, such as int and bigint, hash differently.
+    common = rows.select(*keys).union(table.select(*keys)).dtypes
+    return F.xxhash64(*(F.col(key).cast(kind) for key, kind in common))
+
+
+def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The `rows` that may agree with a row of `keys` in its columns, or with `left_anti` all others, unshuffled.
+
+    Every row that does agree passes, nulls included, and so do a few more, so an exact step has to follow. Rows of
+    one key stay together. What is broadcast is a Bloom filter of bounded size: more keys only let more rows pass.
+    """
+    key_hash, one = _key_hash(rows, keys, keys.columns), F.lit(1).cast("bigint")
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    places = (F.shiftright(key_hash, start).bitwiseAND(63).cast("int") for start in (40, 48, 56))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+
+
 def join_side(rows: DataFrame) -> DataFrame:
     """`rows`, computed once, as the side of joins that is likely to be the smaller.
 

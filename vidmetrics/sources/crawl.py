@@ -40,6 +40,8 @@ from vidmetrics.sources.services import CURSOR, FETCHED_PAGE, LISTING, Service
 log = logging.getLogger(__name__)
 
 LISTINGS_PER_PASS = 10_000
+# Every pass scans all listings that are due. So beyond this many, passes get larger and not more numerous.
+MOST_SHARES = 16
 # A cursor brings this many of its listing's tokens to its task. A loop that reaches back further is cut afterwards.
 REMEMBERED_TOKENS = 100_000
 
@@ -127,7 +129,7 @@ class Crawl:
             frontier, found = materialize_and_measure(self._frontier(), due=F.count("*"), furthest=F.max("page_no"))
             if not found["due"]:
                 return
-            shares = math.ceil(found["due"] / listings_per_pass)
+            shares = min(math.ceil(found["due"] / listings_per_pass), MOST_SHARES)
             for share in range(shares):
                 yield frontier.where(F.pmod(F.xxhash64(*LISTING), F.lit(shares)) == share), found["furthest"]
 

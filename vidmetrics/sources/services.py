@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import lookup, sift
 from vidmetrics.operators.windows import group_size, row_position, split_window, top_per_group
 from vidmetrics.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, VIDEOS, empty_table, record
-from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sources.calls import call_outcome, next_page_token
 from vidmetrics.sources.paging import LiveClient, Pager, ReplayClient, RetryPolicy, Transport
 
@@ -61,7 +61,8 @@ class RecordedService:
     """Replays a call log: the nth attempt at a request gets the nth call that was logged for it.
 
     The log stays distributed. Each cursor is joined to a stretch of at most `pages_per_pass` recorded
-    requests of its own listing, without their bodies, which are joined to the answers afterwards.
+    requests of its own listing, without their bodies, which are joined to the answers afterwards. The calls
+    of other listings are dropped where they are read, so a pass shuffles only its own part of the log.
     """
 
     calls: DataFrame
@@ -73,8 +74,9 @@ class RecordedService:
         spent = cursors.agg(F.max("spent_attempts")).first()[0] if "spent_attempts" in cursors.columns else 0
         depth = (spent or 0) + self.policy.attempts
         if depth not in self._by_depth:
-            self._by_depth[depth] = self._recorded_requests(depth)
-        requests = self._by_depth[depth]
+            self._by_depth[depth] = materialize(self._recorded_requests(depth))
+        listings = cursors.select(*LISTING)
+        requests = sift(self._by_depth[depth], listings)
         stretches = requests.groupBy(*LISTING, "stretch", "more_elsewhere").agg(
             F.collect_list(F.struct("page_token", "calls")).alias("recordings")
         )
@@ -82,7 +84,7 @@ class RecordedService:
         placed = cursors.join(places, request_id() == F.col("request"), "left").drop("request")
         supplied = placed.join(stretches, [*LISTING, "stretch"], "left")
         pager = Pager(ReplayClient, self.policy, self.pages_per_pass, to_arrow_schema(FETCHED_PAGE))
-        return self._with_bodies(supplied.mapInArrow(pager, FETCHED_PAGE))
+        return self._with_bodies(supplied.mapInArrow(pager, FETCHED_PAGE), listings)
 
     def _recorded_requests(self, depth: int) -> DataFrame:
         """Each request with its first `depth` `calls`. Requests made close in time share a `stretch`."""
@@ -106,10 +108,10 @@ class RecordedService:
             (F.col("requests") > self.pages_per_pass).alias("more_elsewhere"),
         )
 
-    def _with_bodies(self, pages: DataFrame) -> DataFrame:
+    def _with_bodies(self, pages: DataFrame, listings: DataFrame) -> DataFrame:
         # The listing is part of the join key, so that unanswered requests do not all meet under null.
         answer = [*LISTING, "answer_call_id"]
-        bodies = self.calls.withColumnRenamed("call_id", "answer_call_id").select(*answer, "response_body")
+        bodies = sift(self.calls, listings).select(*LISTING, F.col("call_id").alias("answer_call_id"), "response_body")
         answered = pages.drop("response_body").join(bodies.dropDuplicates(answer), answer, "left")
         return answered.select(*FETCHED_PAGE.names)
 
