@@ -6,9 +6,23 @@ import random
 
 import pytest
 
-from tests.support import at, bag, bytes_shuffled, frame
+from tests.support import (
+    at,
+    bag,
+    bytes_shuffled,
+    channel,
+    data_files,
+    entry,
+    frame,
+    page,
+    payload,
+    snapshot,
+    write_dataset,
+)
+from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
-from vidmetrics.schemas import API_CALL, PLAYLISTS
+from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT
+from vidmetrics.sinks.tables import SnapshotTable
 from vidmetrics.sources import crawl
 from vidmetrics.sources.fetch import first_cursors, listings_of
 from vidmetrics.sources.services import RecordedService
@@ -59,3 +73,39 @@ def test_more_listings_make_larger_passes_and_not_ever_more(spark, tmp_path, mon
     listings = listings_of(calls, PLAYLISTS, "request_key")
     assert crawling.run(RecordedService(calls), f"{tmp_path}/landing", listings, most_passes=2, listings_per_pass=1)
     assert bag(crawling.outcomes(), "state") == {("end",): 12}
+
+
+HISTORY = [
+    snapshot(f"v{video}", f"2023-06-{day:02} 01:00", video_title=noise((video, day)), published_at=at("2023-05-01"))
+    for day in range(1, 31)
+    for video in [*range(20), *[0] * (day % 3 == 0)]
+]
+HISTORY_BYTES = len(HISTORY) * TEXT_BYTES
+ONE_NEW_UPLOAD = {
+    "video_snapshots": HISTORY,
+    "snapshot_stage": [snapshot("v1", "2023-06-02 09:00", batch_no=1)],
+    "channel_config": [{"config_id": 1, "channel_ids": "cA"}],
+    "channel_pages": [page("cA", [channel("cA", "Channel A", "uploads")])],
+    "playlist_item_pages": [page("uploads", [entry("new")])],
+    "video_pages": [page("new", [payload("new")])],
+}
+
+
+@pytest.fixture
+def shuffled_by(cluster, tmp_path):
+    """The bytes that a named query shuffles over `ONE_NEW_UPLOAD`, or over other tables in their place."""
+
+    def measure(name, **tables):
+        folder = write_dataset(tmp_path, ONE_NEW_UPLOAD | tables)
+        return bytes_shuffled(cluster, lambda: NAMED_QUERIES[name](cluster, folder).collect())
+
+    return measure
+
+
+def test_a_dashboard_follows_the_jobs_without_shuffling_the_history(shuffled_by):
+    assert shuffled_by("dashboard_follows_jobs") < HISTORY_BYTES
+
+
+def test_rows_with_scattered_dates_are_still_gathered_into_few_files(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).append(frame(spark, HISTORY, SNAPSHOT).repartition(20), from_files=True)
+    assert len(data_files(tmp_path)) == 30

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import instant, lookback, utc_date
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import lookup, sift
 from vidmetrics.operators.windows import first_per_group
 from vidmetrics.schemas import (
     CAPTURE_DATE,
@@ -65,6 +65,11 @@ def latest_per_video(snapshots: DataFrame, *columns: str) -> DataFrame:
     return newest_per(snapshots, ["video_id"], columns)
 
 
+def latest_stored(snapshots: DataFrame) -> DataFrame:
+    """`latest_per_video` for rows that are cheap to read again. Earlier captures are sifted out before the shuffle."""
+    return latest_per_video(sift(snapshots, snapshots.groupBy("video_id").agg(F.max(CAPTURED_AT).alias(CAPTURED_AT))))
+
+
 def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
     """Each video's newest row of every capture date."""
     return newest_per(snapshots, SNAPSHOT_KEY, columns)

@@ -32,6 +32,11 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Ordering) -> D
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of `keys` that several rows have. No other column is shuffled to find them."""
+    return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+
+
 @dataclass(frozen=True)
 class Fold:
     """An aggregate over a group's rows from the first up to `frame_end`, and how two parts combine."""

@@ -26,14 +26,15 @@ class DashboardTables:
         self.history = SnapshotTable(spark, history_location)
         self.publication = Publication(history_name, current_name, Location(spark, current_location).qualified_uri)
 
-    def publish(self, first_rows: DataFrame | None = None) -> None:
+    def publish(self, first_rows: DataFrame | None = None, *, from_files: bool = False) -> None:
         """Build the current metrics and register both names. From then on every writer of the history updates them.
 
         `first_rows` are imported into the history by the first call that has any, so publishing again doubles nothing.
+        If they come straight `from_files`, they need no checkpoint.
         """
         with self.history.writer():
             if first_rows is not None:
-                append_rows(self.history, first_rows, "first-publication")
+                append_rows(self.history, first_rows, "first-publication", from_files=from_files)
             self.publication.start(self.history)
 
     def merge(self, rows: DataFrame, name: str) -> RunReport:

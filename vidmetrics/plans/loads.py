@@ -55,22 +55,23 @@ def merge_batches(table: SnapshotTable, batches: Mapping[int, DataFrame], delive
         return [merge_rows(table, batches[number], batch_name(delivery, number)) for number in sorted(batches)]
 
 
-def append_rows(table: SnapshotTable, rows: DataFrame, name: str) -> Run:
+def append_rows(table: SnapshotTable, rows: DataFrame, name: str, *, from_files: bool = False) -> Run:
     """Append the valid `rows` without a key check and quarantine the others, as the run `name`.
 
     If that run has succeeded before, nothing happens. The rows are first written aside and then moved into the
-    table, so the rerun of a stopped append adds only what is still missing.
+    table, so the rerun of a stopped append adds only what is still missing. Rows that come `from_files` are not
+    checkpointed on the way.
     """
     with open_run(table, name) as run:
         if run.succeeded:
             return run
         if not run.awaits_merge:
-            screened = screen(rows, quarantine_folder(table, name))
+            screened = screen(rows, quarantine_folder(table, name), from_files=from_files)
             folder = f"_runs/{name}/delivery-{uuid.uuid4().hex}"
             delivery = SnapshotTable(table.spark, (table.root / folder).uri)
             if table.bucket_count:
                 delivery.use_buckets(table.bucket_count)
-            delivery.append(screened.valid)
+            delivery.append(screened.valid, from_files=True)
             run.note(
                 staged=True,
                 candidates=screened.valid_rows + screened.rejected_rows,

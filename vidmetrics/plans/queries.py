@@ -34,9 +34,9 @@ from vidmetrics.plans.from_service import fetch_and_run_day, onboard
 from vidmetrics.plans.harvest import Source, harvest
 from vidmetrics.plans.ingest import ingest, ingest_rows, summarize_ingest
 from vidmetrics.plans.refresh import due_videos, refresh, refresh_rows
-from vidmetrics.schemas import empty_table
-from vidmetrics.scratch import materialize, new_folder
+from vidmetrics.scratch import new_folder
 from vidmetrics.sinks.exports import export_json
+from vidmetrics.sinks.partitioned import COMPACT_FILES
 from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import LatestTable, SnapshotTable, working_copy
 from vidmetrics.sinks.video_index import span_per_video
@@ -306,12 +306,12 @@ def _watched_dashboard(
     tables = DashboardTables(spark, history, f"{work}/history", current, f"{work}/current")
 
     def seen(phase: str) -> DataFrame:
-        rows = materialize(overview(reader, history, current).select(F.lit(phase).alias("phase"), "*"))
-        # The first table of a union decides whose session it belongs to.
-        return empty_table(spark, rows.schema).union(rows)
+        rows, saved = overview(reader, history, current), f"{work}/seen/{phase}"
+        rows.write.options(**COMPACT_FILES).parquet(saved)
+        return spark.read.schema(rows.schema).parquet(saved).select(F.lit(phase).alias("phase"), "*")
 
     try:
-        tables.publish(data.snapshots)
+        tables.publish(data.snapshots, from_files=True)
         yield tables, seen
     finally:
         for name in (history, current):

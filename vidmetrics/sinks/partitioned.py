@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidmetrics.files import Location
-from vidmetrics.operators.joins import skipping_filter
+from vidmetrics.operators.joins import sift, skipping_filter
 from vidmetrics.schemas import DATE, INT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.session import temporary_setting
@@ -27,6 +27,11 @@ BUCKET = "bucket"
 
 # Unlike Spark's default, INT96, this type has min/max statistics, with which time filters skip old files.
 TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# Sorting by a key scatters the repeats of other columns. With Parquet's default of 1 MB their dictionaries overflow
+# in a large file, and a row would take more room the larger the table is.
+COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
+# Rows are written from where they lie if that gives at most this many times the files that a shuffle may give.
+MOST_FILES_FACTOR = 8
 # Hadoop commits all task output that it finds under this number, even what a killed job left there.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 _LOCATION_PROPERTY = "vidmetrics.location"
@@ -148,11 +153,15 @@ class PartitionedTable:
     def propagate(self) -> None:
         """Update whatever has to follow this table at once. Every writer does so before it lets go."""
 
-    def append(self, rows: DataFrame, *, one_date: bool = False) -> None:
-        """Add `rows` without looking at what is stored. Rows known to be of `one_date` may need no shuffle."""
+    def append(self, rows: DataFrame, *, one_date: bool = False, from_files: bool = False) -> None:
+        """Add `rows` without looking at what is stored. Rows known to be of `one_date` may need no shuffle.
+
+        Rows that come `from_files` are cheap to read twice. They are shuffled only if their dates prove scattered.
+        """
         with self.writer():
             self._require_layout(self.root)
-            files = self._files_of(rows, one_date).option(_COMMIT_ATTEMPT, secrets.randbits(31))
+            gathered = one_date or (from_files and self._lie_by_date(rows))
+            files = self._in_order(self._placed(rows, gathered)).option(_COMMIT_ATTEMPT, secrets.randbits(31))
             files.mode("append").parquet(self.root.uri)
 
     def adopt(self, staged: PartitionedTable) -> None:
@@ -196,14 +205,26 @@ class PartitionedTable:
         self.spark.catalog.refreshTable(name)
 
     def rewrite(
-        self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], buckets: Collection[int] | None = None
+        self,
+        dates: Collection[date],
+        change: Callable[[DataFrame], DataFrame],
+        buckets: Collection[int] | None = None,
+        keys: DataFrame | None = None,
     ) -> None:
-        """Replace the rows of `dates` and `buckets` with `change(those rows)`, which must stay within them."""
+        """Replace the rows of `dates` and `buckets` with `change(those rows)`, which must stay within them.
+
+        If `change` leaves all rows alone but those with certain `keys`, pass these. Most other rows then go from their
+        old files straight to new ones, past `change` and its shuffles.
+        """
         if not dates:
             return
         with self.writer():
             at_risk = self._partitions_in(self.root, Scope(dates, buckets))
-            files = self._files_of(change(self.read(dates, buckets)), one_date=len(dates) == 1)
+            concerned, others = self.read(dates, buckets), empty_table(self.spark, self.schema)
+            if at_risk and keys is not None:
+                concerned, others = sift(concerned, keys), sift(concerned, keys, "left_anti")
+            changed = self._placed(change(concerned), gathered=len(dates) <= MOST_FILES_FACTOR)
+            files = self._in_order(changed.unionByName(self._with_partition(others)))
             if not at_risk:
                 self._overwrite_partitions(files)
                 return
@@ -252,23 +273,31 @@ class PartitionedTable:
     def _overwrite_partitions(self, files: DataFrameWriter) -> None:
         files.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.uri)
 
-    def _files_of(self, rows: DataFrame, one_date: bool) -> DataFrameWriter:
-        """A writer for `rows`.
+    def _lie_by_date(self, rows: DataFrame) -> bool:
+        """Whether the tasks that read `rows` could write them without making many small files."""
+        files = rows.select(F.spark_partition_id().alias("task"), self._date.alias("day")).distinct()
+        count, tasks, days = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("day")).first()
+        return count <= MOST_FILES_FACTOR * (tasks + days)
+
+    def _placed(self, rows: DataFrame, gathered: bool) -> DataFrame:
+        """`rows` with their partition columns, in the tasks that are to write them.
 
-        Several partitions are rebalanced, or every task would write a small file for each. Rebalancing still
-        spreads a large partition over many tasks.
+        Unless they are `gathered` by date already they are rebalanced, or every task would write a small file for each
+        partition. Rebalancing still spreads a large partition over many tasks.
         """
-        placed = rows.select(*self.schema.names).withColumn(self._column, self._date)
-        if self.bucket_count:
-            return self._in_order(placed.withColumn(BUCKET, self._bucket()).hint("rebalance", self._column, BUCKET))
-        return self._in_order(placed if one_date else placed.hint("rebalance", self._column))
+        placed = self._with_partition(rows)
+        return placed if gathered and not self.bucket_count else placed.hint("rebalance", *self._partition_columns)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        dated = rows.select(*self.schema.names).withColumn(self._column, self._date)
+        return dated.withColumn(BUCKET, self._bucket()) if self.bucket_count else dated
 
     def _in_order(self, placed: DataFrame) -> DataFrameWriter:
         columns = self._partition_columns
         if not self._lookup_key:
-            return placed.write.partitionBy(*columns)
+            return placed.write.partitionBy(*columns).options(**COMPACT_FILES)
         ordered = placed.sortWithinPartitions(*columns, self._lookup_key)
-        return ordered.write.partitionBy(*columns).options(**bloom_filter_on(self._lookup_key))
+        return ordered.write.partitionBy(*columns).options(**COMPACT_FILES, **bloom_filter_on(self._lookup_key))
 
     def _scan(self, folder: Location, dates: Collection[date] | None = None) -> DataFrame:
         present = self._dates_in(folder)
@@ -338,12 +367,18 @@ class KeyedTable(PartitionedTable):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Store `rows`, one per key, in place of all that is stored."""
-        rows, found = materialize_and_measure(rows, dates=F.collect_set(self._date))
         with self.writer():
+            if not self.dates():
+                self.append(rows)
+                return
+            rows, found = materialize_and_measure(rows, dates=F.collect_set(self._date))
             self.rewrite(self.dates() | set(found["dates"]), lambda _: rows)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Scope:
-        """Rewrite the partitions that `changes` or their stored keys lie in as `combine(stored, changes)`."""
+        """Rewrite the partitions that `changes` or their stored keys lie in as `combine(stored, changes)`.
+
+        `combine` must leave the rows of other keys alone, and may not get to see them.
+        """
         changes, found = materialize_and_measure(changes, dates=F.collect_set(self._date))
         if not found["dates"]:
             return Scope(())
@@ -351,7 +386,7 @@ class KeyedTable(PartitionedTable):
             dates, buckets = self.scope_of(changes, set(found["dates"]))
             if self._rows_move:
                 dates |= self._dates_holding(changes, Scope(self.dates() - dates, buckets))
-            self.rewrite(dates, lambda stored: combine(stored, changes), buckets)
+            self.rewrite(dates, lambda stored: combine(stored, changes), buckets, changes.select(*self.keys))
         return Scope(dates, buckets)
 
     def _dates_holding(self, changes: DataFrame, among: Scope) -> set[date]:

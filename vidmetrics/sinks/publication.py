@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from vidmetrics.files import Location
 from vidmetrics.functions import utc_week
-from vidmetrics.operators.snapshots import latest_per_video
+from vidmetrics.operators.snapshots import latest_stored
 from vidmetrics.schemas import CAPTURED_AT, SNAPSHOT
 from vidmetrics.sinks.backlog import PUBLICATION
 from vidmetrics.sinks.partitioned import KeyedTable, Scope
@@ -63,7 +63,7 @@ class Publication:
         current = self.current(history.spark)
         if history.backlog.must_start_over(PUBLICATION):
             changed = rewritten = None
-            current.replace_all(latest_per_video(history.read()))
+            current.replace_all(latest_stored(history.read()))
         else:
             changed = history.backlog.due(PUBLICATION)
             rewritten = current.upsert(history.latest_rows(history.read(*changed))) if changed.dates else Scope(())

@@ -47,14 +47,21 @@ class Screened:
     rejected_rows: int
 
 
-def screen(rows: DataFrame, quarantine: str) -> Screened:
-    """Compute snapshot rows once, and write the invalid ones to `quarantine` with the reason."""
-    rows, found = materialize_and_measure(
-        rows.select(*SNAPSHOT_COLUMNS),
-        valid=F.count_if(is_valid()),
-        rejected=F.count_if(~is_valid()),
-        dates=F.collect_set(F.when(is_valid(), F.col(CAPTURE_DATE))),
-    )
+def screen(rows: DataFrame, quarantine: str, *, from_files: bool = False) -> Screened:
+    """Compute snapshot rows once, and write the invalid ones to `quarantine` with the reason.
+
+    Rows that come `from_files`, which must not change meanwhile, are read again instead of being checkpointed.
+    """
+    rows = rows.select(*SNAPSHOT_COLUMNS)
+    figures = {
+        "valid": F.count_if(is_valid()),
+        "rejected": F.count_if(~is_valid()),
+        "dates": F.collect_set(F.when(is_valid(), F.col(CAPTURE_DATE))),
+    }
+    if from_files:
+        found = rows.agg(*(value.alias(name) for name, value in figures.items())).first()
+    else:
+        rows, found = materialize_and_measure(rows, **figures)
     if found["rejected"]:
         replace_output(rejects(rows), quarantine)
         log.warning("%d invalid rows were set aside in %s.", found["rejected"], quarantine)

@@ -12,9 +12,9 @@ from vidmetrics.functions import utc_week
 from vidmetrics.functions.times import as_utc
 from vidmetrics.operators import snapshots
 from vidmetrics.operators.joins import join_side, lookup, skipping_filter
-from vidmetrics.operators.windows import first_per_group
+from vidmetrics.operators.windows import first_per_group, repeated_keys
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
-from vidmetrics.scratch import new_folder
+from vidmetrics.scratch import materialize, new_folder
 from vidmetrics.sinks.backlog import COMPACTION, FOLLOWERS, MARKS, PUBLICATION, SUMMARY, VIDEO_INDEX, Backlog
 from vidmetrics.sinks.date_summary import DateFigures, DateSummary
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, Scope
@@ -41,11 +41,11 @@ class SnapshotTable(PartitionedTable):
         """The table at a location. A caller that already holds a table as its writer passes that one on instead."""
         return location if isinstance(location, cls) else cls(spark, location)
 
-    def append(self, rows: DataFrame, *, one_date: bool = False) -> None:
+    def append(self, rows: DataFrame, *, one_date: bool = False, from_files: bool = False) -> None:
         with self.writer():
             if self.backlog.has_followers():
                 self.backlog.note(self.scope_of(rows), *FOLLOWERS)
-            super().append(rows, one_date=one_date)
+            super().append(rows, one_date=one_date, from_files=from_files)
 
     def adopt(self, staged: PartitionedTable) -> None:
         with self.writer():
@@ -53,13 +53,17 @@ class SnapshotTable(PartitionedTable):
             super().adopt(staged)
 
     def rewrite(
-        self, dates: Collection[date], change: Callable[[DataFrame], DataFrame], buckets: Collection[int] | None = None
+        self,
+        dates: Collection[date],
+        change: Callable[[DataFrame], DataFrame],
+        buckets: Collection[int] | None = None,
+        keys: DataFrame | None = None,
     ) -> None:
         """Change rows in any way. As some may be gone afterwards, the index and the published tables start over."""
         with self.writer():
             self.backlog.forget(VIDEO_INDEX, PUBLICATION)
             self.backlog.note(Scope(dates, buckets), COMPACTION, MARKS, SUMMARY)
-            super().rewrite(dates, change, buckets)
+            super().rewrite(dates, change, buckets, keys)
 
     def upsert(
         self,
@@ -69,24 +73,29 @@ class SnapshotTable(PartitionedTable):
     ) -> None:
         """Merge a batch with one valid row per key. Pass its capture `dates` if they are known.
 
-        Another way to `combine` stored rows and batch must likewise lose no key and repeat none.
+        Another way to `combine` stored rows and batch must likewise lose no key, repeat none, and leave the rows of
+        other keys alone.
         """
         scope = self.scope_of(batch, dates)
+        # Buckets narrow a merge by themselves, and are better kept in one file each.
+        keys = None if self.bucket_count else batch.select(*SNAPSHOT_KEY)
         with self.writer():
             self.backlog.note(scope, VIDEO_INDEX, MARKS, SUMMARY, PUBLICATION)
-            super().rewrite(scope.dates, lambda stored: combine(stored, batch), scope.buckets)
+            super().rewrite(scope.dates, lambda stored: combine(stored, batch), scope.buckets, keys)
 
     def compact(self) -> set[date]:
         """Keep only the newest row per video and date. Returns the dates that had to be rewritten.
 
-        Only the partitions that were appended to since the last compaction are read.
+        Only the partitions that were appended to since the last compaction are read, and only the rows of repeated
+        keys are ranked.
         """
         with self.writer():
             found = self.backlog.due(COMPACTION)
             if found.dates:
-                found = self.scope_of(self.read(*found).groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1))
+                repeated = materialize(repeated_keys(self.read(*found), SNAPSHOT_KEY))
+                found = self.scope_of(repeated)
                 self.backlog.note(found, MARKS, SUMMARY)
-                super().rewrite(found.dates, snapshots.dedupe_daily, found.buckets)
+                super().rewrite(found.dates, snapshots.dedupe_daily, found.buckets, repeated)
             self.backlog.clear(COMPACTION)
         return set(found.dates)
 
