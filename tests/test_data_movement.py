@@ -21,8 +21,9 @@ from tests.support import (
 )
 from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
+from vidmetrics.operators.snapshots import upsert_newest
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT
-from vidmetrics.sinks.tables import SnapshotTable
+from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
 from vidmetrics.sources.fetch import first_cursors, listings_of
 from vidmetrics.sources.services import RecordedService
@@ -109,3 +110,18 @@ def test_a_dashboard_follows_the_jobs_without_shuffling_the_history(shuffled_by)
 def test_rows_with_scattered_dates_are_still_gathered_into_few_files(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).append(frame(spark, HISTORY, SNAPSHOT).repartition(20), from_files=True)
     assert len(data_files(tmp_path)) == 30
+
+
+def test_late_pages_do_not_shuffle_the_other_rows_of_their_dates(shuffled_by):
+    late = [page("v1", [payload("v1")], f"2023-06-{day:02} 09:00") for day in range(1, 31)]
+    assert shuffled_by("stream_video_pages_upsert", video_pages=late) < HISTORY_BYTES / 2
+
+
+def test_repeats_of_other_keys_stay_even_if_they_pass_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    stored = [snapshot(f"v{video}") for video in range(80)]
+    batch = [row | {"view_count": 5} for row in stored[:50]]
+    table = working_copy(frame(spark, stored * 2, SNAPSHOT))
+    table.upsert(frame(spark, batch, SNAPSHOT), combine=upsert_newest)
+    assert bag(table.read()) == bag(batch + stored[50:] * 2)
+    assert bag(table.latest_rows(frame(spark, batch, SNAPSHOT))) == bag(batch)

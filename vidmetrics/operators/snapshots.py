@@ -133,6 +133,8 @@ def upsert_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Unlike `upsert`, this gives the same table in whatever order and however often batches are applied.
     """
     touched = batch.select(*SNAPSHOT_KEY).distinct()
-    contested = lookup(stored, touched, SNAPSHOT_KEY, "left_semi").unionByName(batch)
+    ranked = dedupe_daily(stored.where(is_valid(SNAPSHOT_KEY)).unionByName(batch))
+    marked = ranked.join(touched.withColumn("_touched", F.lit(True)), [*SNAPSHOT_KEY], "left")
+    newest = marked.where(F.col("_touched") | ~is_valid(SNAPSHOT_KEY)).drop("_touched")
     untouched = lookup(stored, touched, SNAPSHOT_KEY, "left_anti")
-    return untouched.unionByName(dedupe_daily(contested)).select(*stored.columns)
+    return untouched.unionByName(newest).select(*stored.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vidmetrics.functions import utc_week
 from vidmetrics.functions.times import as_utc
 from vidmetrics.operators import snapshots
-from vidmetrics.operators.joins import join_side, lookup, skipping_filter
+from vidmetrics.operators.joins import join_side, sift, skipping_filter
 from vidmetrics.operators.windows import first_per_group, repeated_keys
 from vidmetrics.schemas import CAPTURE_DATE, CAPTURED_AT, INT, MARK, SNAPSHOT, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, record
 from vidmetrics.scratch import materialize, new_folder
@@ -124,8 +124,9 @@ class SnapshotTable(PartitionedTable):
         """`latest_per_video` for the ids in `videos`, from just the partitions that the index names."""
         ids = join_side(snapshots.known_video_ids(videos))
         with self.writer():
-            candidates = self.read(*self._index.locate(ids)).where(skipping_filter(ids))
-        return snapshots.latest_per_video(lookup(candidates, ids, ["video_id"], "left_semi"), *columns)
+            scope, keys = self._index.locate(ids)
+            candidates = sift(self.read(*scope).where(skipping_filter(ids)), keys)
+        return snapshots.latest_per_video(candidates, *columns).join(ids, "video_id")
 
     def reindex(self) -> None:
         """Forget what is known about the table. That is needed after another program has changed a stored date."""
@@ -153,7 +154,7 @@ def working_copy(history: DataFrame, buckets: int = 0) -> SnapshotTable:
     table = SnapshotTable(history.sparkSession, new_folder(history.sparkSession, "snapshots"))
     if buckets:
         table.use_buckets(buckets)
-    table.append(history)
+    table.append(history, from_files=True)
     return table
 
 

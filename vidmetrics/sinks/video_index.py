@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -55,8 +56,8 @@ class VideoIndex:
             return empty_table(self._table.spark, SPAN)
         return self._scan(self._catch_up())
 
-    def locate(self, ids: DataFrame) -> Scope:
-        """The partitions that hold the latest rows of those `ids` that are stored."""
+    def locate(self, ids: DataFrame) -> tuple[Scope, DataFrame]:
+        """The partitions that hold the latest rows of those `ids` that are stored, and the keys they may have."""
         spans = span_per_video(self.read().where(skipping_filter(ids)).join(ids, "video_id", "left_semi"))
         known, found = materialize_and_measure(
             spans,
@@ -66,7 +67,11 @@ class VideoIndex:
         dates = set(found["dates"])
         if found["doubtful_from"]:
             dates |= {day for day in self._table.dates() if day >= found["doubtful_from"]}
-        return self._table.scope_of(known, dates)
+        first, last = F.col("first_capture_date"), F.col("last_capture_date")
+        every_date = F.from_json(F.lit(json.dumps(sorted(map(str, dates)))), "array<string>").cast("array<date>")
+        possible = F.when(F.col("misdated"), F.filter(every_date, lambda day: day.between(first, last)))
+        keys = known.select("video_id", F.explode(possible.otherwise(F.array(last))).alias(CAPTURE_DATE))
+        return self._table.scope_of(known, dates), keys
 
     def _catch_up(self) -> _Files:
         recorded = self._record.read_json()

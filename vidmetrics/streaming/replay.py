@@ -20,6 +20,8 @@ StreamingJob = Callable[[SparkSession, str, str, str, Pace], DataFrame]
 # The deliveries that land before the job's first start, and those that land before its second.
 SITTINGS = ((0, 1), (2,))
 DELIVERIES = sum(map(len, SITTINGS))
+# Every file format can be written with this codec, and Spark's readers undo it unasked.
+COMPRESSION = "gzip"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def replay(job: StreamingJob, *feeds: Feed, location: str | None = None) -> Data
     for number, feed in enumerate(feeds):
         waiting = work / f"waiting-{number}"
         dealt = feed.rows.withColumn("delivery", F.monotonically_increasing_id() % DELIVERIES)
-        dealt.write.partitionBy("delivery").format(feed.file_format).save(waiting.uri)
+        dealt.write.partitionBy("delivery").format(feed.file_format).save(waiting.uri, compression=COMPRESSION)
         routes.append((waiting, Location(spark, endpoint_folder(landing, feed.endpoint) if feed.endpoint else landing)))
 
     for deliveries in SITTINGS:

@@ -42,9 +42,9 @@ def upsert_video_pages(
         if not screened.dates:
             return
         with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
-            playlists = table.latest_rows(screened.valid, *PLAYLIST_COLUMNS)
-            batch = materialize(lookup(screened.valid.drop(*PLAYLIST_COLUMNS), playlists, ["video_id"], "left"))
-            table.upsert(batch, screened.dates, upsert_newest)
+            playlists = materialize(table.latest_rows(screened.valid, *PLAYLIST_COLUMNS))
+            attributed = lookup(screened.valid.drop(*PLAYLIST_COLUMNS), playlists, ["video_id"], "left")
+            table.upsert(screened.valid, screened.dates, lambda stored, _: upsert_newest(stored, attributed))
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
     run_stream(flatten_payloads(payloads, "fetched_at"), progress, pace, apply)
