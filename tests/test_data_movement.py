@@ -21,8 +21,10 @@ from tests.support import (
 )
 from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
+from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import upsert_newest
-from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT
+from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, VIDEOS
+from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
 from vidmetrics.sources.fetch import first_cursors, listings_of
@@ -125,3 +127,24 @@ def test_repeats_of_other_keys_stay_even_if_they_pass_the_filter(spark, monkeypa
     table.upsert(frame(spark, batch, SNAPSHOT), combine=upsert_newest)
     assert bag(table.read()) == bag(batch + stored[50:] * 2)
     assert bag(table.latest_rows(frame(spark, batch, SNAPSHOT))) == bag(batch)
+
+
+LONG_REQUESTS = [page(noise(key), [payload(f"v{video}-{key}") for video in range(30)]) for key in range(40)]
+KEY_BYTES_OF_ALL_PAYLOADS = 40 * 30 * TEXT_BYTES
+
+
+def test_loading_pages_does_not_shuffle_a_request_key_with_every_payload(cluster, tmp_path):
+    tables, pages = PageTables(cluster, str(tmp_path)), frame(cluster, LONG_REQUESTS, VIDEOS.page).coalesce(1)
+    assert bytes_shuffled(cluster, lambda: tables.add(VIDEOS, pages)) < KEY_BYTES_OF_ALL_PAYLOADS / 10
+    assert tables.current_pages().videos.count() == len(LONG_REQUESTS)
+
+
+@pytest.mark.parametrize("listed", [1, joins.MOST_LISTED_KEYS])
+def test_ties_go_to_the_first_of_long_keys_that_start_alike_in_any_delivery(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(listings, "MOST_LISTED_KEYS", listed)
+    tied = [page(f"{noise(0)}{key}", [payload("v", views=str(key))]) for key in (7, 3, 5, 1, 8, 2, 6, 4)]
+    assert current_payloads(frame(spark, tied, VIDEOS.page)).first().item.statistics.viewCount == "1"
+    tables = PageTables(spark, str(tmp_path))
+    for delivery in (tied[:3], tied[3:4], tied[4:]):
+        tables.add(VIDEOS, frame(spark, delivery, VIDEOS.page))
+    assert bag(tables.current_pages().videos, "request_key") == bag(tied[3:4], "request_key")

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import parse_utc
-from vidmetrics.operators.joins import join_side, lookup
-from vidmetrics.operators.windows import first_per_group, running_sum, split_window
+from vidmetrics.operators.joins import MOST_LISTED_KEYS, join_side, lookup, sift
+from vidmetrics.operators.windows import first_per_group, repeated_keys, running_sum, split_window
 from vidmetrics.schemas import LISTING_KEY, PAGE_KEY, Endpoint
 
+# An abridged request key has this many characters of the key, and then as many digits of its hash.
+_KEY_START = 16
+
 
 def item_count(items: Column | str = "items") -> Column:
     """The length of a page's item list, where null counts as empty."""
@@ -122,17 +125,47 @@ def scan_search_results(search_pages: DataFrame, channels: DataFrame | None = No
     return hits.where(F.col("video_id").isNotNull()).distinct()
 
 
+def abridged_key() -> Column:
+    """A short `request_key` as it is, and a long one as its start and its hash. Abridging again changes nothing."""
+    key = F.col("request_key")
+    digits = F.lpad(F.hex(F.xxhash64(key)), _KEY_START, "0")
+    return F.when(F.length(key) > 2 * _KEY_START, F.concat(key.substr(1, _KEY_START), digits)).otherwise(key)
+
+
+def payload_items(video_pages: DataFrame) -> DataFrame:
+    """The `page_items` that have a `video_id`, with their `request_key` abridged.
+
+    The key names all videos of the request, and would be several times as long as the payload that carries it.
+    """
+    items = page_items(video_pages.withColumn("request_key", abridged_key()))
+    return items.withColumn("video_id", F.col("item.id")).where(F.col("video_id").isNotNull())
+
+
 def current_payloads(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The most recently fetched `item` of every video, or of each `video_id` that is `wanted`."""
-    items = page_items(video_pages).withColumn("video_id", F.col("item.id")).where(F.col("video_id").isNotNull())
+    """The most recently fetched of the `payload_items` of every video, or of each `video_id` that is `wanted`."""
+    items = payload_items(video_pages)
     if wanted is not None:
         items = lookup(items, wanted.select("video_id").distinct(), ["video_id"], "left_semi")
-    return newest_payloads(items)
+    return newest_payloads(items, video_pages)
 
 
-def newest_payloads(items: DataFrame) -> DataFrame:
-    """Of the rows of each `video_id`, the one fetched last. Ties go to the first request key and place."""
-    return first_per_group(items, ["video_id"], [F.desc("fetched_at"), "request_key", "page_no", "item_position"])
+def newest_payloads(items: DataFrame, video_pages: DataFrame) -> DataFrame:
+    """Of the `payload_items` of each `video_id`, the one fetched last. Ties go to the first request key and place.
+
+    Abridged keys sort like whole ones unless they start alike. Where keys of one instant do, the whole ones are taken
+    from `video_pages`, which are searched for such keys at once.
+    """
+    ranked, key = items, F.col("request_key")
+    forms = {"request_key": abridged_key(), "_start": key.substr(1, _KEY_START), "_key": key}
+    keys = video_pages.select(*LISTING_KEY).withColumns(forms)
+    alike = repeated_keys(keys.drop("_key").distinct(), ["fetched_at", "_start"])
+    whole = sift(keys, alike).where(key != F.col("_key")).select("request_key", "_key").distinct()
+    if len(listed := whole.take(MOST_LISTED_KEYS + 1)) > MOST_LISTED_KEYS:
+        ranked, key = lookup(items, join_side(whole), ["request_key"], "left"), F.coalesce("_key", key)
+    elif listed:
+        key = F.coalesce(F.try_element_at(F.create_map(*(F.lit(form) for pair in listed for form in pair)), key), key)
+    order = [F.desc("fetched_at"), key, "page_no", "item_position"]
+    return first_per_group(ranked, ["video_id"], order).select(*items.columns)
 
 
 def video_sightings(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmetrics.files import Location
 from vidmetrics.functions import utc_date
-from vidmetrics.operators.joins import lookup
-from vidmetrics.operators.listings import current_payloads, distinct_pages, newest_payloads, page_items
+from vidmetrics.operators.joins import lookup, sift
+from vidmetrics.operators.listings import abridged_key, current_payloads, distinct_pages, newest_payloads, page_items
 from vidmetrics.operators.snapshots import union_batches
+from vidmetrics.operators.windows import repeated_keys
 from vidmetrics.schemas import ENDPOINTS, INSTANT, INT, LISTING_KEY, PAGE_KEY, TEXT, VIDEOS, Endpoint, record
-from vidmetrics.scratch import materialize_and_measure
+from vidmetrics.scratch import materialize, materialize_and_measure
 from vidmetrics.sinks.partitioned import KeyedTable, PartitionedTable, distinct_dates
 from vidmetrics.sources.pages import Pages
 
@@ -27,7 +28,7 @@ class PageTables:
     """Two tables for each endpoint below `location`, both partitioned by the date of the fetch.
 
     `<table>/pages` has every page once, with all fields of its items. `<table>/current` has each key's current fetch,
-    or for videos each video's current payload.
+    or for videos each video's current payload with its `abridged_key`.
     """
 
     spark: SparkSession
@@ -35,14 +36,17 @@ class PageTables:
 
     def add(self, endpoint: Endpoint, pages: DataFrame) -> None:
         """Store those of `pages` that are new. They may come in any order, and adding them again changes nothing."""
-        pages, found = materialize_and_measure(distinct_pages(pages), dates=F.collect_set(utc_date("fetched_at")))
+        pages, found = materialize_and_measure(pages, dates=F.collect_set(utc_date("fetched_at")))
         if not found["dates"]:
             return
         stored, current = self._stored(endpoint), self._current(endpoint)
-        newest = newest_payloads if endpoint == VIDEOS else _newest_fetches
-        changes = current_payloads(pages).select(*CURRENT_PAYLOAD.names) if endpoint == VIDEOS else newest(pages)
         with stored.writer():
-            stored.append(pages.join(stored.read(found["dates"]), [*PAGE_KEY], "left_anti"))
+            stored.append(_new_pages(pages, stored.read(found["dates"])), from_files=True)
+            if endpoint == VIDEOS:
+                changes = current_payloads(pages).select(*CURRENT_PAYLOAD.names)
+                newest = partial(_newest_payloads, stored.read(found["dates"]))
+            else:
+                changes, newest = _newest_fetches(pages), _newest_fetches
             current.merge(changes, lambda held, new: newest(held.unionByName(new)))
 
     def all_pages(self) -> Pages:
@@ -61,7 +65,8 @@ class PageTables:
             key = PAGE_KEY if endpoint == VIDEOS else LISTING_KEY
             current = self._current(endpoint).read().select(*key)
             pages = self._stored(endpoint).read(distinct_dates(current, utc_date("fetched_at")))
-            return lookup(pages, current.distinct(), key, "left_semi").select(*endpoint.page.names)
+            wanted = _abridged(current).drop("request_key").distinct()
+            return lookup(sift(_abridged(pages), wanted), wanted, wanted.columns, "left_semi").select(*pages.columns)
 
         return Pages(cache(scan))
 
@@ -100,5 +105,22 @@ class PageTables:
             raise FileNotFoundError(f"No pages were loaded into {self.location}.")
 
 
+def _abridged(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("abridged_key", abridged_key())
+
+
+def _new_pages(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of `pages` that is not `stored`, once. Only those that may have a copy are shuffled."""
+    pages, stored = (rows.withColumn("_page", F.xxhash64(*PAGE_KEY)) for rows in (pages, stored))
+    repeated = materialize(repeated_keys(pages.select("_page").union(stored.select("_page")), ["_page"]))
+    once = distinct_pages(sift(pages, repeated)).join(sift(stored, repeated), [*PAGE_KEY], "left_anti")
+    return sift(pages, repeated, "left_anti").unionByName(once).drop("_page")
+
+
+def _newest_payloads(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+    # A table from before keys were abridged holds whole ones.
+    return newest_payloads(payloads.withColumn("request_key", abridged_key()), pages)
+
+
 def _newest_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("request_key").agg(F.max("fetched_at").alias("fetched_at"))
