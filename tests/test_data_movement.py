@@ -23,10 +23,12 @@ from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import upsert_newest
+from vidmetrics.plans.recovery import recover
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, VIDEOS
 from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
+from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from vidmetrics.sources.fetch import first_cursors, listings_of
 from vidmetrics.sources.services import RecordedService
 
@@ -148,3 +150,9 @@ def test_ties_go_to_the_first_of_long_keys_that_start_alike_in_any_delivery(spar
     for delivery in (tied[:3], tied[3:4], tied[4:]):
         tables.add(VIDEOS, frame(spark, delivery, VIDEOS.page))
     assert bag(tables.current_pages().videos, "request_key") == bag(tied[3:4], "request_key")
+
+
+def test_recovery_does_not_shuffle_the_surviving_history(cluster, tmp_path):
+    data = Dataset(cluster, write_dataset(tmp_path, ONE_NEW_UPLOAD))
+    inputs = working_copy(data.snapshots), data.channel_lists, data.pages, DEFAULT_RUN_TIME
+    assert bytes_shuffled(cluster, lambda: recover(*inputs)) < HISTORY_BYTES / 4
