@@ -156,3 +156,14 @@ def test_recovery_does_not_shuffle_the_surviving_history(cluster, tmp_path):
     data = Dataset(cluster, write_dataset(tmp_path, ONE_NEW_UPLOAD))
     inputs = working_copy(data.snapshots), data.channel_lists, data.pages, DEFAULT_RUN_TIME
     assert bytes_shuffled(cluster, lambda: recover(*inputs)) < HISTORY_BYTES / 4
+
+
+def test_backfill_shuffles_only_the_repeated_rows_of_the_history(shuffled_by):
+    assert shuffled_by("backfill_missing_videos") < HISTORY_BYTES / 4
+
+
+def test_only_wanted_payloads_are_returned_however_full_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    wanted = [snapshot(f"v{video}-0") for video in range(30)]
+    found = current_payloads(frame(spark, LONG_REQUESTS, VIDEOS.page), frame(spark, wanted * 2, SNAPSHOT))
+    assert bag(found, "video_id") == bag(wanted, "video_id")

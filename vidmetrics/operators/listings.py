@@ -144,9 +144,12 @@ def payload_items(video_pages: DataFrame) -> DataFrame:
 def current_payloads(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The most recently fetched of the `payload_items` of every video, or of each `video_id` that is `wanted`."""
     items = payload_items(video_pages)
-    if wanted is not None:
-        items = lookup(items, wanted.select("video_id").distinct(), ["video_id"], "left_semi")
-    return newest_payloads(items, video_pages)
+    if wanted is None:
+        return newest_payloads(items, video_pages)
+    ids = wanted.select("video_id")
+    newest = newest_payloads(sift(items, ids), video_pages)
+    # Spark would move a join on `video_id` before the ranking, which could then no longer trim a hot video early.
+    return newest.join(ids.toDF("_wanted"), F.col("item.id") == F.col("_wanted"), "left_semi")
 
 
 def newest_payloads(items: DataFrame, video_pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidmetrics.operators.joins import join_side, lookup
+from vidmetrics.operators.joins import join_side, lookup, sift
 from vidmetrics.operators.listings import listed_entries, scan_playlist_items, scan_playlists
 from vidmetrics.operators.snapshots import is_valid, stamp_capture
 from vidmetrics.operators.videos import lookup_videos
@@ -50,10 +50,10 @@ def first_playlist(entries: DataFrame, *aggregates: Column) -> DataFrame:
 def attach_playlist(videos: DataFrame, entries: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the first playlist of each video within its own channel; null if there is none.
 
-    `wanted` has each channel and video of `videos` once. The entries of other videos are dropped first.
+    `wanted` has each channel and video of `videos` once. The entries of other videos are sifted out first.
     """
     key = ["channel_id", "video_id"]
-    return videos.join(first_playlist(lookup(entries, wanted.select(*key), key, "left_semi")), key, "left")
+    return videos.join(first_playlist(sift(entries, wanted.select(*key))), key, "left")
 
 
 def channel_uploads(channels: DataFrame, entry_pages: DataFrame) -> DataFrame:
