@@ -24,13 +24,13 @@ from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import upsert_newest
 from vidmetrics.plans.recovery import recover
-from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, VIDEOS
+from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
 from vidmetrics.sources.fetch import first_cursors, listings_of
-from vidmetrics.sources.services import RecordedService
+from vidmetrics.sources.services import RecordedRun, RecordedService
 
 TEXT_BYTES = 4000
 
@@ -167,3 +167,20 @@ def test_only_wanted_payloads_are_returned_however_full_the_filter(spark, monkey
     wanted = [snapshot(f"v{video}-0") for video in range(30)]
     found = current_payloads(frame(spark, LONG_REQUESTS, VIDEOS.page), frame(spark, wanted * 2, SNAPSHOT))
     assert bag(found, "video_id") == bag(wanted, "video_id")
+
+
+LONG_PAYLOADS = [payload(f"v{video}", snippet={"title": noise(video)}) for video in range(300)]
+PAYLOAD_BYTES = len(LONG_PAYLOADS) * TEXT_BYTES
+
+
+def recorded_details(spark):
+    """A service with the `LONG_PAYLOADS`, at which every request for the first video fails."""
+    videos = [item | {"timeouts": 5 * (item["id"] == "v0")} for item in LONG_PAYLOADS]
+    listings = RecordedService(logged_playlists(spark, 1))
+    return RecordedRun(listings, frame(spark, videos, TABLES["service_videos"]), most_timeouts=5)
+
+
+def test_onboarding_shuffles_neither_the_history_nor_payloads_that_nobody_asked_for(cluster, shuffled_by):
+    cursors = first_cursors(listings_of(frame(cluster, [snapshot("v1")], SNAPSHOT), VIDEOS, "video_id"))
+    assert bytes_shuffled(cluster, recorded_details(cluster).follow(cursors).collect) < PAYLOAD_BYTES / 10
+    assert shuffled_by("onboard_channels_by_handle") < HISTORY_BYTES / 4

@@ -138,8 +138,9 @@ class RecordedRun:
         return answers.unionByName(self.listings.follow(cursors.where(~for_details)))
 
     def _details(self, cursors: DataFrame) -> DataFrame:
-        payloads = self.videos.distinct().select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
         asked = cursors.withColumn("id", F.explode(F.array_distinct(F.split("request_key", ","))))
+        recorded = sift(self.videos, asked.select("id")).distinct()
+        payloads = recorded.select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
         timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.most_timeouts))
         answered = timeouts < self.listings.policy.attempts
         body = F.to_json(F.struct(F.sort_array(F.collect_list("item")).alias("items")))
