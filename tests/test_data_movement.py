@@ -184,3 +184,7 @@ def test_onboarding_shuffles_neither_the_history_nor_payloads_that_nobody_asked_
     cursors = first_cursors(listings_of(frame(cluster, [snapshot("v1")], SNAPSHOT), VIDEOS, "video_id"))
     assert bytes_shuffled(cluster, recorded_details(cluster).follow(cursors).collect) < PAYLOAD_BYTES / 10
     assert shuffled_by("onboard_channels_by_handle") < HISTORY_BYTES / 4
+
+
+def test_compacting_before_and_after_an_append_shuffles_only_repeated_rows(shuffled_by):
+    assert shuffled_by("compact_after_append") < HISTORY_BYTES / 4
