@@ -22,7 +22,7 @@ from tests.support import (
 from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
-from vidmetrics.operators.snapshots import upsert_newest
+from vidmetrics.operators.snapshots import dedupe_daily, upsert_newest
 from vidmetrics.plans.recovery import recover
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.page_tables import PageTables
@@ -188,3 +188,11 @@ def test_onboarding_shuffles_neither_the_history_nor_payloads_that_nobody_asked_
 
 def test_compacting_before_and_after_an_append_shuffles_only_repeated_rows(shuffled_by):
     assert shuffled_by("compact_after_append") < HISTORY_BYTES / 4
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_compaction_shuffles_only_repeated_rows_and_also_finds_repeated_null_ids(cluster, buckets):
+    stored = frame(cluster, HISTORY + [snapshot(None)] * 2, SNAPSHOT)
+    table = working_copy(stored, buckets)
+    assert bytes_shuffled(cluster, table.compact) < HISTORY_BYTES / 8
+    assert bag(table.read()) == bag(dedupe_daily(stored))
