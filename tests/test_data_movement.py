@@ -196,3 +196,8 @@ def test_compaction_shuffles_only_repeated_rows_and_also_finds_repeated_null_ids
     table = working_copy(stored, buckets)
     assert bytes_shuffled(cluster, table.compact) < HISTORY_BYTES / 8
     assert bag(table.read()) == bag(dedupe_daily(stored))
+
+
+def test_payloads_of_other_videos_are_not_shuffled_when_the_missing_ones_are_too_many_to_broadcast(shuffled_by):
+    pages = [page("all", [payload("new"), *LONG_PAYLOADS])]
+    assert shuffled_by("preview_backfill_batch", video_pages=pages) < PAYLOAD_BYTES / 10
