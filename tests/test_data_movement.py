@@ -201,3 +201,7 @@ def test_compaction_shuffles_only_repeated_rows_and_also_finds_repeated_null_ids
 def test_payloads_of_other_videos_are_not_shuffled_when_the_missing_ones_are_too_many_to_broadcast(shuffled_by):
     pages = [page("all", [payload("new"), *LONG_PAYLOADS])]
     assert shuffled_by("preview_backfill_batch", video_pages=pages) < PAYLOAD_BYTES / 10
+
+
+def test_a_daily_run_from_the_service_does_not_shuffle_the_history(shuffled_by):
+    assert shuffled_by("daily_run_from_service") < HISTORY_BYTES / 4
