@@ -22,9 +22,10 @@ from tests.support import (
 from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
-from vidmetrics.operators.snapshots import dedupe_daily, upsert_newest
+from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
 from vidmetrics.plans.recovery import recover
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
+from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.page_tables import PageTables
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
@@ -205,3 +206,15 @@ def test_payloads_of_other_videos_are_not_shuffled_when_the_missing_ones_are_too
 
 def test_a_daily_run_from_the_service_does_not_shuffle_the_history(shuffled_by):
     assert shuffled_by("daily_run_from_service") < HISTORY_BYTES / 4
+
+
+def test_an_export_for_a_short_channel_list_shuffles_only_repeated_rows(spark, ask):
+    assert bytes_shuffled(spark, lambda: ask("export_snapshot_json", **ONE_NEW_UPLOAD)) < HISTORY_BYTES / 8
+
+
+def test_gzipped_and_plain_exports_hold_the_same_rows_and_replace_each_other(spark, tmp_path):
+    stored = frame(spark, HISTORY, SNAPSHOT)
+    gzipped = bag(export_json(dedupe_stored(stored), str(tmp_path), gzip=True))
+    assert {file.suffix for file in tmp_path.glob("part-*")} == {".gz"}
+    assert bag(export_json(dedupe_daily(stored), str(tmp_path))) == gzipped
+    assert {file.suffix for file in tmp_path.glob("part-*")} == {".json"}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmetrics.functions import lookback, split_ids
-from vidmetrics.operators.joins import lookup
+from vidmetrics.operators.joins import join_side, lookup
 from vidmetrics.operators.listings import scan_channels
 from vidmetrics.schemas import CAPTURED_AT
 
@@ -28,7 +28,8 @@ def configured_channels(channel_lists: DataFrame) -> DataFrame:
 
 def select_channels(rows: DataFrame, channel_lists: DataFrame) -> DataFrame:
     """The rows that belong to a configured channel."""
-    return lookup(rows, configured_channels(channel_lists), ["channel_id"], "left_semi").select(*rows.columns)
+    channels = join_side(configured_channels(channel_lists).select("channel_id"))
+    return lookup(rows, channels, ["channel_id"], "left_semi").select(*rows.columns)
 
 
 def channel_directory(channel_lists: DataFrame, channel_pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vidmetrics.functions import instant, lookback, utc_date
 from vidmetrics.operators.joins import lookup, sift
-from vidmetrics.operators.windows import first_per_group
+from vidmetrics.operators.windows import first_per_group, repeated_keys
 from vidmetrics.schemas import (
     CAPTURE_DATE,
     CAPTURED_AT,
@@ -20,6 +20,7 @@ from vidmetrics.schemas import (
     SNAPSHOT_COLUMNS,
     SNAPSHOT_KEY,
 )
+from vidmetrics.scratch import materialize
 
 # A video is captured daily for this many days after it was published.
 REFRESH_DAYS = 28
@@ -75,6 +76,12 @@ def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
     return newest_per(snapshots, SNAPSHOT_KEY, columns)
 
 
+def dedupe_stored(snapshots: DataFrame) -> DataFrame:
+    """`dedupe_daily` for rows that are cheap to read again. Only the rows of repeated keys are shuffled whole."""
+    repeated = materialize(repeated_keys(snapshots, SNAPSHOT_KEY))
+    return sift(snapshots, repeated, "left_anti").unionByName(dedupe_daily(sift(snapshots, repeated)))
+
+
 def filter_recent(snapshots: DataFrame, run_time: datetime, days: int = REFRESH_DAYS) -> DataFrame:
     """Rows published `days` before `run_time` or later. The boundary is included; there is no upper one."""
     return snapshots.where(F.col("published_at") >= lookback(run_time, days=days))

@@ -20,6 +20,7 @@ from vidmetrics.operators.joins import join_side
 from vidmetrics.operators.requests import id_batches
 from vidmetrics.operators.snapshots import (
     dedupe_daily,
+    dedupe_stored,
     filter_recent,
     is_valid,
     known_video_ids,
@@ -171,10 +172,10 @@ def load_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured channels' daily snapshots, exported as JSON Lines and read back."""
+    """The configured channels' daily snapshots, exported as gzipped JSON Lines and read back."""
     data = Dataset(spark, data_dir)
-    rows = select_channels(dedupe_daily(data.snapshots), data.channel_lists)
-    return export_json(rows, new_folder(spark, "export"))
+    rows = select_channels(dedupe_stored(data.snapshots), data.channel_lists)
+    return export_json(rows, new_folder(spark, "export"), gzip=True)
 
 
 def upsert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,18 @@ def replace_output(rows: DataFrame, location: str, file_format: str = "parquet",
 
     Spark's overwrite clears whatever it is pointed at, so a mistyped path could otherwise cost a table.
     """
-    own_file = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}")
+    own_file = re.compile(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}(\.gz)?")
     for name in Location(rows.sparkSession, location).children():
         if not own_file.fullmatch(name):
             raise FileExistsError(f"{location} is not an earlier output: it holds {name}.")
     rows.write.save(location, file_format, mode="overwrite", **options)
 
 
-def export_json(snapshots: DataFrame, folder: str) -> DataFrame:
+def export_json(snapshots: DataFrame, folder: str, *, gzip: bool = False) -> DataFrame:
     """Replace `folder` with the rows as JSON Lines in the load format, and return them as read back.
 
-    Times are ISO 8601 text in UTC, and every line has all keys, null ones too.
+    Times are ISO 8601 text in UTC, and every line has all keys, null ones too. Those keys are half of the text, so a
+    large export should use `gzip`.
     """
     rows = snapshots.select(*SNAPSHOT_COLUMNS).withColumns(
         {
@@ -36,7 +37,7 @@ def export_json(snapshots: DataFrame, folder: str) -> DataFrame:
             CAPTURED_AT: format_capture_time(CAPTURED_AT),
         }
     )
-    replace_output(rows, folder, "json", ignoreNullFields="false")
+    replace_output(rows, folder, "json", ignoreNullFields="false", compression="gzip" if gzip else "none")
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
