@@ -218,3 +218,9 @@ def test_gzipped_and_plain_exports_hold_the_same_rows_and_replace_each_other(spa
     assert {file.suffix for file in tmp_path.glob("part-*")} == {".gz"}
     assert bag(export_json(dedupe_daily(stored), str(tmp_path))) == gzipped
     assert {file.suffix for file in tmp_path.glob("part-*")} == {".json"}
+
+
+def test_a_rebuild_does_not_shuffle_a_request_key_with_every_payload(shuffled_by):
+    uploads = [page("uploads", [entry(item["id"]) for request in LONG_REQUESTS for item in request["items"]])]
+    shuffled = shuffled_by("rebuild_lost_table", playlist_item_pages=uploads, video_pages=LONG_REQUESTS)
+    assert shuffled < KEY_BYTES_OF_ALL_PAYLOADS / 5
