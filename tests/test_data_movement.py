@@ -23,6 +23,7 @@ from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
+from vidmetrics.plans.harvest import Source, fetch_details
 from vidmetrics.plans.recovery import recover
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.exports import export_json
@@ -224,3 +225,9 @@ def test_a_rebuild_does_not_shuffle_a_request_key_with_every_payload(shuffled_by
     uploads = [page("uploads", [entry(item["id"]) for request in LONG_REQUESTS for item in request["items"]])]
     shuffled = shuffled_by("rebuild_lost_table", playlist_item_pages=uploads, video_pages=LONG_REQUESTS)
     assert shuffled < KEY_BYTES_OF_ALL_PAYLOADS / 5
+
+
+def test_halving_a_failed_request_does_not_shuffle_all_payloads_again(cluster, tmp_path):
+    source = Source(recorded_details(cluster), str(tmp_path))
+    videos = frame(cluster, [snapshot(f"v{video}") for video in range(4)], SNAPSHOT)
+    assert bytes_shuffled(cluster, lambda: fetch_details(source, videos, DEFAULT_RUN_TIME)) < PAYLOAD_BYTES / 4
