@@ -231,3 +231,7 @@ def test_halving_a_failed_request_does_not_shuffle_all_payloads_again(cluster, t
     source = Source(recorded_details(cluster), str(tmp_path))
     videos = frame(cluster, [snapshot(f"v{video}") for video in range(4)], SNAPSHOT)
     assert bytes_shuffled(cluster, lambda: fetch_details(source, videos, DEFAULT_RUN_TIME)) < PAYLOAD_BYTES / 4
+
+
+def test_a_harvest_does_not_shuffle_the_history(shuffled_by):
+    assert shuffled_by("harvest_live_service") < HISTORY_BYTES / 4
