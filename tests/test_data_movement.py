@@ -235,3 +235,7 @@ def test_halving_a_failed_request_does_not_shuffle_all_payloads_again(cluster, t
 
 def test_a_harvest_does_not_shuffle_the_history(shuffled_by):
     assert shuffled_by("harvest_live_service") < HISTORY_BYTES / 4
+
+
+def test_publishing_and_merging_do_not_shuffle_the_history(shuffled_by):
+    assert shuffled_by("publish_dashboard_tables") < HISTORY_BYTES / 2
