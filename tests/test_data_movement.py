@@ -23,6 +23,7 @@ from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
+from vidmetrics.plans.daily import catch_up
 from vidmetrics.plans.harvest import Source, fetch_details
 from vidmetrics.plans.recovery import recover
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
@@ -239,3 +240,10 @@ def test_a_harvest_does_not_shuffle_the_history(shuffled_by):
 
 def test_publishing_and_merging_do_not_shuffle_the_history(shuffled_by):
     assert shuffled_by("publish_dashboard_tables") < HISTORY_BYTES / 2
+
+
+def test_catching_up_does_not_shuffle_the_payloads_of_videos_that_are_not_due(cluster, tmp_path):
+    tables = {"video_snapshots": [snapshot("new")], "video_pages": [page("all", [payload("new"), *LONG_PAYLOADS])]}
+    data, day = Dataset(cluster, write_dataset(tmp_path, ONE_NEW_UPLOAD | tables)), DEFAULT_RUN_TIME.date()
+    inputs = working_copy(data.snapshots).root.uri, data.channel_lists, data.pages, day, day
+    assert bytes_shuffled(cluster, lambda: catch_up(*inputs)) < PAYLOAD_BYTES / 10
