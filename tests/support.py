@@ -115,6 +115,10 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, action))
 
 
+def bytes_written(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(task["Output Metrics"]["Bytes Written"] for task in task_metrics(spark, action))
+
+
 def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """The metrics of each task of `action`, by an event log that is kept for just that long."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm

@@ -7,9 +7,11 @@ import random
 import pytest
 
 from tests.support import (
+    Stop,
     at,
     bag,
     bytes_shuffled,
+    bytes_written,
     channel,
     data_files,
     entry,
@@ -20,6 +22,7 @@ from tests.support import (
     write_dataset,
 )
 from vidmetrics.catalog import NAMED_QUERIES
+from vidmetrics.files import Location
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
@@ -247,3 +250,32 @@ def test_catching_up_does_not_shuffle_the_payloads_of_videos_that_are_not_due(cl
     data, day = Dataset(cluster, write_dataset(tmp_path, ONE_NEW_UPLOAD | tables)), DEFAULT_RUN_TIME.date()
     inputs = working_copy(data.snapshots).root.uri, data.channel_lists, data.pages, day, day
     assert bytes_shuffled(cluster, lambda: catch_up(*inputs)) < PAYLOAD_BYTES / 10
+
+
+def test_recovery_writes_the_surviving_history_once(spark, tmp_path):
+    history = HISTORY + [row for row in HISTORY if row["video_id"] == "v1"]
+    data = Dataset(spark, write_dataset(tmp_path, ONE_NEW_UPLOAD | {"video_snapshots": history}))
+    table = SnapshotTable(spark, f"{tmp_path}/table")
+    once = bytes_written(spark, lambda: table.append(data.snapshots))
+    assert bytes_written(spark, lambda: recover(table, data.channel_lists, data.pages, DEFAULT_RUN_TIME)) < 1.7 * once
+
+
+@pytest.mark.parametrize(("buckets", "moved"), [(0, 0), (0, 1), (0, 2), (2, 1)])
+def test_a_stop_while_rewritten_files_are_moved_in_loses_and_doubles_no_row(spark, monkeypatch, buckets, moved):
+    kept = [snapshot(f"v{video}", f"2024-01-{day} 01:00") for video in range(6) for day in (28, 29)]
+    table, move_files = working_copy(frame(spark, kept + kept[:6], SNAPSHOT), buckets), Location.move_files
+
+    def move_some_and_stop(copy, paths, folder):
+        assert len(paths) >= 2
+        move_files(copy, paths[:moved], folder)
+        raise Stop
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Location, "move_files", move_some_and_stop)
+        table.compact()
+
+    restarted = SnapshotTable(spark, table.root.uri)
+    assert bag(restarted.read()) == bag(kept)
+    assert bag(restarted.read([at("2024-01-28").date()])) == bag(kept[::2])
+    assert restarted.compact() == set()
+    assert bag(spark.read.parquet(table.root.uri).drop("bucket")) == bag(kept)

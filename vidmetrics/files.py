@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, addressed as Spark's readers and writers address it."""
@@ -56,12 +58,17 @@ class Location:
 
     def visible_children(self) -> list[str]:
         """The entries that Spark's readers see."""
-        return [name for name in self.children() if not name.startswith(("_", "."))]
+        return [name for name in self.children() if not name.startswith(_HIDDEN)]
 
     def size(self) -> int:
         """The file's length in bytes."""
         return self._system.getFileStatus(self._path).getLen()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The length in bytes of each entry that Spark's readers see."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._system.listStatus(self._path)}
+        return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
+
     def modification_times(self) -> dict[str, float]:
         """When each entry of the folder was last written, in seconds by the file system's clock."""
         entries = self._system.listStatus(self._path)
@@ -103,6 +110,13 @@ class Location:
         if not self._system.rename(self._path, (folder / self.name)._path):
             raise OSError(f"Could not move {self.uri} into {folder.uri}.")
 
+    def move_files(self, paths: Iterable[str], folder: Location) -> None:
+        """Move the files at these `paths` below this folder to the same paths below another."""
+        below = self._hadoop_class("Path")
+        for path in paths:
+            if not self._system.rename(below(self._path, path), below(folder._path, path)):
+                raise OSError(f"Could not move {self.uri}/{path} into {folder.uri}.")
+
     @contextmanager
     def temporary_child(self, *, keep_on_error: bool = False) -> Iterator[Location]:
         """A new, uniquely named entry of this folder that is removed again after the block."""

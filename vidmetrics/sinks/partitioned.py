@@ -54,7 +54,8 @@ class PartitionedTable:
 
     Spark replaces a partition by deleting it and moving the new one in, and a stop in between would lose
     its rows. So new content is first written in full to a copy and noted as pending. Until the copy is
-    published, `read` takes those partitions from it, and the next writer finishes the job.
+    published, `read` takes those partitions from it, and the next writer finishes the job. Publishing
+    writes only the smallest file of each partition again, which replaces the partition, and moves the others in.
     """
 
     def __init__(
@@ -106,7 +107,11 @@ class PartitionedTable:
     def read(self, dates: Collection[date] | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of `dates` and `buckets`. A missing table is empty; an unreadable one is an error."""
         rows = self._scan(self.root, dates)
-        if pending := self._pending.read_json():
+        pending = self._pending.read_json()
+        if pending and "moving" in pending:
+            waiting = self._scan_files(self._copy_of(pending), self._unmoved(pending))
+            rows = rows.unionByName(waiting if dates is None else waiting.where(F.col(self._column).isin([*dates])))
+        elif pending:
             name = F.concat_ws(_IN_BUCKET, *(F.col(column).cast("string") for column in self._partition_columns))
             kept = rows.where(~name.isin(pending["filled"] + pending["emptied"]))
             rows = kept.unionByName(self._scan(self._copy_of(pending), dates))
@@ -258,11 +263,33 @@ class PartitionedTable:
         pending = self._pending.read_json()
         if not pending:
             return
-        self._overwrite_partitions(self._in_order(self._scan(self._copy_of(pending))))
+        if "moving" in pending:
+            moving = self._unmoved(pending)
+        else:
+            moving = self._replace_partitions(pending)
+            self._require_turn()
+            self._pending.write_json({"copy": pending["copy"], "moving": moving})
+        self._copy_of(pending).move_files(moving, self.root)
+        self._pending.write_empty()
+
+    def _replace_partitions(self, pending: dict) -> list[str]:
+        """Replace each pending partition with its smallest file in the copy. Returns the paths of the other files."""
+        copy, smallest, others = self._copy_of(pending), [], []
+        for partition in pending["filled"]:
+            sizes = self._folder_of(copy, partition).file_sizes()
+            first, *rest = (f"{self._column}={partition}/{name}" for name in sorted(sizes, key=sizes.get))
+            smallest.append(first)
+            others += rest
+        self._overwrite_partitions(self._in_order(self._scan_files(copy, smallest)))
         for partition in pending["emptied"]:
             nothing = empty_table(self.spark, self.schema).drop(self._column)
             nothing.write.mode("overwrite").parquet(self._folder_of(self.root, partition).uri)
-        self._pending.write_empty()
+        return others
+
+    def _unmoved(self, pending: dict) -> list[str]:
+        """The files that the table still lacks. Each is in exactly one of copy and table at any time."""
+        copy = self._copy_of(pending)
+        return [path for path in pending["moving"] if (copy / path).exists()]
 
     def _copy_of(self, pending: dict) -> Location:
         copy = self._copies / pending["copy"]
@@ -308,6 +335,12 @@ class PartitionedTable:
         paths = [folder.uri] if wanted == present else [self._folder_of(folder, day).uri for day in sorted(wanted)]
         return self.spark.read.schema(self._stored_schema).option("basePath", folder.uri).parquet(*paths)
 
+    def _scan_files(self, folder: Location, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", folder.uri)
+        return reader.parquet(*((folder / path).uri for path in paths))
+
     def _folder_of(self, parent: Location, partition: date | str) -> Location:
         return parent / f"{self._column}={partition}"
 
