@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from vidmetrics.files import Location
 from vidmetrics.schemas import TABLES
 
 
@@ -119,6 +121,22 @@ def bytes_written(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Output Metrics"]["Bytes Written"] for task in task_metrics(spark, action))
 
 
+def bytes_checkpointed(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the checkpoints that `action` takes, each weighed before Spark can clean it up."""
+    frame_type, sizes = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def weighed(unsaved: DataFrame) -> DataFrame:
+        saved = checkpoint(unsaved)
+        folder = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        sizes.extend(Location(spark, folder).file_sizes().values())
+        return saved
+
+    with patch.object(frame_type, "checkpoint", weighed):
+        action()
+    return sum(sizes)
+
+
 def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """The metrics of each task of `action`, by an event log that is kept for just that long."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm

@@ -10,6 +10,7 @@ from tests.support import (
     Stop,
     at,
     bag,
+    bytes_checkpointed,
     bytes_shuffled,
     bytes_written,
     channel,
@@ -279,3 +280,8 @@ def test_a_stop_while_rewritten_files_are_moved_in_loses_and_doubles_no_row(spar
     assert bag(restarted.read([at("2024-01-28").date()])) == bag(kept[::2])
     assert restarted.compact() == set()
     assert bag(spark.read.parquet(table.root.uri).drop("bucket")) == bag(kept)
+
+
+def test_staged_files_are_appended_between_compactions_without_a_checkpoint_of_their_rows(spark, ask):
+    staged = [row | {"batch_no": 1} for row in HISTORY]
+    assert bytes_checkpointed(spark, lambda: ask("compact_after_append", snapshot_stage=staged)) < HISTORY_BYTES / 10

@@ -223,7 +223,7 @@ def compact_after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = working_copy(data.snapshots)
     table.compact()
-    loads.append_rows(table, data.staged, DELIVERY)
+    loads.append_rows(table, data.staged, DELIVERY, from_files=True)
     table.compact()
     return table.read()
 
