@@ -285,3 +285,11 @@ def test_a_stop_while_rewritten_files_are_moved_in_loses_and_doubles_no_row(spar
 def test_staged_files_are_appended_between_compactions_without_a_checkpoint_of_their_rows(spark, ask):
     staged = [row | {"batch_no": 1} for row in HISTORY]
     assert bytes_checkpointed(spark, lambda: ask("compact_after_append", snapshot_stage=staged)) < HISTORY_BYTES / 10
+
+
+def test_a_history_that_fills_its_files_is_not_shuffled_however_many_they_are(spark, monkeypatch):
+    monkeypatch.setattr("vidmetrics.sinks.partitioned.MOST_FILES_FACTOR", 1)
+    days = frame(spark, [snapshot("v", f"2024-01-{day} 01:00") for day in (27, 28, 29)], SNAPSHOT).drop("video_id")
+    videos = spark.range(0, 36_000, 1, 3).selectExpr("md5(string(id)) AS video_id")
+    history = videos.crossJoin(days.hint("broadcast"))
+    assert bytes_shuffled(spark, lambda: working_copy(history)) < history.count()

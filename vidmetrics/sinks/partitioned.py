@@ -32,6 +32,8 @@ TIMES_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MIC
 COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
 # Rows are written from where they lie if that gives at most this many times the files that a shuffle may give.
 MOST_FILES_FACTOR = 8
+# So they are if the files get this many rows on average. A few late rows give every task of a large table many dates.
+ENOUGH_ROWS_PER_FILE = 10_000
 # Hadoop commits all task output that it finds under this number, even what a killed job left there.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 _LOCATION_PROPERTY = "vidmetrics.location"
@@ -302,9 +304,10 @@ class PartitionedTable:
 
     def _lie_by_date(self, rows: DataFrame) -> bool:
         """Whether the tasks that read `rows` could write them without making many small files."""
-        files = rows.select(F.spark_partition_id().alias("task"), self._date.alias("day")).distinct()
-        count, tasks, days = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("day")).first()
-        return count <= MOST_FILES_FACTOR * (tasks + days)
+        places = rows.select(F.spark_partition_id().alias("task"), self._date.alias("day"))
+        figures = F.count("*"), F.count_distinct("task"), F.count_distinct("day"), F.sum("count")
+        files, tasks, days, row_count = places.groupBy("task", "day").count().agg(*figures).first()
+        return files <= MOST_FILES_FACTOR * (tasks + days) or row_count >= ENOUGH_ROWS_PER_FILE * files
 
     def _placed(self, rows: DataFrame, gathered: bool) -> DataFrame:
         """`rows` with their partition columns, in the tasks that are to write them.
