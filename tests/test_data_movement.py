@@ -27,6 +27,7 @@ from vidmetrics.files import Location
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
 from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
+from vidmetrics.operators.videos import lookup_videos
 from vidmetrics.plans.daily import catch_up
 from vidmetrics.plans.harvest import Source, fetch_details
 from vidmetrics.plans.recovery import recover
@@ -293,3 +294,11 @@ def test_a_history_that_fills_its_files_is_not_shuffled_however_many_they_are(sp
     videos = spark.range(0, 36_000, 1, 3).selectExpr("md5(string(id)) AS video_id")
     history = videos.crossJoin(days.hint("broadcast"))
     assert bytes_shuffled(spark, lambda: working_copy(history)) < history.count()
+
+
+def test_a_lookup_of_many_videos_shuffles_the_needed_fields_twice_and_the_others_never(cluster):
+    items = [item | {"snippet": item["snippet"] | {"channelTitle": noise(item["id"])}} for item in LONG_PAYLOADS]
+    wanted = frame(cluster, [snapshot(item["id"]) for item in items], SNAPSHOT).select("video_id", "channel_name")
+    found = lookup_videos(wanted, frame(cluster, [page("all", items)], VIDEOS.page))
+    assert bytes_shuffled(cluster, found.collect) < 2.5 * PAYLOAD_BYTES
+    assert bag(found, *wanted.columns) == bag(wanted, *wanted.columns)

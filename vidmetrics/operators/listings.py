@@ -7,6 +7,8 @@ last, describes it, even if that listing is empty. Rows have no order, so listin
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,15 +143,27 @@ def payload_items(video_pages: DataFrame) -> DataFrame:
     return items.withColumn("video_id", F.col("item.id")).where(F.col("video_id").isNotNull())
 
 
-def current_payloads(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The most recently fetched of the `payload_items` of every video, or of each `video_id` that is `wanted`."""
+def current_payloads(
+    video_pages: DataFrame,
+    wanted: DataFrame | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda items: items,
+    *,
+    exact: bool = True,
+) -> DataFrame:
+    """The most recently fetched of the `payload_items` of every video, or of each `video_id` that is `wanted`.
+
+    `convert` may put narrower columns in place of `item` before the payloads are shuffled. A caller that joins them to
+    `wanted` anyway saves a shuffle with `exact=False`, which lets a few other videos through.
+    """
     items = payload_items(video_pages)
     if wanted is None:
-        return newest_payloads(items, video_pages)
+        return newest_payloads(convert(items), video_pages)
     ids = wanted.select("video_id")
-    newest = newest_payloads(sift(items, ids), video_pages)
+    newest = newest_payloads(convert(sift(items, ids)).withColumn("_id", F.col("video_id")), video_pages)
+    if not exact:
+        return newest.drop("_id")
     # Spark would move a join on `video_id` before the ranking, which could then no longer trim a hot video early.
-    return newest.join(ids.toDF("_wanted"), F.col("item.id") == F.col("_wanted"), "left_semi")
+    return newest.join(ids.toDF("_wanted"), F.col("_id") == F.col("_wanted"), "left_semi").drop("_id")
 
 
 def newest_payloads(items: DataFrame, video_pages: DataFrame) -> DataFrame:

@@ -39,9 +39,15 @@ def flatten_payloads(payloads: DataFrame, *kept: str) -> DataFrame:
     return payloads.select(*kept, *fields)
 
 
-def current_videos(video_pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """One typed row per video, or per `wanted` one, from its most recently fetched payload, whether valid or not."""
-    return flatten_payloads(current_payloads(video_pages, wanted))
+def current_videos(video_pages: DataFrame, wanted: DataFrame | None = None, *, exact: bool = True) -> DataFrame:
+    """One typed row per video, or per `wanted` one, from its most recently fetched payload, whether valid or not.
+
+    Payloads are flattened before they are ranked, so only the fields that the caller uses are shuffled. Unless
+    `exact`, a few videos that are not wanted may be returned too.
+    """
+    place = [*PAGE_KEY, "item_position"]
+    newest = current_payloads(video_pages, wanted, lambda items: flatten_payloads(items, *place), exact=exact)
+    return newest.select(*PAYLOAD_FIELDS)
 
 
 def lookup_videos(wanted: DataFrame, video_pages: DataFrame) -> DataFrame:
@@ -50,8 +56,8 @@ def lookup_videos(wanted: DataFrame, video_pages: DataFrame) -> DataFrame:
     A column that `wanted` already has, such as the configured channel, wins over the payload's. `wanted` is
     read twice, first to keep the payloads of other videos out of the ranking, so pass it as a `join_side`.
     """
-    videos = current_videos(video_pages, wanted).drop(*(name for name in wanted.columns if name != "video_id"))
-    return lookup(wanted, videos, ["video_id"])
+    given = [name for name in wanted.columns if name != "video_id"]
+    return lookup(wanted, current_videos(video_pages, wanted, exact=False).drop(*given), ["video_id"])
 
 
 def rank_new_videos(videos: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -49,4 +49,4 @@ def refresh_rows(due: DataFrame, video_pages: DataFrame, run_time: datetime) ->
     The channel comes from the payload. The playlist is carried over, even a null one, and never looked up.
     Only the payloads of due videos are ranked, so `due` is read twice: pass it as a `join_side`.
     """
-    return stamp_capture(due.join(current_videos(video_pages, due), "video_id"), run_time)
+    return stamp_capture(due.join(current_videos(video_pages, due, exact=False), "video_id"), run_time)
