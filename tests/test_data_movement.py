@@ -31,6 +31,7 @@ from vidmetrics.operators.videos import lookup_videos
 from vidmetrics.plans.daily import catch_up
 from vidmetrics.plans.harvest import Source, fetch_details
 from vidmetrics.plans.recovery import recover
+from vidmetrics.plans.refresh import refresh
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.page_tables import PageTables
@@ -302,3 +303,18 @@ def test_a_lookup_of_many_videos_shuffles_the_needed_fields_twice_and_the_others
     found = lookup_videos(wanted, frame(cluster, [page("all", items)], VIDEOS.page))
     assert bytes_shuffled(cluster, found.collect) < 2.5 * PAYLOAD_BYTES
     assert bag(found, *wanted.columns) == bag(wanted, *wanted.columns)
+
+
+def test_replayed_details_do_not_shuffle_the_request_with_each_of_its_ids(cluster):
+    key = ",".join(noise(video) for video in range(50))
+    cursors = first_cursors(listings_of(frame(cluster, [snapshot(key)], SNAPSHOT), VIDEOS, "video_id"))
+    answers = recorded_details(cluster).follow(cursors)
+    assert bytes_shuffled(cluster, answers.collect) < 5 * len(key)
+    assert bag(answers, "request_key", "page_no", "state") == {(key, 0, "end"): 1}
+
+
+def test_a_refresh_does_not_shuffle_earlier_captures_when_each_date_has_a_task(cluster):
+    cluster.conf.set("spark.sql.files.minPartitionNum", "100")
+    young = [row | {"playlist_name": row["video_title"], "published_at": at("2024-01-20")} for row in HISTORY]
+    inputs = working_copy(frame(cluster, young, SNAPSHOT)), frame(cluster, [], VIDEOS.page), DEFAULT_RUN_TIME
+    assert bytes_shuffled(cluster, lambda: refresh(*inputs)) < HISTORY_BYTES / 4

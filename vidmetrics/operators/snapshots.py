@@ -66,9 +66,14 @@ def latest_per_video(snapshots: DataFrame, *columns: str) -> DataFrame:
     return newest_per(snapshots, ["video_id"], columns)
 
 
+def last_captures(snapshots: DataFrame) -> DataFrame:
+    """The rows of each video's last capture, and a few others. `snapshots` are read twice, but not shuffled whole."""
+    return sift(snapshots, snapshots.groupBy("video_id").agg(F.max(CAPTURED_AT).alias(CAPTURED_AT)))
+
+
 def latest_stored(snapshots: DataFrame) -> DataFrame:
     """`latest_per_video` for rows that are cheap to read again. Earlier captures are sifted out before the shuffle."""
-    return latest_per_video(sift(snapshots, snapshots.groupBy("video_id").agg(F.max(CAPTURED_AT).alias(CAPTURED_AT))))
+    return latest_per_video(last_captures(snapshots))
 
 
 def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:

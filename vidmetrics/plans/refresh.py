@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vidmetrics.operators.joins import join_side
-from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, latest_per_video, stamp_capture
+from vidmetrics.operators.snapshots import REFRESH_DAYS, filter_recent, last_captures, latest_per_video, stamp_capture
 from vidmetrics.operators.videos import current_videos
 from vidmetrics.schemas import PLAYLIST_COLUMNS
 from vidmetrics.sinks.runs import RunReport, open_run, run_name
@@ -28,7 +28,7 @@ def refresh(
     table = SnapshotTable.at(video_pages.sparkSession, location)
     with open_run(table, run_name(JOB, run_time)) as run:
         if not run.awaits_merge:
-            counted, recent = Observation(), table.recent_rows(run_time, days)
+            counted, recent = Observation(), last_captures(table.recent_rows(run_time, days))
             due = join_side(due_videos(recent, run_time, days).observe(counted, F.count("*").alias("videos")))
             run.stage(refresh_rows(due, video_pages, run_time), candidates=counted.get["videos"])
         run.merge()

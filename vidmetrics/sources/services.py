@@ -131,27 +131,32 @@ class RecordedRun:
 
     def follow(self, cursors: DataFrame) -> DataFrame:
         for_details = F.col("endpoint") == VIDEOS.name
-        cursors, found = materialize_and_measure(cursors, listings=F.count_if(~for_details))
-        answers = self._details(cursors.where(for_details).select(*CURSOR.names))
+        numbered = cursors.withColumn("_request", F.monotonically_increasing_id())
+        cursors, found = materialize_and_measure(numbered, listings=F.count_if(~for_details))
+        answers = self._details(cursors.where(for_details))
         if not found["listings"]:
             return answers
-        return answers.unionByName(self.listings.follow(cursors.where(~for_details)))
+        return answers.unionByName(self.listings.follow(cursors.where(~for_details).drop("_request")))
 
     def _details(self, cursors: DataFrame) -> DataFrame:
-        asked = cursors.withColumn("id", F.explode(F.array_distinct(F.split("request_key", ","))))
+        # A cursor names all ids of its request. It travels with the first of them, and the others carry its number.
+        ids = cursors.select("*", F.posexplode(F.array_distinct(F.split("request_key", ","))).alias("place", "id"))
+        asked = ids.select("_request", "id", F.when(F.col("place") == 0, F.struct(*CURSOR.names)).alias("cursor"))
         recorded = sift(self.videos, asked.select("id")).distinct()
         payloads = recorded.select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
         timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.most_timeouts))
         answered = timeouts < self.listings.policy.attempts
         body = F.to_json(F.struct(F.sort_array(F.collect_list("item")).alias("items")))
-        requests = lookup(asked, payloads, ["id"], "left").groupBy(*cursors.columns)
+        requests = lookup(asked, payloads, ["id"], "left").groupBy("_request")
         ended = requests.agg(
+            F.first("cursor", ignorenulls=True).alias("cursor"),
             F.least(timeouts + 1, F.lit(self.listings.policy.attempts)).alias("attempts"),
             F.when(answered, body).alias("response_body"),
             F.when(answered, "end").otherwise("failed").alias("state"),
             F.lit(False).alias("paused"),
         )
-        return empty_table(cursors.sparkSession, FETCHED_PAGE).unionByName(ended, allowMissingColumns=True)
+        pages = ended.select("cursor.*", "attempts", "response_body", "state", "paused")
+        return empty_table(cursors.sparkSession, FETCHED_PAGE).unionByName(pages, allowMissingColumns=True)
 
 
 def request_id(token: str = "page_token") -> Column:
