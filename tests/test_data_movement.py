@@ -35,6 +35,7 @@ from vidmetrics.plans.refresh import refresh
 from vidmetrics.schemas import API_CALL, PLAYLISTS, SNAPSHOT, TABLES, VIDEOS
 from vidmetrics.sinks.exports import export_json
 from vidmetrics.sinks.page_tables import PageTables
+from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
@@ -318,3 +319,11 @@ def test_a_refresh_does_not_shuffle_earlier_captures_when_each_date_has_a_task(c
     young = [row | {"playlist_name": row["video_title"], "published_at": at("2024-01-20")} for row in HISTORY]
     inputs = working_copy(frame(cluster, young, SNAPSHOT)), frame(cluster, [], VIDEOS.page), DEFAULT_RUN_TIME
     assert bytes_shuffled(cluster, lambda: refresh(*inputs)) < HISTORY_BYTES / 4
+
+
+def test_staging_a_batch_shuffles_only_its_repeated_rows(cluster, tmp_path):
+    batch = frame(cluster, HISTORY, SNAPSHOT)
+    with open_run(SnapshotTable(cluster, str(tmp_path)), "rebuild") as run:
+        assert bytes_shuffled(cluster, lambda: run.stage(batch)) < HISTORY_BYTES / 8
+    assert bag(run.batch()) == bag(dedupe_daily(batch))
+    assert run.report.batch_rows == 600

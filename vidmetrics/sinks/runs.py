@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vidmetrics.functions.times import folder_stamp
-from vidmetrics.operators.snapshots import dedupe_daily, is_valid, rejects
+from vidmetrics.operators.snapshots import dedupe_stored, is_valid, rejects
 from vidmetrics.schemas import CAPTURE_DATE, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, empty_table, record
 from vidmetrics.scratch import materialize_and_measure
 from vidmetrics.sinks.exports import replace_output
 from vidmetrics.sinks.lease import LeaseLostError
-from vidmetrics.sinks.partitioned import PartitionedTable
+from vidmetrics.sinks.partitioned import COMPACT_FILES, PartitionedTable
 from vidmetrics.sinks.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,7 @@ class Run:
         self.note(
             staged=True,
             candidates=screened.valid_rows + screened.rejected_rows if candidates is None else candidates,
-            batch_rows=write_stage(dedupe_daily(screened.valid), self._stage.uri) if screened.dates else 0,
+            batch_rows=write_stage(dedupe_stored(screened.valid), self._stage.uri) if screened.dates else 0,
             rejected_rows=screened.rejected_rows,
             capture_dates=[*map(str, screened.dates)],
             batch_folder=f"{STORED_BATCHES}/{self.report.name}-{uuid.uuid4().hex}",
@@ -179,5 +179,5 @@ def open_run(table: SnapshotTable, name: str) -> Iterator[Run]:
 def write_stage(batch: DataFrame, location: str) -> int:
     """Replace a stage's content with `batch`, and return the number of rows written."""
     written = Observation()
-    replace_output(batch.observe(written, F.count("*").alias("rows")), location)
+    replace_output(batch.observe(written, F.count("*").alias("rows")), location, **COMPACT_FILES)
     return written.get["rows"]
