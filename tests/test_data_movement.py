@@ -327,3 +327,11 @@ def test_staging_a_batch_shuffles_only_its_repeated_rows(cluster, tmp_path):
         assert bytes_shuffled(cluster, lambda: run.stage(batch)) < HISTORY_BYTES / 8
     assert bag(run.batch()) == bag(dedupe_daily(batch))
     assert run.report.batch_rows == 600
+
+
+def test_replayed_payloads_are_shuffled_once_by_video_and_once_by_request_and_copies_count_once(cluster):
+    key, service = ",".join(item["id"] for item in LONG_PAYLOADS[1:]), recorded_details(cluster)
+    cursors = first_cursors(listings_of(frame(cluster, [snapshot(key)], SNAPSHOT), VIDEOS, "video_id"))
+    assert bytes_shuffled(cluster, service.follow(cursors).collect) < 2.5 * PAYLOAD_BYTES
+    doubled = RecordedRun(service.listings, service.videos.union(service.videos))
+    assert bag(doubled.follow(cursors), "response_body") == bag(service.follow(cursors), "response_body")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vidmetrics.operators.joins import lookup, sift
+from vidmetrics.operators.joins import sift
 from vidmetrics.operators.windows import group_size, row_position, split_window, top_per_group
 from vidmetrics.schemas import BIGINT, BOOLEAN, INSTANT, INT, TEXT, VIDEOS, empty_table, record
 from vidmetrics.scratch import materialize, materialize_and_measure
@@ -142,12 +142,14 @@ class RecordedRun:
         # A cursor names all ids of its request. It travels with the first of them, and the others carry its number.
         ids = cursors.select("*", F.posexplode(F.array_distinct(F.split("request_key", ","))).alias("place", "id"))
         asked = ids.select("_request", "id", F.when(F.col("place") == 0, F.struct(*CURSOR.names)).alias("cursor"))
-        recorded = sift(self.videos, asked.select("id")).distinct()
-        payloads = recorded.select("id", "timeouts", F.struct(*VIDEOS.item.names).alias("item"))
+        # Copies are dropped by a grouping whose shuffle the join can use too. A run asks for no id in many requests.
+        recording = F.struct("timeouts", F.struct(*VIDEOS.item.names).alias("item"))
+        recorded = sift(self.videos, asked.select("id")).groupBy("id").agg(F.collect_set(recording).alias("recordings"))
+        payloads = recorded.select("id", F.inline("recordings"))
         timeouts = F.least(F.greatest(F.max("timeouts"), F.lit(0)), F.lit(self.most_timeouts))
         answered = timeouts < self.listings.policy.attempts
         body = F.to_json(F.struct(F.sort_array(F.collect_list("item")).alias("items")))
-        requests = lookup(asked, payloads, ["id"], "left").groupBy("_request")
+        requests = asked.join(payloads, "id", "left").groupBy("_request")
         ended = requests.agg(
             F.first("cursor", ignorenulls=True).alias("cursor"),
             F.least(timeouts + 1, F.lit(self.listings.policy.attempts)).alias("attempts"),
