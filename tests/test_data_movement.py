@@ -39,7 +39,8 @@ from vidmetrics.sinks.runs import open_run
 from vidmetrics.sinks.tables import SnapshotTable, working_copy
 from vidmetrics.sources import crawl
 from vidmetrics.sources.dataset import DEFAULT_RUN_TIME, Dataset
-from vidmetrics.sources.fetch import first_cursors, listings_of
+from vidmetrics.sources.fetch import fetch_pages, first_cursors, listings_of
+from vidmetrics.sources.pages import Pages
 from vidmetrics.sources.services import RecordedRun, RecordedService
 
 TEXT_BYTES = 4000
@@ -335,3 +336,11 @@ def test_replayed_payloads_are_shuffled_once_by_video_and_once_by_request_and_co
     assert bytes_shuffled(cluster, service.follow(cursors).collect) < 2.5 * PAYLOAD_BYTES
     doubled = RecordedRun(service.listings, service.videos.union(service.videos))
     assert bag(doubled.follow(cursors), "response_body") == bag(service.follow(cursors), "response_body")
+
+
+def test_fetched_pages_land_compressed_and_read_back_whole(spark, tmp_path):
+    calls = logged_playlists(spark, 50)
+    fetch_pages(listings_of(calls, PLAYLISTS, "request_key"), RecordedService(calls), str(tmp_path), DEFAULT_RUN_TIME)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 0.75 * 50 * TEXT_BYTES
+    landed = Pages.from_landing(spark, str(tmp_path)).playlists.selectExpr("items[0].id AS id")
+    assert bag(landed) == {(noise(number),): 1 for number in range(50)}

@@ -92,13 +92,13 @@ def cut_at_loops(requests: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def land_answers(requests: DataFrame, landing: str, fetched_at: datetime, part: int | None = None) -> None:
-    """Write the answered pages in place of any that this fetch, or this `part` of it, has landed before."""
+    """Write the answered pages, gzipped, in place of any that this fetch, or this `part` of it, has landed before."""
     stamp = folder_stamp(fetched_at) + ("" if part is None else f"-{part}")
     answered = requests.where(is_answered()).withColumn("fetched_at", instant(fetched_at))
     line = F.coalesce(*map(_line_if_from, ENDPOINTS))
     lines = answered.select(line.alias("line"), "endpoint", F.lit(stamp).alias(FETCH))
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("endpoint", FETCH).text(landing)
+    writer.partitionBy("endpoint", FETCH).text(landing, compression="gzip")
 
 
 def _line_if_from(endpoint: Endpoint) -> Column:

@@ -3,7 +3,7 @@
 A landing folder has one subfolder per endpoint, such as `endpoint=videos`, with JSON Lines files at any
 depth. Each line is one response (`items`, `nextPageToken`) plus what a file cannot otherwise know:
 `request_key`, `page_no` and `fetched_at`. A harvest puts its files directly into a folder `fetch=<stamp>`, or if it
-lands them pass by pass, into folders `fetch=<stamp>-<pass>`.
+lands them pass by pass, into folders `fetch=<stamp>-<pass>`. It gzips them; plain files are read as well.
 """
 
 from __future__ import annotations
