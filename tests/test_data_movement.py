@@ -26,7 +26,7 @@ from vidmetrics.catalog import NAMED_QUERIES
 from vidmetrics.files import Location
 from vidmetrics.operators import joins, listings
 from vidmetrics.operators.listings import current_payloads
-from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, upsert_newest
+from vidmetrics.operators.snapshots import dedupe_daily, dedupe_stored, latest_per_video, latest_stored, upsert_newest
 from vidmetrics.operators.videos import lookup_videos
 from vidmetrics.plans.daily import catch_up
 from vidmetrics.plans.harvest import Source, fetch_details
@@ -344,3 +344,13 @@ def test_fetched_pages_land_compressed_and_read_back_whole(spark, tmp_path):
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 0.75 * 50 * TEXT_BYTES
     landed = Pages.from_landing(spark, str(tmp_path)).playlists.selectExpr("items[0].id AS id")
     assert bag(landed) == {(noise(number),): 1 for number in range(50)}
+
+
+def test_current_metrics_rank_only_videos_whose_last_captures_tie(cluster, monkeypatch):
+    single = [snapshot(f"w{video}", video_title=noise(video)) for video in range(300)]
+    tied = [snapshot(video, view_count=views) for video in ("tied", None) for views in (1, 3, 2)]
+    stored = frame(cluster, HISTORY + single + tied + [snapshot("undated", data_capture_timestamp_utc=None)], SNAPSHOT)
+    assert bytes_shuffled(cluster, lambda: latest_stored(stored).collect()) < len(single) * TEXT_BYTES / 4
+    assert bag(latest_stored(stored)) == bag(latest_per_video(stored))
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    assert bag(latest_stored(stored)) == bag(latest_per_video(stored))

@@ -72,8 +72,8 @@ def last_captures(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_stored(snapshots: DataFrame) -> DataFrame:
-    """`latest_per_video` for rows that are cheap to read again. Earlier captures are sifted out before the shuffle."""
-    return latest_per_video(last_captures(snapshots))
+    """`latest_per_video` for rows that are cheap to read again. Only rows that may tie for last are ranked."""
+    return _newest_stored(last_captures(snapshots), ["video_id"])
 
 
 def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
@@ -83,8 +83,12 @@ def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 def dedupe_stored(snapshots: DataFrame) -> DataFrame:
     """`dedupe_daily` for rows that are cheap to read again. Only the rows of repeated keys are shuffled whole."""
-    repeated = materialize(repeated_keys(snapshots, SNAPSHOT_KEY))
-    return sift(snapshots, repeated, "left_anti").unionByName(dedupe_daily(sift(snapshots, repeated)))
+    return _newest_stored(snapshots, SNAPSHOT_KEY)
+
+
+def _newest_stored(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    repeated = materialize(repeated_keys(rows, keys))
+    return sift(rows, repeated, "left_anti").unionByName(newest_per(sift(rows, repeated), keys))
 
 
 def filter_recent(snapshots: DataFrame, run_time: datetime, days: int = REFRESH_DAYS) -> DataFrame:
