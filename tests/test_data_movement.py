@@ -354,3 +354,12 @@ def test_current_metrics_rank_only_videos_whose_last_captures_tie(cluster, monke
     assert bag(latest_stored(stored)) == bag(latest_per_video(stored))
     monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     assert bag(latest_stored(stored)) == bag(latest_per_video(stored))
+
+
+def test_catching_up_takes_no_checkpoint_of_pages_that_are_stored_as_columns(spark, tmp_path):
+    tables = {"video_snapshots": [snapshot("new")], "video_pages": [page("all", [payload("new"), *LONG_PAYLOADS])]}
+    data, day = Dataset(spark, write_dataset(tmp_path, ONE_NEW_UPLOAD | tables)), DEFAULT_RUN_TIME.date()
+    table = working_copy(data.snapshots)
+    inputs = table.root.uri, data.channel_lists, data.pages, day, day
+    assert bytes_checkpointed(spark, lambda: catch_up(*inputs)) < PAYLOAD_BYTES / 10
+    assert bag(table.read([day]), "video_id") == {("new",): 1}

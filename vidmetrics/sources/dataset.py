@@ -67,4 +67,4 @@ class Dataset:
     @property
     def pages(self) -> Pages:
         """The service's responses as they landed."""
-        return Pages(lambda endpoint: self.table(endpoint.table))
+        return Pages(lambda endpoint: self.table(endpoint.table), typed=True)

@@ -44,9 +44,13 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 @dataclass(frozen=True)
 class Pages:
-    """The pages of all five endpoints, each read on demand by `scan`, which may add their folder's `fetch` stamp."""
+    """The pages of all five endpoints, each read on demand by `scan`, which may add their folder's `fetch` stamp.
+
+    Pages are `typed` if they are stored as columns, so that reading them again parses nothing.
+    """
 
     scan: Callable[[Endpoint], DataFrame]
+    typed: bool = False
 
     @classmethod
     def from_landing(cls, spark: SparkSession, landing: str, fetched_at: datetime | None = None) -> Pages:
@@ -71,11 +75,11 @@ class Pages:
                 pages = pages.where(F.col(FETCH).isNull() | (F.col(FETCH) < f"{folder_stamp(moment)}~"))
             return pages.where(F.col("fetched_at") <= instant(moment))
 
-        return Pages(scan)
+        return Pages(scan, self.typed)
 
     def parsed_once(self) -> Pages:
-        """The same pages for a job that reads them several times: each endpoint is checkpointed on first use."""
-        return Pages(cache(lambda endpoint: materialize(self.load(endpoint))))
+        """The same pages for a job that reads them several times. Unless `typed`, they are checkpointed on use."""
+        return self if self.typed else Pages(cache(lambda endpoint: materialize(self.load(endpoint))), typed=True)
 
     def load(self, endpoint: Endpoint) -> DataFrame:
         return self.scan(endpoint).drop(FETCH)
