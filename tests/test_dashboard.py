@@ -76,6 +76,15 @@ def test_another_session_sees_every_job_by_name_without_publishing_or_refreshing
     assert views() == refreshed | {"a5": 500, "b2": 700}
 
 
+def test_publishing_reads_the_history_twice_also_with_ties_repeats_and_nulls(spark, dashboard):
+    history = [snapshot(f"v{video}", f"2023-12-{day:02}") for video in range(20) for day in range(1, 6)]
+    history += [snapshot(video, view_count=views) for video in ("tied", None) for views in (1, 3, 3, 2)]
+    dashboard.history.append(frame(spark, history, SNAPSHOT))
+
+    assert rows_scanned(spark, dashboard.publish) <= 2 * len(history)
+    assert_up_to_date(live_reader(spark), dashboard.history)
+
+
 def test_following_a_change_reads_no_old_history(spark, dashboard):
     history = [snapshot(f"v{video}", f"2023-12-{day:02}") for video in range(20) for day in range(1, 6)] * 30
     dashboard.publish(frame(spark, history, SNAPSHOT))

@@ -72,8 +72,11 @@ def last_captures(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_stored(snapshots: DataFrame) -> DataFrame:
-    """`latest_per_video` for rows that are cheap to read again. Only rows that may tie for last are ranked."""
-    return _newest_stored(last_captures(snapshots), ["video_id"])
+    """`latest_per_video` for rows that are cheap to read twice. Only rows that may tie for last are ranked.
+
+    The last captures, about a row per video, are saved, as each of the steps that follow would find them anew.
+    """
+    return _newest_stored(materialize(last_captures(snapshots)), ["video_id"])
 
 
 def dedupe_daily(snapshots: DataFrame, *columns: str) -> DataFrame:
