@@ -51,6 +51,24 @@ def test_every_kind_of_damage_is_found_and_no_sound_file(spark, tmp_path, bucket
     assert "not a Parquet file" in found[0].error and "checksum" in found[3].error.lower()
 
 
+def test_paths_are_parsed_per_file_and_repeated_or_null_rows_are_no_damage(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.append(frame(spark, [snapshot("a"), snapshot(None, video_title=None)] * 2, SNAPSHOT))
+    frame_type, plans = type(table.read()), []
+    to_arrow = frame_type.toArrow
+
+    def noting_the_plan(result):
+        plans.append(result._jdf.queryExecution().optimizedPlan().toString())
+        return to_arrow(result)
+
+    monkeypatch.setattr(frame_type, "toArrow", noting_the_plan)
+    monkeypatch.setattr(damage, "_probe", stop)
+    assert find_damage(table) == []
+    per_file, _, per_row = plans[0].partition("Aggregate")
+    assert "regexp_extract" in per_file and "regexp_extract" not in per_row
+    assert "xxhash64" in per_row
+
+
 @pytest.mark.parametrize(
     ("cause", "of_the_file"),
     [

Parse each file's path once in recover_damaged_table

Symptom: The search for unreadable files took a third of a recovery's task CPU.
Evidence: Both of its scans ran a regular expression over the file's path for every row, 370,482 times on a table of 200,208 rows, and took 15.9 of 47.0 CPU seconds.
Fix: Rows are grouped by the file's address as it is, and the path is parsed once per file afterwards. Every value is still decoded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2529 -> 1715 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 7.79 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10032 -> 6787 s, shuffle 16.26 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 46.39 -> 46.39 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2358 -> 1729 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 7.75 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -45,9 +45,12 @@ def find_damage(table: SnapshotTable) -> list[DamagedFile]:
     if not table.dates():
         return []
     lenient = _scan(table, table.root, ignoreCorruptFiles="true")
-    by_file = lenient.groupBy(F.regexp_extract("_metadata.file_path", _BELOW_TABLE, 0).alias("path"))
+    by_file = lenient.groupBy(F.col("_metadata.file_path").alias("uri"))
     decoded = by_file.agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*table.schema.names)).alias("checksum"))
-    sound = decoded.join(by_file.count(), ["path", "count"]).toArrow()["path"].to_pylist()
+    # The checksum has to stay in the result, or Spark would not decode the columns.
+    complete = decoded.join(by_file.count(), ["uri", "count"])
+    paths = complete.select(F.regexp_extract("uri", _BELOW_TABLE, 0).alias("path"), "checksum")
+    sound = paths.toArrow()["path"].to_pylist()
     listed = {re.search(_BELOW_TABLE, uri)[0] for uri in lenient.inputFiles()}
     with ThreadPoolExecutor(PROBES_AT_A_TIME) as pool:
         probed = pool.map(partial(_probe, table), map(unquote, sorted(listed.difference(sound))))
