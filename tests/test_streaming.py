@@ -113,6 +113,19 @@ def test_a_batch_with_a_new_video_reads_next_to_no_stored_rows(spark, site):
     assert table.row_count() == len(history) + 1
 
 
+def test_a_batch_searches_its_dates_once_and_keeps_other_repeats_and_null_ids(spark, site):
+    others = [snapshot(f"v{video}") for video in range(200)] + [snapshot("twice"), snapshot(None)] * 2
+    table = SnapshotTable(spark, str(site.table))
+    table.append(frame(spark, others + [snapshot("a")] * 2, SNAPSHOT))
+    table.video_index()
+    site.land_pages(VIDEOS, page("a", [payload("a", views="20")] * 2 + [payload(None)], "2024-01-29 10:00"))
+
+    # One pass each finds the playlists, finds the rows to merge, and copies the others.
+    assert rows_scanned(spark, lambda: site.run(snapshots.upsert_video_pages)) < 3.5 * len(others)
+    assert bag(table.read().where("video_id IS DISTINCT FROM 'a'")) == bag(others)
+    assert bag(table.read().where("video_id = 'a'"), "view_count") == {(20,): 1}
+
+
 def test_totals_of_untouched_channels_are_not_rewritten(site):
     site.land_lines(snapshot("quiet", "2023-06-01", channel_id="cQ"), snapshot("a", "2024-01-10", view_count=5))
     site.run(snapshots.track_channel_totals)

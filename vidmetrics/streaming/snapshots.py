@@ -44,7 +44,8 @@ def upsert_video_pages(
         with table.writer(wait_seconds=LONGEST_JOB_SECONDS):
             playlists = materialize(table.latest_rows(screened.valid, *PLAYLIST_COLUMNS))
             attributed = lookup(screened.valid.drop(*PLAYLIST_COLUMNS), playlists, ["video_id"], "left")
-            table.upsert(screened.valid, screened.dates, lambda stored, _: upsert_newest(stored, attributed))
+            # The merge uses the stored rows of the batch's keys twice. Saved, they cost one search of their dates.
+            table.upsert(screened.valid, screened.dates, lambda held, _: upsert_newest(materialize(held), attributed))
 
     payloads = page_items(stream_pages(spark, landing, VIDEOS, pace))
     run_stream(flatten_payloads(payloads, "fetched_at"), progress, pace, apply)
